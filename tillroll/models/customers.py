@@ -14,15 +14,19 @@ from tillroll.functions.text import surrogate_key
 from tillroll.models.orders import ADDRESS, PERSON
 
 
-def dominant_payment_types(enriched: DataFrame, payments: DataFrame) -> DataFrame:
-    """The type with which each known person has paid the most; ties go to the lowest type."""
+def paid_by_type(enriched: DataFrame, payments: DataFrame) -> DataFrame:
+    """The amount and number of each known person's payments per payment type; null is a type."""
     paid = F.sum("payment_value").alias("payment_value")
-    per_order = payments.groupBy("order_id", "payment_type").agg(paid)
+    per_order = payments.groupBy("order_id", "payment_type").agg(paid, F.count("*").alias("payment_rows"))
     payers = enriched.select("order_id", PERSON).where(F.isnotnull(PERSON))
-    per_person = per_order.join(payers, "order_id").groupBy(PERSON, "payment_type").agg(paid)
-    return per_person.groupBy(PERSON).agg(
-        first_by("payment_type", F.negative("payment_value")).alias("dominant_payment_type")
-    )
+    per_person = per_order.join(payers, "order_id").groupBy(PERSON, "payment_type")
+    return per_person.agg(paid, F.sum("payment_rows").alias("payment_rows"))
+
+
+def dominant_payment_types(enriched: DataFrame, payments: DataFrame) -> DataFrame:
+    """The type with which each known person has paid the most; ties go to the lowest type."""
+    dominant = first_by("payment_type", F.negative("payment_value"))
+    return paid_by_type(enriched, payments).groupBy(PERSON).agg(dominant.alias("dominant_payment_type"))
 
 
 def payment_history(enriched: DataFrame, payments: DataFrame) -> DataFrame:
