@@ -14,7 +14,7 @@ from tillroll.models.marketplace import Marketplace
 from tillroll.models.marts import MARTS
 from tillroll.plans import export
 from tillroll.plans.full_refresh import build_unfinished_marts, expose_staging, manifest
-from tillroll.plans.run_log import BLOCKED, SUCCEEDED, RunLog
+from tillroll.plans.run_log import BLOCKED, SUCCEEDED, RunLog, run_journal
 from tillroll.quality import gate, suites
 from tillroll.sources.folder import InputFolder
 from tillroll.sources.schemas import RATE_TABLE, SCHEMAS
@@ -61,6 +61,11 @@ def run_end_to_end(source: InputFolder, warehouse: Warehouse, as_of: datetime) -
     return _summary(warehouse)
 
 
+def was_blocked(warehouse: Warehouse) -> bool:
+    """Whether the last run ended with a failing test or blocking check."""
+    return (run_journal(warehouse, PLAN).latest() or {}).get("status") == BLOCKED
+
+
 def _fingerprints(source: InputFolder) -> dict[str, list[int]]:
     delivery = source.path(LINE_TABLE) if source.has(LINE_TABLE) else source.location
     return {path: files.fingerprint(source.spark, path) for path in (delivery, source.path("fx_rate_responses"))}
