@@ -11,8 +11,9 @@ from tillroll.operators.pagerank import pagerank
 from tillroll.storage.scratch import materialize
 
 
-def pair_affinity(baskets: Baskets) -> DataFrame:
+def pair_affinity(items: DataFrame) -> DataFrame:
     """Pairs of products that share at least two baskets, with confidence in both directions and lift."""
+    baskets = Baskets(items)
     pairs = baskets.repeated_pairs().toDF("product_a", "product_b", "orders_together")
     for side in "ab":
         pairs = lookup_join(pairs, baskets.products.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])
@@ -29,11 +30,12 @@ def pair_affinity(baskets: Baskets) -> DataFrame:
     )
 
 
-def product_families(baskets: Baskets) -> DataFrame:
+def product_families(items: DataFrame) -> DataFrame:
     """Each product's family: those reachable through pairs that share at least two baskets.
 
     A family is named after its lowest product id; a product without such pairs is a family of one.
     """
+    baskets = Baskets(items)
     labels = materialize(connected_components(baskets.spanning_links()), "components")
     families = labels.groupBy("component").agg(F.min("node").alias("family_id"), F.count("*").alias("family_size"))
     linked = lookup_join(labels, families, ["component"]).withColumnRenamed("node", "product_id")
@@ -44,14 +46,22 @@ def product_families(baskets: Baskets) -> DataFrame:
     )
 
 
-def product_centrality(baskets: Baskets) -> DataFrame:
+def product_centrality(items: DataFrame) -> DataFrame:
     """Each product's PageRank, scaled to a mean of 1, with shared baskets as the weight between products."""
+    lines = items.select("order_id", "product_id").dropna()
+    # The walk sorts and shuffles its nodes in every step, so products take part under a short number.
+    products = lines.select("product_id").distinct().withColumn("node", F.monotonically_increasing_id())
+    products = materialize(products, "product-numbers")
+    numbered = lookup_join(lines, products, ["product_id"]).select("order_id", F.col("node").alias("product_id"))
+    baskets = Baskets(numbered)
+
     ranks = pagerank(baskets.ordinary_pairs.withColumnRenamed("shared", "weight"), baskets.bulk_contents)
+    neighbours = baskets.neighbour_counts().withColumnRenamed("product_id", "node")
     # Products without neighbours are absent from the ranks and score 1 before scaling.
     surplus = ranks.agg(F.zeroifnull(F.sum(F.col("score") - 1))).scalar()
-    mean_score = 1 + ratio(surplus, baskets.products.agg(F.count("*")).scalar())
-    scored = baskets.products.join(ranks.withColumnRenamed("node", "product_id"), "product_id", "left")
-    return scored.join(baskets.neighbour_counts(), "product_id", "left").select(
+    mean_score = 1 + ratio(surplus, products.agg(F.count("*")).scalar())
+    scored = products.join(ranks, "node", "left").join(neighbours, "node", "left")
+    return scored.select(
         "product_id",
         F.zeroifnull("neighbours").alias("neighbours"),
         (F.coalesce("score", F.lit(1.0)) / mean_score).alias("rank_score"),

@@ -17,6 +17,7 @@ from tillroll.operators.joins import lookup_join
 from tillroll.operators.rows import union_all
 from tillroll.storage.scratch import materialize
 
+BULK_FROM_PRODUCTS = 1000
 _SIGNATURE_BITS = 63
 
 
@@ -31,8 +32,8 @@ class Baskets:
         lines = items.select(F.col("order_id").alias("group"), F.col("product_id").alias("member"))
         self.contents = materialize(lines.dropna().distinct(), "baskets")
         self._oversized = materialize(oversized_groups(self.contents), "large-baskets")
-        largest = self._oversized.orderBy(F.desc("size"), "group").take(_SIGNATURE_BITS)
-        self._bulk_orders = [row["group"] for row in largest]
+        bulk = self._oversized.where(F.col("size") >= BULK_FROM_PRODUCTS).orderBy(F.desc("size"), "group")
+        self._bulk_orders = [row["group"] for row in bulk.take(_SIGNATURE_BITS)]
 
     @cached_property
     def products(self) -> DataFrame:
@@ -47,8 +48,11 @@ class Baskets:
 
     @cached_property
     def bulk_contents(self) -> DataFrame | None:
-        """The rows of ``contents`` that belong to bulk baskets, if there are any."""
-        return self.contents.where(F.col("group").isin(self._bulk_orders)) if self._bulk_orders else None
+        """The contents of the bulk baskets, if there are any, numbered from 0 with the largest first."""
+        if not self._bulk_orders:
+            return None
+        place = F.array_position(F.lit(self._bulk_orders), F.col("group")).cast("int") - 1
+        return self.contents.where(F.col("group").isin(self._bulk_orders)).withColumn("group", place)
 
     def repeated_pairs(self) -> DataFrame:
         """All products ``low`` and ``high`` with two or more baskets ``shared``."""
@@ -86,8 +90,7 @@ class Baskets:
 
     @cached_property
     def _signatures(self) -> DataFrame:
-        place = F.array_position(F.lit(self._bulk_orders), F.col("group")).cast("int")
-        bit = F.element_at(self._bits(), place)
+        bit = F.get(self._bits(), "group")
         return materialize(self.bulk_contents.groupBy("member").agg(F.bit_or(bit).alias("signature")), "signatures")
 
     @cached_property
@@ -109,7 +112,8 @@ class Baskets:
     def _with_bulk_shared(self, pairs: DataFrame) -> DataFrame:
         for end in ("low", "high"):
             pairs = lookup_join(pairs, self._signatures.toDF(end, f"{end}_signature"), [end])
-        return pairs.select("low", "high", "shared", _common_bits("low_signature", "high_signature").alias("bulk_shared"))
+        in_bulk = _common_bits("low_signature", "high_signature")
+        return pairs.select("low", "high", "shared", in_bulk.alias("bulk_shared"))
 
     def _repeated(self, pairs: DataFrame) -> DataFrame:
         """Add the bulk baskets to the pairs' ordinary ones, and keep the pairs with two or more."""

@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.baskets import analysis
-from tillroll.baskets.baskets import Baskets
 from tillroll.models.marketplace import Marketplace
 
 
 def product_pair_affinity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Products that were bought together at least twice, with confidence and lift."""
-    return analysis.pair_affinity(Baskets(Marketplace.from_folder(spark, input_dir).items))
+    return analysis.pair_affinity(Marketplace.from_folder(spark, input_dir).items)
 
 
 def copurchase_components(spark: SparkSession, input_dir: str) -> DataFrame:
     """Product families, linked by being bought together repeatedly."""
-    return analysis.product_families(Baskets(Marketplace.from_folder(spark, input_dir).items))
+    return analysis.product_families(Marketplace.from_folder(spark, input_dir).items)
 
 
 def copurchase_rank(spark: SparkSession, input_dir: str) -> DataFrame:
     """How central each product is in the network of products bought together."""
-    return analysis.product_centrality(Baskets(Marketplace.from_folder(spark, input_dir).items))
+    return analysis.product_centrality(Marketplace.from_folder(spark, input_dir).items)

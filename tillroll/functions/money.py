@@ -1,10 +1,11 @@
-"""Money stays decimal, so that totals do not depend on the order in which partitions are added."""
+"""Money is decimal or whole cents, so that totals do not depend on the order in which partitions are added."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.functions.columns import ColumnOrName, as_column
+from tillroll.functions.ratios import ratio
 
 MONEY = DecimalType(18, 2).simpleString()
 RATE = DecimalType(9, 5).simpleString()
@@ -15,8 +16,16 @@ def money_or_zero(amount: ColumnOrName) -> Column:
 
 
 def money_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum of the non-null amounts, 0 without any."""
-    return money_or_zero(F.sum(amount))
+    """Aggregate: the sum of the non-null amounts, 0 without any.
+
+    It adds cents, because Spark widens a decimal sum beyond 64 bits, which is slower to add and to shuffle.
+    """
+    return from_cents(F.zeroifnull(F.sum(to_cents(amount))))
+
+
+def money_mean(amount: ColumnOrName) -> Column:
+    """Aggregate: the unrounded mean of the non-null amounts, null without any."""
+    return ratio(money_sum(amount), F.count(amount))
 
 
 def to_usd(amount: ColumnOrName, rate: ColumnOrName) -> Column:

@@ -19,12 +19,13 @@ _ISO_DATE = r"\A\d{4}-\d\d-\d\d\z"
 def _complete_object(text: str) -> Column:
     """The parsed body, or null unless the text is exactly one JSON object.
 
-    Spark stops reading after the first value. Inside an envelope, the closing member is only reached if the
-    body is neither cut off nor followed by anything.
+    Spark stops reading after the first value and would overlook whatever follows. Only a single, whole value
+    can be both the one element of an array and a member that is followed by another.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"body {BODY_SCHEMA}, complete boolean", _STRICT_JSON)
-    return F.when(parsed["complete"], parsed["body"])
+    as_element = F.concat(F.lit("["), text, F.lit("]"))
+    as_member = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
+    parsed = F.from_json(as_member, f"body {BODY_SCHEMA}, complete boolean", _STRICT_JSON)
+    return F.when((F.json_array_length(as_element) == 1) & parsed["complete"], parsed["body"])
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

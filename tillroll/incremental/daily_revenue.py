@@ -12,11 +12,13 @@ from tillroll.models.marts import DAILY_REVENUE, build_missing_marts, stamped
 from tillroll.operators.joins import null_safe_join
 from tillroll.operators.rows import union_all
 from tillroll.storage.scratch import materialize, temporary_copies
+from tillroll.storage.table import Table
 from tillroll.storage.warehouse import Warehouse
 
 # The state of each order that the stored mart reflects.
 REFLECTED_ORDERS = "state.daily_revenue_orders"
 
+_RESTATED_FROM = "restated_from"
 _COMPARED = ("total_orders", "gross_revenue_usd", "late_deliveries")
 
 
@@ -31,7 +33,8 @@ def restate(market: Marketplace, warehouse: Warehouse, updates: DataFrame) -> Da
         lambda: order_table(warehouse, REFLECTED_ORDERS, market.raw("raw_orders")),
         lambda: build_missing_marts(market, warehouse, [DAILY_REVENUE]),
     )
-    before = DAILY_REVENUE.read(warehouse)
+    mart = DAILY_REVENUE.table(warehouse)
+    start = _starting_versions(mart, orders)
     with temporary_copies():
         changes = materialize(newer_updates(orders.read(), updates), "changes")
         changed_orders = orders.draft_upsert(as_order_rows(changes))
@@ -40,11 +43,19 @@ def restate(market: Marketplace, warehouse: Warehouse, updates: DataFrame) -> Da
         # There is at most one touched day per calendar date, so they can always be broadcast.
         on_those_days = null_safe_join(dated, F.broadcast(days), ["order_date"], "left_semi")
         recomputed = market.for_batch(materialize(on_those_days, "orders")).daily_revenue
-        draft = DAILY_REVENUE.table(warehouse).draft_upsert(stamped(recomputed), removing=days)
+        draft = mart.draft_upsert(stamped(recomputed), removing=days, notes={_RESTATED_FROM: start})
         # The mart goes first: after a stop in between, the same changes are found and applied once more.
         DAILY_REVENUE.publish(draft, warehouse)
         changed_orders.publish()
-    return moved_days(before, DAILY_REVENUE.read(warehouse))
+    return moved_days(mart.read(mart.version(start["mart"])), mart.read())
+
+
+def _starting_versions(mart: Table, orders: Table) -> dict[str, int]:
+    """Where this restatement began. After a stop that is where the stopped one did, so its report is not lost."""
+    last_start = mart.notes.get(_RESTATED_FROM)
+    if last_start and last_start["orders"] == orders.current.number:
+        return last_start
+    return {"mart": mart.current.number, "orders": orders.current.number}
 
 
 def _touched_days(changes: DataFrame) -> DataFrame:

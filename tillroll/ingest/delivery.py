@@ -8,7 +8,7 @@ a large file among tasks.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordered_scan import ordered_scan, running_sum
+from tillroll.operators.ordered_scan import block_scan, running_sum
 from tillroll.sources.folder import InputFolder
 from tillroll.sources.schemas import DELIVERED_TABLES
 from tillroll.storage.scratch import materialize
@@ -52,7 +52,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     splits = text.groupBy("file_name", "split_start").agg(
         F.min("read_order").alias("first_read"), F.count("*").alias("lines")
     )
-    counted = ordered_scan(splits, [], ["file_name", "split_start"], lines_through=running_sum("lines"))
+    counted = block_scan(splits, ["file_name", "split_start"], lines_through=running_sum("lines"))
     lines_before = F.col("lines_through") - F.col("lines")
     offsets = counted.select(
         "file_name",

@@ -5,31 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from tillroll.concurrency import map_concurrently
+from tillroll.fx.store import rate_seed
 from tillroll.ingest.lines import judge_lines, loaded_rows, rejected_lines
 from tillroll.operators.rows import latest_per_key, literal_rows, union_all
-from tillroll.sources.schemas import DELIVERED_TABLES, ENTITY_IDS, SCHEMAS
+from tillroll.sources.folder import InputFolder, read_csv_seed
+from tillroll.sources.schemas import DELIVERED_TABLES, ENTITY_IDS, HAND_KEPT_TABLES, RATE_TABLE, SCHEMAS, raw_table_name
 from tillroll.storage.scratch import materialize, temporary_copies
 from tillroll.storage.warehouse import Warehouse
 
 REJECTED_LINES = "quarantine.csv_lines"
 
 
-def raw_table_name(table: str) -> str:
-    return f"raw.{table}"
-
-
-def read_raw_table(warehouse: Warehouse, table: str) -> DataFrame:
-    """A stored raw table with just its declared columns."""
-    return warehouse.read(raw_table_name(table)).select(*SCHEMAS[table].names)
-
-
 def load_delivery(lines: DataFrame, warehouse: Warehouse, one_row_per_id: bool = False) -> None:
     """Replace the five raw tables and the quarantine with the contents of a delivery.
 
     With ``one_row_per_id``, orders, accounts and products keep only the last line delivered for each id.
     """
     with temporary_copies():
-        judged = materialize(judge_lines(lines), "judged-lines")
+        judged = materialize(judge_lines(lines), "judged-lines", partition_by="target_table")
         contents = {REJECTED_LINES: rejected_lines(judged)}
         for table in DELIVERED_TABLES:
             rows = loaded_rows(judged, table)
@@ -39,6 +32,19 @@ def load_delivery(lines: DataFrame, warehouse: Warehouse, one_row_per_id: bool =
         map_concurrently(warehouse.spark, lambda name: warehouse.table(name).replace(contents[name]), contents)
 
 
+def load_seeds(source: InputFolder, warehouse: Warehouse) -> None:
+    """Load the small trusted CSV files that come with a delivery: rates, category names and known events.
+
+    Without a delivered rate file, the warehouse's own rate seed is loaded, if it has one.
+    """
+    for table in (RATE_TABLE, *HAND_KEPT_TABLES):
+        target = warehouse.table(raw_table_name(table))
+        if source.has(table, "csv"):
+            target.replace(read_csv_seed(source.spark, source.path(table, "csv"), table))
+        elif table == RATE_TABLE and rate_seed(warehouse).exists():
+            target.replace(rate_seed(warehouse).read())
+
+
 def _as_text(column: StructField) -> Column:
     # Adding zero turns -0.0 into 0.0, which is the same number.
     value = F.col(column.name) + 0.0 if isinstance(column.dataType, DoubleType) else F.col(column.name)

@@ -62,11 +62,8 @@ def _best_centres(scaled: DataFrame, clusters: int) -> KMeansModel:
         F.count("*").alias("persons"),
     )
     cells = materialize(centroids.select("features", "persons"), "cells")
-    fits = map_concurrently(
-        scaled.sparkSession,
-        lambda seed: KMeans(k=clusters, seed=seed, weightCol="persons", predictionCol="cluster_id", tol=1e-2).fit(cells),
-        _SEEDS,
-    )
+    options = {"k": clusters, "weightCol": "persons", "predictionCol": "cluster_id", "tol": 1e-2}
+    fits = map_concurrently(scaled.sparkSession, lambda seed: KMeans(seed=seed, **options).fit(cells), _SEEDS)
     return min(fits, key=lambda model: model.summary.trainingCost)
 
 

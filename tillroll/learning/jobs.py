@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.learning import clusters, customer_value, freight, outcomes, recommendations, revenue_forecast
 from tillroll.learning.model_store import ModelStore
-from tillroll.models.marketplace import DEFAULT_AS_OF, Marketplace
+from tillroll.models.marketplace import DEFAULT_AS_OF
+from tillroll.models.marts import published_marketplace
 from tillroll.models.orders import daily_revenue_by_state
 from tillroll.storage.warehouse import Warehouse
 
@@ -19,7 +20,7 @@ def late_delivery_model(
 ) -> DataFrame:
     """The probability, as seen at purchase, that each order is delivered after its promised date."""
     store = ModelStore(Warehouse(spark, warehouse_dir), "late_delivery")
-    return outcomes.predict_late_deliveries(Marketplace.from_folder(spark, input_dir).order_fact, cut_off, store)
+    return outcomes.predict_late_deliveries(published_marketplace(spark, input_dir).order_fact, cut_off, store)
 
 
 def approval_breach_model(
@@ -27,7 +28,7 @@ def approval_breach_model(
 ) -> DataFrame:
     """The probability, as seen at purchase, that each order's payment approval misses the two-day SLA."""
     store = ModelStore(Warehouse(spark, warehouse_dir), "approval_breach")
-    return outcomes.predict_approval_breaches(Marketplace.from_folder(spark, input_dir).order_fact, cut_off, store)
+    return outcomes.predict_approval_breaches(published_marketplace(spark, input_dir).order_fact, cut_off, store)
 
 
 def repeat_payer_model(
@@ -40,7 +41,7 @@ def repeat_payer_model(
 ) -> DataFrame:
     """The probability, from their first order alone, that each new customer buys again within 180 days."""
     store = ModelStore(Warehouse(spark, warehouse_dir), "repeat_payer")
-    fact = Marketplace.from_folder(spark, input_dir).order_fact
+    fact = published_marketplace(spark, input_dir).order_fact
     return outcomes.predict_returns(fact, learn_before, score_from, score_to, store)
 
 
@@ -49,7 +50,7 @@ def freight_cost_model(
 ) -> DataFrame:
     """Each order's expected freight beside what was charged, to spot mispriced processing fees."""
     store = ModelStore(Warehouse(spark, warehouse_dir), "freight_cost")
-    market = Marketplace.from_folder(spark, input_dir)
+    market = published_marketplace(spark, input_dir)
     return freight.predict_freight(market.items, market.products, market.order_fact, cut_off, store)
 
 
@@ -62,7 +63,7 @@ def clv_forecast(
 ) -> DataFrame:
     """Each existing customer's expected payment volume over the next ``months``."""
     store = ModelStore(Warehouse(spark, warehouse_dir), "customer_value")
-    fact = Marketplace.from_folder(spark, input_dir).order_fact
+    fact = published_marketplace(spark, input_dir).order_fact
     return customer_value.forecast_customer_value(fact, cut_off, months, store)
 
 
@@ -75,7 +76,7 @@ def daily_revenue_forecast(
 ) -> DataFrame:
     """Daily gross revenue forecast for every state."""
     store = ModelStore(Warehouse(spark, warehouse_dir), "daily_revenue")
-    revenue = daily_revenue_by_state(Marketplace.from_folder(spark, input_dir).order_fact)
+    revenue = daily_revenue_by_state(published_marketplace(spark, input_dir).order_fact)
     return revenue_forecast.forecast_revenue(revenue, first_day, days, store)
 
 
@@ -88,7 +89,7 @@ def customer_clusters(
 ) -> DataFrame:
     """Customer segments learned from recency, frequency and value."""
     store = ModelStore(Warehouse(spark, warehouse_dir), "customer_clusters")
-    return clusters.cluster_customers(Marketplace.from_folder(spark, input_dir).personal_kpis, as_of, count, store)
+    return clusters.cluster_customers(published_marketplace(spark, input_dir).personal_kpis, as_of, count, store)
 
 
 def product_recommendations(
@@ -100,5 +101,5 @@ def product_recommendations(
 ) -> DataFrame:
     """The products to suggest to each customer, among those they have not bought yet."""
     store = ModelStore(Warehouse(spark, warehouse_dir), "recommendations")
-    market = Marketplace.from_folder(spark, input_dir)
+    market = published_marketplace(spark, input_dir)
     return recommendations.recommend(market.items, market.order_fact, cut_off, length, store)

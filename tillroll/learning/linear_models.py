@@ -57,7 +57,9 @@ class Features:
         return [*stages, VectorAssembler(inputCols=inputs, outputCol="features")]
 
 
-def _training_cells(examples: DataFrame, features: Features, label: Column, weight: Column, by_label: bool) -> DataFrame:
+def _training_cells(
+    examples: DataFrame, features: Features, label: Column, weight: Column, by_label: bool
+) -> DataFrame:
     """Examples with equal features merged into one weighted row, so that fitting does not reread them all."""
     weighted = examples.withColumns({"label": label.cast("double"), "weight": weight})
     cells = weighted.groupBy(*features.names, *([F.col("label").alias("outcome")] if by_label else [])).agg(

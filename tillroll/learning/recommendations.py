@@ -18,7 +18,7 @@ from tillroll.functions.columns import first_by
 from tillroll.learning.model_store import ModelStore
 from tillroll.models.orders import PERSON, attributable
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.ordered_scan import group_sum, ordered_scan, position
+from tillroll.operators.ordered_scan import block_scan, group_sum, position
 from tillroll.operators.rows import union_all
 from tillroll.storage.scratch import materialize
 
@@ -28,7 +28,7 @@ LIST_LENGTH = 10
 CATALOGUE_WEIGHT = 20
 
 _CATALOGUE = "catalogue"
-_RANKS_PER_PAGE = 1000
+_RANKS_PER_PAGE = 32
 
 
 def _shelves() -> Column:
@@ -43,8 +43,8 @@ def rank_products(bought: DataFrame) -> DataFrame:
         F.sum("buyers").alias("buyers"), first_by("seller_id", F.negative("buyers")).alias("seller_id")
     )
     shelved = products.withColumn("shelf", _shelves())
-    ranked = ordered_scan(
-        shelved, ["shelf"], [F.negative("buyers"), "product_id"], rank=position(), shelf_buyers=group_sum("buyers")
+    ranked = block_scan(
+        shelved, [F.negative("buyers"), "product_id"], ["shelf"], rank=position(), shelf_buyers=group_sum("buyers")
     )
     return ranked.select(
         "shelf",
@@ -55,20 +55,25 @@ def rank_products(bought: DataFrame) -> DataFrame:
     )
 
 
+def _page_of(rank: str) -> Column:
+    return F.ceil(F.col(rank) / _RANKS_PER_PAGE)
+
+
 def suggest(bought: DataFrame, ranking: DataFrame, length: int) -> DataFrame:
     """For each person in ``bought``, the best products in ``ranking`` that they have not bought."""
     visits = bought.join(ranking.select("product_id", "shelf"), "product_id").groupBy(PERSON, "shelf")
     # A shelf's top holds enough unbought products once it is as much longer as the person bought there.
-    # A reseller's depth can be most of the catalogue, so it is spread over tasks in pages.
-    depth = F.col("bought_there") + length
-    pages = visits.agg(F.count("*").alias("bought_there")).withColumn(
-        "page", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_PAGE)))
+    depths = visits.agg(F.count("*").alias("bought_there"), (F.count("*") + length).alias("depth"))
+    # Shelves are looked up in pages: most people need one, and a reseller's many are spread over tasks.
+    wanted = depths.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of("depth"))))
+    pages = ranking.groupBy("shelf", _page_of("rank").alias("page")).agg(
+        F.collect_list(F.struct("rank", "product_id", "shelf_share", "catalogue_share")).alias("entries")
     )
-    ranks = F.sequence("page", F.least(F.col("page") + _RANKS_PER_PAGE - 1, depth))
-    reached = pages.repartition(PERSON, "shelf", "page").withColumn("rank", F.explode(ranks))
+    opened = lookup_join(wanted, pages, ["shelf", "page"], "inner").select(*depths.columns, F.inline("entries"))
+    reached = opened.where(F.col("rank") <= F.col("depth"))
 
     from_seller = F.when(F.col("shelf") != _CATALOGUE, F.col("bought_there") * F.col("shelf_share")).otherwise(0.0)
-    offered = reached.join(ranking, ["shelf", "rank"]).select(
+    offered = reached.select(
         PERSON, "product_id", (from_seller + CATALOGUE_WEIGHT * F.col("catalogue_share")).alias("score")
     )
     owned = bought.select(PERSON, "product_id", F.lit(True).alias("is_owned"))

@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from tillroll.functions import rules
 from tillroll.functions.columns import first_by
 from tillroll.functions.dates import days_between
-from tillroll.functions.money import money_sum
+from tillroll.functions.money import money_mean, money_sum, to_cents
 from tillroll.functions.ratios import mean, rounded_percent
 from tillroll.functions.text import surrogate_key
 from tillroll.models.orders import ADDRESS, PERSON
 
 
 def paid_by_type(enriched: DataFrame, payments: DataFrame) -> DataFrame:
-    """The amount and number of each known person's payments per payment type; null is a type."""
-    paid = F.sum("payment_value").alias("payment_value")
-    per_order = payments.groupBy("order_id", "payment_type").agg(paid, F.count("*").alias("payment_rows"))
+    """Each known person's ``paid_cents`` and ``payment_rows`` per payment type; null is a type."""
+    per_order = payments.groupBy("order_id", "payment_type").agg(
+        F.sum(to_cents("payment_value")).alias("paid_cents"), F.count("*").alias("payment_rows")
+    )
     payers = enriched.select("order_id", PERSON).where(F.isnotnull(PERSON))
     per_person = per_order.join(payers, "order_id").groupBy(PERSON, "payment_type")
-    return per_person.agg(paid, F.sum("payment_rows").alias("payment_rows"))
+    return per_person.agg(*(F.sum(name).alias(name) for name in ("paid_cents", "payment_rows")))
 
 
 def dominant_payment_types(enriched: DataFrame, payments: DataFrame) -> DataFrame:
     """The type with which each known person has paid the most; ties go to the lowest type."""
-    dominant = first_by("payment_type", F.negative("payment_value"))
+    dominant = first_by("payment_type", F.negative("paid_cents"))
     return paid_by_type(enriched, payments).groupBy(PERSON).agg(dominant.alias("dominant_payment_type"))
 
 
@@ -36,7 +37,7 @@ def payment_history(enriched: DataFrame, payments: DataFrame) -> DataFrame:
         F.count_if("is_delivered").alias("successful_transactions"),
         F.count_if("is_failed_transaction").alias("failed_transactions"),
         money_sum("total_paid_usd").alias("total_payment_volume_usd"),
-        mean("total_paid_usd").alias("avg_transaction_value_usd"),
+        money_mean("total_paid_usd").alias("avg_transaction_value_usd"),
         F.min("total_paid_usd").alias("min_transaction_value_usd"),
         F.max("total_paid_usd").alias("max_transaction_value_usd"),
         F.count_if("is_installment_payment").alias("installment_transaction_count"),
@@ -70,7 +71,7 @@ def customer_dimension(customers: DataFrame, enriched: DataFrame, as_of: date) -
     measures = {
         "total_transactions": F.count("*"),
         "lifetime_value_usd": money_sum("order_total_usd"),
-        "avg_transaction_value_usd": mean("order_total_usd"),
+        "avg_transaction_value_usd": money_mean("order_total_usd"),
         "avg_delivery_days": mean("days_to_deliver"),
         "avg_approval_days": mean("days_to_approval"),
         "installment_transaction_count": F.count_if("is_installment_payment"),

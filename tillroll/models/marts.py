@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import map_concurrently, run_concurrently
@@ -22,11 +22,13 @@ def stamped(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mart:
+    """``model`` names the property of ``Marketplace`` that builds the mart's rows."""
+
     schema: str
     name: str
     key: str
     control_amount: str
-    build: Callable[[Marketplace], DataFrame]
+    model: str
     partition_by: str | None = None
     depends_on: tuple["Mart", ...] = ()
 
@@ -43,7 +45,7 @@ class Mart:
 
     def draft(self, market: Marketplace, warehouse: Warehouse) -> Draft:
         """Build and write the mart in full, without showing it to readers yet."""
-        return self.table(warehouse).draft_replace(stamped(self.build(market)))
+        return self.table(warehouse).draft_replace(stamped(getattr(market, self.model)))
 
     def publish(self, draft: Draft, warehouse: Warehouse) -> None:
         draft.publish()
@@ -55,7 +57,7 @@ ORDER_FACT = Mart(
     "fct_orders",
     key="order_id",
     control_amount="order_total_usd",
-    build=lambda market: market.order_fact,
+    model="order_fact",
     partition_by="order_month",
 )
 DAILY_REVENUE = Mart(
@@ -63,7 +65,7 @@ DAILY_REVENUE = Mart(
     "fct_daily_revenue",
     key="order_date",
     control_amount="gross_revenue_usd",
-    build=lambda market: market.daily_revenue,
+    model="daily_revenue",
     depends_on=(ORDER_FACT,),
 )
 CUSTOMER_DIMENSION = Mart(
@@ -71,21 +73,21 @@ CUSTOMER_DIMENSION = Mart(
     "dim_customers",
     key=PERSON,
     control_amount="lifetime_value_usd",
-    build=lambda market: market.customer_dimension,
+    model="customer_dimension",
 )
 PRODUCT_DIMENSION = Mart(
     "core",
     "dim_products",
     key="product_id",
     control_amount="total_revenue",
-    build=lambda market: market.product_dimension,
+    model="product_dimension",
 )
 PAYMENT_OPERATIONS = Mart(
     "finance",
     "fct_payment_operations",
     key="order_id",
     control_amount="transaction_value_usd",
-    build=lambda market: market.payment_operations,
+    model="payment_operations",
     partition_by="transaction_month",
 )
 CUSTOMER_KPIS = Mart(
@@ -93,12 +95,21 @@ CUSTOMER_KPIS = Mart(
     "fct_customer_kpis",
     key=PERSON,
     control_amount="clv_usd",
-    build=lambda market: market.customer_kpis,
+    model="customer_kpis",
 )
 
 MARTS = (ORDER_FACT, DAILY_REVENUE, CUSTOMER_DIMENSION, PRODUCT_DIMENSION, PAYMENT_OPERATIONS, CUSTOMER_KPIS)
 
 
+def published_marketplace(spark: SparkSession, input_dir: str) -> Marketplace:
+    """The models over an input folder. If that is a warehouse, its published marts are read and not rebuilt."""
+    warehouse = Warehouse(spark, input_dir)
+    stored = {mart.model: mart.read(warehouse) for mart in MARTS if mart.table(warehouse).exists()}
+    if CUSTOMER_KPIS.model in stored:
+        stored["personal_kpis"] = stored[CUSTOMER_KPIS.model]
+    return Marketplace.from_folder(spark, input_dir).using(**stored)
+
+
 def with_dependencies(names: Collection[str]) -> list[Mart]:
     """The named marts and those they are built from, in build order."""
     unknown = set(names) - {mart.name for mart in MARTS}

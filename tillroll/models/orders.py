@@ -11,7 +11,7 @@ from tillroll.functions import rules
 from tillroll.functions.columns import first_by
 from tillroll.functions.dates import day_of, days_between, month_of, year_of
 from tillroll.functions.money import money_or_zero, money_sum, to_usd
-from tillroll.functions.ratios import rounded_mean
+from tillroll.functions.ratios import rounded_mean, rounded_ratio
 from tillroll.functions.text import standard_code, surrogate_key
 from tillroll.operators.joins import calendar_join, lookup_join
 
@@ -147,7 +147,7 @@ def daily_revenue(fact: DataFrame) -> DataFrame:
         F.count_distinct("customer_key").alias("unique_customers"),
         F.sum("total_items").alias("total_items_sold"),
         *(money_sum(amount).alias(name) for name, amount in DAILY_AMOUNTS.items()),
-        rounded_mean("order_total_usd").alias("avg_transaction_value_usd"),
+        rounded_ratio(money_sum("order_total_usd"), F.count("*")).alias("avg_transaction_value_usd"),
         rounded_mean("total_items").alias("avg_items_per_transaction"),
         F.count_if("is_installment_payment").alias("installment_transactions"),
         rounded_mean("max_installments").alias("avg_installments"),

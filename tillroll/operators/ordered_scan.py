@@ -1,18 +1,21 @@
 """Running totals, lag and lead within groups of any size.
 
-A plain window sorts each group in one task. Here the rows are cut into blocks of even size along the full
-sort key, so a heavy group spreads over many blocks. Windows run inside each block, and what crosses a block
-boundary is handed over in a table of at most two rows per block.
+A plain window sorts each group in one task, which is right for ordinary groups. The rows of heavy groups are
+instead cut into blocks of even size along the full sort key. Windows run inside each block, and what crosses
+a block boundary is handed over in a table of at most two rows per block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column
 from tillroll.operators.joins import null_safe_join
+from tillroll.operators.skew import find_heavy_keys
 from tillroll.storage.scratch import materialize
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -28,6 +31,11 @@ class Scan:
     combine: Callable[[Column, Column], Column]
 
 
+class Scanner(Protocol):
+    def __call__(self, rows: DataFrame, order_by: Sequence[ColumnOrName], **scans: Scan) -> DataFrame:
+        """Add one column per scan. ``order_by`` is ascending with nulls first and has no ties in a group."""
+
+
 def _add(local: Column, carried: Column) -> Column:
     return F.coalesce(local + carried, local, carried)
 
@@ -83,10 +91,36 @@ def following(value: ColumnOrName) -> Scan:
     )
 
 
-def ordered_scan(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], **scans: Scan
+def scan_groups(
+    rows: DataFrame, group_by: Sequence[str], work: Callable[[DataFrame, Scanner], DataFrame]
+) -> DataFrame:
+    """Apply ``work`` to the ordinary groups and to the heavy ones, each with the scanner that suits them.
+
+    All scans that ``work`` makes over the ordinary groups share one shuffle.
+    """
+    rows = materialize(rows, "groups")
+    in_windows, in_blocks = partial(window_scan, group_by=group_by), partial(block_scan, group_by=group_by)
+    is_heavy = find_heavy_keys(rows, group_by)
+    if is_heavy is None:
+        return work(rows, in_windows)
+    return work(rows.where(~is_heavy), in_windows).unionByName(work(rows.where(is_heavy), in_blocks))
+
+
+def window_scan(
+    rows: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str], **scans: Scan
+) -> DataFrame:
+    """The scanner for groups that each fit into a task."""
+    in_group = Window.partitionBy(*group_by).orderBy(*order_by)
+    nothing_carried = F.lit(None)
+    return rows.withColumns(
+        {name: scan.combine(scan.within_block(in_group), nothing_carried) for name, scan in scans.items()}
+    )
+
+
+def block_scan(
+    rows: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str] = (), **scans: Scan
 ) -> DataFrame:
-    """Add one column per scan. ``order_by`` is ascending with nulls first and must have no ties in a group."""
+    """The scanner for groups of any size. Without ``group_by``, all rows are one group."""
     # Block numbers come from a sample, so they are written once and all steps below read the same ones.
     blocks = materialize(
         rows.repartitionByRange(*group_by, *order_by).withColumn("_block", F.spark_partition_id()), "blocks"

@@ -5,7 +5,9 @@ the eigenvalues of P are real, so Chebyshev acceleration applies (Golub and Varg
 error shrinks by a factor of 0.56 per step instead of 0.85.
 """
 
+import math
 from collections.abc import Iterator
+from contextlib import ExitStack, closing
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -13,11 +15,38 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.ratios import ratio
 from tillroll.operators.components import both_directions
-from tillroll.operators.joins import lookup_join
 from tillroll.operators.rows import union_all
+from tillroll.operators.skew import find_heavy_keys
 from tillroll.storage.scratch import materialize
 
-_STEPS_BETWEEN_CHECKS = 6
+_STEPS_BETWEEN_CHECKS = 4
+
+
+class _Hop:
+    """Links from ``node`` to ``neighbour``, partitioned and sorted once so that a step shuffles only scores.
+
+    A hub's links are cut into one slice per partition, and its score is sent to every slice. The cache rests
+    on a written copy, from which Spark rebuilds whatever a lost executor held.
+    """
+
+    def __init__(self, links: DataFrame):
+        links = materialize(links, "links")
+        partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hub = find_heavy_keys(links, ["node"])
+        self._key, self._slices = ["node"], None
+        if is_hub is not None:
+            self._key, self._slices = ["node", "slice"], F.when(is_hub, partitions).otherwise(1)
+            links = links.withColumn("slice", F.pmod(F.hash("neighbour"), self._slices))
+        self.links = links.repartition(partitions, *self._key).sortWithinPartitions(*self._key).persist()
+
+    def leaving(self, nodes: DataFrame) -> DataFrame:
+        """Each link with the columns of the node that it leaves."""
+        if self._slices is not None:
+            nodes = nodes.withColumn("slice", F.explode(F.sequence(F.lit(0), self._slices - 1)))
+        return self.links.join(nodes.hint("merge"), self._key)
+
+    def close(self) -> None:
+        self.links.unpersist()
 
 
 def pagerank(
@@ -25,39 +54,42 @@ def pagerank(
 ) -> DataFrame:
     """Each linked ``node`` with its unnormalised ``score``; a node without links would score 1.
 
-    ``edges`` has text nodes ``low`` and ``high`` and a ``weight``. ``cliques`` has (``group``, ``member``)
-    rows, and adds weight 1 between all members of a group without those edges ever being listed.
+    ``edges`` has nodes ``low`` and ``high`` and a ``weight``. ``cliques`` has (``group``, ``member``) rows,
+    and adds weight 1 between all members of a group without those edges ever being listed. Nodes and groups
+    are whole numbers that are not negative.
     """
-    hops = [materialize(links, "links") for links in _links(edges, cliques)]
-    scores = _first_guess(hops, damping)
-    weights = _chebyshev_weights(damping)
-    while True:
-        for weight in islice(weights, _STEPS_BETWEEN_CHECKS):
-            scores = _step(scores, hops, damping, weight)
-        scores = materialize(scores, "scores")
-        if _error_bound(scores, damping, tolerance / 2) <= tolerance:
-            return scores.select("node", F.col("earlier").alias("score"))
+    with ExitStack() as open_hops:
+        hops = [open_hops.enter_context(closing(_Hop(links))) for links in _links(edges, cliques)]
+        scores = _first_guess(hops, damping)
+        weights = _chebyshev_weights(damping)
+        while True:
+            for weight in islice(weights, _STEPS_BETWEEN_CHECKS):
+                scores = _step(scores, hops, damping, weight)
+            scores = materialize(scores, "scores")
+            if _error_bound(scores, damping) <= tolerance:
+                return scores.select("node", F.col("earlier").alias("score"))
 
 
 def _links(edges: DataFrame, cliques: DataFrame | None) -> list[DataFrame]:
     """The hops that make up one step of the walk, each a table of links from ``node`` to ``neighbour``.
 
     Every node has one ``is_own`` link, which carries its state along. A step thus reads the scores once, and
-    the plan for several steps grows linearly. A clique is a relay: it gathers from its members in the first
-    hop and returns the sum to each in the second, while their own links take back what they put in.
+    the plan for several steps grows linearly. A clique is a relay with a negative number: it gathers from its
+    members in the first hop and returns the sum to each in the second, while their own links take back what
+    they put in.
     """
     between = both_directions(edges)
+    linked = between.select("node", F.lit(0).alias("weight"))
     if cliques is None:
-        return [union_all([between, _own_links(between.select("node", F.lit(0).alias("weight")))])]
+        return [union_all([between, _own_links(linked)])]
 
-    relay, direct = F.concat(F.lit("relay "), "group"), F.concat(F.lit("direct "), "neighbour")
+    relay = -1 - F.col("group")
     gathering = cliques.select(F.col("member").alias("node"), relay.alias("neighbour"), F.lit(1).alias("weight"))
-    own = _own_links(between.select("node", F.lit(0).alias("weight")).union(gathering.select("node", F.lit(-1))))
-    outward = union_all([between, own]).withColumn("neighbour", direct)
-    returning = union_all([own.withColumn("neighbour", direct), gathering]).select(
+    own = materialize(_own_links(linked.union(gathering.select("node", F.lit(-1)))), "own-links")
+    returning = union_all([own, gathering]).select(
         F.col("neighbour").alias("node"), F.col("node").alias("neighbour"), F.lit(1).alias("weight"), "is_own"
     )
-    return [union_all([outward, gathering]), returning]
+    return [union_all([between, own, gathering]), returning]
 
 
 def _own_links(weights: DataFrame) -> DataFrame:
@@ -65,21 +97,21 @@ def _own_links(weights: DataFrame) -> DataFrame:
     return nodes.withColumns({"neighbour": F.col("node"), "is_own": F.lit(True)})
 
 
-def _spread(nodes: DataFrame, hops: list[DataFrame]) -> DataFrame:
+def _spread(nodes: DataFrame, hops: list[_Hop]) -> DataFrame:
     """Replace each node's ``flow`` by the weighted sum of its neighbours', and keep its other columns."""
     state = [column for column in nodes.columns if column not in ("node", "flow")]
     arriving = [
         F.sum(F.col("flow") * F.col("weight")).alias("flow"),
         *(F.max(F.when(F.col("is_own"), F.col(column))).alias(column) for column in state),
     ]
-    for links in hops:
-        nodes = lookup_join(links, nodes, ["node"], "inner").groupBy(F.col("neighbour").alias("node")).agg(*arriving)
+    for hop in hops:
+        nodes = hop.leaving(nodes).groupBy(F.col("neighbour").alias("node")).agg(*arriving)
     return nodes
 
 
-def _first_guess(hops: list[DataFrame], damping: float) -> DataFrame:
+def _first_guess(hops: list[_Hop], damping: float) -> DataFrame:
     """Scores that rise with the weighted degree and already have the right total, which every step keeps."""
-    ones = hops[0].where("is_own").select("node", F.lit(1.0).alias("flow"))
+    ones = hops[0].links.where("is_own").select("node", F.lit(1.0).alias("flow"))
     degrees = materialize(_spread(ones, hops).withColumnRenamed("flow", "degree"), "degrees")
     score = 1 + damping / (1 - damping) * ratio("degree", degrees.agg(F.avg("degree")).scalar())
     return degrees.withColumn("score", score).withColumn("earlier", F.col("score"))
@@ -93,7 +125,7 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _step(scores: DataFrame, hops: list[DataFrame], damping: float, weight: float) -> DataFrame:
+def _step(scores: DataFrame, hops: list[_Hop], damping: float, weight: float) -> DataFrame:
     """Advance ``score``. The scores before the step become ``earlier``, and ``residual`` is theirs."""
     score, earlier = F.col("score"), F.col("earlier")
     spread = _spread(scores.select("node", "degree", score, earlier, (score / F.col("degree")).alias("flow")), hops)
@@ -107,12 +139,14 @@ def _step(scores: DataFrame, hops: list[DataFrame], damping: float, weight: floa
     )
 
 
-def _error_bound(scores: DataFrame, damping: float, flat: float) -> float:
+def _error_bound(scores: DataFrame, damping: float) -> float:
     """An upper bound on the relative error of every ``earlier`` score.
 
-    If no residual exceeds a + b * degree, then no error exceeds a * score + b * degree / (1 - damping).
+    A score adds up the walks that end at its node, and a walk picks up the relative residual of each node it
+    visits. All walks beyond the ``horizon`` together weigh less than any one score, which bounds the visits.
     """
-    per_degree, degree_per_score = scores.agg(
-        F.max((F.col("residual") - flat) / F.col("degree")), F.max(F.col("degree") / F.greatest("earlier", F.lit(1)))
-    ).first()
-    return flat + max(per_degree or 0, 0) * (degree_per_score or 0) / (1 - damping)
+    residual, nodes = scores.agg(F.max(F.col("residual") / F.greatest("earlier", F.lit(1))), F.count("*")).first()
+    if not nodes:
+        return 0.0
+    horizon = math.ceil(math.log((1 - damping) / nodes, damping))
+    return residual * (horizon + 1 / (1 - damping))

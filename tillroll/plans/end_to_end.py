@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import map_concurrently
 from tillroll.fx.store import rate_seed, write_rate_seed
 from tillroll.ingest.delivery import LINE_TABLE, read_delivery
-from tillroll.ingest.raw_tables import load_delivery, raw_table_name, read_raw_table
+from tillroll.ingest.raw_tables import load_delivery
 from tillroll.models.marketplace import Marketplace
 from tillroll.models.marts import MARTS
+from tillroll.operators.rows import union_all
 from tillroll.plans import export
 from tillroll.plans.full_refresh import build_unfinished_marts, expose_staging, manifest
 from tillroll.plans.run_log import BLOCKED, SUCCEEDED, RunLog, run_journal
 from tillroll.quality import gate, suites
 from tillroll.sources.folder import InputFolder
-from tillroll.sources.schemas import RATE_TABLE, SCHEMAS
+from tillroll.sources.schemas import RATE_TABLE, SCHEMAS, raw_table_name
 from tillroll.storage import files
 from tillroll.storage.warehouse import Warehouse
 
@@ -34,7 +35,8 @@ def run_end_to_end(source: InputFolder, warehouse: Warehouse, as_of: datetime) -
     def side_by_side(steps: dict) -> None:
         map_concurrently(warehouse.spark, lambda name: run.step(name, steps[name]), steps)
 
-    market = Marketplace(partial(read_raw_table, warehouse), as_of.date())
+    loaded = InputFolder(warehouse.spark, warehouse.folder)
+    market = Marketplace(loaded.read, as_of.date())
     side_by_side(
         {
             "rates": lambda: _load_rates(source, warehouse),
@@ -43,7 +45,7 @@ def run_end_to_end(source: InputFolder, warehouse: Warehouse, as_of: datetime) -
     )
     side_by_side(
         {
-            "staging views": lambda: expose_staging(warehouse, partial(_raw_table_sql, warehouse)),
+            "staging views": lambda: expose_staging(loaded, warehouse),
             "source tests": lambda: suites.run_source_tests(market, warehouse),
             "staging tests": lambda: suites.run_staging_tests(market, warehouse),
             "marts": lambda: build_unfinished_marts(market, warehouse, run),
@@ -79,14 +81,10 @@ def _load_rates(source: InputFolder, warehouse: Warehouse) -> None:
     warehouse.table(raw_table_name(RATE_TABLE)).replace(rates.select(*SCHEMAS[RATE_TABLE].names))
 
 
-def _raw_table_sql(warehouse: Warehouse, table: str) -> str:
-    return warehouse.table(raw_table_name(table)).select_sql()
-
-
 def _has_blocking_failure(warehouse: Warehouse) -> bool:
     results = (suites.SOURCE_RESULTS, suites.STAGING_RESULTS, suites.MART_RESULTS, gate.GATE_REPORT)
-    blocking = F.col("status").isin("fail", "block")
-    return any(not warehouse.read(name).where(blocking).isEmpty() for name in results)
+    statuses = union_all(warehouse.read(name).select("status") for name in results)
+    return statuses.where(F.col("status").isin("fail", "block")).count() > 0
 
 
 def _summary(warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.marketplace import Marketplace
-from tillroll.models.marts import build_missing_marts
+from tillroll.models.marts import build_missing_marts, published_marketplace
 from tillroll.models.orders import daily_revenue_by_state
 from tillroll.quality import anomalies, duplicates, freshness, gate, integrity, quarantine, suites
 from tillroll.storage.warehouse import Warehouse
@@ -53,20 +53,20 @@ def dq_nonpositive_payments(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def dq_revenue_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Days whose gross revenue is more than three standard deviations from the mean; a warning only."""
-    return anomalies.revenue_anomalies(Marketplace.from_folder(spark, input_dir).daily_revenue)
+    return anomalies.revenue_anomalies(published_marketplace(spark, input_dir).daily_revenue)
 
 
 def dq_revenue_anomalies_rolling(
     spark: SparkSession, input_dir: str, baseline_days: int = anomalies.BASELINE_DAYS
 ) -> DataFrame:
     """Each day's revenue scored against the days before it, with alerts held back on known events."""
-    market = Marketplace.from_folder(spark, input_dir)
+    market = published_marketplace(spark, input_dir)
     return anomalies.rolling_anomalies(market.daily_revenue, market.raw("promo_calendar"), baseline_days)
 
 
 def revenue_anomalies_iterative(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each state's unusual days, including those that only show once the bigger spikes are removed."""
-    fact = Marketplace.from_folder(spark, input_dir).order_fact
+    fact = published_marketplace(spark, input_dir).order_fact
     return anomalies.iterated_anomalies(daily_revenue_by_state(fact))
 
 

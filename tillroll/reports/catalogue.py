@@ -8,7 +8,7 @@ from tillroll.functions.ratios import percent
 from tillroll.functions.rules import UNKNOWN_CATEGORY
 from tillroll.functions.text import standard_code
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.ordered_scan import group_sum, ordered_scan, position, running_sum
+from tillroll.operators.ordered_scan import block_scan, group_sum, position, running_sum
 
 CATEGORY = "product_category_name"
 
@@ -32,9 +32,8 @@ def category_revenue(items: DataFrame, products: DataFrame, translations: DataFr
 
 def revenue_pareto(dimension: DataFrame) -> DataFrame:
     """All products ranked by revenue, with the cumulative share that the products so far carry."""
-    ranked = ordered_scan(
+    ranked = block_scan(
         dimension.select("product_id", "total_revenue"),
-        [],
         [F.negative("total_revenue"), "product_id"],
         revenue_rank=position(),
         cumulative_revenue=running_sum("total_revenue"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import rules
-from tillroll.functions.money import money_sum
+from tillroll.functions.money import from_cents, money_mean, money_sum
 from tillroll.functions.ratios import mean, percent, percent_of_rows, ratio
 from tillroll.models.customers import paid_by_type
 from tillroll.models.orders import PERSON
@@ -19,7 +19,7 @@ def value_by_risk_tier(persons: DataFrame) -> DataFrame:
         F.count("*").alias("customers"),
         F.sum("total_transactions").alias("transactions"),
         money_sum("clv_usd").alias("total_clv_usd"),
-        mean("clv_usd").alias("avg_clv_usd"),
+        money_mean("clv_usd").alias("avg_clv_usd"),
     )
 
 
@@ -81,7 +81,7 @@ def value_benchmarks(persons: DataFrame) -> DataFrame:
 
 def payment_mix(enriched: DataFrame, payments: DataFrame) -> DataFrame:
     """What each person has paid with each payment type, one column per type."""
-    kind, paid = F.col("payment_type"), F.col("payment_value")
+    kind, paid = F.col("payment_type"), from_cents("paid_cents")
     per_type = paid_by_type(enriched, payments)
     return per_type.groupBy(PERSON).agg(
         *(money_sum(F.when(kind == name, paid)).alias(f"{name.lower()}_brl") for name in rules.MAIN_PAYMENT_TYPES),

@@ -1,14 +1,14 @@
-"""Each person's orders in sequence. A reseller's history may be too long for one task, so these use block scans."""
+"""Each person's orders in sequence, also where a reseller's history is too long for one task."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import rules
 from tillroll.functions.dates import day_of, days_between
-from tillroll.functions.money import MONEY
+from tillroll.functions.money import from_cents, to_cents
 from tillroll.models.orders import ADDRESS, PERSON, attributable
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.ordered_scan import following, group_sum, ordered_scan, position, previous, running_sum
+from tillroll.operators.ordered_scan import Scanner, following, group_sum, position, previous, running_sum, scan_groups
 
 RECENT_DAYS = 90
 _IN_SEQUENCE = ("order_purchased_at", "order_id")
@@ -16,24 +16,28 @@ _IN_SEQUENCE = ("order_purchased_at", "order_id")
 
 def order_sequence(enriched: DataFrame) -> DataFrame:
     """Each order's place in its person's history, with lifetime value and segment as they stood after it."""
-    sequenced = ordered_scan(
-        attributable(enriched).select(PERSON, *_IN_SEQUENCE, "total_paid_usd"),
-        [PERSON],
-        _IN_SEQUENCE,
-        order_number=position(),
-        previous_purchase=previous("order_purchased_at"),
-        running_clv_usd=running_sum("total_paid_usd"),
-    ).withColumn("day", F.unix_date(day_of("order_purchased_at")))
+    orders = attributable(enriched).select(PERSON, *_IN_SEQUENCE, to_cents("total_paid_usd").alias("paid_cents"))
+    return scan_groups(orders, [PERSON], _sequence)
 
+
+def _sequence(orders: DataFrame, scan: Scanner) -> DataFrame:
+    orders = orders.withColumn("day", F.unix_date(day_of("order_purchased_at")))
     days_before = Window.partitionBy(PERSON).orderBy("day").rangeBetween(-RECENT_DAYS, -1)
-    per_day = sequenced.groupBy(PERSON, "day").count()
+    per_day = orders.groupBy(PERSON, "day").count()
     recent = per_day.select(PERSON, "day", F.sum("count").over(days_before).alias("recent")).dropna()
+    sequenced = scan(
+        orders,
+        _IN_SEQUENCE,
+        order_number=position(),
+        previous_purchase=previous("order_purchased_at"),
+        running_cents=running_sum("paid_cents"),
+    ).withColumn("running_clv_usd", from_cents("running_cents"))
     return lookup_join(sequenced, recent, [PERSON, "day"]).select(
         "order_id",
         PERSON,
         "order_number",
         days_between("previous_purchase", "order_purchased_at").alias("days_since_previous"),
-        F.col("running_clv_usd").cast(MONEY),
+        "running_clv_usd",
         rules.value_segment("running_clv_usd").alias("segment_at_order"),
         F.zeroifnull("recent").alias(f"orders_prior_{RECENT_DAYS}d"),
     )
@@ -41,27 +45,23 @@ def order_sequence(enriched: DataFrame) -> DataFrame:
 
 def address_history(enriched: DataFrame) -> DataFrame:
     """Each person's addresses as dated versions: one per run of successive orders to the same address."""
-    sequenced = ordered_scan(
-        attributable(enriched).select(PERSON, *_IN_SEQUENCE, F.struct(*ADDRESS).alias("address")),
-        [PERSON],
-        _IN_SEQUENCE,
-        order_number=position(),
-        all_orders=group_sum(F.lit(1)),
-        previous_address=previous("address"),
+    return scan_groups(attributable(enriched).select(PERSON, *_IN_SEQUENCE, *ADDRESS), [PERSON], _address_versions)
+
+
+def _address_versions(orders: DataFrame, scan: Scanner) -> DataFrame:
+    address = F.struct(*ADDRESS)
+    sequenced = scan(
+        orders, _IN_SEQUENCE, order_number=position(), all_orders=group_sum(F.lit(1)), before=previous(address)
     )
-    moves = sequenced.where(~F.col("address").eqNullSafe(F.col("previous_address")))
-    versions = ordered_scan(
-        moves.drop("order_id", "previous_address"),
-        [PERSON],
-        ["order_number"],
-        version=position(),
-        next_move=following(F.struct("order_number", "order_purchased_at")),
+    moves = sequenced.where(~address.eqNullSafe(F.col("before"))).drop("order_id", "before")
+    versions = scan(
+        moves, ["order_number"], version=position(), next_move=following(F.struct("order_number", "order_purchased_at"))
     )
     first_order_after = F.coalesce("next_move.order_number", F.col("all_orders") + 1)
     return versions.select(
         PERSON,
         F.col("version").cast("int"),
-        "address.*",
+        *ADDRESS,
         F.col("order_purchased_at").alias("valid_from"),
         F.col("next_move.order_purchased_at").alias("valid_to"),
         F.isnull("next_move").alias("is_current"),

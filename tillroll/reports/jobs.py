@@ -1,134 +1,137 @@
-"""Reports straight from a folder of raw tables. Each reads only the tables and columns that it needs."""
+"""Reports over a warehouse's published marts, or straight from a folder of raw tables.
+
+From raw tables, each report builds only the part of a mart that it needs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.finance import with_clv_tier
-from tillroll.models.marketplace import Marketplace
+from tillroll.models.marts import published_marketplace
 from tillroll.reports import cash, catalogue, customers, deliveries, histories, payments, retention, scorecard, sellers
 
 
 def tpv_by_slice(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total payment volume by state, payment type and month, with every subtotal and the grand total."""
-    return payments.volume_by_slice(Marketplace.from_folder(spark, input_dir).payment_operations)
+    return payments.volume_by_slice(published_marketplace(spark, input_dir).payment_operations)
 
 
 def sla_breach_by_payment_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """How often each payment type misses the two-day approval SLA, and its share of all orders."""
-    return payments.sla_breaches(Marketplace.from_folder(spark, input_dir).payment_operations)
+    return payments.sla_breaches(published_marketplace(spark, input_dir).payment_operations)
 
 
 def installment_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Installment rate, mean plan length and volume on installments, by month and payment type."""
-    return payments.installment_usage(Marketplace.from_folder(spark, input_dir).payment_operations)
+    return payments.installment_usage(published_marketplace(spark, input_dir).payment_operations)
 
 
 def monthly_revenue_composition(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each month's gross revenue split into service revenue and processing fees."""
-    return payments.revenue_composition(Marketplace.from_folder(spark, input_dir).payment_operations)
+    return payments.revenue_composition(published_marketplace(spark, input_dir).payment_operations)
 
 
 def monthly_payment_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Payment volume and success rate by month, with growth on the month and on the year before."""
-    return payments.monthly_trend(Marketplace.from_folder(spark, input_dir).payment_operations)
+    return payments.monthly_trend(published_marketplace(spark, input_dir).payment_operations)
 
 
 def monthly_top_transactions(spark: SparkSession, input_dir: str, per_month: int = 10) -> DataFrame:
     """Each month's largest orders and their share of the month's payment volume."""
-    return payments.top_transactions(Marketplace.from_folder(spark, input_dir).payment_operations, per_month)
+    return payments.top_transactions(published_marketplace(spark, input_dir).payment_operations, per_month)
 
 
 def kpi_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     """The twelve catalogue KPIs for the whole marketplace."""
-    market = Marketplace.from_folder(spark, input_dir)
+    market = published_marketplace(spark, input_dir)
     return scorecard.scorecard(market.payment_operations, market.personal_kpis)
 
 
 def clv_by_risk_tier(spark: SparkSession, input_dir: str) -> DataFrame:
     """Customer lifetime value compared across installment risk tiers."""
-    return customers.value_by_risk_tier(Marketplace.from_folder(spark, input_dir).personal_kpis)
+    return customers.value_by_risk_tier(published_marketplace(spark, input_dir).personal_kpis)
 
 
 def tpv_share_by_clv_tier(spark: SparkSession, input_dir: str) -> DataFrame:
     """Revenue concentration: the share of payment volume that each lifetime value tier holds."""
-    values = Marketplace.from_folder(spark, input_dir).personal_kpis.select("clv_usd")
+    values = published_marketplace(spark, input_dir).personal_kpis.select("clv_usd")
     return customers.volume_share_by_tier(with_clv_tier(values))
 
 
 def repeat_payer_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     """The share of customers who ordered more than once, by state and overall."""
-    return customers.repeat_payers(Marketplace.from_folder(spark, input_dir).personal_kpis)
+    return customers.repeat_payers(published_marketplace(spark, input_dir).personal_kpis)
 
 
 def atv_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Average transaction value and success rate by value segment and dominant payment type."""
-    return customers.transaction_value_by_segment(Marketplace.from_folder(spark, input_dir).personal_kpis)
+    return customers.transaction_value_by_segment(published_marketplace(spark, input_dir).personal_kpis)
 
 
 def clv_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exact lifetime value percentiles for all customers and for each state."""
-    return customers.value_benchmarks(Marketplace.from_folder(spark, input_dir).personal_kpis)
+    return customers.value_benchmarks(published_marketplace(spark, input_dir).personal_kpis)
 
 
 def customer_payment_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each person's payments broken down by payment type."""
-    market = Marketplace.from_folder(spark, input_dir)
+    market = published_marketplace(spark, input_dir)
     return customers.payment_mix(market.enriched_orders, market.payments)
 
 
 def cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
     """The share of each first-purchase cohort that comes back in every later month."""
-    return retention.cohort_retention(Marketplace.from_folder(spark, input_dir).enriched_orders)
+    return retention.cohort_retention(published_marketplace(spark, input_dir).enriched_orders)
 
 
 def value_segment_migration(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many customers move between value segments, or stay, from one month to the next."""
-    return retention.segment_migration(Marketplace.from_folder(spark, input_dir).enriched_orders)
+    return retention.segment_migration(published_marketplace(spark, input_dir).enriched_orders)
 
 
 def customer_order_sequence(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each order's place in its person's history, with lifetime value as it stood then."""
-    return histories.order_sequence(Marketplace.from_folder(spark, input_dir).enriched_orders)
+    return histories.order_sequence(published_marketplace(spark, input_dir).enriched_orders)
 
 
 def customer_address_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each person's addresses as dated versions, in which city, state and zip belong together."""
-    return histories.address_history(Marketplace.from_folder(spark, input_dir).enriched_orders)
+    return histories.address_history(published_marketplace(spark, input_dir).enriched_orders)
 
 
 def category_revenue_translated(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sales by product category, with the categories' English names."""
-    market = Marketplace.from_folder(spark, input_dir)
+    market = published_marketplace(spark, input_dir)
     return catalogue.category_revenue(market.items, market.products, market.raw("product_category_name_translation"))
 
 
 def product_revenue_pareto(spark: SparkSession, input_dir: str) -> DataFrame:
     """The whole catalogue ranked by revenue, showing how few products carry the sales."""
-    return catalogue.revenue_pareto(Marketplace.from_folder(spark, input_dir).product_dimension)
+    return catalogue.revenue_pareto(published_marketplace(spark, input_dir).product_dimension)
 
 
 def seller_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each seller's sales, reach, failed orders, missed shipping deadlines and late deliveries."""
-    market = Marketplace.from_folder(spark, input_dir)
+    market = published_marketplace(spark, input_dir)
     return sellers.seller_scorecard(market.items, market.order_fact)
 
 
 def seller_payment_allocation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each order's payments split among its sellers to the cent."""
-    market = Marketplace.from_folder(spark, input_dir)
+    market = published_marketplace(spark, input_dir)
     return sellers.allocate_payments(market.orders, market.items, market.payments)
 
 
 def installment_cash_schedule(spark: SparkSession, input_dir: str) -> DataFrame:
     """When each purchase month's payments fall due, given their installment plans."""
-    market = Marketplace.from_folder(spark, input_dir)
+    market = published_marketplace(spark, input_dir)
     return cash.cash_schedule(market.order_fact, market.payments)
 
 
 def late_delivery_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Late deliveries and delivery time by state and month."""
-    return deliveries.late_deliveries(Marketplace.from_folder(spark, input_dir).order_fact)
+    return deliveries.late_deliveries(published_marketplace(spark, input_dir).order_fact)
 
 
 def open_order_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every day, the orders that await delivery, how many are overdue, and what was paid for them."""
-    return deliveries.open_backlog(Marketplace.from_folder(spark, input_dir).order_fact)
+    return deliveries.open_backlog(published_marketplace(spark, input_dir).order_fact)

@@ -7,9 +7,8 @@ from tillroll.functions.money import from_cents, money_sum, to_cents
 from tillroll.functions.ratios import whole_quotient
 from tillroll.models.orders import PERSON
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.ordered_scan import group_sum, ordered_scan, position
+from tillroll.operators.ordered_scan import Scanner, group_sum, position, scan_groups
 from tillroll.operators.rows import union_all
-from tillroll.storage.scratch import materialize
 
 
 def seller_scorecard(items: DataFrame, fact: DataFrame) -> DataFrame:
@@ -62,59 +61,64 @@ def allocate_payments(orders: DataFrame, items: DataFrame, payments: DataFrame)
     Shares are cut to whole cents and the cents left over go to the largest remainders, so an order's shares
     add up exactly. An order without items has a single null seller.
     """
-    weighed = _seller_weights(orders, items, payments)
-    scaled = F.abs("paid_cents").cast("decimal(18,0)") * F.col("weight").cast("decimal(18,0)")
-    shares = weighed.select(
-        "order_id",
-        "seller_id",
-        "item_total_brl",
-        "paid_cents",
-        whole_quotient(scaled, "order_weight").alias("whole_cents"),
-        (scaled % F.col("order_weight")).cast("bigint").alias("remainder"),
-    )
-    ranked = ordered_scan(
-        shares,
-        ["order_id"],
-        [F.negative("remainder"), F.isnull("seller_id"), "seller_id"],
-        claim=position(),
-        cents_given=group_sum("whole_cents"),
-    )
-    gets_spare_cent = F.col("claim") <= F.abs("paid_cents") - F.col("cents_given")
-    cents = F.col("whole_cents") + gets_spare_cent.cast("int")
-    signed = F.when(F.col("paid_cents") < 0, -cents).otherwise(cents)
-    return ranked.select("order_id", "seller_id", "item_total_brl", from_cents(signed).alias("allocated_brl"))
-
-
-def _seller_weights(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each seller's weight in each known order, beside the order's total weight and paid amount."""
     entries = union_all(
         [
-            items.select("order_id", "seller_id", "item_total", F.lit(True).alias("is_item")),
-            orders.select("order_id", F.lit(True).alias("is_order")),
-            payments.select("order_id", "payment_value"),
+            items.select("order_id", "seller_id", to_cents("item_total").alias("charged"), F.lit(1).alias("sells")),
+            orders.select("order_id", F.lit(1).alias("is_order")),
+            payments.select("order_id", to_cents("payment_value").alias("paid")),
         ]
     ).where(F.isnotnull("order_id"))
-    per_seller = materialize(
-        entries.groupBy("order_id", "seller_id").agg(
-            money_sum("item_total").alias("item_total_brl"),
-            money_sum("payment_value").alias("paid"),
-            *(F.bool_or(flag).alias(flag) for flag in ("is_item", "is_order")),
-        ),
-        "seller-totals",
+    # The order itself and its payments fall to the null seller, so one shuffle gathers all three tables.
+    per_seller = entries.groupBy("order_id", "seller_id").agg(
+        *(F.zeroifnull(F.sum(cents)).alias(cents) for cents in ("charged", "paid")),
+        *(F.zeroifnull(F.max(flag)).alias(flag) for flag in ("sells", "is_order")),
     )
-    charged = F.greatest(to_cents("item_total_brl"), F.lit(0))
-    per_order = per_seller.groupBy("order_id").agg(
-        F.bool_or("is_order").alias("is_known"),
-        to_cents(F.sum("paid")).alias("paid_cents"),
-        F.sum(charged).alias("order_charged"),
-        F.count("is_item").alias("sellers"),
+    return scan_groups(per_seller, ["order_id"], _split_cents)
+
+
+def _weigh_sellers(per_seller: DataFrame, scan: Scanner) -> DataFrame:
+    """Each seller's ``weight`` in each known order, beside the order's total weight and paid cents."""
+    charged = F.greatest("charged", F.lit(0))
+    totalled = scan(
+        per_seller,
+        ["seller_id"],
+        is_known=group_sum("is_order"),
+        sellers=group_sum("sells"),
+        order_charged=group_sum(charged),
+        order_paid=group_sum("paid"),
     )
-    joined = lookup_join(per_seller, per_order.where("is_known"), ["order_id"], "inner")
+    takes_share = (F.col("is_known") == 1) & ((F.col("sells") == 1) | (F.col("sellers") == 0))
     # Where nobody charged anything, all sellers weigh the same.
     any_charge = F.col("order_charged") > 0
-    return joined.where(F.col("is_item") | (F.col("sellers") == 0)).withColumns(
+    return totalled.where(takes_share).withColumns(
         {
             "weight": F.when(any_charge, charged).otherwise(1),
             "order_weight": F.when(any_charge, F.col("order_charged")).otherwise(F.greatest("sellers", F.lit(1))),
         }
     )
+
+
+def _split_cents(per_seller: DataFrame, scan: Scanner) -> DataFrame:
+    scaled = F.abs("order_paid").cast("decimal(18,0)") * F.col("weight").cast("decimal(18,0)")
+    shares = _weigh_sellers(per_seller, scan).select(
+        "order_id",
+        "seller_id",
+        "charged",
+        "order_paid",
+        whole_quotient(scaled, "order_weight").alias("whole_cents"),
+        (scaled % F.col("order_weight")).cast("bigint").alias("remainder"),
+    )
+    ranked = scan(
+        shares,
+        [F.negative("remainder"), F.isnull("seller_id"), "seller_id"],
+        claim=position(),
+        cents_given=group_sum("whole_cents"),
+    )
+    gets_spare_cent = F.col("claim") <= F.abs("order_paid") - F.col("cents_given")
+    cents = F.col("whole_cents") + gets_spare_cent.cast("int")
+    return ranked.select(
+        "order_id",
+        "seller_id",
+        from_cents("charged").alias("item_total_brl"),
+        from_cents(F.when(F.col("order_paid") < 0, -cents).otherwise(cents)).alias("allocated_brl"),
+    )

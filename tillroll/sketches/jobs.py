@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models.marketplace import Marketplace
+from tillroll.models.marts import published_marketplace
 from tillroll.sketches import distinct_customers, heavy_hitters, quantiles
 from tillroll.storage.warehouse import Warehouse
 
@@ -11,26 +11,26 @@ DAILY_SKETCHES = "core.daily_customer_sketches"
 
 def unique_customers_approx(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one customer sketch per day, and estimate unique customers per day, month, year and overall."""
-    sketches = distinct_customers.daily_sketches(Marketplace.from_folder(spark, input_dir).order_fact)
+    sketches = distinct_customers.daily_sketches(published_marketplace(spark, input_dir).order_fact)
     stored = Warehouse(spark, warehouse_dir).table(DAILY_SKETCHES, key=["order_date"]).replace(sketches)
     return distinct_customers.customers_per_period(stored)
 
 
 def rolling_active_payers_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimated customers active in the last 7, 30 and 90 days, for each state and day."""
-    return distinct_customers.rolling_active_customers(Marketplace.from_folder(spark, input_dir).order_fact)
+    return distinct_customers.rolling_active_customers(published_marketplace(spark, input_dir).order_fact)
 
 
 def clv_tiers_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every customer's lifetime value tier from approximate percentiles."""
-    return quantiles.approximate_clv_tiers(Marketplace.from_folder(spark, input_dir).personal_kpis)
+    return quantiles.approximate_clv_tiers(published_marketplace(spark, input_dir).personal_kpis)
 
 
 def lead_time_quantiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimated median and tail times from purchase to approval, hand-over and delivery, by state."""
-    return quantiles.lead_time_quantiles(Marketplace.from_folder(spark, input_dir).enriched_orders)
+    return quantiles.lead_time_quantiles(published_marketplace(spark, input_dir).enriched_orders)
 
 
 def best_sellers_approx(spark: SparkSession, input_dir: str, share: float = heavy_hitters.NOTABLE_SHARE) -> DataFrame:
     """The products and sellers that hold a notable share of all units sold, with approximate counts."""
-    return heavy_hitters.best_sellers(Marketplace.from_folder(spark, input_dir).items, share)
+    return heavy_hitters.best_sellers(published_marketplace(spark, input_dir).items, share)

@@ -7,8 +7,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.concurrency import map_concurrently
-from tillroll.sources.schemas import HAND_KEPT_TABLES, SCHEMAS
+from tillroll.sources.schemas import HAND_KEPT_TABLES, SCHEMAS, raw_table_name
 from tillroll.storage import files
+from tillroll.storage.table import Table
+from tillroll.storage.warehouse import Warehouse
 
 
 class SchemaMismatch(ValueError):
@@ -24,7 +26,8 @@ def read_csv_seed(spark: SparkSession, path: str, table: str) -> DataFrame:
 class InputFolder:
     """Holds each table as ``<table>.parquet``, either one file or a folder of part files.
 
-    The small hand-kept tables may be given as ``<table>.csv`` instead.
+    The small hand-kept tables may be given as ``<table>.csv`` instead. A warehouse into which raw tables
+    were loaded is an input folder too.
     """
 
     spark: SparkSession
@@ -37,29 +40,47 @@ class InputFolder:
         return files.exists(self.spark, self.path(table, suffix))
 
     def read(self, table: str) -> DataFrame:
+        if loaded := self._loaded(table):
+            return loaded.read().select(*SCHEMAS[table].names)
         if table in HAND_KEPT_TABLES and not self.has(table) and self.has(table, "csv"):
             return read_csv_seed(self.spark, self.path(table, "csv"), table)
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def stream(self, table: str, **options: str | int) -> DataFrame:
-        """Read the table's files as they arrive. ``options`` go to the file source."""
+        """Read the table's Parquet files as they arrive. ``options`` go to the file source."""
+        if not self.has(table):
+            raise FileNotFoundError(self.path(table))
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         pattern = files.join(self.location, f"{{{table}.parquet}}")
         return self.spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
 
     def select_sql(self, table: str) -> str:
         """The table with its declared types, as a query that a catalog view can hold."""
+        if loaded := self._loaded(table):
+            return loaded.select_sql()
         return files.parquet_select_sql(files.qualified(self.spark, self.path(table)), SCHEMAS[table])
 
+    def fingerprint(self, table: str) -> list[int]:
+        """A few numbers that change when the table is delivered or loaded anew."""
+        loaded = self._loaded(table)
+        return [loaded.current.number] if loaded else files.fingerprint(self.spark, self.path(table))
+
     def check_schemas(self, tables: Iterable[str]) -> None:
         """Raise ``SchemaMismatch`` naming every deviation. Extra columns are allowed."""
         problems = [text for found in map_concurrently(self.spark, self._deviations, tables) for text in found]
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
+    def _loaded(self, table: str) -> Table | None:
+        if self.has(table):
+            return None
+        loaded = Warehouse(self.spark, self.location).table(raw_table_name(table))
+        return loaded if loaded.exists() else None
+
     def _deviations(self, table: str) -> list[str]:
+        loaded = self._loaded(table)
         try:
-            stored = dict(self.spark.read.parquet(self.path(table)).dtypes)
+            stored = dict((loaded.read() if loaded else self.spark.read.parquet(self.path(table))).dtypes)
         except AnalysisException as error:
             return [f"{table} cannot be read ({error.getCondition()})"]
         declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[table]}

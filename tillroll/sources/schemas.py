@@ -94,3 +94,8 @@ HAND_KEPT_TABLES = ("product_category_name_translation", "promo_calendar")
 
 # Tables with one entity per id. Rows that share an id are copies of each other.
 ENTITY_IDS = {"raw_orders": "order_id", "raw_customers": "customer_id", "raw_products": "product_id"}
+
+
+def raw_table_name(table: str) -> str:
+    """The name under which a warehouse stores an input table."""
+    return f"raw.{table}"

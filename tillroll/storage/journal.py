@@ -18,11 +18,17 @@ class Journal:
         path = files.last_match(self.spark, files.join(self.folder, "*.json"))
         return json.loads(files.read_text(self.spark, path)) if path else None
 
+    def read(self, number: int) -> dict[str, Any]:
+        return json.loads(files.read_text(self.spark, self._path(number)))
+
     def write(self, record: dict[str, Any]) -> None:
         """Add a record under its ``number``. Raises ``FileExistsError`` if that number is taken."""
-        files.create_text(self.spark, files.join(self.folder, f"{record['number']:012d}.json"), json.dumps(record))
+        files.create_text(self.spark, self._path(record["number"]), json.dumps(record))
 
     def append(self, record: dict[str, Any]) -> None:
         """Add a record after the latest one."""
         latest = self.latest()
         self.write({**record, "number": latest["number"] + 1 if latest else 1})
+
+    def _path(self, number: int) -> str:
+        return files.join(self.folder, f"{number:012d}.json")

@@ -34,10 +34,13 @@ def new_folder(spark: SparkSession, label: str) -> files.OwnFolder:
     return files.OwnFolder(spark, shared_folder(spark), f"tillroll-{label}")
 
 
-def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, reader: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     The copy lasts until the enclosing ``temporary_copies`` block ends, or else until the application does.
+    A ``partition_by`` column comes last in the copy, and a filter on it skips the other values' files.
     """
     reader = reader or rows.sparkSession
     folder = new_folder(reader, label)
@@ -47,7 +50,7 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     else:
         block.callback(folder.remove)
     path = files.join(folder.path, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return reader.read.schema(rows.schema).parquet(path)
 
 

@@ -119,6 +119,10 @@ class Table:
     def notes(self) -> Notes:
         return self.current.notes
 
+    def version(self, number: int) -> Version:
+        """An earlier or the current version."""
+        return Version(**self.journal.read(number))
+
     def exists(self) -> bool:
         return self.current.number > 0
 

@@ -1,12 +1,16 @@
 """The folder that holds all stored results, laid out as ``<schema>/<table>``."""
 
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.storage import files, scratch
 from tillroll.storage.table import Table
 
+# Spark replaces a view by dropping and creating it, which two threads must not do at once.
+_view_locks: dict[str, Lock] = {}
+
 
 class Warehouse:
     """Tables are named ``schema.table``. Without ``folder``, a new one is made in shared scratch space."""
@@ -32,4 +36,5 @@ class Warehouse:
         schema = name.partition(".")[0]
         location = self.path(schema).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql or self.table(name).select_sql()}")
+        with _view_locks.setdefault(name, Lock()):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql or self.table(name).select_sql()}")

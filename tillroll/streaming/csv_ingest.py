@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import map_concurrently
 from tillroll.ingest.delivery import LINE_TABLE, number_lines, stream_csv_files, with_read_order
 from tillroll.ingest.lines import judge_lines, loaded_rows, rejected_lines, skipped_line_counts
-from tillroll.ingest.raw_tables import REJECTED_LINES, raw_table_name
+from tillroll.ingest.raw_tables import REJECTED_LINES
 from tillroll.operators.rows import union_all
-from tillroll.sources.schemas import DELIVERED_TABLES
+from tillroll.sources.schemas import DELIVERED_TABLES, raw_table_name
 from tillroll.storage.scratch import materialize
 from tillroll.storage.warehouse import Warehouse
 from tillroll.streaming.runner import Batch, StreamRunner

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from tillroll.models.marketplace import Marketplace
 from tillroll.operators.joins import null_safe_join
+from tillroll.session import STREAM_STATE_SETTINGS, default_settings
 from tillroll.sources.folder import InputFolder
+from tillroll.storage import files
 from tillroll.storage.scratch import materialize, temporary_copies
 from tillroll.storage.table import Notes, Table
 from tillroll.storage.warehouse import Warehouse
@@ -44,7 +46,8 @@ class Batch:
         return {f"last_batch_of_{self.stream}": self.number}
 
     def _is_new_to(self, table: Table) -> bool:
-        return table.notes.get(f"last_batch_of_{self.stream}", -1) < self.number
+        last_taken = table.notes.get(f"last_batch_of_{self.stream}")
+        return last_taken is None or last_taken < self.number
 
 
 @dataclass(frozen=True)
@@ -91,8 +94,13 @@ class StreamRunner:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-        query = writer.start(checkpointLocation=self.warehouse.path("_checkpoints", name))
+        checkpoint = self.warehouse.path("_checkpoints", name)
+        with default_settings(self.warehouse.spark, STREAM_STATE_SETTINGS):
+            query = writer.start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        if not files.last_match(self.warehouse.spark, files.join(checkpoint, "commits", "*")):
+            # No file has arrived yet. An empty batch ahead of the first one gives readers their tables.
+            process(self.warehouse.spark.createDataFrame([], stream.schema).limit(0), -1)
