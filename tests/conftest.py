@@ -37,6 +37,16 @@ def make_input(tmp_path_factory):
     return lambda **tables: samples.write_input(tmp_path_factory.mktemp("input"), tables)
 
 
+@pytest.fixture(scope="session")
+def messy_tables():
+    return samples.MessyMarketplace(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def messy_input(messy_tables, tmp_path_factory):
+    return samples.write_input(tmp_path_factory.mktemp("messy"), messy_tables)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -25,13 +25,18 @@ def _typed(value, arrow_type):
     return value
 
 
-def add_part(folder, table, rows):
-    """Add one part file to a table, as a new delivery would. Times and amounts may be given as text."""
-    schema = to_arrow_schema(SCHEMAS[table])
+def arrow_table(schema, rows):
+    """Rows given as dicts, in which times and amounts may be text, as a table with the given Spark schema."""
+    schema = to_arrow_schema(schema)
     typed = [{field.name: _typed(row.get(field.name), field.type) for field in schema} for row in rows]
+    return pa.Table.from_pylist(typed, schema)
+
+
+def add_part(folder, table, rows):
+    """Add one part file to a table, as a new delivery would."""
     parts = Path(folder) / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(typed, schema), parts / f"part-{len(list(parts.iterdir())):05d}.parquet")
+    pq.write_table(arrow_table(SCHEMAS[table], rows), parts / f"part-{len(list(parts.iterdir())):05d}.parquet")
 
 
 def write_input(folder, tables):
@@ -125,11 +130,25 @@ def csv_text(row):
     return ",".join('"' + text.replace('"', '""') + '"' if {'"', ","} & set(text) else text for text in fields)
 
 
+def sound_marketplace(*order_ids):
+    """Raw tables that pass every test and blocking check."""
+    return {
+        "raw_orders": [order(order_id, "2018-03-10 12:00:00") for order_id in order_ids],
+        "raw_customers": [account("a1", "u1")],
+        "raw_products": [product("p1")],
+        "raw_order_items": [item(order_id) for order_id in order_ids],
+        "raw_payments": [payment(order_id) for order_id in order_ids],
+        "raw_brl_usd_exchange_rate": [rate()],
+    }
+
+
 class MessyMarketplace:
     """A random marketplace full of nulls, ties, repeats and respellings, in which every kind of key is hot."""
 
     START = datetime(2017, 10, 1)
     DAYS = 460
+    STATUSES = (*["delivered"] * 5, " Delivered ", "delivered\t", "shipped", "canceled", "UNAVAILABLE", "", None)
+    PAYMENT_TYPES = ("credit_card", "Credit_Card ", "boleto", "voucher", "debit_card", "not_defined", "pix", "", None)
 
     def __init__(self, seed, orders=600):
         self.random = random.Random(seed)
@@ -191,7 +210,7 @@ class MessyMarketplace:
             order_id,
             self._maybe(bought),
             self._maybe(self._hot_id("a", self.order_count // 2)),
-            self._pick(*["delivered"] * 5, " Delivered ", "delivered\t", "shipped", "canceled", "UNAVAILABLE", "", None),
+            self._pick(*self.STATUSES),
             approved=self._after(bought, 5),
             shipped=self._after(bought, 8),
             delivered=self._after(bought, 25),
@@ -226,7 +245,7 @@ class MessyMarketplace:
         return payment(
             self._maybe(self._hot_id("o", self.order_count)),
             self._amount(),
-            self._pick("credit_card", "Credit_Card ", "boleto", "voucher", "debit_card", "not_defined", "pix", "", None),
+            self._pick(*self.PAYMENT_TYPES),
             self._pick(None, 0, 1, 1, 2, 3, 24, -1),
             self._maybe(self.random.randrange(1, 4)),
         )

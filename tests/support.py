@@ -1,13 +1,17 @@
-"""Comparing results with expected rows and with plain SQL, and looking at plans."""
+"""Comparing results with expected rows and with plain SQL, looking at plans, and stopping jobs midway."""
 
 import math
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
+from pyspark.sql.types import StructType
 
+from tests.samples import arrow_table
 from tillroll import plain_sql
 from tillroll.sources.schemas import SCHEMAS
+from tillroll.storage.journal import Journal
 
 
 def records(frame):
@@ -22,6 +26,20 @@ def by_key(frame, key, *columns):
     return result
 
 
+def values(frame, *columns):
+    """The sorted values of one column, or sorted tuples of several; nulls come last."""
+    rows = [tuple(row.values()) for row in records(frame.select(*columns))]
+    rows.sort(key=lambda row: [(value is None, value) for value in row])
+    return [row[0] for row in rows] if len(columns) == 1 else rows
+
+
+def frame_of(spark, schema, rows):
+    """A DataFrame from a DDL schema and tuples. Times and amounts may be given as text."""
+    declared = StructType.fromDDL(schema)
+    named = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(arrow_table(declared, named), declared)
+
+
 def run_sql(sql, input_dir):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
@@ -84,3 +102,20 @@ def executed_plan(frame):
     """The physical plan after running ``frame``, with all adaptive decisions made."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopped_before_publishing(folder, after=0):
+    """Expect the block to die when, having done so ``after`` times, it is about to publish in ``folder``."""
+    write, published = Journal.write, []
+
+    def write_or_stop(journal, record):
+        if journal.folder.endswith(f"{folder}/_versions"):
+            if len(published) == after:
+                raise RuntimeError("stopped for the test")
+            published.append(record)
+        write(journal, record)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(Journal, "write", write_or_stop)
+        yield
