@@ -36,7 +36,10 @@ def add_part(folder, table, rows):
     """Add one part file to a table, as a new delivery would."""
     parts = Path(folder) / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[table], rows), parts / f"part-{len(list(parts.iterdir())):05d}.parquet")
+    name = f"part-{len(list(parts.iterdir())):05d}.parquet"
+    # A running stream ignores the hidden file, and so never sees half of it.
+    pq.write_table(arrow_table(SCHEMAS[table], rows), parts / f".{name}")
+    (parts / f".{name}").rename(parts / name)
 
 
 def write_input(folder, tables):

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from tests.samples import account, item, order, payment, rate, update
 from tests.support import assert_matches_sql, assert_same_rows, by_key, records, stopped_before_publishing, values
 from tillroll.incremental import jobs, order_state
-from tillroll.incremental.order_fact import load_order_fact
+from tillroll.incremental.order_fact import load_new_orders
 from tillroll.models.marketplace import Marketplace
 from tillroll.models.marts import DAILY_REVENUE, ORDER_FACT, refresh_marts
 
@@ -39,9 +39,9 @@ def test_a_load_takes_only_orders_after_the_mark_and_the_audit_finds_the_rest(sp
     stale = dict.fromkeys(["old", "recent", "newest"], ("stale", "order_status"))
     assert by_key(drifted, "order_id", "drift", "changed_columns") == stale | {"undated": ("missing", None)}
 
-    shrunk = make_input(raw_orders=EXTRACT[:1])
-    refreshed = jobs.fct_orders_incremental(spark, shrunk, warehouse.folder, full_refresh=True)
-    assert values(refreshed, "order_id") == ["old"]
+    refreshed = jobs.fct_orders_incremental(spark, folder, warehouse.folder, run=3, full_refresh=True)
+    assert values(refreshed, "loaded_in_run") == [3] * 5
+    assert jobs.fct_orders_drift_audit(spark, folder, warehouse.folder).isEmpty()
 
 
 def test_the_lookback_reloads_orders_strictly_within_its_reach(spark, make_input):
@@ -58,7 +58,7 @@ def test_a_refreshed_fact_without_any_purchase_time_takes_all_orders(spark, make
     first = Marketplace.from_folder(spark, make_input(raw_orders=[order("first", None)]))
     refresh_marts(first, warehouse, [ORDER_FACT])
     later = Marketplace.from_folder(spark, make_input(raw_orders=[order("dated"), order("undated", None)]))
-    load_order_fact(later, warehouse, run=8)
+    load_new_orders(later, warehouse, run=8)
     assert by_key(ORDER_FACT.read(warehouse), "order_id", "loaded_in_run") == {"first": 7, "dated": 8, "undated": 8}
 
 

@@ -84,7 +84,7 @@ def test_a_new_delivery_of_files_replaces_the_raw_tables_and_brings_the_seeds(sp
     profile = seed_load(spark, str(tmp_path), warehouse.folder)
 
     loaded = InputFolder(spark, warehouse.folder)
-    assert values(loaded.read("raw_payments"), "order_id", "payment_value") == [("new", Decimal("2.50"))]
+    assert values(spark.table("raw.raw_payments"), "order_id", "payment_value") == [("new", Decimal("2.50"))]
     assert values(loaded.read("promo_calendar"), "event_name") == ["sale"]
     assert set(values(loaded.read("raw_brl_usd_exchange_rate"), "exchange_rate_to_usd")) == {Decimal("0.3")}
     quarantined = values(warehouse.read(REJECTED_LINES), "file_name", "line_no", "line_text", "reason")

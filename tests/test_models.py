@@ -1,13 +1,14 @@
 """Staging, the shared order and person models, and the marts, on cases worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from tests.samples import account, item, order, payment, product, rate
-from tests.support import assert_same_rows, by_key, records, values
+from tests.support import assert_same_rows, by_key, frame_of, records, values
 from tillroll.models import jobs
+from tillroll.models.marketplace import Marketplace
 from tillroll.models.staging import STAGING_MODELS
 
 
@@ -19,6 +20,15 @@ def test_a_staging_view_holds_the_staged_rows_and_a_stamp(spark, messy_input, mo
     assert_same_rows(in_view, records(staged))
 
 
+def test_raw_tables_from_elsewhere_are_cast_to_their_declared_types(spark):
+    schema = "order_id int, order_item_id string, product_id int, seller_id int, shipping_limit_date string"
+    line = (7, "1", 8, 9, "2018-03-10", 0.29, "1.005")
+    lines = frame_of(spark, f"{schema}, price double, freight_value string", [line])
+    staged = Marketplace({"raw_order_items": lines}.get).items
+    expected = ("7", datetime(2018, 3, 10), Decimal("1.30"))
+    assert values(staged, "order_id", "shipping_limit_at", "item_total") == [expected]
+
+
 def test_copies_of_orders_accounts_and_rates_count_once_but_every_line_counts(spark, make_input):
     folder = make_input(
         raw_orders=[order("o1")] * 2,

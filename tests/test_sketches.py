@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from tests.samples import item
-from tests.support import records, run_sql
+from tests.support import records, run_sql, values
 from tillroll import plain_sql
 from tillroll.functions import rules
 from tillroll.sketches import jobs, quantiles

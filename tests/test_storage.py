@@ -102,6 +102,22 @@ def test_appends_keep_repeated_rows_and_notes_carry_over(warehouse, rows):
     assert log.notes == {"first": 1, "second": 2}
 
 
+def test_only_folders_of_earlier_versions_are_superseded(spark, table, rows):
+    table.replace(rows({"earlier": 1}))
+    table.replace(rows({"base": 2}))
+    table.upsert(rows({"patch": 3}))
+    table.draft_replace(rows({"draft": 4}))
+    assert contents(spark.read.parquet(*table.superseded_folders())) == {"earlier": 1}
+
+
+def test_all_stored_tables_and_nothing_else_can_be_exposed_to_sql(spark, warehouse, rows):
+    warehouse.table("live.totals").replace(rows({"a": 1}))
+    CsvFolder(spark, warehouse.path("exports", "totals")).replace(rows({"a": 1}))
+    assert warehouse.table_names() == ["live.totals"]
+    warehouse.expose_all()
+    assert contents(spark.table("live.totals")) == {"a": 1}
+
+
 def test_csv_round_trip_keeps_awkward_text_and_tells_null_from_empty(spark, tmp_path):
     texts = [None, "", " ", '"', '""', 'a "b", c', "00123", "#x", "ã" * 3000]
     texts += ["tab\t", "two\nlines", "cr\r\nlf", "back\\slash\\"]

@@ -1,5 +1,7 @@
 """Streaming results must not depend on batch boundaries, arrival order or restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -39,7 +41,7 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, messy_tables,
 def test_a_late_order_joins_two_stored_sessions_into_one(spark, make_input, warehouse):
     times = {"first": "10:00:00", "third": "11:00:00", "apart": "11:30:00.000001"}
     folder = make_input(
-        raw_orders=[order(name, f"2018-03-10 {time}") for name, time in times.items()],
+        raw_orders=[order(name, f"2018-03-10 {clock}") for name, clock in times.items()],
         raw_customers=[account("a1", "u1")],
     )
     assert jobs.stream_purchase_sessions(spark, folder, warehouse.folder).count() == 3
@@ -83,6 +85,22 @@ def test_an_orphan_is_matched_once_its_order_arrives(spark, make_input, warehous
     assert warehouse.read(payment_matching.PAYMENTS_WITHOUT_ORDER_ID).count() == 2
 
 
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, make_input, warehouse):
+    folder = make_input(raw_orders=[order("o1")])
+    with ThreadPoolExecutor() as pool:
+        polling = pool.submit(jobs.stream_order_payment_match, spark, folder, warehouse.folder, every="1 second")
+        while not (spark.streams.active or polling.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_part(folder, "raw_payments", [payment("o1")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert by_key(polling.result(), "order_id", "match_state") == {"o1": "matched"}
+
+
 def test_an_update_counts_in_four_windows_unless_it_is_over_three_days_late(spark, make_input, warehouse):
     updates = [
         update(1, "2018-03-10 06:00", order("o1"), received="2018-03-13 06:00:00.9"),

@@ -58,13 +58,14 @@ class CustomerTotals:
     def apply(self, updates: DataFrame, notes: Notes | None = None) -> None:
         """Rewrite only the persons whose orders change, and remove those who are left without any."""
         with temporary_copies():
-            changes = materialize(newer_updates(self.ledger.read(), updates), "changes")
+            changes = materialize(newer_updates(self.ledger, updates), "changes")
             enriched = self._market.for_batch(changes).enriched_orders.select(*_CONTRIBUTION)
             entries = enriched.join(changes.select("order_id", *VERSION), "order_id")
             ledger = self.ledger.draft_upsert(entries, notes=notes)
-            touched = ledger.upserted().select(PERSON).union(changes.select(f"replaced.{PERSON}")).distinct()
-            their_orders = lookup_join(ledger.read(), touched, [PERSON], "left_semi")
-            self.totals.upsert(lifetime_totals(their_orders), removing=touched)
+            touched = ledger.upserted().select(PERSON).union(changes.select(f"replaced.{PERSON}"))
+            persons = touched.distinct()
+            their_orders = lookup_join(ledger.read(to_join=touched), persons, [PERSON], "left_semi")
+            self.totals.upsert(lifetime_totals(their_orders), removing=persons)
             ledger.publish()
 
     def catch_up(self, feed: DataFrame, batch_ends: Sequence[datetime] = ()) -> None:

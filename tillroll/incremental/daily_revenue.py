@@ -36,7 +36,7 @@ def restate(market: Marketplace, warehouse: Warehouse, updates: DataFrame) -> Da
     mart = DAILY_REVENUE.table(warehouse)
     start = _starting_versions(mart, orders)
     with temporary_copies():
-        changes = materialize(newer_updates(orders.read(), updates), "changes")
+        changes = materialize(newer_updates(orders, updates), "changes")
         changed_orders = orders.draft_upsert(as_order_rows(changes))
         days = _touched_days(changes)
         dated = changed_orders.read().withColumn("order_date", day_of("order_purchase_timestamp"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.incremental import daily_revenue, order_state
 from tillroll.incremental.customer_totals import CustomerTotals
-from tillroll.incremental.order_fact import LOADED_IN_RUN, drift, load_order_fact
+from tillroll.incremental.order_fact import LOADED_IN_RUN, drift, load_all_orders, load_new_orders
 from tillroll.models.marketplace import Marketplace
 from tillroll.models.marts import ORDER_FACT
 from tillroll.storage.warehouse import Warehouse
@@ -25,15 +25,12 @@ def _with_current_orders(market: Marketplace) -> Marketplace:
     return market.with_raw(raw_orders=merged)
 
 
-def _load_fact(
-    market: Marketplace, warehouse: Warehouse, run: int = 2, lookback_days: int = 0, full_refresh: bool = False
-) -> DataFrame:
-    """Load the extract in full as run 1 where needed, then the current orders incrementally as ``run``."""
+def _load_incrementally(market: Marketplace, warehouse: Warehouse, run: int = 2, lookback_days: int = 0) -> None:
+    """Load the extract in full as run 1 if nothing is stored, then the new orders as ``run``."""
     table = ORDER_FACT.table(warehouse)
-    if full_refresh or not table.exists() or table.read().isEmpty():
-        load_order_fact(market, warehouse, run=1, full_refresh=True)
-    load_order_fact(_with_current_orders(market), warehouse, run, lookback_days)
-    return ORDER_FACT.read(warehouse)
+    if not table.exists() or table.read().isEmpty():
+        load_all_orders(market, warehouse, run=1)
+    load_new_orders(market, warehouse, run, lookback_days)
 
 
 def order_updates_merge(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -47,9 +44,13 @@ def order_updates_merge(spark: SparkSession, input_dir: str, warehouse_dir: str
 def fct_orders_incremental(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, run: int = 2, full_refresh: bool = False
 ) -> DataFrame:
-    """Add the orders purchased after the newest stored one to ``core.fct_orders``."""
-    market = Marketplace.from_folder(spark, input_dir)
-    fact = _load_fact(market, Warehouse(spark, warehouse_dir), run, full_refresh=full_refresh)
+    """Add the orders purchased after the newest stored one to ``core.fct_orders``, or with ``full_refresh`` all."""
+    market, warehouse = Marketplace.from_folder(spark, input_dir), Warehouse(spark, warehouse_dir)
+    if full_refresh:
+        load_all_orders(_with_current_orders(market), warehouse, run)
+    else:
+        _load_incrementally(market, warehouse, run)
+    fact = ORDER_FACT.read(warehouse)
     amounts = ("total_items", "order_total_brl", "order_total_usd", "total_paid_usd")
     return fact.select(*_FACT_OVERVIEW, *amounts, "is_late_delivery", LOADED_IN_RUN)
 
@@ -62,7 +63,9 @@ def fct_orders_lookback_upsert(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Reload the last ``lookback_days`` of ``core.fct_orders`` too, to catch status changes and late orders."""
-    fact = _load_fact(Marketplace.from_folder(spark, input_dir), Warehouse(spark, warehouse_dir), run, lookback_days)
+    warehouse = Warehouse(spark, warehouse_dir)
+    _load_incrementally(Marketplace.from_folder(spark, input_dir), warehouse, run, lookback_days)
+    fact = ORDER_FACT.read(warehouse)
     outcome = ("days_to_deliver", "is_failed_transaction", "is_late_delivery")
     return fact.select(*_FACT_OVERVIEW, "order_total_usd", "total_paid_usd", *outcome, LOADED_IN_RUN)
 
@@ -70,8 +73,9 @@ def fct_orders_lookback_upsert(
 def fct_orders_drift_audit(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Orders for which the stored fact differs from a full rebuild. A missing fact is loaded incrementally."""
     market, warehouse = Marketplace.from_folder(spark, input_dir), Warehouse(spark, warehouse_dir)
-    stored = ORDER_FACT.read(warehouse) if ORDER_FACT.table(warehouse).exists() else _load_fact(market, warehouse)
-    return drift(stored, _with_current_orders(market).order_fact)
+    if not ORDER_FACT.table(warehouse).exists():
+        _load_incrementally(market, warehouse)
+    return drift(ORDER_FACT.read(warehouse), _with_current_orders(market).order_fact)
 
 
 def daily_revenue_restatement(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -21,6 +21,11 @@ def load_delivery(lines: DataFrame, warehouse: Warehouse, one_row_per_id: bool =
 
     With ``one_row_per_id``, orders, accounts and products keep only the last line delivered for each id.
     """
+
+    def store(name: str) -> None:
+        warehouse.table(name).replace(contents[name])
+        warehouse.expose(name)
+
     with temporary_copies():
         judged = materialize(judge_lines(lines), "judged-lines", partition_by="target_table")
         contents = {REJECTED_LINES: rejected_lines(judged)}
@@ -29,7 +34,7 @@ def load_delivery(lines: DataFrame, warehouse: Warehouse, one_row_per_id: bool =
             if one_row_per_id and table in ENTITY_IDS:
                 rows = latest_per_key(rows.where(F.isnotnull(ENTITY_IDS[table])), [ENTITY_IDS[table]], ["line_id"])
             contents[raw_table_name(table)] = rows
-        map_concurrently(warehouse.spark, lambda name: warehouse.table(name).replace(contents[name]), contents)
+        map_concurrently(warehouse.spark, store, contents)
 
 
 def load_seeds(source: InputFolder, warehouse: Warehouse) -> None:

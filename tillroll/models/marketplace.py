@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.models import customers, finance, orders, products, staging
 from tillroll.operators.joins import fits_broadcast
 from tillroll.sources.folder import InputFolder
-from tillroll.sources.schemas import ORDER_COLUMNS, RATE_TABLE
+from tillroll.sources.schemas import ORDER_COLUMNS, RATE_TABLE, with_declared_types
 
 # The date up to which tenure is counted unless a job is told otherwise: the day after the covered period.
 DEFAULT_AS_OF = date(2019, 1, 1)
@@ -25,7 +25,7 @@ class Marketplace:
     """Wires the models together. Each is built on first use from the tables that ``read_raw`` returns."""
 
     def __init__(self, read_raw: Callable[[str], DataFrame], as_of: date = DEFAULT_AS_OF):
-        self.raw = cache(read_raw)
+        self.raw = cache(lambda name: with_declared_types(read_raw(name), name))
         self.as_of = as_of
 
     @classmethod

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column
 from tillroll.operators.joins import null_safe_join
-from tillroll.operators.skew import find_heavy_keys
+from tillroll.operators.skew import find_heavy_keys, shuffle_partitions
 from tillroll.storage.scratch import materialize
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -126,7 +126,10 @@ def block_scan(
         rows.repartitionByRange(*group_by, *order_by).withColumn("_block", F.spark_partition_id()), "blocks"
     )
     in_block = Window.partitionBy("_block", *group_by).orderBy(*order_by)
-    local = blocks.withColumns({f"_local_{name}": scan.within_block(in_block) for name, scan in scans.items()})
+    # Hashing would put several blocks into one task and leave others idle.
+    local = blocks.repartitionById(shuffle_partitions(rows.sparkSession), "_block").withColumns(
+        {f"_local_{name}": scan.within_block(in_block) for name, scan in scans.items()}
+    )
     handover = _handover(blocks, group_by, order_by, scans)
     return null_safe_join(local, F.broadcast(handover), ["_block", *group_by]).select(
         *rows.columns,

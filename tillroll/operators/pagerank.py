@@ -7,46 +7,64 @@ error shrinks by a factor of 0.56 per step instead of 0.85.
 
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack, closing
-from itertools import islice
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.ratios import ratio
 from tillroll.operators.components import both_directions
+from tillroll.operators.joins import lookup_join
 from tillroll.operators.rows import union_all
-from tillroll.operators.skew import find_heavy_keys
+from tillroll.operators.skew import find_heavy_keys, shuffle_partitions
 from tillroll.storage.scratch import materialize
 
-_STEPS_BETWEEN_CHECKS = 4
+_MIN_EDGES_PER_TASK = 50_000
 
 
-class _Hop:
-    """Links from ``node`` to ``neighbour``, partitioned and sorted once so that a step shuffles only scores.
+class _Graph:
+    """Holds the links partitioned and sorted by the node they leave, so that a step shuffles only scores.
 
-    A hub's links are cut into one slice per partition, and its score is sent to every slice. The cache rests
+    A hub's links are cut into one slice per partition, and its flow is sent to every slice. The cache rests
     on a written copy, from which Spark rebuilds whatever a lost executor held.
     """
 
-    def __init__(self, links: DataFrame):
-        links = materialize(links, "links")
-        partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def __init__(self, edges: DataFrame, cliques: DataFrame | None):
+        partitions = min(shuffle_partitions(edges.sparkSession), 1 + edges.count() // _MIN_EDGES_PER_TASK)
+        links = both_directions(edges)
         is_hub = find_heavy_keys(links, ["node"])
-        self._key, self._slices = ["node"], None
-        if is_hub is not None:
-            self._key, self._slices = ["node", "slice"], F.when(is_hub, partitions).otherwise(1)
-            links = links.withColumn("slice", F.pmod(F.hash("neighbour"), self._slices))
-        self.links = links.repartition(partitions, *self._key).sortWithinPartitions(*self._key).persist()
-
-    def leaving(self, nodes: DataFrame) -> DataFrame:
-        """Each link with the columns of the node that it leaves."""
-        if self._slices is not None:
-            nodes = nodes.withColumn("slice", F.explode(F.sequence(F.lit(0), self._slices - 1)))
-        return self.links.join(nodes.hint("merge"), self._key)
+        self._slices = F.lit(1) if is_hub is None else F.when(is_hub, partitions).otherwise(1)
+        sliced = links.withColumn("slice", F.pmod(F.hash("neighbour"), self._slices))
+        self._links = sliced.repartition(partitions, "node", "slice").sortWithinPartitions("node", "slice").persist()
+        self._cliques = cliques
+
+    def degrees(self) -> DataFrame:
+        """Each linked ``node`` with the total weight of its edges as ``degree``."""
+        weights = [self._links.select("node", F.col("weight").alias("inflow"))]
+        if self._cliques is not None:
+            weights.append(_from_other_members(self._cliques.withColumn("flow", F.lit(1))))
+        return union_all(weights).groupBy("node").agg(F.sum("inflow").alias("degree"))
+
+    def spread(self, flows: DataFrame) -> DataFrame:
+        """Send each node's ``flow`` along its edges. A ``node`` receives the sum of its ``inflow`` rows."""
+        sliced = flows.withColumn("slice", F.explode(F.sequence(F.lit(0), self._slices - 1)))
+        arriving = self._links.join(sliced.hint("merge"), ["node", "slice"]).select(
+            F.col("neighbour").alias("node"), (F.col("flow") * F.col("weight")).alias("inflow")
+        )
+        if self._cliques is None:
+            return arriving
+        members = self._cliques.join(flows.withColumnRenamed("node", "member"), "member")
+        return arriving.union(_from_other_members(members))
 
     def close(self) -> None:
-        self.links.unpersist()
+        self._links.unpersist()
+
+
+def _from_other_members(members: DataFrame) -> DataFrame:
+    """What flows to each member of a clique: the clique's total ``flow`` less the member's own."""
+    totals = members.groupBy("group").agg(F.sum("flow").alias("total"))
+    return lookup_join(members, totals, ["group"]).select(
+        F.col("member").alias("node"), (F.col("total") - F.col("flow")).alias("inflow")
+    )
 
 
 def pagerank(
@@ -55,66 +73,21 @@ def pagerank(
     """Each linked ``node`` with its unnormalised ``score``; a node without links would score 1.
 
     ``edges`` has nodes ``low`` and ``high`` and a ``weight``. ``cliques`` has (``group``, ``member``) rows,
-    and adds weight 1 between all members of a group without those edges ever being listed. Nodes and groups
-    are whole numbers that are not negative.
-    """
-    with ExitStack() as open_hops:
-        hops = [open_hops.enter_context(closing(_Hop(links))) for links in _links(edges, cliques)]
-        scores = _first_guess(hops, damping)
-        weights = _chebyshev_weights(damping)
-        while True:
-            for weight in islice(weights, _STEPS_BETWEEN_CHECKS):
-                scores = _step(scores, hops, damping, weight)
-            scores = materialize(scores, "scores")
-            if _error_bound(scores, damping) <= tolerance:
-                return scores.select("node", F.col("earlier").alias("score"))
-
-
-def _links(edges: DataFrame, cliques: DataFrame | None) -> list[DataFrame]:
-    """The hops that make up one step of the walk, each a table of links from ``node`` to ``neighbour``.
-
-    Every node has one ``is_own`` link, which carries its state along. A step thus reads the scores once, and
-    the plan for several steps grows linearly. A clique is a relay with a negative number: it gathers from its
-    members in the first hop and returns the sum to each in the second, while their own links take back what
-    they put in.
+    and adds weight 1 between all members of a group without those edges ever being listed. Both are read
+    repeatedly, so they should be materialized.
     """
-    between = both_directions(edges)
-    linked = between.select("node", F.lit(0).alias("weight"))
-    if cliques is None:
-        return [union_all([between, _own_links(linked)])]
-
-    relay = -1 - F.col("group")
-    gathering = cliques.select(F.col("member").alias("node"), relay.alias("neighbour"), F.lit(1).alias("weight"))
-    own = materialize(_own_links(linked.union(gathering.select("node", F.lit(-1)))), "own-links")
-    returning = union_all([own, gathering]).select(
-        F.col("neighbour").alias("node"), F.col("node").alias("neighbour"), F.lit(1).alias("weight"), "is_own"
-    )
-    return [union_all([between, own, gathering]), returning]
-
-
-def _own_links(weights: DataFrame) -> DataFrame:
-    nodes = weights.groupBy("node").agg(F.sum("weight").alias("weight"))
-    return nodes.withColumns({"neighbour": F.col("node"), "is_own": F.lit(True)})
-
-
-def _spread(nodes: DataFrame, hops: list[_Hop]) -> DataFrame:
-    """Replace each node's ``flow`` by the weighted sum of its neighbours', and keep its other columns."""
-    state = [column for column in nodes.columns if column not in ("node", "flow")]
-    arriving = [
-        F.sum(F.col("flow") * F.col("weight")).alias("flow"),
-        *(F.max(F.when(F.col("is_own"), F.col(column))).alias(column) for column in state),
-    ]
-    for hop in hops:
-        nodes = hop.leaving(nodes).groupBy(F.col("neighbour").alias("node")).agg(*arriving)
-    return nodes
-
-
-def _first_guess(hops: list[_Hop], damping: float) -> DataFrame:
-    """Scores that rise with the weighted degree and already have the right total, which every step keeps."""
-    ones = hops[0].links.where("is_own").select("node", F.lit(1.0).alias("flow"))
-    degrees = materialize(_spread(ones, hops).withColumnRenamed("flow", "degree"), "degrees")
-    score = 1 + damping / (1 - damping) * ratio("degree", degrees.agg(F.avg("degree")).scalar())
-    return degrees.withColumn("score", score).withColumn("earlier", F.col("score"))
+    with closing(_Graph(edges, cliques)) as graph:
+        degrees = materialize(graph.degrees(), "degrees")
+        nodes, mean_degree = degrees.agg(F.count("*"), F.avg("degree")).first()
+        # This guess rises with the degree and already has the right total, which every step keeps.
+        guess = 1 + damping / (1 - damping) * F.col("degree") / F.lit(mean_degree)
+        scores = degrees.withColumns({"score": guess, "earlier": guess})
+        weights, error = _chebyshev_weights(damping), 1.0 if nodes else 0.0
+        while error > tolerance:
+            for _ in range(_steps_to_shrink(tolerance / error, damping)):
+                scores = materialize(_step(scores, graph, damping, next(weights)), "scores")
+            error = _error_bound(scores, nodes, damping)
+        return scores.select("node", F.col("earlier").alias("score"))
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -125,12 +98,18 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _step(scores: DataFrame, hops: list[_Hop], damping: float, weight: float) -> DataFrame:
+def _steps_to_shrink(factor: float, damping: float) -> int:
+    return math.ceil(math.log(factor, damping / (1 + math.sqrt(1 - damping**2))))
+
+
+def _step(scores: DataFrame, graph: _Graph, damping: float, weight: float) -> DataFrame:
     """Advance ``score``. The scores before the step become ``earlier``, and ``residual`` is theirs."""
-    score, earlier = F.col("score"), F.col("earlier")
-    spread = _spread(scores.select("node", "degree", score, earlier, (score / F.col("degree")).alias("flow")), hops)
-    walked = 1 + damping * F.col("flow")
-    return spread.select(
+    score, earlier, state = F.col("score"), F.col("earlier"), ("degree", "score", "earlier")
+    arriving = graph.spread(scores.select("node", (score / F.col("degree")).alias("flow")))
+    by_node = union_all([arriving, scores.select("node", *state)]).groupBy("node")
+    gathered = by_node.agg(F.sum("inflow").alias("inflow"), *(F.max(name).alias(name) for name in state))
+    walked = 1 + damping * F.col("inflow")
+    return gathered.select(
         "node",
         "degree",
         (earlier + weight * (walked - earlier)).alias("score"),
@@ -139,14 +118,12 @@ def _step(scores: DataFrame, hops: list[_Hop], damping: float, weight: float) ->
     )
 
 
-def _error_bound(scores: DataFrame, damping: float) -> float:
+def _error_bound(scores: DataFrame, nodes: int, damping: float) -> float:
     """An upper bound on the relative error of every ``earlier`` score.
 
     A score adds up the walks that end at its node, and a walk picks up the relative residual of each node it
     visits. All walks beyond the ``horizon`` together weigh less than any one score, which bounds the visits.
     """
-    residual, nodes = scores.agg(F.max(F.col("residual") / F.greatest("earlier", F.lit(1))), F.count("*")).first()
-    if not nodes:
-        return 0.0
+    residual = scores.agg(F.max(F.col("residual") / F.greatest("earlier", F.lit(1)))).first()[0]
     horizon = math.ceil(math.log((1 - damping) / nodes, damping))
     return residual * (horizon + 1 / (1 - damping))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HEAVY_FROM_ROWS = 50_000
@@ -11,6 +11,11 @@ HEAVY_FROM_ROWS = 50_000
 MAX_HEAVY_KEYS = 10_000
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which a heavy key can be split."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_heavy_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds on the rows of heavy keys, or ``None`` if no key is heavy. This runs a job.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import rules
-from tillroll.functions.columns import first_match
+from tillroll.functions.columns import all_matches, first_match
 from tillroll.functions.money import MONEY, money_sum
 from tillroll.models.orders import PERSON
 from tillroll.operators.joins import lookup_join
@@ -34,6 +34,29 @@ def orders_of_unknown_customers(fact: DataFrame, dimension: DataFrame) -> DataFr
     return fact.select("order_id", PERSON).join(dimension.select(PERSON), PERSON, "left_anti")
 
 
+def unlisted_products(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales of product ids, null included, that the catalogue lacks; the product dimension misses this revenue."""
+    sales = items.groupBy("product_id").agg(
+        F.count("*").alias("item_rows"), money_sum("item_price").alias("revenue_brl")
+    )
+    return sales.join(products.select("product_id").distinct(), "product_id", "left_anti")
+
+
+def impossible_timelines(orders: DataFrame) -> DataFrame:
+    """Orders whose milestones are out of order. Their negative delays make the speed KPIs look too good."""
+    purchased, approved = F.col("order_purchased_at"), F.col("order_approved_at")
+    shipped, delivered = F.col("order_delivered_carrier_date"), F.col("order_delivered_customer_date")
+    findings = all_matches(
+        [
+            ("approved_before_purchase", approved < purchased),
+            ("shipped_before_purchase", shipped < purchased),
+            ("delivered_before_purchase", delivered < purchased),
+            ("delivered_before_shipping", delivered < shipped),
+        ]
+    )
+    return orders.select("order_id", findings.alias("findings")).where(F.col("findings") != "").distinct()
+
+
 def reconcile_payments(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Order ids whose charges and payments disagree, or that one of the three tables lacks.
 

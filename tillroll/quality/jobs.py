@@ -51,6 +51,17 @@ def dq_nonpositive_payments(spark: SparkSession, input_dir: str) -> DataFrame:
     return integrity.nonpositive_payments(Marketplace.from_folder(spark, input_dir).payments)
 
 
+def dq_unlisted_products(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sold products that the catalogue lacks, with the revenue that the product dimension therefore misses."""
+    market = Marketplace.from_folder(spark, input_dir)
+    return integrity.unlisted_products(market.items, market.products)
+
+
+def dq_impossible_timelines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Orders approved, shipped or delivered before an earlier step; they distort the speed KPIs."""
+    return integrity.impossible_timelines(Marketplace.from_folder(spark, input_dir).orders)
+
+
 def dq_revenue_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Days whose gross revenue is more than three standard deviations from the mean; a warning only."""
     return anomalies.revenue_anomalies(published_marketplace(spark, input_dir).daily_revenue)

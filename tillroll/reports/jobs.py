@@ -7,7 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.finance import with_clv_tier
 from tillroll.models.marts import published_marketplace
-from tillroll.reports import cash, catalogue, customers, deliveries, histories, payments, retention, scorecard, sellers
+from tillroll.reports import (
+    cash,
+    catalogue,
+    customers,
+    deliveries,
+    histories,
+    lifecycle,
+    payments,
+    retention,
+    scorecard,
+    sellers,
+)
+from tillroll.sources.folder import InputFolder
 
 
 def tpv_by_slice(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -35,6 +47,11 @@ def monthly_payment_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     return payments.monthly_trend(published_marketplace(spark, input_dir).payment_operations)
 
 
+def monthly_currency_effect(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of each month's change in USD payment volume is business, and how much is the exchange rate."""
+    return payments.currency_effect(published_marketplace(spark, input_dir).enriched_orders)
+
+
 def monthly_top_transactions(spark: SparkSession, input_dir: str, per_month: int = 10) -> DataFrame:
     """Each month's largest orders and their share of the month's payment volume."""
     return payments.top_transactions(published_marketplace(spark, input_dir).payment_operations, per_month)
@@ -135,3 +152,8 @@ def late_delivery_rate(spark: SparkSession, input_dir: str) -> DataFrame:
 def open_order_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every day, the orders that await delivery, how many are overdue, and what was paid for them."""
     return deliveries.open_backlog(published_marketplace(spark, input_dir).order_fact)
+
+
+def order_status_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often and how fast orders move from one status to the next, according to the change feed."""
+    return lifecycle.status_transitions(InputFolder(spark, input_dir).read("raw_order_updates"))

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_of
 from tillroll.functions.money import MONEY, money_or_zero, money_sum
-from tillroll.functions.ratios import mean, percent, percent_of_rows
+from tillroll.functions.ratios import mean, percent, percent_of_rows, ratio
 from tillroll.operators.calendar import carry_forward, whole_series
 
 MONTH = "transaction_month"
@@ -102,6 +103,26 @@ def monthly_trend(operations: DataFrame) -> DataFrame:
     )
 
 
+def currency_effect(enriched: DataFrame) -> DataFrame:
+    """Split each month's change in USD volume into what customers paid and what the exchange rate did.
+
+    The volume effect is the change in BRL at the month before's effective rate; the currency effect is the
+    rest. Orders without a rate are left out, as their USD value of 0 would pass for a fall of the currency.
+    """
+    rated = enriched.where("has_fx_rate").groupBy(month_of("order_purchased_at").alias(MONTH))
+    months = rated.agg(money_sum("total_paid_brl").alias("tpv_brl"), money_sum("total_paid_usd").alias("tpv_usd"))
+    months = months.withColumn("effective_rate", ratio("tpv_usd", "tpv_brl"))
+    row_before = F.lag(F.struct(*months.columns)).over(whole_series().orderBy(MONTH))
+    earlier = F.when(row_before[MONTH] == F.add_months(MONTH, -1), row_before)
+    return months.withColumns(
+        {
+            "change_usd": (F.col("tpv_usd") - earlier["tpv_usd"]).cast(MONEY),
+            "volume_effect_usd": (F.col("tpv_brl") - earlier["tpv_brl"]) * earlier["effective_rate"],
+            "currency_effect_usd": F.col("tpv_usd") - F.col("tpv_brl") * earlier["effective_rate"],
+        }
+    )
+
+
 def top_transactions(operations: DataFrame, per_month: int) -> DataFrame:
     """Each month's largest orders. Spark keeps only each task's leaders before it shuffles by month."""
     largest_first = Window.partitionBy(MONTH).orderBy(F.desc("transaction_value_usd"), "order_id")

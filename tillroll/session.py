@@ -3,21 +3,26 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Lookups on a hot account or product rely on adaptive execution to split the oversized partition.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their stages. These three let a stage's compiled code be reused by the next job.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+QUERY_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A lookup whose partitions all measure less than this is hashed, which saves sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 # The streams keep an entry per order, far more than Spark's default state store could hold on the heap.
-STREAM_STATE_SETTINGS = {
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,21 +32,26 @@ STREAM_STATE_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAppName("tillroll").setAll([*RECOMMENDED_SETTINGS.items(), *(settings or {}).items()])
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. ``settings`` override everything here, and the cluster's own override the query defaults."""
+    builder = SparkSession.builder.appName("tillroll").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_missing(spark, QUERY_DEFAULTS)
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of ``settings`` that the session does not set itself."""
-    missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in missing.items():
-        spark.conf.set(name, value)
+    added = _set_missing(spark, settings)
     try:
         yield
     finally:
-        for name in missing:
+        for name in added:
             spark.conf.unset(name)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_of, year_of
 from tillroll.models.orders import PERSON, attributable, not_failed
 from tillroll.operators.calendar import carry_forward
+from tillroll.operators.skew import shuffle_partitions
 from tillroll.storage.scratch import materialize
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
@@ -51,8 +52,9 @@ def rolling_active_customers(fact: DataFrame) -> DataFrame:
     """
     sketches = materialize(daily_sketches(fact, "customer_state"), "daily-sketches")
     first_day, last_day = sketches.agg(F.min("order_date"), F.max("order_date")).first()
+    # The rows are few but slow to merge, so Spark is kept from coalescing all states into one task.
     days = carry_forward(
-        sketches,
+        sketches.repartition(shuffle_partitions(fact.sparkSession), "customer_state"),
         dated_by="order_date",
         into="activity_date",
         group_by=["customer_state"],

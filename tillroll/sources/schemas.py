@@ -1,5 +1,6 @@
 """Declared schemas of all input tables. Nothing is inferred, so zip prefixes keep their leading zeros."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -99,3 +100,12 @@ ENTITY_IDS = {"raw_orders": "order_id", "raw_customers": "customer_id", "raw_pro
 def raw_table_name(table: str) -> str:
     """The name under which a warehouse stores an input table."""
     return f"raw.{table}"
+
+
+def with_declared_types(rows: DataFrame, table: str) -> DataFrame:
+    """Cast the columns that have other types, such as times given as text. Amounts are rounded to cents."""
+    given = {column.name: column.dataType for column in rows.schema}
+    differing = [column for column in SCHEMAS[table] if given.get(column.name) != column.dataType]
+    if not differing:
+        return rows
+    return rows.withColumns({column.name: rows[column.name].cast(column.dataType) for column in differing})

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -40,11 +41,20 @@ def fingerprint(spark: SparkSession, path: str) -> list[int]:
     return [content.getFileCount(), content.getLength(), system.getFileStatus(location).getModificationTime()]
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern."""
+def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    return system.globStatus(location) or []
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last of ``matches``, without fetching the others."""
+    found = _glob(spark, pattern)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

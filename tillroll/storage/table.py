@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from tillroll.operators.joins import fits_broadcast, null_safe_join
 from tillroll.storage import files
 from tillroll.storage.journal import Journal
 
@@ -83,8 +84,8 @@ class Draft:
     table: Table
     version: Version
 
-    def read(self) -> DataFrame:
-        return self.table.read(self.version)
+    def read(self, to_join: DataFrame | None = None) -> DataFrame:
+        return self.table.read(self.version, to_join)
 
     def upserted(self) -> DataFrame:
         """Just the rows that this draft adds or replaces."""
@@ -126,10 +127,23 @@ class Table:
     def exists(self) -> bool:
         return self.current.number > 0
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of one version, by default the current one. Later writes do not affect the result."""
+    def superseded_folders(self) -> list[str]:
+        """Data folders that no current or future version uses. They may be cleared once no reader is left on them."""
+        current = self.current
+        written = (path.rpartition("/")[2] for path in files.matches(self.spark, files.join(self.folder, "v*-*")))
+        not_newer = (name for name in written if int(name[1:].partition("-")[0]) <= current.number)
+        return [files.join(self.folder, name) for name in not_newer if name not in (*current.base, *current.patches)]
+
+    def read(self, version: Version | None = None, to_join: DataFrame | None = None) -> DataFrame:
+        """The rows of one version, by default the current one. Later writes do not affect the result.
+
+        ``to_join`` holds the keys that the caller is about to join on. If they measure small enough to
+        broadcast, most other rows are dropped while they are scanned, so that a batch does not shuffle the table.
+        """
         version = version or self._required_version()
         base = self.read_folders(version.base, version.row_schema)
+        if to_join is not None and fits_broadcast(to_join):
+            base = null_safe_join(base, F.broadcast(to_join), to_join.columns, "left_semi")
         if not version.patches:
             return base
         patches = self.read_folders(version.patches, version.patch_schema)

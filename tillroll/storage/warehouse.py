@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.storage import files, scratch
 from tillroll.storage.table import Table
 
+# Beside these schemas a warehouse holds folders that are not tables: seeds, exports and models.
+SCHEMA_NAMES = ("raw", "core", "finance", "live", "quality", "quarantine", "predictions", "state")
+
 # Spark replaces a view by dropping and creating it, which two threads must not do at once.
 _view_locks: dict[str, Lock] = {}
 
@@ -28,6 +31,16 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def table_names(self) -> list[str]:
+        journals = files.matches(self.spark, self.path("*", "*", "_versions"))
+        found = (journal.split("/")[-3:-1] for journal in journals)
+        return [f"{schema}.{table}" for schema, table in found if schema in SCHEMA_NAMES]
+
+    def expose_all(self) -> None:
+        """Give every stored table its catalog view, for instance in a new session without a lasting catalog."""
+        for name in self.table_names():
+            self.expose(name)
+
     def expose(self, name: str, select_sql: str | None = None) -> None:
         """Point the catalog view ``name`` at the table's current version, or at ``select_sql``.
 

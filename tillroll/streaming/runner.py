@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.models.marketplace import Marketplace
 from tillroll.operators.joins import null_safe_join
-from tillroll.session import STREAM_STATE_SETTINGS, default_settings
+from tillroll.session import STREAM_DEFAULTS, default_settings
 from tillroll.sources.folder import InputFolder
 from tillroll.storage import files
 from tillroll.storage.scratch import materialize, temporary_copies
@@ -37,8 +37,8 @@ class Batch:
         """Fold ``additions`` into the stored rows of their keys. ``total`` reduces any mix of both per key."""
         if table.exists():
             additions = materialize(total(additions), "additions")
-            stored = null_safe_join(table.read(), additions.select(*table.key), table.key, "left_semi")
-            additions = additions.unionByName(stored)
+            keys = additions.select(*table.key)
+            additions = additions.unionByName(null_safe_join(table.read(to_join=keys), keys, table.key, "left_semi"))
         self.upsert(table, total(additions))
 
     @property
@@ -95,7 +95,7 @@ class StreamRunner:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
         checkpoint = self.warehouse.path("_checkpoints", name)
-        with default_settings(self.warehouse.spark, STREAM_STATE_SETTINGS):
+        with default_settings(self.warehouse.spark, STREAM_DEFAULTS):
             query = writer.start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()

@@ -57,7 +57,8 @@ def maintain_sessions(runner: StreamRunner) -> Table:
         earlier = None
         if sessions.exists():
             spans = materialize(spans, "spans")
-            earlier = sessions.read().join(spans.select(PERSON), PERSON, "left_semi")
+            persons = spans.select(PERSON)
+            earlier = sessions.read(to_join=persons).join(persons, PERSON, "left_semi")
             spans = spans.unionByName(earlier)
         batch.upsert(sessions, merge_spans(spans), removing=earlier)
 
