@@ -2,18 +2,19 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import records, run_sql
+from tests.support import assert_matches_sql, by_key, frame_of, records, run_sql, values
 from tillroll import plain_sql
 from tillroll.concurrency import map_concurrently
 from tillroll.learning import jobs
 from tillroll.learning.model_store import ModelStore
+from tillroll.learning.revenue_forecast import forecast_revenue
 
 CUT_OFF = datetime(2018, 7, 1)
 
@@ -88,9 +89,27 @@ def test_the_revenue_forecast_beats_the_long_run_mean(spark, sample):
     assert errors["forecast_usd"] <= 0.85 * errors["baseline_usd"]
 
 
+def test_the_revenue_forecast_keeps_the_weekly_rhythm_and_shrugs_off_a_huge_spike(spark, warehouse):
+    def usual(day):
+        return 50 if day.weekday() == 6 else 100
+
+    first_day = date(2018, 10, 1)
+    history = {day: usual(day) for day in (first_day - timedelta(days=age) for age in range(1, 400))}
+    history[date(2018, 9, 3)] = 1_000_000
+    rows = [("AA", *day) for day in history.items()]
+    revenue = frame_of(spark, "customer_state string, order_date date, gross_revenue_usd decimal(18,2)", rows)
+    forecasts = forecast_revenue(revenue, first_day, 7, ModelStore(warehouse, "daily_revenue"))
+    week = [first_day + timedelta(days=ahead) for ahead in range(7)]
+    assert by_key(forecasts, "order_date", "forecast_usd") == pytest.approx({day: usual(day) for day in week}, rel=0.1)
+
+
 @pytest.mark.parametrize("marketplace", ["sample", "messy_input"])
 def test_clusters_are_tight_and_hold_each_person_at_the_nearest_mean(spark, request, warehouse, marketplace):
-    persons = table(jobs.customer_clusters(spark, request.getfixturevalue(marketplace), warehouse.folder))
+    folder = request.getfixturevalue(marketplace)
+    clustered = jobs.customer_clusters(spark, folder, warehouse.folder)
+    assert_matches_sql(clustered.drop("cluster_id"), "recency_frequency_value", folder)
+
+    persons = table(clustered)
     value = persons["clv_usd"].astype(float).clip(lower=0)
     points = np.column_stack([persons["recency_days"], np.log1p(persons["total_transactions"]), np.log1p(value)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -158,30 +177,29 @@ def without_later_orders(tables, since):
     return tables | {"raw_orders": kept}
 
 
-@pytest.mark.parametrize(
-    ("job", "key", "prediction", "change", "since"),
-    [
-        (jobs.late_delivery_model, ["order_id"], "late_probability", with_other_outcomes, CUT_OFF),
-        (jobs.approval_breach_model, ["order_id"], "breach_probability", with_other_outcomes, CUT_OFF),
-        (jobs.freight_cost_model, ["order_id"], "predicted_freight_brl", with_other_outcomes, CUT_OFF),
-        (jobs.repeat_payer_model, ["first_order_id"], "return_probability", without_later_orders, datetime(2018, 6, 1)),
-        (jobs.clv_forecast, ["customer_unique_id"], "predicted_usd", without_later_orders, datetime(2018, 6, 1)),
-        (
-            jobs.daily_revenue_forecast,
-            ["customer_state", "order_date"],
-            "forecast_usd",
-            without_later_orders,
-            datetime(2018, 10, 1),
-        ),
-    ],
-    ids=["late delivery", "approval breach", "freight", "repeat payer", "customer value", "revenue"],
-)
-def test_messy_rows_all_get_a_prediction_that_the_future_does_not_affect(
-    spark, messy_tables, messy_input, make_input, job, key, prediction, change, since
-):
-    def predictions(folder):
-        return {tuple(row[name] for name in key): row[prediction] for row in records(job(spark, folder))}
-
-    original, altered = map_concurrently(spark, predictions, [messy_input, make_input(**change(messy_tables, since))])
-    assert original and all(math.isfinite(value) and value >= 0 for value in original.values())
-    assert altered == pytest.approx(original, rel=1e-4)
+# Each job, the statement of its columns other than the prediction, and a change to the future it must not notice.
+BLIND_TO = {
+    "late_delivery_model": ("late_delivery_outcomes", with_other_outcomes, CUT_OFF),
+    "approval_breach_model": ("approval_outcomes", with_other_outcomes, CUT_OFF),
+    "freight_cost_model": ("charged_freight", with_other_outcomes, CUT_OFF),
+    "repeat_payer_model": ("first_order_outcomes", without_later_orders, datetime(2018, 6, 1)),
+    "clv_forecast": ("past_and_later_payments", without_later_orders, datetime(2018, 6, 1)),
+    "daily_revenue_forecast": ("actual_and_mean_state_revenue", without_later_orders, datetime(2018, 10, 1)),
+}
+
+
+@pytest.mark.parametrize("name", BLIND_TO)
+def test_messy_rows_all_get_a_prediction_that_ignores_the_future(spark, messy_tables, messy_input, make_input, name):
+    statement, change, since = BLIND_TO[name]
+    folders = [messy_input, make_input(**change(messy_tables, since))]
+    original, altered = map_concurrently(spark, lambda folder: getattr(jobs, name)(spark, folder), folders)
+    *known, prediction = original.columns
+    assert_matches_sql(original.select(*known), statement, messy_input)
+
+    def predictions(scored):
+        key = [column for column, kind in scored.dtypes if kind in ("string", "date")]
+        return {row[:-1]: row[-1] for row in values(scored, *key, prediction)}
+
+    expected = predictions(original)
+    assert expected and all(math.isfinite(value) and value >= 0 for value in expected.values())
+    assert predictions(altered) == pytest.approx(expected, rel=1e-4)

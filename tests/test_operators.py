@@ -140,7 +140,7 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, chance):
 
 def test_pagerank_with_a_hub_a_chain_and_cliques_meets_its_tolerance(spark, monkeypatch):
     monkeypatch.setattr(skew, "HEAVY_FROM_ROWS", 30)
-    monkeypatch.setattr("tillroll.operators.pagerank._MIN_EDGES_PER_TASK", 30)
+    monkeypatch.setattr("tillroll.operators.pagerank._EDGES_PER_TASK", 30)
     edges = Counter({(0, leaf): 1 + leaf % 3 for leaf in range(1, 80)})
     edges.update((node, node + 1) for node in range(79, 110))
     edges[200, 201] = 1000

@@ -19,6 +19,9 @@ from tillroll.storage.scratch import materialize
 # The trend is fitted to 52 whole weeks, so that neither weekdays nor seasons are counted unevenly.
 LEARNING_DAYS = 364
 
+# A day counts for at most this many times the median selling day, so that one campaign cannot tilt the trend.
+SPIKE_LIMIT = 4
+
 
 def forecast_revenue(revenue_by_state: DataFrame, first_day: date, days: int, store: ModelStore) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` using only earlier days, beside the actual and a flat baseline."""
@@ -70,13 +73,15 @@ def _overall_pattern(history: DataFrame, first_day: date) -> DataFrame:
     """One struct: the ``level`` at ``first_day``, the daily ``slope``, and a factor per weekday from Monday."""
     totals = history.groupBy("order_date").agg(F.sum("gross_revenue_usd").cast("double").alias("revenue"))
     calendar = carry_forward(totals, "order_date", "day", end=F.lit(first_day - timedelta(days=1)))
-    revenue = F.when(F.col("day") == F.col("order_date"), F.col("revenue")).otherwise(0.0)
-    offset = days_between(F.lit(first_day), "day")
+    offset, revenue = days_between(F.lit(first_day), "day"), F.col("revenue")
+    sold = F.when((F.col("day") == F.col("order_date")) & (revenue > 0), revenue)
+    damped = F.least(F.zeroifnull(sold), SPIKE_LIMIT * F.median(sold).over(whole_series()))
+    recent = calendar.where(offset >= -LEARNING_DAYS).withColumn("revenue", damped)
     factors = (
         F.coalesce(ratio(F.avg(F.when(F.weekday("day") == weekday, revenue)), F.avg(revenue)), F.lit(1.0))
         for weekday in range(7)
     )
-    return calendar.where(offset >= -LEARNING_DAYS).agg(
+    return recent.agg(
         F.struct(
             F.coalesce(F.regr_intercept(revenue, offset), F.avg(revenue)).alias("level"),
             F.zeroifnull(F.regr_slope(revenue, offset)).alias("slope"),

@@ -18,7 +18,8 @@ from tillroll.operators.rows import union_all
 from tillroll.operators.skew import find_heavy_keys, shuffle_partitions
 from tillroll.storage.scratch import materialize
 
-_MIN_EDGES_PER_TASK = 50_000
+# A small graph gets fewer tasks, but at least two: Spark would shuffle a single partition again for each join.
+_EDGES_PER_TASK = 50_000
 
 
 class _Graph:
@@ -29,7 +30,7 @@ class _Graph:
     """
 
     def __init__(self, edges: DataFrame, cliques: DataFrame | None):
-        partitions = min(shuffle_partitions(edges.sparkSession), 1 + edges.count() // _MIN_EDGES_PER_TASK)
+        partitions = min(shuffle_partitions(edges.sparkSession), 2 + edges.count() // _EDGES_PER_TASK)
         links = both_directions(edges)
         is_hub = find_heavy_keys(links, ["node"])
         self._slices = F.lit(1) if is_hub is None else F.when(is_hub, partitions).otherwise(1)
