@@ -147,6 +147,12 @@ def test_copies_go_to_the_shared_folder_and_only_they_are_removed(spark, rows, t
     assert list(tmp_path.iterdir()) == [other]
 
 
+def test_a_kept_result_outlasts_the_copies_it_was_made_from(rows):
+    with scratch.temporary_copies() as keep:
+        result = keep(scratch.materialize(rows({"a": 1}), "step"), "result")
+    assert contents(result) == {"a": 1}
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -36,7 +36,7 @@ def product_families(items: DataFrame) -> DataFrame:
     A family is named after its lowest product id; a product without such pairs is a family of one.
     """
     baskets = Baskets(items)
-    labels = materialize(connected_components(baskets.spanning_links()), "components")
+    labels = connected_components(baskets.spanning_links())
     families = labels.groupBy("component").agg(F.min("node").alias("family_id"), F.count("*").alias("family_size"))
     linked = lookup_join(labels, families, ["component"]).withColumnRenamed("node", "product_id")
     return baskets.products.join(linked, "product_id", "left").select(

@@ -14,6 +14,9 @@ from tillroll.sources.schemas import DELIVERED_TABLES, SCHEMAS
 
 ORIGIN = ("file_name", "line_no", "line_id")
 
+# Each field gets a column before it is checked. Checks on an array would generate more code than the JVM compiles.
+_VALUES = [f"value_{position}" for position in range(max(len(SCHEMAS[table]) for table in DELIVERED_TABLES))]
+
 # One field and the comma that ends it. The quantifiers are possessive, so long fields never backtrack.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
@@ -38,14 +41,11 @@ def _fields(text: Column) -> Column:
     return F.when(~text.contains('"'), F.split(text, ",")).when(terminated.rlike(rf"\A(?:{_FIELD})++\z"), quoted)
 
 
-def _value(position: int) -> Column:
-    return F.nullif(F.get("fields", position), F.lit(""))
-
-
 def _is_unfit(position: int, column: StructField) -> Column:
-    value = _value(position)
+    """An empty field fits every type."""
+    value = F.col(_VALUES[position])
     well_spelled = value.rlike(rf"\A{_SPELLINGS[type(column.dataType)]}\z")
-    return value.isNotNull() & ~(well_spelled & value.try_cast(column.dataType.simpleString()).isNotNull())
+    return F.when(well_spelled, value.try_cast(column.dataType.simpleString()).isNull()).otherwise(value.isNotNull())
 
 
 def _problem(table: str) -> Column:
@@ -65,24 +65,25 @@ def _problem(table: str) -> Column:
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Give each line an ``outcome``: loaded lines keep their ``fields``, rejected ones their text and ``reason``.
+    """Give each line an ``outcome``: loaded, skipped, or rejected with its text and a ``reason``.
 
     Headers and empty lines are skipped. Lines for any other than the five delivered tables are left out.
     """
-    text, outcome = F.col("text"), F.col("outcome")
+    line, text, outcome = F.col("line_text"), F.col("text"), F.col("outcome")
     reason = F.coalesce(*(F.when(F.col("target_table") == table, _problem(table)) for table in DELIVERED_TABLES))
     verdicts = [("skipped", (F.col("line_no") == 1) | (text == "")), ("rejected", F.isnotnull("reason"))]
     return (
         lines.where(F.col("target_table").isin(*DELIVERED_TABLES))
-        .withColumn("text", F.regexp_replace("line_text", r"\r\z", ""))
+        .withColumn("text", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
         .withColumn("fields", _fields(text))
+        .withColumns({name: F.nullif(F.get("fields", position), F.lit("")) for position, name in enumerate(_VALUES)})
         .withColumn("reason", reason)
         .withColumn("outcome", first_match(verdicts, otherwise="loaded"))
         .select(
             "target_table",
             *ORIGIN,
             "outcome",
-            F.when(outcome == "loaded", F.col("fields")).alias("fields"),
+            *_VALUES,
             *(F.when(outcome == "rejected", F.col(name)).alias(name) for name in ("line_text", "reason")),
         )
     )
@@ -92,7 +93,7 @@ def loaded_rows(judged: DataFrame, table: str) -> DataFrame:
     """The typed rows of one table, each with the file and line it came from."""
     own = judged.where((F.col("target_table") == table) & (F.col("outcome") == "loaded"))
     typed = (
-        _value(position).try_cast(column.dataType.simpleString()).alias(column.name)
+        F.col(_VALUES[position]).try_cast(column.dataType.simpleString()).alias(column.name)
         for position, column in enumerate(SCHEMAS[table])
     )
     return own.select(*typed, *ORIGIN)

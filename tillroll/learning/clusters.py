@@ -14,7 +14,7 @@ from tillroll.functions.dates import days_between
 from tillroll.functions.ratios import ratio
 from tillroll.learning.model_store import Measures, ModelStore
 from tillroll.models.orders import PERSON
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, temporary_copies
 
 CLUSTERS = 5
 
@@ -28,6 +28,7 @@ _SEEDS = (1, 2, 3, 4)
 _CELL_WIDTH = 0.1
 
 
+@temporary_copies()
 def cluster_customers(persons: DataFrame, as_of: date, clusters: int, store: ModelStore) -> DataFrame:
     """Give each known person with a purchase time a ``cluster_id``. The stored model holds scaling and centres."""
     placed = persons.dropna(subset=[PERSON, "last_transaction_date"]).withColumns(

@@ -16,7 +16,7 @@ from tillroll.functions.ratios import ratio
 from tillroll.learning.linear_models import Features, fit_regression, with_amount
 from tillroll.learning.model_store import Measures, ModelStore
 from tillroll.models.orders import PERSON, attributable
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, temporary_copies
 
 # Days after which an order counts 1/e as much. A first order says less, and for a shorter time, than a repeat.
 _FIRST_ORDER_FADES_IN = 60
@@ -51,6 +51,7 @@ def histories_at(orders: DataFrame, cut_off: Column, months: int) -> DataFrame:
     return history_features().add_to(histories.where(F.col("past_orders") > 0))
 
 
+@temporary_copies()
 def forecast_customer_value(fact: DataFrame, cut_off: date, months: int, store: ModelStore) -> DataFrame:
     orders = materialize(attributable(fact).select(PERSON, "order_date", "total_paid_usd"), "orders")
     examples = histories_at(orders.where(F.col("order_date") < cut_off), F.add_months(F.lit(cut_off), -months), months)

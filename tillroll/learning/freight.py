@@ -10,7 +10,7 @@ from tillroll.functions.ratios import mean
 from tillroll.learning.linear_models import Features, fit_regression, with_amount
 from tillroll.learning.model_store import ModelStore
 from tillroll.operators.joins import lookup_join
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, temporary_copies
 
 # Larger kilograms or litres, like zero or negative ones, are taken for a missing measure.
 _MAX_PLAUSIBLE_MEASURE = 1e6
@@ -34,6 +34,7 @@ def line_features() -> Features:
     )
 
 
+@temporary_copies()
 def predict_freight(
     items: DataFrame, products: DataFrame, fact: DataFrame, cut_off: date, store: ModelStore
 ) -> DataFrame:

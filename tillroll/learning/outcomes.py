@@ -14,7 +14,7 @@ from tillroll.functions.dates import day_of, days_between
 from tillroll.learning.linear_models import Features, classifier_quality, fit_classifier, with_probability
 from tillroll.learning.model_store import ModelStore
 from tillroll.models.orders import PERSON, attributable
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, temporary_copies
 
 RETURN_WITHIN_DAYS = 180
 
@@ -42,6 +42,7 @@ def first_order_features() -> Features:
     )
 
 
+@temporary_copies()
 def _learn_and_score(
     cases: DataFrame, features: Features, ids: list[str], outcome: str, probability: str, store: ModelStore
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from tillroll.models.orders import PERSON, attributable
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordered_scan import block_scan, group_sum, position
 from tillroll.operators.rows import union_all
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, temporary_copies
 
 LIST_LENGTH = 10
 
@@ -85,6 +85,7 @@ def suggest(bought: DataFrame, ranking: DataFrame, length: int) -> DataFrame:
     return listed.where(F.col("list_position") <= length).select(PERSON, "list_position", "product_id", "score")
 
 
+@temporary_copies()
 def recommend(items: DataFrame, fact: DataFrame, cut_off: date, length: int, store: ModelStore) -> DataFrame:
     """Learn from purchases before ``cut_off``, store the lists, and count their hits among later purchases."""
     orders = attributable(fact).select("order_id", PERSON, (F.col("order_date") < cut_off).alias("is_earlier"))

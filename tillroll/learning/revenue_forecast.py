@@ -14,7 +14,7 @@ from tillroll.functions.money import money_or_zero
 from tillroll.functions.ratios import ratio
 from tillroll.learning.model_store import ModelStore
 from tillroll.operators.calendar import carry_forward, whole_series
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, temporary_copies
 
 # The trend is fitted to 52 whole weeks, so that neither weekdays nor seasons are counted unevenly.
 LEARNING_DAYS = 364
@@ -23,6 +23,7 @@ LEARNING_DAYS = 364
 SPIKE_LIMIT = 4
 
 
+@temporary_copies()
 def forecast_revenue(revenue_by_state: DataFrame, first_day: date, days: int, store: ModelStore) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` using only earlier days, beside the actual and a flat baseline."""
     revenue = materialize(revenue_by_state.where(F.isnotnull("customer_state")), "state-revenue")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup_join
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, temporary_copies
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -22,6 +22,17 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between ``low`` and ``high``: each linked ``node`` with an arbitrary label of its ``component``."""
+    with temporary_copies() as keep:
+        merges = _contract(edges)
+        # Follow the merges back from the last pass, so that the small tables are joined first.
+        labels = merges.pop()
+        while merges:
+            labels = _relabel(merges.pop(), "component", labels)
+        return keep(labels, "components")
+
+
+def _contract(edges: DataFrame) -> list[DataFrame]:
+    """Merge nodes until no edge is left. Each pass gives a table of what every ``node`` was merged into."""
     edges = materialize(edges.select("low", "high"), "edges")
     merges = []
     for attempt in count():
@@ -32,13 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         edges = materialize(contracted.distinct(), "edges")
         if edges.isEmpty():
-            break
-
-    # Follow the merges back from the last pass, so that the small tables are joined first.
-    labels = merges.pop()
-    while merges:
-        labels = _relabel(merges.pop(), "component", labels)
-    return labels
+            return merges
 
 
 def _merge_targets(edges: DataFrame, attempt: int) -> DataFrame:

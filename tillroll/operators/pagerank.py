@@ -16,7 +16,7 @@ from tillroll.operators.components import both_directions
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.rows import union_all
 from tillroll.operators.skew import find_heavy_keys, shuffle_partitions
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, temporary_copies
 
 # A small graph gets fewer tasks, but at least two: Spark would shuffle a single partition again for each join.
 _EDGES_PER_TASK = 50_000
@@ -77,7 +77,7 @@ def pagerank(
     and adds weight 1 between all members of a group without those edges ever being listed. Both are read
     repeatedly, so they should be materialized.
     """
-    with closing(_Graph(edges, cliques)) as graph:
+    with temporary_copies() as keep, closing(_Graph(edges, cliques)) as graph:
         degrees = materialize(graph.degrees(), "degrees")
         nodes, mean_degree = degrees.agg(F.count("*"), F.avg("degree")).first()
         # This guess rises with the degree and already has the right total, which every step keeps.
@@ -88,7 +88,7 @@ def pagerank(
             for _ in range(_steps_to_shrink(tolerance / error, damping)):
                 scores = materialize(_step(scores, graph, damping, next(weights)), "scores")
             error = _error_bound(scores, nodes, damping)
-        return scores.select("node", F.col("earlier").alias("score"))
+        return keep(scores.select("node", F.col("earlier").alias("score")), "ranks")
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:

@@ -5,9 +5,10 @@ size, so later steps read only the columns they need and Spark picks joins from
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,8 +55,12 @@ def materialize(
 
 
 @contextmanager
-def temporary_copies() -> Iterator[None]:
-    """Remove what is materialized inside the block when it ends, so that a long run does not pile up copies."""
+def temporary_copies() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove what is materialized inside the block when it ends, so that a long run does not pile up copies.
+
+    The block is given a ``materialize`` whose copies outlast it, for its result.
+    """
+    keep = partial(copy_context().run, materialize)
     with ExitStack() as block:
         block.callback(_current_block.reset, _current_block.set(block))
-        yield
+        yield keep
