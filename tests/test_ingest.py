@@ -1,5 +1,6 @@
 """Loading CSV deliveries. The broken lines here are made up for the tests."""
 
+from datetime import date
 from decimal import Decimal
 
 from tests.samples import csv_lines, response
@@ -8,8 +9,9 @@ from tillroll.fx.jobs import fx_rate_ingest
 from tillroll.ingest.delivery import read_delivery
 from tillroll.ingest.jobs import seed_load
 from tillroll.ingest.lines import judge_lines, loaded_rows
-from tillroll.ingest.raw_tables import REJECTED_LINES
+from tillroll.ingest.raw_tables import REJECTED_LINES, load_seeds
 from tillroll.sources.folder import InputFolder
+from tillroll.sources.schemas import SCHEMAS
 
 
 def judged(spark, make_input, table, lines):
@@ -71,6 +73,25 @@ def test_lines_keep_their_numbers_when_files_are_split_among_tasks(spark, tmp_pa
     assert lines == [(line_id, *line) for line_id, line in enumerate(in_order)]
 
 
+def test_a_files_header_may_reorder_the_columns_and_add_others(spark, tmp_path):
+    header = '"customer_id",customer_zip_code_prefix,note,customer_unique_id,customer_state,customer_city'
+    lines = [header, 'a1,00100,"x, y",u1,aa,porto', "a2,u2,porto,aa,00100", '"a3']
+    (tmp_path / "raw_customers.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50", "spark.sql.files.openCostInBytes": "0"}):
+        delivery = judge_lines(read_delivery(InputFolder(spark, str(tmp_path))))
+    assert verdicts(delivery) == ["loaded", "wrong field count", "broken quoting"]
+    loaded = loaded_rows(delivery, "raw_customers")
+    assert values(loaded, *SCHEMAS["raw_customers"].names) == [("a1", "u1", "porto", "aa", "00100")]
+
+
+def test_a_delivered_rate_file_is_loaded_with_its_declared_types(spark, warehouse, tmp_path):
+    rates = "rate_date,currency_code,exchange_rate_to_usd\n2018-03-10,BRL,0.30555\n"
+    (tmp_path / "raw_brl_usd_exchange_rate.csv").write_text(rates)
+    load_seeds(InputFolder(spark, str(tmp_path)), warehouse)
+    loaded = warehouse.read("raw.raw_brl_usd_exchange_rate")
+    assert values(loaded, *loaded.columns) == [(date(2018, 3, 10), "BRL", Decimal("0.30555"))]
+
+
 def test_a_new_delivery_of_files_replaces_the_raw_tables_and_brings_the_seeds(spark, make_input, warehouse, tmp_path):
     earlier = make_input(
         csv_file_lines=csv_lines({("raw_payments", "old.csv"): ["old,1,boleto,1,1", "old"]}),

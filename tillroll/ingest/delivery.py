@@ -2,12 +2,14 @@
 
 A delivery is either a folder of CSV files named after their table, such as ``raw_orders_2018.csv``, or the
 table ``csv_file_lines`` with one row per line of such files. A record never spans lines, so Spark can split
-a large file among tasks.
+a large file among tasks. In a folder, a file whose header names all its table's columns may hold them in any
+order and beside others.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.ingest.lines import header_layout
 from tillroll.operators.ordered_scan import block_scan, running_sum
 from tillroll.sources.folder import InputFolder
 from tillroll.sources.schemas import DELIVERED_TABLES
@@ -48,17 +50,24 @@ def with_read_order(text: DataFrame) -> DataFrame:
 
 
 def number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines per file and over all files by name. Only a summary of the splits is ever sorted."""
-    splits = text.groupBy("file_name", "split_start").agg(
-        F.min("read_order").alias("first_read"), F.count("*").alias("lines")
+    """Number the lines per file and over all files by name, and give each the ``layout`` of its file's header.
+
+    Only a summary of the splits is ever sorted.
+    """
+    splits = text.groupBy("target_table", "file_name", "split_start").agg(
+        F.min("read_order").alias("first_read"),
+        F.min_by("line_text", "read_order").alias("first_line"),
+        F.count("*").alias("lines"),
     )
+    own_file = Window.partitionBy("file_name").orderBy("split_start")
     counted = block_scan(splits, ["file_name", "split_start"], lines_through=running_sum("lines"))
     lines_before = F.col("lines_through") - F.col("lines")
-    offsets = counted.select(
+    offsets = counted.withColumn("header", F.first("first_line").over(own_file)).select(
         "file_name",
         "split_start",
         (lines_before - F.col("first_read")).alias("offset"),
-        F.min(lines_before).over(Window.partitionBy("file_name")).alias("lines_before_file"),
+        F.min(lines_before).over(own_file).alias("lines_before_file"),
+        header_layout(F.col("header"), F.col("target_table")).alias("layout"),
     )
     line_id = F.col("read_order") + F.col("offset")
     return text.join(materialize(offsets, "line-offsets"), ["file_name", "split_start"]).select(
@@ -67,4 +76,5 @@ def number_lines(text: DataFrame) -> DataFrame:
         "file_name",
         (line_id - F.col("lines_before_file") + 1).cast("int").alias("line_no"),
         "line_text",
+        "layout",
     )

@@ -41,6 +41,21 @@ def _fields(text: Column) -> Column:
     return F.when(~text.contains('"'), F.split(text, ",")).when(terminated.rlike(rf"\A(?:{_FIELD})++\z"), quoted)
 
 
+def header_layout(header: Column, table: Column) -> Column:
+    """A file's ``width`` and the ``positions`` of its table's columns; null unless the header names them all."""
+    names = _fields(F.btrim(header, F.lit("\N{BYTE ORDER MARK}\r")))
+    declared = F.coalesce(*(F.when(table == name, F.lit(SCHEMAS[name].names)) for name in DELIVERED_TABLES))
+    positions = F.transform(declared, lambda name: F.array_position(names, name).cast("int"))
+    return F.when(F.array_min(positions) > 0, F.struct(F.size(names).alias("width"), positions.alias("positions")))
+
+
+def _in_declared_order(fields: Column, layout: Column) -> Column:
+    """The fields that the layout picks. A line of another width keeps none, and so has the wrong count."""
+    picked = F.transform(layout["positions"], lambda position: F.element_at(fields, position))
+    arranged = F.when(F.size(fields) == layout["width"], picked).otherwise(F.array())
+    return F.when(layout.isNull() | fields.isNull(), fields).otherwise(arranged)
+
+
 def _is_unfit(position: int, column: StructField) -> Column:
     """An empty field fits every type."""
     value = F.col(_VALUES[position])
@@ -68,15 +83,21 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """Give each line an ``outcome``: loaded, skipped, or rejected with its text and a ``reason``.
 
     Headers and empty lines are skipped. Lines for any other than the five delivered tables are left out.
+    Fields are taken in the table's declared order, unless the line has a ``layout`` from its file's header.
     """
     line, text, outcome = F.col("line_text"), F.col("text"), F.col("outcome")
     reason = F.coalesce(*(F.when(F.col("target_table") == table, _problem(table)) for table in DELIVERED_TABLES))
     verdicts = [("skipped", (F.col("line_no") == 1) | (text == "")), ("rejected", F.isnotnull("reason"))]
-    return (
+    split = (
         lines.where(F.col("target_table").isin(*DELIVERED_TABLES))
         .withColumn("text", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
         .withColumn("fields", _fields(text))
-        .withColumns({name: F.nullif(F.get("fields", position), F.lit("")) for position, name in enumerate(_VALUES)})
+    )
+    if "layout" in lines.columns:
+        split = split.withColumn("fields", _in_declared_order(F.col("fields"), F.col("layout")))
+    values = {name: F.nullif(F.get("fields", position), F.lit("")) for position, name in enumerate(_VALUES)}
+    return (
+        split.withColumns(values)
         .withColumn("reason", reason)
         .withColumn("outcome", first_match(verdicts, otherwise="loaded"))
         .select(
