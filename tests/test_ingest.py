@@ -8,20 +8,20 @@ from tests.support import by_key, settings, values
 from tillroll.fx.jobs import fx_rate_ingest
 from tillroll.ingest.delivery import read_delivery
 from tillroll.ingest.jobs import seed_load
-from tillroll.ingest.lines import judge_lines, loaded_rows
+from tillroll.ingest.lines import check_lines, loaded_rows
 from tillroll.ingest.raw_tables import REJECTED_LINES, load_seeds
 from tillroll.sources.folder import InputFolder
 from tillroll.sources.schemas import SCHEMAS
 
 
-def judged(spark, make_input, table, lines):
+def checked(spark, make_input, table, lines):
     folder = make_input(csv_file_lines=csv_lines({(table, "delivery.csv"): lines}))
-    return judge_lines(read_delivery(InputFolder(spark, folder)))
+    return check_lines(read_delivery(InputFolder(spark, folder)))
 
 
-def verdicts(judged_lines):
+def outcomes(checked_lines):
     """The reason or else the outcome of each line after the header, in order."""
-    return [reason or outcome for _, outcome, reason in values(judged_lines, "line_no", "outcome", "reason")[1:]]
+    return [reason or outcome for _, outcome, reason in values(checked_lines, "line_no", "outcome", "reason")[1:]]
 
 
 def test_each_payment_line_is_loaded_skipped_or_rejected_with_a_reason(spark, make_input):
@@ -43,20 +43,20 @@ def test_each_payment_line_is_loaded_skipped_or_rejected_with_a_reason(spark, ma
         "o1,1,boleto,1.0,12.50": "unfit value in payment_installments",
         "o1,1,boleto,99999999999,12.50": "unfit value in payment_installments",
     }
-    assert verdicts(judged(spark, make_input, "raw_payments", expected)) == list(expected.values())
+    assert outcomes(checked(spark, make_input, "raw_payments", expected)) == list(expected.values())
 
 
 def test_timestamps_must_exist_and_be_spelled_in_full(spark, make_input):
     good = ["2016-02-29 23:59:59", "2017-10-15 00:30:00"]
     bad = ["2018-02-29 10:00:00", "2018-03-01 24:00:00", "2018-03-01 10:00:60", "2018-03-01", "2018-3-1 10:00:00"]
-    lines = judged(spark, make_input, "raw_orders", [f"o1,a1,created,{moment},,,," for moment in good + bad])
-    assert verdicts(lines) == ["loaded"] * len(good) + ["unfit value in order_purchase_timestamp"] * len(bad)
+    lines = checked(spark, make_input, "raw_orders", [f"o1,a1,created,{moment},,,," for moment in good + bad])
+    assert outcomes(lines) == ["loaded"] * len(good) + ["unfit value in order_purchase_timestamp"] * len(bad)
 
 
 def test_text_is_loaded_unchanged_however_long(spark, make_input):
     long_name = 'x", ' * 20_000
     lines = ['a1,u1," vila ""nova"", sul","",00100', 'a2,,"' + long_name.replace('"', '""') + '",\t,']
-    rows = loaded_rows(judged(spark, make_input, "raw_customers", lines), "raw_customers")
+    rows = loaded_rows(checked(spark, make_input, "raw_customers", lines), "raw_customers")
     assert by_key(rows, "customer_id", "customer_city", "customer_state", "customer_zip_code_prefix") == {
         "a1": (' vila "nova", sul', None, "00100"),
         "a2": (long_name, "\t", None),
@@ -78,8 +78,8 @@ def test_a_files_header_may_reorder_the_columns_and_add_others(spark, tmp_path):
     lines = [header, 'a1,00100,"x, y",u1,aa,porto', "a2,u2,porto,aa,00100", '"a3']
     (tmp_path / "raw_customers.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "50", "spark.sql.files.openCostInBytes": "0"}):
-        delivery = judge_lines(read_delivery(InputFolder(spark, str(tmp_path))))
-    assert verdicts(delivery) == ["loaded", "wrong field count", "broken quoting"]
+        delivery = check_lines(read_delivery(InputFolder(spark, str(tmp_path))))
+    assert outcomes(delivery) == ["loaded", "wrong field count", "broken quoting"]
     loaded = loaded_rows(delivery, "raw_customers")
     assert values(loaded, *SCHEMAS["raw_customers"].names) == [("a1", "u1", "porto", "aa", "00100")]
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.samples import account, order
 from tests.support import assert_matches_sql, by_key, frame_of, records, run_sql, values
 from tillroll import plain_sql
 from tillroll.concurrency import map_concurrently
@@ -124,6 +125,18 @@ def test_clusters_are_tight_and_hold_each_person_at_the_nearest_mean(spark, requ
     assert reported["unexplained_share"] == pytest.approx(unexplained)
 
 
+@pytest.mark.parametrize("days", [[10], [10, 10], [10, 10, 20, 30]])
+def test_with_fewer_profiles_than_clusters_each_profile_gets_its_own(spark, make_input, days):
+    persons = {f"u{number}": day for number, day in enumerate(days)}
+    folder = make_input(
+        raw_orders=[order(person, f"2018-03-{day}", person) for person, day in persons.items()],
+        raw_customers=[account(person, person) for person in persons],
+    )
+    clustered = values(jobs.customer_clusters(spark, folder), "recency_days", "cluster_id")
+    assert len(clustered) == len(days)
+    assert len(set(clustered)) == len({cluster for _, cluster in clustered}) == len(set(days))
+
+
 def test_suggestions_get_more_hits_than_the_best_sellers(spark, sample, warehouse):
     earlier, later = purchases(sample)
     buyers = Counter(product for products in earlier.values() for product in products)
@@ -150,8 +163,8 @@ def test_every_list_is_full_ordered_and_free_of_owned_products(spark, messy_inpu
         assert own["score"].is_monotonic_decreasing
 
 
-def bought_since(order, since):
-    return (order["order_purchase_timestamp"] or datetime.min) >= since
+def bought_since(row, since):
+    return (row["order_purchase_timestamp"] or datetime.min) >= since
 
 
 def with_other_outcomes(tables, since):

@@ -89,9 +89,9 @@ def test_quarantine_puts_every_order_row_in_one_of_two_tables(spark, make_input,
         raw_payments=[payment("bad", "0")] * 2,
     )
     all_but_status = "delivered_without_items,missing_purchase_time,nonpositive_payment,repeated_order,unknown_customer"
-    verdicts = jobs.dq_order_quarantine(spark, folder, warehouse.folder)
+    results = jobs.dq_order_quarantine(spark, folder, warehouse.folder)
     expected = {"odd": ("bad_status", 1), "bad": (all_but_status, 2)}
-    assert by_key(verdicts, "order_id", "reasons", "source_rows") == expected
+    assert by_key(results, "order_id", "reasons", "source_rows") == expected
     assert values(warehouse.read(quarantine.ACCEPTED_ORDERS), "order_id") == ["good"]
     assert values(warehouse.read(quarantine.QUARANTINED_ORDERS), "order_id") == ["bad", "bad", "odd"]
 
@@ -101,8 +101,8 @@ def test_staleness_begins_just_after_each_limit_and_is_recorded_once(spark, make
     moments = [bought + timedelta(hours=hours) for hours in (-1, 24, 24.001, 48, 48.001)]
     folder = make_input(raw_orders=[order("o1", bought), order("o2", None)])
     for _ in range(2):
-        verdicts = by_key(jobs.source_freshness(spark, folder, warehouse.folder, moments), "as_of", "status")
-    assert [verdicts[moment] for moment in moments] == ["pass", "pass", "warn", "warn", "error"]
+        results = by_key(jobs.source_freshness(spark, folder, warehouse.folder, moments), "as_of", "status")
+    assert [results[moment] for moment in moments] == ["pass", "pass", "warn", "warn", "error"]
     assert values(warehouse.read(freshness.FRESHNESS_ALERTS), "as_of") == moments[2:]
 
 

@@ -79,7 +79,7 @@ def _problem(table: str) -> Column:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Give each line an ``outcome``: loaded, skipped, or rejected with its text and a ``reason``.
 
     Headers and empty lines are skipped. Lines for any other than the five delivered tables are left out.
@@ -87,7 +87,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     line, text, outcome = F.col("line_text"), F.col("text"), F.col("outcome")
     reason = F.coalesce(*(F.when(F.col("target_table") == table, _problem(table)) for table in DELIVERED_TABLES))
-    verdicts = [("skipped", (F.col("line_no") == 1) | (text == "")), ("rejected", F.isnotnull("reason"))]
+    not_loaded = [("skipped", (F.col("line_no") == 1) | (text == "")), ("rejected", F.isnotnull("reason"))]
     split = (
         lines.where(F.col("target_table").isin(*DELIVERED_TABLES))
         .withColumn("text", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
@@ -99,7 +99,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return (
         split.withColumns(values)
         .withColumn("reason", reason)
-        .withColumn("outcome", first_match(verdicts, otherwise="loaded"))
+        .withColumn("outcome", first_match(not_loaded, otherwise="loaded"))
         .select(
             "target_table",
             *ORIGIN,
@@ -110,9 +110,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def loaded_rows(judged: DataFrame, table: str) -> DataFrame:
+def loaded_rows(checked: DataFrame, table: str) -> DataFrame:
     """The typed rows of one table, each with the file and line it came from."""
-    own = judged.where((F.col("target_table") == table) & (F.col("outcome") == "loaded"))
+    own = checked.where((F.col("target_table") == table) & (F.col("outcome") == "loaded"))
     typed = (
         F.col(_VALUES[position]).try_cast(column.dataType.simpleString()).alias(column.name)
         for position, column in enumerate(SCHEMAS[table])
@@ -120,10 +120,10 @@ def loaded_rows(judged: DataFrame, table: str) -> DataFrame:
     return own.select(*typed, *ORIGIN)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("outcome") == "rejected").select("target_table", *ORIGIN, "line_text", "reason")
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("outcome") == "rejected").select("target_table", *ORIGIN, "line_text", "reason")
 
 
-def skipped_line_counts(judged: DataFrame) -> DataFrame:
-    skipped = judged.where(F.col("outcome") == "skipped")
+def skipped_line_counts(checked: DataFrame) -> DataFrame:
+    skipped = checked.where(F.col("outcome") == "skipped")
     return skipped.groupBy("target_table", "file_name").agg(F.count("*").alias("skipped_lines"))

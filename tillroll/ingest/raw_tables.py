@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, StructField
 
 from tillroll.concurrency import map_concurrently
 from tillroll.fx.store import rate_seed
-from tillroll.ingest.lines import judge_lines, loaded_rows, rejected_lines
+from tillroll.ingest.lines import check_lines, loaded_rows, rejected_lines
 from tillroll.operators.rows import latest_per_key, literal_rows, union_all
 from tillroll.sources.folder import InputFolder, read_csv_seed
 from tillroll.sources.schemas import DELIVERED_TABLES, ENTITY_IDS, HAND_KEPT_TABLES, RATE_TABLE, SCHEMAS, raw_table_name
@@ -27,10 +27,10 @@ def load_delivery(lines: DataFrame, warehouse: Warehouse, one_row_per_id: bool =
         warehouse.expose(name)
 
     with temporary_copies():
-        judged = materialize(judge_lines(lines), "judged-lines", partition_by="target_table")
-        contents = {REJECTED_LINES: rejected_lines(judged)}
+        checked = materialize(check_lines(lines), "checked-lines", partition_by="target_table")
+        contents = {REJECTED_LINES: rejected_lines(checked)}
         for table in DELIVERED_TABLES:
-            rows = loaded_rows(judged, table)
+            rows = loaded_rows(checked, table)
             if one_row_per_id and table in ENTITY_IDS:
                 rows = latest_per_key(rows.where(F.isnotnull(ENTITY_IDS[table])), [ENTITY_IDS[table]], ["line_id"])
             contents[raw_table_name(table)] = rows

@@ -15,7 +15,7 @@ WITH declared(target_table, names) AS (
            if(layout[position] IN ('s', 't'), fields[position],
               TRY_CAST(fields[position] AS DECIMAL(38, 18))::VARCHAR) AS value
     FROM (SELECT target_table, unnest(names) AS column_name, generate_subscripts(names, 1) AS position FROM declared)
-    LEFT JOIN $judged_csv_lines USING (target_table)
+    LEFT JOIN $checked_csv_lines USING (target_table)
 )
 SELECT target_table, column_name,
        count(*) FILTER (outcome = 'loaded') AS loaded_rows,

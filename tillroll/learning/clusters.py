@@ -63,7 +63,8 @@ def _best_centres(scaled: DataFrame, clusters: int) -> KMeansModel:
         F.count("*").alias("persons"),
     )
     cells = materialize(centroids.select("features", "persons"), "cells")
-    options = {"k": clusters, "weightCol": "persons", "predictionCol": "cluster_id", "tol": 1e-2}
+    # Spark's block solver fails when there are fewer distinct points than clusters.
+    options = {"k": clusters, "weightCol": "persons", "predictionCol": "cluster_id", "tol": 1e-2, "solver": "row"}
     fits = map_concurrently(scaled.sparkSession, lambda seed: KMeans(seed=seed, **options).fit(cells), _SEEDS)
     return min(fits, key=lambda model: model.summary.trainingCost)
 

@@ -1,6 +1,6 @@
 """Predicting at purchase what will follow: a late delivery, a slow approval, a return visit.
 
-Each model learns only from outcomes that were known at a cut-off date, and is judged on what came after.
+Each model learns only from outcomes that were known at a cut-off date, and is tested on what came after.
 Features use nothing that is learned after the purchase.
 """
 
@@ -58,8 +58,8 @@ def _learn_and_score(
 
 def predict_late_deliveries(fact: DataFrame, cut_off: date, store: ModelStore) -> DataFrame:
     """The probability of a late delivery for each delivered order purchased from ``cut_off`` on."""
-    judged = fact.dropna(subset=["order_date", "order_estimated_delivery_date", "order_delivered_customer_date"])
-    cases = judged.withColumns(
+    delivered = fact.dropna(subset=["order_date", "order_estimated_delivery_date", "order_delivered_customer_date"])
+    cases = delivered.withColumns(
         {
             "is_late": F.col("is_late_delivery"),
             "is_example": F.greatest("order_date", day_of("order_delivered_customer_date")) < cut_off,

@@ -1,6 +1,6 @@
 -- The raw tables defined here hide the input tables of the same names from the statements used below.
 WITH loaded AS (
-    SELECT * FROM $judged_csv_lines WHERE outcome = 'loaded'
+    SELECT * FROM $checked_csv_lines WHERE outcome = 'loaded'
 ), entities AS (
     SELECT DISTINCT ON (target_table, fields[1]) * FROM loaded WHERE fields[1] IS NOT NULL ORDER BY line_id DESC
 ), raw_orders AS (

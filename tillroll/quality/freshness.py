@@ -31,7 +31,7 @@ def stale(freshness: DataFrame) -> DataFrame:
 
 
 def record_freshness(orders: DataFrame, as_of: Sequence[datetime], warehouse: Warehouse) -> DataFrame:
-    """Store the verdicts, and add the stale ones to the history of alerts, one per moment checked."""
+    """Store the results, and add the stale ones to the history of alerts, one per moment checked."""
     results = warehouse.table(FRESHNESS_RESULTS).replace(order_freshness(orders, as_of))
     warehouse.table(FRESHNESS_ALERTS, key=["as_of"]).upsert(stale(results))
     return results

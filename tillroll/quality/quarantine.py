@@ -43,17 +43,17 @@ def broken_rules(orders: DataFrame, customers: DataFrame, items: DataFrame, paym
             ("unknown_customer", F.isnull("has_person")),
         ]
     )
-    judged = lookup_join(facts, known_accounts, ["customer_id"])
-    return judged.select("order_id", reasons.alias("reasons"), "source_rows").where(F.col("reasons") != "")
+    checked = lookup_join(facts, known_accounts, ["customer_id"])
+    return checked.select("order_id", reasons.alias("reasons"), "source_rows").where(F.col("reasons") != "")
 
 
 def quarantine_orders(market: Marketplace, warehouse: Warehouse) -> DataFrame:
-    """Store every raw order row in either the accepted or the quarantine table, and return the verdicts."""
-    verdicts = materialize(broken_rules(market.orders, market.customers, market.items, market.payments), "verdicts")
+    """Store every raw order row in either the accepted or the quarantine table, and return the findings."""
+    findings = materialize(broken_rules(market.orders, market.customers, market.items, market.payments), "findings")
     raw_orders = market.raw("raw_orders")
     contents = {
-        ACCEPTED_ORDERS: raw_orders.join(verdicts, "order_id", "left_anti"),
-        QUARANTINED_ORDERS: raw_orders.join(verdicts.drop("source_rows"), "order_id"),
+        ACCEPTED_ORDERS: raw_orders.join(findings, "order_id", "left_anti"),
+        QUARANTINED_ORDERS: raw_orders.join(findings.drop("source_rows"), "order_id"),
     }
     map_concurrently(warehouse.spark, lambda name: warehouse.table(name).replace(contents[name]), contents)
-    return verdicts
+    return findings

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT order_id, source_rows,
            concat_ws(',',
                if(order_status NOT IN ('DELIVERED', 'SHIPPED', 'CANCELED', 'UNAVAILABLE', 'INVOICED', 'PROCESSING',
@@ -11,4 +11,4 @@ WITH judged AS (
                   NULL, 'unknown_customer')) AS reasons
     FROM (SELECT *, count(*) AS source_rows FROM $stg_orders GROUP BY ALL)
 )
-SELECT * FROM judged WHERE reasons <> ''
+SELECT * FROM checked WHERE reasons <> ''

@@ -11,7 +11,7 @@ from tillroll.operators.calendar import carry_forward, whole_series
 
 
 def late_deliveries(fact: DataFrame) -> DataFrame:
-    """Lateness and delivery time per state and month. ``measured`` orders have all the times needed to judge."""
+    """Lateness and delivery time per state and month. ``measured`` orders have all the times needed to tell."""
     late = F.col("is_late_delivery")
     days_late = days_between("order_estimated_delivery_date", "order_delivered_customer_date")
     return fact.groupBy("customer_state", "order_month").agg(

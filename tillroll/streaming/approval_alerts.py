@@ -22,19 +22,19 @@ def awaiting_approval(orders: DataFrame) -> DataFrame:
 def sla_alerts(orders: DataFrame, waiting: DataFrame, today: Column) -> DataFrame:
     """Alerts for the ``orders`` that were approved late and the ``waiting`` ones that are overdue ``today``."""
     approved = orders.where(F.isnotnull(_APPROVED)).select("order_id", _PURCHASED, _APPROVED)
-    judged = union_all([approved, waiting]).select(
+    candidates = union_all([approved, waiting]).select(
         "order_id",
         F.when(F.isnull(_APPROVED), "still_waiting").otherwise("approved_late").alias("alert"),
         F.date_add(day_of(_PURCHASED), rules.APPROVAL_SLA_DAYS).alias("deadline_date"),
         days_between(_PURCHASED, F.coalesce(day_of(_APPROVED), today)).alias("days_waited"),
     )
-    return judged.where(rules.breaches_approval_sla("days_waited"))
+    return candidates.where(rules.breaches_approval_sla("days_waited"))
 
 
 def maintain_approval_alerts(runner: StreamRunner) -> Table:
     """Keep one alert per order in breach. The clock is the date of the latest change seen in the stream.
 
-    Unapproved orders sit on a watchlist, which is judged again whenever the clock moves, so an order needs
+    Unapproved orders sit on a watchlist, which is checked again whenever the clock moves, so an order needs
     no further update to raise its alert.
     """
     alerts = runner.warehouse.table("live.approval_alerts", key=["order_id"])

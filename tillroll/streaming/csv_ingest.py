@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import map_concurrently
 from tillroll.ingest.delivery import LINE_TABLE, number_lines, stream_csv_files, with_read_order
-from tillroll.ingest.lines import judge_lines, loaded_rows, rejected_lines, skipped_line_counts
+from tillroll.ingest.lines import check_lines, loaded_rows, rejected_lines, skipped_line_counts
 from tillroll.ingest.raw_tables import REJECTED_LINES
 from tillroll.operators.rows import union_all
 from tillroll.sources.schemas import DELIVERED_TABLES, raw_table_name
@@ -20,19 +20,19 @@ def ingest_deliveries(runner: StreamRunner) -> None:
     """Append the good lines of every new file to its raw table, and the bad ones to the quarantine."""
     warehouse = runner.warehouse
 
-    def store(batch: Batch, judged: DataFrame) -> None:
+    def store(batch: Batch, checked: DataFrame) -> None:
         contents = {
-            REJECTED_LINES: rejected_lines(judged),
-            SKIPPED_LINES: skipped_line_counts(judged),
-            **{raw_table_name(table): loaded_rows(judged, table) for table in DELIVERED_TABLES},
+            REJECTED_LINES: rejected_lines(checked),
+            SKIPPED_LINES: skipped_line_counts(checked),
+            **{raw_table_name(table): loaded_rows(checked, table) for table in DELIVERED_TABLES},
         }
         map_concurrently(warehouse.spark, lambda name: batch.append(warehouse.table(name), contents[name]), contents)
 
     def store_text(batch: Batch) -> None:
-        store(batch, materialize(judge_lines(number_lines(batch.rows)), "judged-lines"))
+        store(batch, materialize(check_lines(number_lines(batch.rows)), "checked-lines"))
 
     if runner.source.has(LINE_TABLE):
-        runner.run("csv_lines", runner.read(LINE_TABLE), lambda batch: store(batch, batch.rows), prepare=judge_lines)
+        runner.run("csv_lines", runner.read(LINE_TABLE), lambda batch: store(batch, batch.rows), prepare=check_lines)
     else:
         text = stream_csv_files(runner.source, **runner.source_options)
         runner.run("csv_files", text, store_text, prepare=with_read_order)

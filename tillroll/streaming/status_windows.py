@@ -29,7 +29,7 @@ def _total_per_window(rows: DataFrame) -> DataFrame:
 def maintain_status_windows(runner: StreamRunner) -> Table:
     """Count each update in the windows that hold its change time, unless it took over three days to arrive.
 
-    Lateness is judged by the update's own delay and not by a watermark, which would depend on batch
+    Lateness is decided by the update's own delay and not by a watermark, which would depend on batch
     boundaries and would drop late rows without a trace.
     """
     windows = runner.warehouse.table("live.status_windows", key=["window_start", "order_status"])
