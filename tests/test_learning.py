@@ -1,6 +1,7 @@
 """Learned models: their quality on held-out data, measured here independently, and that they cannot see ahead."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import islice
@@ -13,9 +14,10 @@ from tests.samples import account, order
 from tests.support import assert_matches_sql, by_key, frame_of, records, run_sql, values
 from tillroll import plain_sql
 from tillroll.concurrency import map_concurrently
-from tillroll.learning import jobs
+from tillroll.learning import jobs, recommendations
 from tillroll.learning.model_store import ModelStore
 from tillroll.learning.revenue_forecast import forecast_revenue
+from tillroll.operators import skew
 
 CUT_OFF = datetime(2018, 7, 1)
 
@@ -163,6 +165,33 @@ def test_every_list_is_full_ordered_and_free_of_owned_products(spark, messy_inpu
         assert own["score"].is_monotonic_decreasing
 
 
+@pytest.mark.parametrize("heavy_from", [10_000, 20], ids=["ordinary", "with a heavy buyer"])
+def test_lists_equal_those_from_scoring_every_product_for_everyone(spark, monkeypatch, heavy_from):
+    monkeypatch.setattr(skew, "HEAVY_FROM_ROWS", heavy_from)
+    monkeypatch.setattr(recommendations, "_READERS_PER_COPY", 10)
+    chance = random.Random(5)
+    seller = {f"p{number}": chance.choice(["s1", "s1", "s2", "s3", None]) for number in range(70)}
+    owned = {f"u{number}": set(chance.sample(list(seller), chance.randint(1, 6))) for number in range(40)}
+    owned["reseller"] = set(list(seller)[:66])
+    buyers = Counter(product for products in owned.values() for product in products)
+    shelf_buyers = Counter(seller[product] for product in buyers.elements())
+
+    def score(person, product):
+        bought_there = sum(seller[own] == seller[product] for own in owned[person]) if seller[product] else 0
+        from_catalogue = recommendations.CATALOGUE_WEIGHT * (buyers[product] / buyers.total())
+        return bought_there * (buyers[product] / shelf_buyers[seller[product]]) + from_catalogue
+
+    expected = []
+    for person in sorted(owned):
+        best = sorted((-score(person, product), product) for product in buyers.keys() - owned[person])[:10]
+        expected += [(person, place, product) for place, (_, product) in enumerate(best, start=1)]
+
+    rows = [(person, product, seller[product]) for person, products in owned.items() for product in products]
+    bought = frame_of(spark, "customer_unique_id string, product_id string, seller_id string", rows)
+    lists = recommendations.suggest(bought, recommendations.rank_products(bought), 10)
+    assert values(lists, "customer_unique_id", "list_position", "product_id") == expected
+
+
 def bought_since(row, since):
     return (row["order_purchase_timestamp"] or datetime.min) >= since
 

@@ -20,6 +20,7 @@ from tillroll.models.orders import PERSON, attributable
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordered_scan import block_scan, group_sum, position
 from tillroll.operators.rows import union_all
+from tillroll.operators.skew import route_by_weight, shuffle_partitions
 from tillroll.storage.scratch import materialize, temporary_copies
 
 LIST_LENGTH = 10
@@ -28,7 +29,8 @@ LIST_LENGTH = 10
 CATALOGUE_WEIGHT = 20
 
 _CATALOGUE = "catalogue"
-_RANKS_PER_PAGE = 32
+_RANKS_PER_PAGE = 16
+_READERS_PER_COPY = 10_000
 
 
 def _shelves() -> Column:
@@ -48,6 +50,7 @@ def rank_products(bought: DataFrame) -> DataFrame:
     )
     return ranked.select(
         "shelf",
+        "shelf_buyers",
         "rank",
         "product_id",
         (F.col("buyers") / F.col("shelf_buyers")).alias("shelf_share"),
@@ -59,32 +62,58 @@ def _page_of(rank: str) -> Column:
     return F.ceil(F.col(rank) / _RANKS_PER_PAGE)
 
 
-def suggest(bought: DataFrame, ranking: DataFrame, length: int) -> DataFrame:
-    """For each person in ``bought``, the best products in ``ranking`` that they have not bought."""
-    visits = bought.join(ranking.select("product_id", "shelf"), "product_id").groupBy(PERSON, "shelf")
+def _offers(bought: DataFrame, ranking: DataFrame, length: int) -> DataFrame:
+    """The top of each shelf that a person has bought from, scored for that person."""
+    shelved = bought.join(ranking.select("product_id", "shelf", "shelf_buyers"), "product_id")
     # A shelf's top holds enough unbought products once it is as much longer as the person bought there.
-    depths = visits.agg(F.count("*").alias("bought_there"), (F.count("*") + length).alias("depth"))
-    # Shelves are looked up in pages: most people need one, and a reseller's many are spread over tasks.
-    wanted = depths.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of("depth"))))
-    pages = ranking.groupBy("shelf", _page_of("rank").alias("page")).agg(
-        F.collect_list(F.struct("rank", "product_id", "shelf_share", "catalogue_share")).alias("entries")
+    visits = shelved.groupBy(PERSON, "shelf", "shelf_buyers").agg(
+        F.count("*").alias("bought_there"), (F.count("*") + length).alias("depth")
     )
-    opened = lookup_join(wanted, pages, ["shelf", "page"], "inner").select(*depths.columns, F.inline("entries"))
-    reached = opened.where(F.col("rank") <= F.col("depth"))
-
+    # Shelves are read in pages, which spreads a reseller's long read over tasks. Everyone reads the first page
+    # of a popular shelf, so there are as many copies of a page as its readers need.
+    copies = F.ceil(F.col("shelf_buyers") / F.col("page") / _READERS_PER_COPY)
+    key = ["shelf", "page", "copy"]
+    wanted = (
+        visits.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of("depth"))))
+        .withColumn("copy", F.pmod(F.xxhash64(PERSON), copies))
+        .repartition(shuffle_partitions(bought.sparkSession), *key)
+    )
+    pages = (
+        ranking.groupBy("shelf", "shelf_buyers", _page_of("rank").alias("page"))
+        .agg(F.collect_list(F.struct("rank", "product_id", "shelf_share", "catalogue_share")).alias("entries"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    )
+    entries = wanted.join(pages, key).select(PERSON, "shelf", "bought_there", "depth", F.inline("entries"))
     from_seller = F.when(F.col("shelf") != _CATALOGUE, F.col("bought_there") * F.col("shelf_share")).otherwise(0.0)
-    offered = reached.select(
+    return entries.where(F.col("rank") <= F.col("depth")).select(
         PERSON, "product_id", (from_seller + CATALOGUE_WEIGHT * F.col("catalogue_share")).alias("score")
     )
-    owned = bought.select(PERSON, "product_id", F.lit(True).alias("is_owned"))
-    candidates = union_all([offered, owned]).groupBy(PERSON, "product_id").agg(
+
+
+def _best_unowned(candidates: DataFrame, length: int) -> DataFrame:
+    products = candidates.groupBy(PERSON, "product_id").agg(
         F.max("score").alias("score"), F.bool_or("is_owned").alias("is_owned")
     )
     best_first = Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id")
-    listed = candidates.where(F.isnull("is_owned")).withColumn("list_position", F.row_number().over(best_first))
+    listed = products.where(F.isnull("is_owned")).withColumn("list_position", F.row_number().over(best_first))
     return listed.where(F.col("list_position") <= length).select(PERSON, "list_position", "product_id", "score")
 
 
+def suggest(bought: DataFrame, ranking: DataFrame, length: int) -> DataFrame:
+    """For each person in ``bought``, the best products in ``ranking`` that they have not bought."""
+
+    def candidates(purchases: DataFrame) -> DataFrame:
+        owned = purchases.select(PERSON, "product_id", F.lit(True).alias("is_owned"))
+        return union_all([_offers(purchases, ranking, length), owned])
+
+    return route_by_weight(
+        bought,
+        [PERSON],
+        ordinary=lambda purchases: _best_unowned(candidates(purchases).repartition(PERSON), length),
+        heavy=lambda purchases: _best_unowned(candidates(purchases), length),
+    )
+
+
 @temporary_copies()
 def recommend(items: DataFrame, fact: DataFrame, cut_off: date, length: int, store: ModelStore) -> DataFrame:
     """Learn from purchases before ``cut_off``, store the lists, and count their hits among later purchases."""
@@ -99,11 +128,12 @@ def recommend(items: DataFrame, fact: DataFrame, cut_off: date, length: int, sto
     def hits(lists: DataFrame) -> int:
         return lists.join(later, [PERSON, "product_id"], "left_semi").count()
 
-    returning = lookup_join(bought, later.select(PERSON).distinct(), [PERSON], "left_semi")
+    def hits_of_best_sellers() -> int:
+        returning = lookup_join(bought, later.select(PERSON).distinct(), [PERSON], "left_semi")
+        return hits(suggest(materialize(returning, "returning"), ranking.where(F.col("shelf") == _CATALOGUE), length))
+
     lists, best_seller_hits = run_concurrently(
-        items.sparkSession,
-        lambda: store.save_results(suggest(bought, ranking, length)),
-        lambda: hits(suggest(returning, ranking.where(F.col("shelf") == _CATALOGUE), length)),
+        items.sparkSession, lambda: store.save_results(suggest(bought, ranking, length)), hits_of_best_sellers
     )
     store.report_quality({"hits": hits(lists), "best_seller_hits": best_seller_hits})
     return lists

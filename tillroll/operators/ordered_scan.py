@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column
 from tillroll.operators.joins import null_safe_join
-from tillroll.operators.skew import find_heavy_keys, shuffle_partitions
+from tillroll.operators.skew import route_by_weight, shuffle_partitions
 from tillroll.storage.scratch import materialize
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -98,12 +98,12 @@ def scan_groups(
 
     All scans that ``work`` makes over the ordinary groups share one shuffle.
     """
-    rows = materialize(rows, "groups")
-    in_windows, in_blocks = partial(window_scan, group_by=group_by), partial(block_scan, group_by=group_by)
-    is_heavy = find_heavy_keys(rows, group_by)
-    if is_heavy is None:
-        return work(rows, in_windows)
-    return work(rows.where(~is_heavy), in_windows).unionByName(work(rows.where(is_heavy), in_blocks))
+    return route_by_weight(
+        materialize(rows, "groups"),
+        group_by,
+        ordinary=lambda groups: work(groups, partial(window_scan, group_by=group_by)),
+        heavy=lambda groups: work(groups, partial(block_scan, group_by=group_by)),
+    )
 
 
 def window_scan(

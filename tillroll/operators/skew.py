@@ -1,6 +1,6 @@
 """Finding the keys that hold too many rows for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ HEAVY_FROM_ROWS = 50_000
 # A key that is not among this many heaviest ones holds at most one row in this many.
 MAX_HEAVY_KEYS = 10_000
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which a heavy key can be split."""
@@ -25,3 +27,11 @@ def find_heavy_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") >= HEAVY_FROM_ROWS)
     heaviest = [row["key_hash"] for row in sizes.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)]
     return key_hash.isin(heaviest) if heaviest else None
+
+
+def route_by_weight(rows: DataFrame, key: Sequence[str], ordinary: Transform, heavy: Transform) -> DataFrame:
+    """Compute one result in two ways: a cheap one for ordinary keys, and one that splits the heavy keys."""
+    is_heavy = find_heavy_keys(rows, key)
+    if is_heavy is None:
+        return ordinary(rows)
+    return ordinary(rows.where(~is_heavy)).unionByName(heavy(rows.where(is_heavy)))

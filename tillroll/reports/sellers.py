@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import from_cents, money_sum, to_cents
+from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.ratios import whole_quotient
 from tillroll.models.orders import PERSON
 from tillroll.operators.joins import lookup_join
@@ -19,39 +19,39 @@ def seller_scorecard(items: DataFrame, fact: DataFrame) -> DataFrame:
     sold = items.where(F.isnotnull("seller_id"))
     per_order = sold.groupBy("seller_id", "order_id").agg(
         F.count("*").alias("item_rows"),
-        money_sum("item_price").alias("revenue_brl"),
-        money_sum("freight_value").alias("freight_brl"),
+        F.sum(to_cents("item_price")).alias("revenue_cents"),
+        F.sum(to_cents("freight_value")).alias("freight_cents"),
         F.min("shipping_limit_at").alias("first_deadline"),
     )
     missed_deadline = F.col("order_delivered_carrier_date") > F.col("first_deadline")
+    additive = {
+        **{name: F.sum(name) for name in ("item_rows", "revenue_cents", "freight_cents")},
+        "total_orders": F.count("*"),
+        "failed_orders": F.count_if("is_failed_transaction"),
+        "late_orders": F.count_if("is_late_delivery"),
+        "missed_deadline_orders": F.count_if(missed_deadline),
+    }
     per_customer = (
         lookup_join(per_order, fact, ["order_id"], "inner")
         .groupBy("seller_id", PERSON)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("item_rows", "revenue_brl", "freight_brl")),
-            F.count("*").alias("total_orders"),
-            F.count_if("is_failed_transaction").alias("failed_orders"),
-            F.count_if("is_late_delivery").alias("late_orders"),
-            F.count_if(missed_deadline).alias("missed_deadline_orders"),
-        )
+        .agg(*(figure.alias(name) for name, figure in additive.items()))
     )
-    failures = ("failed_orders", "late_orders", "missed_deadline_orders")
     per_seller = per_customer.groupBy("seller_id").agg(
-        *(F.sum(name).alias(name) for name in ("item_rows", "total_orders", *failures)),
-        *(money_sum(name).alias(name) for name in ("revenue_brl", "freight_brl")),
-        F.count(PERSON).alias("unique_customers"),
+        *(F.sum(name).alias(name) for name in additive), F.count(PERSON).alias("unique_customers")
     )
     of_known_orders = lookup_join(sold, fact.select("order_id"), ["order_id"], "left_semi")
     assortment = of_known_orders.groupBy("seller_id").agg(F.count_distinct("product_id").alias("products_sold"))
     return per_seller.join(assortment, "seller_id").select(
         "seller_id",
         "item_rows",
-        "revenue_brl",
-        "freight_brl",
+        from_cents(F.zeroifnull("revenue_cents")).alias("revenue_brl"),
+        from_cents(F.zeroifnull("freight_cents")).alias("freight_brl"),
         "total_orders",
         "products_sold",
         "unique_customers",
-        *failures,
+        "failed_orders",
+        "late_orders",
+        "missed_deadline_orders",
     )
 
 

@@ -10,6 +10,9 @@ NOTABLE_SHARE = 0.002
 # The sketch's counts are off by at most this many times the number of units over the ids it tracks.
 _SKETCH_ERROR_FACTOR = 3.5
 
+# The scan's sketches are first merged in this many groups, so that no task has to merge them all.
+_MERGE_GROUPS = 256
+
 
 def best_sellers(items: DataFrame, share: float = NOTABLE_SHARE) -> DataFrame:
     """The products and sellers with at least ``share`` of all units sold.
@@ -23,10 +26,16 @@ def best_sellers(items: DataFrame, share: float = NOTABLE_SHARE) -> DataFrame:
     tracked = math.ceil(_SKETCH_ERROR_FACTOR / error)
 
     units = items.select(F.col("product_id").alias("product"), F.col("seller_id").alias("seller"))
-    kinds = units.unpivot([], None, "kind", "entity_id").dropna().groupBy("kind")
-    sketches = kinds.agg(
-        F.count("*").alias("total_units"),
-        F.call_function("approx_top_k", "entity_id", F.lit(most_possible), F.lit(tracked)).alias("leaders"),
+    by_kind = units.unpivot([], None, "kind", "entity_id").dropna()
+    groups = by_kind.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("kind", "group")
+    partial = groups.agg(
+        F.count("*").alias("units"),
+        F.call_function("approx_top_k_accumulate", "entity_id", F.lit(tracked)).alias("sketch"),
+    )
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
+    sketches = partial.groupBy("kind").agg(
+        F.sum("units").alias("total_units"),
+        F.call_function("approx_top_k_estimate", merged, F.lit(most_possible)).alias("leaders"),
     )
     leaders = sketches.select("kind", F.inline("leaders").alias("entity_id", "estimated_units"), "total_units")
     return leaders.where(F.col("estimated_units") >= report_from * F.col("total_units"))
