@@ -59,7 +59,9 @@ def test_a_refreshed_fact_without_any_purchase_time_takes_all_orders(spark, make
     refresh_marts(first, warehouse, [ORDER_FACT])
     later = Marketplace.from_folder(spark, make_input(raw_orders=[order("dated"), order("undated", None)]))
     load_new_orders(later, warehouse, run=8)
-    assert by_key(ORDER_FACT.read(warehouse), "order_id", "loaded_in_run") == {"first": 7, "dated": 8, "undated": 8}
+    fact = ORDER_FACT.table(warehouse)
+    assert by_key(fact.read(), "order_id", "loaded_in_run") == {"first": 1, "dated": 8, "undated": 8}
+    assert fact.superseded_folders() == [], "the refreshed rows should not have been written again"
 
 
 def test_a_restatement_rewrites_only_touched_days_and_ends_equal_to_a_rebuild(spark, make_input, warehouse):

@@ -19,6 +19,9 @@ EXIT_BLOCKED = 3
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+# A scheduled run that fell back on these defaults would write to scratch space, or take stale data for fresh.
+_ALWAYS_REQUIRED = ("warehouse_dir", "as_of")
+
 
 def _option_settings(parameter: inspect.Parameter) -> dict[str, Any]:
     if parameter.annotation is bool:
@@ -27,8 +30,7 @@ def _option_settings(parameter: inspect.Parameter) -> dict[str, Any]:
     settings = {"type": _PARSERS.get(value_type, value_type)}
     if get_origin(parameter.annotation) is Sequence:
         settings["nargs"] = "+"
-    # In code the warehouse may default to scratch space; from the command line it has to be named.
-    if parameter.default is inspect.Parameter.empty or parameter.name == "warehouse_dir":
+    if parameter.default is inspect.Parameter.empty or parameter.name in _ALWAYS_REQUIRED:
         return settings | {"required": True}
     return settings | {"default": parameter.default, "help": "default: %(default)s"}
 

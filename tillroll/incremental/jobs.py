@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.incremental import daily_revenue, order_state
 from tillroll.incremental.customer_totals import CustomerTotals
-from tillroll.incremental.order_fact import LOADED_IN_RUN, drift, load_all_orders, load_new_orders
+from tillroll.incremental.order_fact import drift, load_all_orders, load_new_orders
 from tillroll.models.marketplace import Marketplace
-from tillroll.models.marts import ORDER_FACT
+from tillroll.models.marts import LOADED_IN_RUN, ORDER_FACT
 from tillroll.storage.warehouse import Warehouse
 
 DEFAULT_LOOKBACK_DAYS = 30
@@ -50,7 +50,7 @@ def fct_orders_incremental(
         load_all_orders(_with_current_orders(market), warehouse, run)
     else:
         _load_incrementally(market, warehouse, run)
-    fact = ORDER_FACT.read(warehouse)
+    fact = ORDER_FACT.table(warehouse).read()
     amounts = ("total_items", "order_total_brl", "order_total_usd", "total_paid_usd")
     return fact.select(*_FACT_OVERVIEW, *amounts, "is_late_delivery", LOADED_IN_RUN)
 
@@ -65,7 +65,7 @@ def fct_orders_lookback_upsert(
     """Reload the last ``lookback_days`` of ``core.fct_orders`` too, to catch status changes and late orders."""
     warehouse = Warehouse(spark, warehouse_dir)
     _load_incrementally(Marketplace.from_folder(spark, input_dir), warehouse, run, lookback_days)
-    fact = ORDER_FACT.read(warehouse)
+    fact = ORDER_FACT.table(warehouse).read()
     outcome = ("days_to_deliver", "is_failed_transaction", "is_late_delivery")
     return fact.select(*_FACT_OVERVIEW, "order_total_usd", "total_paid_usd", *outcome, LOADED_IN_RUN)
 

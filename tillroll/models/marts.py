@@ -14,6 +14,7 @@ from tillroll.storage.table import Draft, Table
 from tillroll.storage.warehouse import Warehouse
 
 UPDATED_AT = "updated_at"
+LOADED_IN_RUN = "loaded_in_run"
 
 
 def stamped(rows: DataFrame) -> DataFrame:
@@ -22,7 +23,10 @@ def stamped(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mart:
-    """``model`` names the property of ``Marketplace`` that builds the mart's rows."""
+    """``model`` names the property of ``Marketplace`` that builds the mart's rows.
+
+    The stored rows of an ``incremental`` mart also say which run wrote them; a full refresh is run 1.
+    """
 
     schema: str
     name: str
@@ -31,6 +35,7 @@ class Mart:
     model: str
     partition_by: str | None = None
     depends_on: tuple["Mart", ...] = ()
+    incremental: bool = False
 
     @property
     def full_name(self) -> str:
@@ -40,13 +45,18 @@ class Mart:
         return warehouse.table(self.full_name, [self.key], self.partition_by)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The published rows without their stamp."""
-        return self.table(warehouse).read().drop(UPDATED_AT)
+        """The published rows without their stamps."""
+        return self.table(warehouse).read().drop(UPDATED_AT, LOADED_IN_RUN)
+
+    def build(self, market: Marketplace, run: int = 1) -> DataFrame:
+        """The mart's rows as they are stored."""
+        rows = stamped(getattr(market, self.model))
+        return rows.withColumn(LOADED_IN_RUN, F.lit(run)) if self.incremental else rows
 
-    def draft(self, market: Marketplace, warehouse: Warehouse) -> Draft:
+    def draft(self, market: Marketplace, warehouse: Warehouse, run: int = 1) -> Draft:
         """Build and write the mart in full, without showing it to readers yet."""
         with temporary_copies():
-            return self.table(warehouse).draft_replace(stamped(getattr(market, self.model)))
+            return self.table(warehouse).draft_replace(self.build(market, run))
 
     def publish(self, draft: Draft, warehouse: Warehouse) -> None:
         draft.publish()
@@ -60,6 +70,7 @@ ORDER_FACT = Mart(
     control_amount="order_total_usd",
     model="order_fact",
     partition_by="order_month",
+    incremental=True,
 )
 DAILY_REVENUE = Mart(
     "core",
