@@ -2,9 +2,12 @@
 
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from tests.samples import account, item, order, payment, sound_marketplace
 from tests.support import by_key, frame_of, values
 from tillroll.models.marts import MARTS
+from tillroll.plans.jobs import mart_csv_export
 from tillroll.quality import anomalies, column_tests, freshness, gate, jobs, quarantine, suites
 
 FIRST_DAY = date(2018, 1, 1)
@@ -140,3 +143,12 @@ def test_the_gate_publishes_despite_an_alert_and_keeps_those_marts_when_later_bl
     assert by_key(stored.where("status != 'pass'"), "check_name", "status") == {"payment_has_order": "block"}
     assert values(warehouse.read("quality.failed_payment_has_order"), "order_id") == ["stray"]
     assert values(spark.table("core.fct_orders"), "order_id") == ["o1"]
+
+
+def test_jobs_that_read_marts_do_not_publish_what_the_gate_has_withheld(spark, make_input, warehouse):
+    folder = make_input(raw_payments=[payment("stray")])
+    jobs.quality_gate(spark, folder, warehouse.folder)
+    for job in (mart_csv_export, jobs.dq_mart_tests):
+        with pytest.raises(gate.MartsWithheld):
+            job(spark, folder, warehouse.folder)
+    assert not any(mart.table(warehouse).exists() for mart in MARTS)

@@ -8,7 +8,7 @@ from tillroll.functions.dates import day_of
 from tillroll.functions.money import MONEY
 from tillroll.incremental.order_state import as_order_rows, newer_updates, order_table
 from tillroll.models.marketplace import Marketplace
-from tillroll.models.marts import DAILY_REVENUE, build_missing_marts, stamped
+from tillroll.models.marts import DAILY_REVENUE, missing_marts, refresh_marts, stamped
 from tillroll.operators.joins import null_safe_join
 from tillroll.operators.rows import union_all
 from tillroll.storage.scratch import materialize, temporary_copies
@@ -31,7 +31,7 @@ def restate(market: Marketplace, warehouse: Warehouse, updates: DataFrame) -> Da
     orders, _ = run_concurrently(
         warehouse.spark,
         lambda: order_table(warehouse, REFLECTED_ORDERS, market.raw("raw_orders")),
-        lambda: build_missing_marts(market, warehouse, [DAILY_REVENUE]),
+        lambda: refresh_marts(market, warehouse, missing_marts(warehouse, [DAILY_REVENUE])),
     )
     mart = DAILY_REVENUE.table(warehouse)
     start = _starting_versions(mart, orders)

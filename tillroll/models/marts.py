@@ -172,6 +172,6 @@ def refresh_marts(market: Marketplace, warehouse: Warehouse, marts: Collection[M
     draft_marts(market, warehouse, marts, lambda mart, draft: mart.publish(draft, warehouse))
 
 
-def build_missing_marts(market: Marketplace, warehouse: Warehouse, marts: Collection[Mart] = MARTS) -> None:
-    """Build those of ``marts`` that the warehouse does not hold yet, and leave the others as stored."""
-    refresh_marts(market, warehouse, [mart for mart in marts if not mart.table(warehouse).exists()])
+def missing_marts(warehouse: Warehouse, marts: Collection[Mart] = MARTS) -> list[Mart]:
+    """Those of ``marts`` that the warehouse does not hold yet."""
+    return [mart for mart in marts if not mart.table(warehouse).exists()]

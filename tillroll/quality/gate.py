@@ -1,7 +1,7 @@
 """The seven checks that stand between new marts and their readers: write, audit, then publish."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.concurrency import map_concurrently
 from tillroll.models.marketplace import Marketplace
-from tillroll.models.marts import MARTS, draft_marts
+from tillroll.models.marts import MARTS, Mart, draft_marts, missing_marts, refresh_marts
 from tillroll.operators.rows import literal_rows
 from tillroll.quality import integrity
 from tillroll.quality.anomalies import revenue_anomalies
@@ -24,6 +24,10 @@ logger = logging.getLogger(__name__)
 GATE_REPORT = "quality.gate_report"
 
 
+class MartsWithheld(RuntimeError):
+    """A job needs marts that the gate has refused to publish."""
+
+
 @dataclass(frozen=True)
 class Audit:
     """What the checks look at: the sources, the marts under audit by name, and the time of the audit."""
@@ -100,3 +104,11 @@ def publish_if_sound(market: Marketplace, warehouse: Warehouse, as_of: datetime)
         for mart in MARTS:
             mart.publish(drafts[mart], warehouse)
     return warehouse.read(GATE_REPORT)
+
+
+def require_marts(market: Marketplace, warehouse: Warehouse, marts: Collection[Mart] = MARTS) -> None:
+    """Build those of ``marts`` that the warehouse lacks, unless that would publish what the gate has blocked."""
+    missing, report = missing_marts(warehouse, marts), warehouse.table(GATE_REPORT)
+    if missing and report.exists() and report.read().first()["run_blocked"]:
+        raise MartsWithheld(f"{GATE_REPORT} blocks {', '.join(mart.full_name for mart in missing)}")
+    refresh_marts(market, warehouse, missing)

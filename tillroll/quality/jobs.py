@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.marketplace import Marketplace
-from tillroll.models.marts import build_missing_marts, published_marketplace
+from tillroll.models.marts import published_marketplace
 from tillroll.models.orders import daily_revenue_by_state
 from tillroll.quality import anomalies, duplicates, freshness, gate, integrity, quarantine, suites
 from tillroll.storage.warehouse import Warehouse
@@ -30,7 +30,7 @@ def dq_staging_tests(spark: SparkSession, input_dir: str, warehouse_dir: str | N
 def dq_mart_tests(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Test the stored marts' keys, labels and relationships, after building any mart that is missing."""
     warehouse = Warehouse(spark, warehouse_dir)
-    build_missing_marts(Marketplace.from_folder(spark, input_dir), warehouse)
+    gate.require_marts(Marketplace.from_folder(spark, input_dir), warehouse)
     return suites.run_mart_tests(warehouse)
 
 
