@@ -1,13 +1,17 @@
 """Properties of the physical plans that small results cannot show but large inputs depend on."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import LIKE_LARGE_DATA, executed_plan, settings
+from tests.support import LIKE_LARGE_DATA, executed_plan, records, settings
 from tillroll.catalog import all_jobs
 from tillroll.models.marketplace import Marketplace
-from tillroll.operators import joins
+from tillroll.operators import joins, pagerank
+from tillroll.operators.ordered_scan import block_scan, position
+from tillroll.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -90,3 +94,25 @@ def test_the_orders_of_a_hot_account_are_split_among_tasks(spark, market):
 def test_each_task_keeps_only_its_leaders_before_the_shuffle_by_month(spark, market, data_dir, plan_of):
     plan = plan_of(all_jobs()["monthly_top_transactions"](spark, str(data_dir / "sf0.001")))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_a_block_scan_spreads_one_huge_group_evenly_over_the_tasks(spark, market):
+    rows = spark.range(40_000).withColumn("group", F.lit("hot"))
+    scanned = block_scan(rows, ["id"], ["group"], place=position()).withColumn("task", F.spark_partition_id())
+    rows_per_task = Counter(row["task"] for row in records(scanned))
+    assert len(rows_per_task) == 8
+    assert max(rows_per_task.values()) < 1.5 * 40_000 / 8
+
+
+def test_a_pagerank_step_shuffles_scores_and_sums_but_not_the_links(spark, monkeypatch):
+    plans = []
+
+    def recording(rows, label):
+        if label == "scores":
+            plans.append(executed_plan(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(pagerank, "materialize", recording)
+    pagerank.pagerank(spark.range(50).selectExpr("id AS low", "(id + 1) % 50 AS high", "1 AS weight"), tolerance=0.9)
+    final_plan = plans[0].partition("\n+- == Initial Plan ==")[0]
+    assert final_plan.count("ENSURE_REQUIREMENTS") == 2
