@@ -3,14 +3,14 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from tillroll.catalog import all_jobs
+from tillroll.catalog import Job, all_jobs
 from tillroll.plans import end_to_end
 from tillroll.session import build_session
 from tillroll.storage.warehouse import Warehouse
@@ -35,10 +35,10 @@ def _option_settings(parameter: inspect.Parameter) -> dict[str, Any]:
     return settings | {"default": parameter.default, "help": "default: %(default)s"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Marketplace payment analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         command = commands.add_parser(name, help=inspect.getdoc(job), description=inspect.getdoc(job))
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
@@ -56,14 +56,15 @@ def _is_blocked(job: str, result: DataFrame, warehouse_dir: str | None) -> bool:
     return False
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job. The exit status is ``EXIT_BLOCKED`` if it stored its findings and a blocking check failed."""
-    options = vars(build_parser().parse_args(argv))
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(argv))
     job, output, master = options.pop("job"), options.pop("output"), options.pop("master")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
 
-    result = all_jobs()[job](build_session(master), **options)
+    result = jobs[job](build_session(master), **options)
     if output:
         result.write.parquet(output)
     else:

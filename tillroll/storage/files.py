@@ -67,12 +67,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_bytes(spark, path, text.encode("utf-8"))
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     system, location = _locate(spark, path)
     _, pending = _locate(spark, f"{path}.{uuid.uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(pending, location):
