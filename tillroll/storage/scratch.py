@@ -34,6 +34,13 @@ def new_folder(spark: SparkSession, label: str) -> files.OwnFolder:
     return files.OwnFolder(spark, shared_folder(spark), f"tillroll-{label}")
 
 
+def application_folder(spark: SparkSession, label: str) -> str:
+    """A new shared folder that is removed when the application ends."""
+    folder = new_folder(spark, label)
+    folder.remove_at_exit()
+    return folder.path
+
+
 def materialize(
     rows: DataFrame, label: str, reader: SparkSession | None = None, partition_by: str | None = None
 ) -> DataFrame:
