@@ -106,6 +106,15 @@ def test_the_revenue_forecast_keeps_the_weekly_rhythm_and_shrugs_off_a_huge_spik
     assert by_key(forecasts, "order_date", "forecast_usd") == pytest.approx({day: usual(day) for day in week}, rel=0.1)
 
 
+def test_sales_of_any_age_count_in_the_revenue_forecast(spark, warehouse):
+    first_day = date(2018, 10, 1)
+    rows = [("AA" if age < 500 else "BB", first_day - timedelta(days=age), 100) for age in range(1, 800)]
+    revenue = frame_of(spark, "customer_state string, order_date date, gross_revenue_usd decimal(18,2)", rows)
+    forecasts = forecast_revenue(revenue, first_day, 1, ModelStore(warehouse, "daily_revenue"))
+    by_state = by_key(forecasts, "customer_state", "forecast_usd")
+    assert 0 < by_state["BB"] < by_state["AA"] == pytest.approx(100 - by_state["BB"])
+
+
 @pytest.mark.parametrize("marketplace", ["sample", "messy_input"])
 def test_clusters_are_tight_and_hold_each_person_at_the_nearest_mean(spark, request, warehouse, marketplace):
     folder = request.getfixturevalue(marketplace)

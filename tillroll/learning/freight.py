@@ -12,12 +12,13 @@ from tillroll.learning.model_store import ModelStore
 from tillroll.operators.joins import lookup_join
 from tillroll.storage.scratch import materialize, temporary_copies
 
-# Larger kilograms or litres, like zero or negative ones, are taken for a missing measure.
-_MAX_PLAUSIBLE_MEASURE = 1e6
+# Kilograms and litres count in full up to about this many and logarithmically beyond, so that a mistyped measure
+# stays a large one without deciding the whole fit.
+_LINEAR_UP_TO = 1000
 
 
 def _measured(value: Column) -> Column:
-    return F.when((value > 0) & (value < _MAX_PLAUSIBLE_MEASURE), value)
+    return F.when((value > 0) & (value < float("inf")), _LINEAR_UP_TO * F.asinh(value / _LINEAR_UP_TO))
 
 
 def line_features() -> Features:

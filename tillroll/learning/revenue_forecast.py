@@ -6,7 +6,7 @@ all states together, and each state gets its recent share of that forecast.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import days_between
@@ -16,11 +16,11 @@ from tillroll.learning.model_store import ModelStore
 from tillroll.operators.calendar import carry_forward, whole_series
 from tillroll.storage.scratch import materialize, temporary_copies
 
-# The trend is fitted to 52 whole weeks, so that neither weekdays nor seasons are counted unevenly.
-LEARNING_DAYS = 364
+# Every day of the history counts, but half as much for each such span of age.
+HALF_LIFE_DAYS = 182
 
-# A day counts for at most this many times the median selling day, so that one campaign cannot tilt the trend.
-SPIKE_LIMIT = 4
+# A day's revenue is compared with that of the selling days within this reach, to see how usual it is.
+_NEARBY_DAYS = 14
 
 
 @temporary_copies()
@@ -56,11 +56,11 @@ def forecast_revenue(revenue_by_state: DataFrame, first_day: date, days: int, st
 
 
 def _state_levels(history: DataFrame, first_day: date) -> DataFrame:
-    """Each state's share of recent revenue, and its mean over every day since any state first sold."""
+    """Each state's share of revenue weighted by recency, and its mean over every day since any state first sold."""
     age = days_between("order_date", F.lit(first_day))
     states = history.groupBy("customer_state").agg(
         F.sum("gross_revenue_usd").alias("total"),
-        F.sum(F.when(age <= LEARNING_DAYS, F.col("gross_revenue_usd"))).alias("recent"),
+        F.sum(F.col("gross_revenue_usd") * _recency(age)).alias("recent"),
         F.max(age).alias("age"),
     )
     return states.select(
@@ -70,22 +70,37 @@ def _state_levels(history: DataFrame, first_day: date) -> DataFrame:
     )
 
 
+def _recency(age: Column) -> Column:
+    return F.pow(0.5, age / HALF_LIFE_DAYS)
+
+
 def _overall_pattern(history: DataFrame, first_day: date) -> DataFrame:
-    """One struct: the ``level`` at ``first_day``, the daily ``slope``, and a factor per weekday from Monday."""
+    """One struct: the ``level`` at ``first_day``, the daily ``slope``, and a factor per weekday from Monday.
+
+    This is weighted least squares. Beside its recency a day has a Cauchy weight, which falls with its distance from
+    the days around it, so that one campaign cannot tilt the trend.
+    """
     totals = history.groupBy("order_date").agg(F.sum("gross_revenue_usd").cast("double").alias("revenue"))
     calendar = carry_forward(totals, "order_date", "day", end=F.lit(first_day - timedelta(days=1)))
     offset, revenue = days_between(F.lit(first_day), "day"), F.col("revenue")
-    sold = F.when((F.col("day") == F.col("order_date")) & (revenue > 0), revenue)
-    damped = F.least(F.zeroifnull(sold), SPIKE_LIMIT * F.median(sold).over(whole_series()))
-    recent = calendar.where(offset >= -LEARNING_DAYS).withColumn("revenue", damped)
+    days = calendar.withColumn("revenue", F.zeroifnull(F.when(F.col("day") == F.col("order_date"), revenue)))
+    nearby = whole_series().orderBy("day").rowsBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
+    usual = F.percentile(F.when(revenue > 0, revenue), 0.5).over(nearby)
+    days = days.withColumn("weight", _recency(-offset) / (1 + F.zeroifnull(ratio(revenue - usual, 2 * usual)) ** 2))
+
+    def average(value: Column) -> Column:
+        return ratio(F.sum(value * F.col("weight")), F.sum(F.when(value.isNotNull(), F.col("weight"))))
+
+    covariance = average(offset * revenue) - average(offset) * average(revenue)
+    slope = F.when(F.count("*") > 1, ratio(covariance, average(offset**2) - average(offset) ** 2))
     factors = (
-        F.coalesce(ratio(F.avg(F.when(F.weekday("day") == weekday, revenue)), F.avg(revenue)), F.lit(1.0))
+        F.coalesce(ratio(average(F.when(F.weekday("day") == weekday, revenue)), average(revenue)), F.lit(1.0))
         for weekday in range(7)
     )
-    return recent.agg(
+    return days.agg(
         F.struct(
-            F.coalesce(F.regr_intercept(revenue, offset), F.avg(revenue)).alias("level"),
-            F.zeroifnull(F.regr_slope(revenue, offset)).alias("slope"),
+            (average(revenue) - F.zeroifnull(slope) * average(offset)).alias("level"),
+            F.zeroifnull(slope).alias("slope"),
             F.array(*factors).alias("weekday_factors"),
         )
     )
