@@ -23,11 +23,11 @@ def lines():
     return [*small, *large, *chain, ("single", "alone")]
 
 
-@pytest.fixture(params=["expanded", "three kept in bulk"])
+@pytest.fixture(params=[None, 20, 3], ids=["expanded", "three kept in bulk", "over seventy kept in bulk"])
 def folder(request, lines, make_input, monkeypatch):
-    if request.param != "expanded":
+    if request.param:
         monkeypatch.setattr(cooccurrence, "TILE_SIZE", 8)
-        monkeypatch.setattr(baskets, "BULK_FROM_PRODUCTS", 20)
+        monkeypatch.setattr(baskets, "BULK_FROM_PRODUCTS", request.param)
     return make_input(raw_order_items=[item(*line) for line in [*lines, *lines[:20], (None, "stray"), ("o1", None)]])
 
 
@@ -55,8 +55,15 @@ def test_centrality(spark, folder, lines):
 def test_a_wholesale_order_counts_without_being_turned_into_pairs(spark, make_input):
     wholesale = [item("wholesale", f"p{number}") for number in range(100_000)]
     folder = make_input(raw_order_items=[*wholesale, item("o1", "p1"), item("o1", "p2"), item("o1", "other")])
-    contents = baskets.Baskets(Marketplace.from_folder(spark, folder).items)
-    assert contents.ordinary_pairs.count() == 3
+    contents = baskets.Baskets(baskets.basket_contents(Marketplace.from_folder(spark, folder).items))
+    assert contents.ordinary_pairs().count() == 3
     assert by_key(contents.repeated_pairs(), "low", "high", "shared") == {"p1": ("p2", 2)}
     sizes = by_key(contents.neighbour_counts().groupBy("neighbours").count(), "neighbours", "count")
     assert sizes == {2: 1, 99_999: 99_998, 100_000: 2}
+
+
+def test_no_number_of_wholesale_orders_is_turned_into_pairs(spark):
+    overlapping = spark.range(100 * 2000).selectExpr("id DIV 2000 AS group", "id - id DIV 2000 * 2 AS member")
+    contents = baskets.Baskets(overlapping)
+    assert contents.ordinary_pairs().isEmpty()
+    assert contents.repeated_pairs().count() == 99

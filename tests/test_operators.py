@@ -59,13 +59,25 @@ def test_scans_equal_a_loop_over_each_sorted_group(spark, chance, monkeypatch, h
         assert by_key(scanned, "number", *scans) == expected
 
 
-def test_heavy_keys_are_the_most_frequent_ones_above_the_threshold(spark, monkeypatch):
+def test_every_key_above_the_threshold_takes_the_heavy_route(spark, monkeypatch):
+    def routes(rows):
+        ordinary, heavy = (lambda some, flag=flag: some.withColumn("heavy", F.lit(flag)) for flag in (False, True))
+        return skew.route_by_weight(rows, ["key"], ordinary, heavy)
+
     rows = frame_of(spark, "key string", [(key,) for key in ["a"] * 9 + [None] * 7 + ["b"] * 5 + ["c"] * 4])
-    assert skew.find_heavy_keys(rows, ["key"]) is None
+    assert values(routes(rows), "heavy") == [False] * 25
     monkeypatch.setattr(skew, "HEAVY_FROM_ROWS", 5)
-    assert set(values(rows.where(skew.find_heavy_keys(rows, ["key"])), "key")) == {"a", None, "b"}
-    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 2)
-    assert set(values(rows.where(skew.find_heavy_keys(rows, ["key"])), "key")) == {"a", None}
+    assert values(routes(rows).where("NOT heavy"), "key") == ["c"] * 4
+    assert routes(spark.range(60_000).selectExpr("id % 12000 AS key")).where("heavy").count() == 60_000
+
+
+@pytest.mark.parametrize(("words", "most_passing"), [(joins._BLOOM_WORDS, 1_001), (200, 2_000), (1, 50_000)])
+def test_a_bloom_filter_of_any_size_loses_no_match(spark, monkeypatch, words, most_passing):
+    monkeypatch.setattr(joins, "_BLOOM_WORDS", words)
+    rows = spark.range(50_000).selectExpr("id", "string(nullif(id, 0)) AS key")
+    passing = values(joins.bloom_filtered(rows, rows.where("id < 1000").select("key")), "id")
+    assert passing[:1000] == list(range(1000))
+    assert len(passing) <= most_passing
 
 
 def test_exact_percentiles_equal_interpolation_in_the_sorted_values(spark, chance):
@@ -140,15 +152,14 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, chance):
 
 def test_pagerank_with_a_hub_a_chain_and_cliques_meets_its_tolerance(spark, monkeypatch):
     monkeypatch.setattr(skew, "HEAVY_FROM_ROWS", 30)
-    monkeypatch.setattr("tillroll.operators.pagerank._EDGES_PER_TASK", 30)
+    monkeypatch.setattr("tillroll.operators.pagerank._LINKS_PER_TASK", 30)
     edges = Counter({(0, leaf): 1 + leaf % 3 for leaf in range(1, 80)})
     edges.update((node, node + 1) for node in range(79, 110))
     edges[200, 201] = 1000
     cliques = [(0, member) for member in range(60, 100)] + [(1, member) for member in range(95, 130)]
-    ranks = pagerank(
-        frame_of(spark, "low bigint, high bigint, weight int", [(*pair, weight) for pair, weight in edges.items()]),
-        frame_of(spark, "group int, member bigint", cliques),
-    )
+    pairs = [pair for pair, weight in edges.items() for _ in range(weight)]
+    in_pairs = [(group, member) for group, pair in enumerate(pairs, 2) for member in pair]
+    ranks = pagerank(frame_of(spark, "group int, member bigint", [*cliques, *in_pairs, (-1, 0), (-2, 999)]))
     weights = edges + brute_force.shared_groups(cliques)
     expected = brute_force.pagerank({node for pair in weights for node in pair}, weights)
     scaled = {node: score * (1 - 0.85) for node, score in by_key(ranks, "node", "score").items()}

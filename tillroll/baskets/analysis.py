@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.baskets.baskets import Baskets
+from tillroll.baskets.baskets import Baskets, basket_contents, baskets_per_product, without_one_offs
 from tillroll.functions.ratios import ratio
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup_join
@@ -13,11 +13,12 @@ from tillroll.storage.scratch import materialize
 
 def pair_affinity(items: DataFrame) -> DataFrame:
     """Pairs of products that share at least two baskets, with confidence in both directions and lift."""
-    baskets = Baskets(items)
-    pairs = baskets.repeated_pairs().toDF("product_a", "product_b", "orders_together")
+    contents = basket_contents(items)
+    products = baskets_per_product(contents)
+    pairs = Baskets(without_one_offs(contents)).repeated_pairs().toDF("product_a", "product_b", "orders_together")
     for side in "ab":
-        pairs = lookup_join(pairs, baskets.products.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])
-    all_baskets = baskets.contents.agg(F.count_distinct("group")).scalar()
+        pairs = lookup_join(pairs, products.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])
+    all_baskets = contents.agg(F.count_distinct("group")).scalar()
     return pairs.select(
         "product_a",
         "product_b",
@@ -35,11 +36,11 @@ def product_families(items: DataFrame) -> DataFrame:
 
     A family is named after its lowest product id; a product without such pairs is a family of one.
     """
-    baskets = Baskets(items)
-    labels = connected_components(baskets.spanning_links())
+    contents = basket_contents(items)
+    labels = connected_components(Baskets(without_one_offs(contents)).spanning_links())
     families = labels.groupBy("component").agg(F.min("node").alias("family_id"), F.count("*").alias("family_size"))
     linked = lookup_join(labels, families, ["component"]).withColumnRenamed("node", "product_id")
-    return baskets.products.join(linked, "product_id", "left").select(
+    return baskets_per_product(contents).join(linked, "product_id", "left").select(
         "product_id",
         F.coalesce("family_id", "product_id").alias("family_id"),
         F.coalesce("family_size", F.lit(1)).alias("family_size"),
@@ -53,10 +54,10 @@ def product_centrality(items: DataFrame) -> DataFrame:
     products = lines.select("product_id").distinct().withColumn("node", F.monotonically_increasing_id())
     products = materialize(products, "product-numbers")
     numbered = lookup_join(lines, products, ["product_id"]).select("order_id", F.col("node").alias("product_id"))
-    baskets = Baskets(numbered)
+    contents = basket_contents(numbered)
 
-    ranks = pagerank(baskets.ordinary_pairs.withColumnRenamed("shared", "weight"), baskets.bulk_contents)
-    neighbours = baskets.neighbour_counts().withColumnRenamed("product_id", "node")
+    ranks = pagerank(contents)
+    neighbours = Baskets(contents).neighbour_counts().withColumnRenamed("product_id", "node")
     # Products without neighbours are absent from the ranks and score 1 before scaling.
     surplus = ranks.agg(F.zeroifnull(F.sum(F.col("score") - 1))).scalar()
     mean_score = 1 + ratio(surplus, products.agg(F.count("*")).scalar())

@@ -1,123 +1,114 @@
 """Baskets, the distinct products of each order, with bulk orders kept from turning into pairs.
 
-A wholesale order of 100,000 products holds five billion pairs. So the largest baskets are not expanded.
-Each product instead gets a ``signature``, a bit mask of the bulk baskets that hold it. The bulk baskets two
-products share are the bits their signatures share, and products with equal signatures are handled as one.
-All other baskets are counted pair by pair, so results are exact either way.
+A wholesale order of 100,000 products holds five billion pairs. So no bulk basket is expanded, however many there
+are. Each product instead gets a ``signature``, the list of the bulk baskets that hold it, and two products share
+the bulk baskets that their signatures share. Ordinary baskets are counted pair by pair. Both ways are exact.
 """
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.components import both_directions
-from tillroll.operators.cooccurrence import oversized_groups, shared_groups
+from tillroll.operators.cooccurrence import shared_groups, shared_small_groups
 from tillroll.operators.joins import lookup_join
+from tillroll.operators.ordered_scan import block_scan, position
 from tillroll.operators.rows import union_all
 from tillroll.storage.scratch import materialize
 
-BULK_FROM_PRODUCTS = 1000
-_SIGNATURE_BITS = 63
+BULK_FROM_PRODUCTS = 256
 
 
-def _common_bits(one: str, other: str) -> Column:
-    return F.zeroifnull(F.bit_count(F.col(one).bitwiseAND(F.col(other))))
+def basket_contents(items: DataFrame) -> DataFrame:
+    """One stored row per basket (``group``) and product (``member``)."""
+    lines = items.select(F.col("order_id").alias("group"), F.col("product_id").alias("member"))
+    return materialize(lines.dropna().distinct(), "baskets")
 
 
-class Baskets:
-    """``contents`` has one row per basket (``group``) and product (``member``)."""
+def baskets_per_product(contents: DataFrame) -> DataFrame:
+    """Each ``product_id`` with the number of ``baskets`` that hold it."""
+    return contents.groupBy(F.col("member").alias("product_id")).agg(F.count("*").alias("baskets"))
 
-    def __init__(self, items: DataFrame):
-        lines = items.select(F.col("order_id").alias("group"), F.col("product_id").alias("member"))
-        self.contents = materialize(lines.dropna().distinct(), "baskets")
-        self._oversized = materialize(oversized_groups(self.contents), "large-baskets")
-        bulk = self._oversized.where(F.col("size") >= BULK_FROM_PRODUCTS).orderBy(F.desc("size"), "group")
-        self._bulk_orders = [row["group"] for row in bulk.take(_SIGNATURE_BITS)]
 
-    @cached_property
-    def products(self) -> DataFrame:
-        """Each ``product_id`` with the number of ``baskets`` that hold it."""
-        return self.contents.groupBy(F.col("member").alias("product_id")).agg(F.count("*").alias("baskets"))
+def without_one_offs(contents: DataFrame) -> DataFrame:
+    """Drop the products that only one basket holds, as these can share two with nothing."""
+    recurring = baskets_per_product(contents).where(F.col("baskets") > 1).select(F.col("product_id").alias("member"))
+    return materialize(lookup_join(contents, recurring, ["member"], "left_semi"), "recurring-products")
+
+
+class Baskets:
+    def __init__(self, contents: DataFrame):
+        self._contents = contents
+        sizes = contents.groupBy("group").agg(F.count("*").alias("size"))
+        self._bulk = materialize(sizes.where(F.col("size") >= BULK_FROM_PRODUCTS), "bulk-baskets")
+        self._has_bulk = not self._bulk.isEmpty()
 
-    @cached_property
     def ordinary_pairs(self) -> DataFrame:
         """Products ``low`` and ``high`` with the number of ordinary baskets ``shared``."""
-        ordinary = self.contents.where(~F.col("group").isin(self._bulk_orders))
-        return materialize(shared_groups(ordinary, self._oversized), "pairs")
-
-    @cached_property
-    def bulk_contents(self) -> DataFrame | None:
-        """The contents of the bulk baskets, if there are any, numbered from 0 with the largest first."""
-        if not self._bulk_orders:
-            return None
-        place = F.array_position(F.lit(self._bulk_orders), F.col("group")).cast("int") - 1
-        return self.contents.where(F.col("group").isin(self._bulk_orders)).withColumn("group", place)
+        return shared_small_groups(self._contents.join(self._bulk, "group", "left_anti"))
 
     def repeated_pairs(self) -> DataFrame:
         """All products ``low`` and ``high`` with two or more baskets ``shared``."""
-        if not self._bulk_orders:
-            return self._repeated(self.ordinary_pairs)
-        # Two products that share two bits also share one that is not the lowest bit of either. Leaving
-        # each product's lowest bit out therefore loses no pair, and never expands the largest basket.
-        without_lowest = F.col("signature").bitwiseAND(F.col("signature") - 1)
-        candidates = shared_groups(self._signatures.select("member", self._each_bit(without_lowest)))
-        pairs = self.ordinary_pairs.union(candidates.withColumn("shared", F.lit(0)))
+        if not self._has_bulk:
+            return self._repeated(self.ordinary_pairs())
+        # Two products that share two bulk baskets also share one that is the largest of neither.
+        but_largest = F.slice("signature", 2, F.size("signature"))
+        candidates = shared_groups(self._signatures.select("member", F.explode(but_largest).alias("group")))
+        pairs = self.ordinary_pairs().union(candidates.withColumn("shared", F.lit(0)))
         return self._repeated(pairs.groupBy("low", "high").agg(F.sum("shared").alias("shared")))
 
     def spanning_links(self) -> DataFrame:
-        """Enough of the repeated pairs to connect the same products: in bulk baskets, stars stand for cliques."""
-        links = self._repeated(self.ordinary_pairs).select("low", "high")
-        if not self._bulk_orders:
+        """Enough of the repeated pairs to connect the same products.
+
+        The products that two bulk baskets have in common are all linked, so a star stands for them.
+        """
+        links = self._repeated(self.ordinary_pairs()).select("low", "high")
+        if not self._has_bulk:
             return links
-        repeatedly_bulk = self._signatures.where(F.bit_count("signature") >= 2)
-        to_own_class = lookup_join(repeatedly_bulk, self._classes, ["signature"]).select("first", "member")
-        between_classes = self._class_pairs.where(F.col("shared") >= 2).select("low.first", "high.first")
-        return links.union(to_own_class).union(between_classes)
+        one = self._signatures.select("*", F.posexplode("signature").alias("place", "one"))
+        in_both = one.select("member", "one", F.explode(F.slice("signature", 1, F.col("place"))).alias("other"))
+        centres = in_both.groupBy("one", "other").agg(F.min("member").alias("centre"))
+        return links.union(lookup_join(in_both, centres, ["one", "other"]).select("centre", "member").distinct())
 
     def neighbour_counts(self) -> DataFrame:
         """Each ``product_id`` that shares any basket, with the number of its ``neighbours``."""
-        pairs, parts = self.ordinary_pairs, []
-        if self._bulk_orders:
+        pairs, parts = self.ordinary_pairs(), []
+        if self._has_bulk:
             pairs = self._with_bulk_shared(pairs).where(F.col("bulk_shared") == 0)
-            other_classes = both_directions(self._class_pairs).select("node.signature", "neighbour.size")
-            reachable = other_classes.union(self._classes.select("signature", F.col("size") - 1))
-            reach = reachable.groupBy("signature").agg(F.sum("size").alias("neighbours"))
-            in_bulk = lookup_join(self._signatures, reach, ["signature"])
-            parts.append(in_bulk.select(F.col("member").alias("node"), "neighbours"))
+            in_bulk = lookup_join(self._signatures, self._reach_of_signatures(), ["signature"])
+            parts.append(in_bulk.select(F.col("member").alias("node"), (F.col("reach") - 1).alias("neighbours")))
         parts.append(both_directions(pairs).select("node", F.lit(1).alias("neighbours")))
         return union_all(parts).groupBy(F.col("node").alias("product_id")).agg(F.sum("neighbours").alias("neighbours"))
 
     @cached_property
     def _signatures(self) -> DataFrame:
-        bit = F.get(self._bits(), "group")
-        return materialize(self.bulk_contents.groupBy("member").agg(F.bit_or(bit).alias("signature")), "signatures")
-
-    @cached_property
-    def _classes(self) -> DataFrame:
-        """One row per signature with its ``first`` product and its ``size``."""
-        return self._signatures.groupBy("signature").agg(F.min("member").alias("first"), F.count("*").alias("size"))
-
-    @cached_property
-    def _class_pairs(self) -> DataFrame:
-        """Classes ``low`` and ``high``, as structs, with the number of bulk baskets ``shared``."""
-        return shared_groups(self._classes.select(F.struct("*").alias("member"), self._each_bit(F.col("signature"))))
-
-    def _bits(self) -> Column:
-        return F.lit([1 << place for place in range(len(self._bulk_orders))]).cast("array<bigint>")
-
-    def _each_bit(self, mask: Column) -> Column:
-        return F.explode(F.filter(self._bits(), lambda bit: mask.bitwiseAND(bit) != 0)).alias("group")
+        """Each ``member`` of a bulk basket with its ``signature``. Baskets are numbered from the largest."""
+        numbered = block_scan(self._bulk, [F.negative("size"), "group"], number=position())
+        members = lookup_join(self._contents, numbered, ["group"], "inner").groupBy("member")
+        return materialize(members.agg(F.sort_array(F.collect_list("number")).alias("signature")), "signatures")
+
+    def _reach_of_signatures(self) -> DataFrame:
+        """Each ``signature`` with the number of products in the union of its baskets, its ``reach``.
+
+        A basket is a bitmap of 64 products per word, which is dense because alike products are numbered together.
+        """
+        numbered = block_scan(self._signatures, ["signature", "member"], number=position())
+        in_words = numbered.withColumns({"word": F.shiftright("number", 6), "basket": F.explode("signature")})
+        bitmaps = in_words.groupBy("basket", "word").agg(F.expr("bit_or(shiftleft(1L, int(number & 63))) AS bits"))
+        wanted = self._signatures.select("signature").distinct().withColumn("basket", F.explode("signature"))
+        unions = wanted.join(bitmaps, "basket").groupBy("signature", "word").agg(F.bit_or("bits").alias("bits"))
+        return unions.groupBy("signature").agg(F.sum(F.bit_count("bits")).alias("reach"))
 
     def _with_bulk_shared(self, pairs: DataFrame) -> DataFrame:
         for end in ("low", "high"):
             pairs = lookup_join(pairs, self._signatures.toDF(end, f"{end}_signature"), [end])
-        in_bulk = _common_bits("low_signature", "high_signature")
+        in_bulk = F.zeroifnull(F.array_size(F.array_intersect("low_signature", "high_signature")))
         return pairs.select("low", "high", "shared", in_bulk.alias("bulk_shared"))
 
     def _repeated(self, pairs: DataFrame) -> DataFrame:
         """Add the bulk baskets to the pairs' ordinary ones, and keep the pairs with two or more."""
-        if self._bulk_orders:
+        if self._has_bulk:
             total = F.col("shared") + F.col("bulk_shared")
             pairs = self._with_bulk_shared(pairs).select("low", "high", total.alias("shared"))
         return pairs.where(F.col("shared") >= 2)

@@ -8,29 +8,20 @@ from tillroll.operators.joins import lookup_join
 TILE_SIZE = 128
 
 
-def oversized_groups(memberships: DataFrame) -> DataFrame:
-    """The ``group`` and ``size`` of groups that do not fit into one tile."""
-    return memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > TILE_SIZE)
-
-
-def shared_groups(memberships: DataFrame, oversized: DataFrame | None = None) -> DataFrame:
+def shared_groups(memberships: DataFrame) -> DataFrame:
     """For distinct (``group``, ``member``) rows: members ``low`` < ``high`` and how many groups are ``shared``.
 
     A group is cut by hash into tiles of about ``TILE_SIZE`` members, and tiles meet one another in separate
     tasks, so no task holds a large group whole. The work still grows with the square of a group's size:
     callers take very large groups out first and count them another way.
     """
-    oversized = oversized_groups(memberships) if oversized is None else oversized
+    oversized = memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > TILE_SIZE)
     tile_count = F.coalesce(F.ceil(F.col("size") / TILE_SIZE), F.lit(1))
     placed = lookup_join(memberships, oversized, ["group"]).withColumns(
         {"last_tile": tile_count - 1, "tile": F.pmod(F.xxhash64("member"), tile_count)}
     )
     tiles = placed.groupBy("group", "tile", "last_tile").agg(F.collect_list("member").alias("members"))
 
-    after_own_place = F.slice("members", F.col("place") + 2, F.size("members"))
-    within = tiles.select(F.posexplode("members").alias("place", "one"), "members").select(
-        "one", F.explode(after_own_place).alias("other")
-    )
     visitors = tiles.where(F.col("tile") < F.col("last_tile")).select(
         "group", F.explode(F.sequence(F.col("tile") + 1, "last_tile")).alias("tile"), F.col("members").alias("visitors")
     )
@@ -39,5 +30,19 @@ def shared_groups(memberships: DataFrame, oversized: DataFrame | None = None) ->
         .select(F.explode("visitors").alias("one"), "members")
         .select("one", F.explode("members").alias("other"))
     )
-    pairs = within.union(across).groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
-    return pairs.agg(F.count("*").alias("shared"))
+    return _counted(_pairs_within(tiles).union(across))
+
+
+def shared_small_groups(memberships: DataFrame) -> DataFrame:
+    """The same without tiles, for groups whose size the caller has bounded."""
+    return _counted(_pairs_within(memberships.groupBy("group").agg(F.collect_list("member").alias("members"))))
+
+
+def _pairs_within(lists: DataFrame) -> DataFrame:
+    placed = lists.select(F.posexplode("members").alias("place", "one"), "members")
+    return placed.select("one", F.explode(F.slice("members", 1, F.col("place"))).alias("other"))
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    ordered = pairs.groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
+    return ordered.agg(F.count("*").alias("shared"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _OVERHEAD_BYTES_PER_VALUE = 32
 
+# A Bloom filter of this many 64-bit words lets about 1 in 60 other rows pass at 15 million keys.
+_BLOOM_WORDS = 1 << 21
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, of which one key may hold a large share, to a lookup with one row per key.
@@ -33,6 +36,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def bloom_filtered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match any of ``keys`` in its columns, nulls included, and a few that do not.
+
+    The rest is dropped while it is scanned, so joining a batch does not shuffle a whole table. The filter has one
+    row per word in use, which bounds its broadcast whatever the number of keys; more keys only let more rows pass.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    word = F.pmod(key_hash, F.lit(_BLOOM_WORDS))
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44, 50))
+    each_bit = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), each_bit)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
 def calendar_join(facts: DataFrame, per_period: DataFrame, period: str) -> DataFrame:
     """Left-join a table with one narrow row per day or month.
 

@@ -12,72 +12,68 @@ from contextlib import closing
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.components import both_directions
+from tillroll.operators import skew
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.rows import union_all
-from tillroll.operators.skew import find_heavy_keys, shuffle_partitions
 from tillroll.storage.scratch import materialize, temporary_copies
 
 # A small graph gets fewer tasks, but at least two: Spark would shuffle a single partition again for each join.
-_EDGES_PER_TASK = 50_000
+_LINKS_PER_TASK = 50_000
+
+_NODE_FACTS = ("degree", "groups", "node_slices")
 
 
 class _Graph:
-    """Holds the links partitioned and sorted by the node they leave, so that a step shuffles only scores.
+    """Holds the memberships twice, partitioned and sorted by node and by group, so that a step shuffles only sums.
 
-    A hub's links are cut into one slice per partition, and its flow is sent to every slice. The cache rests
-    on a written copy, from which Spark rebuilds whatever a lost executor held.
+    The links of a heavy node or group are cut into slices, and what flows from it is sent to every slice. The caches
+    rest on a written copy, from which Spark rebuilds whatever a lost executor held.
     """
 
-    def __init__(self, edges: DataFrame, cliques: DataFrame | None):
-        partitions = min(shuffle_partitions(edges.sparkSession), 2 + edges.count() // _EDGES_PER_TASK)
-        links = both_directions(edges)
-        is_hub = find_heavy_keys(links, ["node"])
-        self._slices = F.lit(1) if is_hub is None else F.when(is_hub, partitions).otherwise(1)
-        sliced = links.withColumn("slice", F.pmod(F.hash("neighbour"), self._slices))
-        self._links = sliced.repartition(partitions, "node", "slice").sortWithinPartitions("node", "slice").persist()
-        self._cliques = cliques
+    def __init__(self, memberships: DataFrame):
+        slices = F.ceil(F.count("*") / skew.HEAVY_FROM_ROWS)
+        groups = memberships.groupBy("group").agg(F.count("*").alias("size"), slices.alias("group_slices"))
+        numbered = groups.where(F.col("size") > 1).withColumn("number", F.monotonically_increasing_id())
+        nodes = memberships.groupBy("member").agg(slices.alias("node_slices"))
+        links = lookup_join(memberships.join(materialize(numbered, "groups"), "group"), nodes, ["member"]).drop("group")
+        self._links = materialize(links.withColumnsRenamed({"member": "node", "number": "group"}), "links")
+        tasks = min(skew.shuffle_partitions(links.sparkSession), 2 + self._links.count() // _LINKS_PER_TASK)
+        self._leaving = {"node": self._cached("node", "group", tasks), "group": self._cached("group", "node", tasks)}
+
+    def _cached(self, source: str, target: str, tasks: int) -> DataFrame:
+        part = F.pmod(F.xxhash64(target), f"{source}_slices").alias("slice")
+        sliced = self._links.select(source, part, target, f"{target}_slices")
+        cached = sliced.repartition(tasks, source, "slice").sortWithinPartitions(source, "slice").persist()
+        cached.count()  # Spark relies on a cache's partitioning only once it is filled.
+        return cached
 
     def degrees(self) -> DataFrame:
-        """Each linked ``node`` with the total weight of its edges as ``degree``."""
-        weights = [self._links.select("node", F.col("weight").alias("inflow"))]
-        if self._cliques is not None:
-            weights.append(_from_other_members(self._cliques.withColumn("flow", F.lit(1))))
-        return union_all(weights).groupBy("node").agg(F.sum("inflow").alias("degree"))
-
-    def spread(self, flows: DataFrame) -> DataFrame:
-        """Send each node's ``flow`` along its edges. A ``node`` receives the sum of its ``inflow`` rows."""
-        sliced = flows.withColumn("slice", F.explode(F.sequence(F.lit(0), self._slices - 1)))
-        arriving = self._links.join(sliced.hint("merge"), ["node", "slice"]).select(
-            F.col("neighbour").alias("node"), (F.col("flow") * F.col("weight")).alias("inflow")
+        """Each linked ``node`` with its ``degree``, the total weight of its edges, and the number of its ``groups``."""
+        return self._links.groupBy("node", "node_slices").agg(
+            F.sum(F.col("size") - 1).alias("degree"), F.count("*").alias("groups")
         )
-        if self._cliques is None:
-            return arriving
-        members = self._cliques.join(flows.withColumnRenamed("node", "member"), "member")
-        return arriving.union(_from_other_members(members))
 
-    def close(self) -> None:
-        self._links.unpersist()
+    def spread(self, flows: DataFrame) -> DataFrame:
+        """Add up the nodes' ``flow`` in each group, and give every ``node`` a row with the total of each of its own."""
+        arriving = self._follow(flows, "node")
+        return self._follow(arriving.groupBy("group", "group_slices").agg(F.sum("flow").alias("flow")), "group")
 
+    def _follow(self, flows: DataFrame, source: str) -> DataFrame:
+        sliced = flows.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col(f"{source}_slices") - 1)))
+        return self._leaving[source].join(sliced.hint("merge"), [source, "slice"])
 
-def _from_other_members(members: DataFrame) -> DataFrame:
-    """What flows to each member of a clique: the clique's total ``flow`` less the member's own."""
-    totals = members.groupBy("group").agg(F.sum("flow").alias("total"))
-    return lookup_join(members, totals, ["group"]).select(
-        F.col("member").alias("node"), (F.col("total") - F.col("flow")).alias("inflow")
-    )
+    def close(self) -> None:
+        for links in self._leaving.values():
+            links.unpersist()
 
 
-def pagerank(
-    edges: DataFrame, cliques: DataFrame | None = None, damping: float = 0.85, tolerance: float = 5e-4
-) -> DataFrame:
+def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Each linked ``node`` with its unnormalised ``score``; a node without links would score 1.
 
-    ``edges`` has nodes ``low`` and ``high`` and a ``weight``. ``cliques`` has (``group``, ``member``) rows,
-    and adds weight 1 between all members of a group without those edges ever being listed. Both are read
-    repeatedly, so they should be materialized.
+    ``memberships`` holds distinct, stored (``group``, ``member``) rows. The weight between two members is the number
+    of groups they share. Those edges are never listed: scores flow from members to groups and back.
     """
-    with temporary_copies() as keep, closing(_Graph(edges, cliques)) as graph:
+    with temporary_copies() as keep, closing(_Graph(memberships)) as graph:
         degrees = materialize(graph.degrees(), "degrees")
         nodes, mean_degree = degrees.agg(F.count("*"), F.avg("degree")).first()
         # This guess rises with the degree and already has the right total, which every step keeps.
@@ -105,14 +101,15 @@ def _steps_to_shrink(factor: float, damping: float) -> int:
 
 def _step(scores: DataFrame, graph: _Graph, damping: float, weight: float) -> DataFrame:
     """Advance ``score``. The scores before the step become ``earlier``, and ``residual`` is theirs."""
-    score, earlier, state = F.col("score"), F.col("earlier"), ("degree", "score", "earlier")
-    arriving = graph.spread(scores.select("node", (score / F.col("degree")).alias("flow")))
+    score, earlier, state = F.col("score"), F.col("earlier"), (*_NODE_FACTS, "score", "earlier")
+    own_flow = score / F.col("degree")
+    arriving = graph.spread(scores.select("node", "node_slices", own_flow.alias("flow"))).select("node", "flow")
     by_node = union_all([arriving, scores.select("node", *state)]).groupBy("node")
-    gathered = by_node.agg(F.sum("inflow").alias("inflow"), *(F.max(name).alias(name) for name in state))
-    walked = 1 + damping * F.col("inflow")
+    gathered = by_node.agg(F.sum("flow").alias("flow"), *(F.max(name).alias(name) for name in state))
+    walked = 1 + damping * (F.col("flow") - F.col("groups") * own_flow)
     return gathered.select(
         "node",
-        "degree",
+        *_NODE_FACTS,
         (earlier + weight * (walked - earlier)).alias("score"),
         score.alias("earlier"),
         F.abs(walked - score).alias("residual"),

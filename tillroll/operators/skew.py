@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HEAVY_FROM_ROWS = 50_000
+from tillroll.operators.joins import fits_broadcast
+from tillroll.storage.scratch import materialize
 
-# A key that is not among this many heaviest ones holds at most one row in this many.
-MAX_HEAVY_KEYS = 10_000
+HEAVY_FROM_ROWS = 50_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -18,20 +18,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_heavy_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds on the rows of heavy keys, or ``None`` if no key is heavy. This runs a job.
+def route_by_weight(rows: DataFrame, key: Sequence[str], ordinary: Transform, heavy: Transform) -> DataFrame:
+    """Compute one result in two ways: a cheap one for ordinary keys, and one that splits the heavy keys.
 
-    Callers use it only to choose how a key's rows are spread over tasks, so it never affects a result.
+    The heavy keys are joined, however many there are, and broadcast only if they measure small enough.
     """
     key_hash = F.xxhash64(*key)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") >= HEAVY_FROM_ROWS)
-    heaviest = [row["key_hash"] for row in sizes.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)]
-    return key_hash.isin(heaviest) if heaviest else None
-
-
-def route_by_weight(rows: DataFrame, key: Sequence[str], ordinary: Transform, heavy: Transform) -> DataFrame:
-    """Compute one result in two ways: a cheap one for ordinary keys, and one that splits the heavy keys."""
-    is_heavy = find_heavy_keys(rows, key)
-    if is_heavy is None:
+    sizes = rows.groupBy(key_hash.alias("_heavy_hash")).count()
+    heavy_keys = materialize(sizes.where(F.col("count") >= HEAVY_FROM_ROWS).drop("count"), "heavy-keys")
+    if heavy_keys.isEmpty():
         return ordinary(rows)
-    return ordinary(rows.where(~is_heavy)).unionByName(heavy(rows.where(is_heavy)))
+    heavy_keys = F.broadcast(heavy_keys) if fits_broadcast(heavy_keys) else heavy_keys
+    is_heavy = key_hash == F.col("_heavy_hash")
+    light_rows, heavy_rows = (rows.join(heavy_keys, is_heavy, how) for how in ("left_anti", "left_semi"))
+    return ordinary(light_rows).unionByName(heavy(heavy_rows))
