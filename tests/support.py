@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 
 from tests.samples import arrow_table
 from tillroll import plain_sql
-from tillroll.sources.schemas import SCHEMAS
-from tillroll.storage.journal import Journal
+from tillroll.storage import files
 
 
 def records(frame):
@@ -42,10 +41,9 @@ def frame_of(spark, schema, rows):
 
 def run_sql(sql, input_dir):
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(input_dir) / f"{table}.parquet"
+        for path in Path(input_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{source}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
         result = connection.sql(sql)
         columns = result.columns
         return [dict(zip(columns, row, strict=True)) for row in result.fetchall()]
@@ -107,15 +105,15 @@ def executed_plan(frame):
 @contextmanager
 def stopped_before_publishing(folder, after=0):
     """Expect the block to die when, having done so ``after`` times, it is about to publish in ``folder``."""
-    write, published = Journal.write, []
+    move, published = files.move, []
 
-    def write_or_stop(journal, record):
-        if journal.folder.endswith(f"{folder}/_versions"):
+    def move_or_stop(spark, source, target):
+        if target.endswith(folder) or f"{folder}/_versions/" in target:
             if len(published) == after:
                 raise RuntimeError("stopped for the test")
-            published.append(record)
-        write(journal, record)
+            published.append(target)
+        move(spark, source, target)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(Journal, "write", write_or_stop)
+        patch.setattr(files, "move", move_or_stop)
         yield

@@ -2,12 +2,18 @@
 
 from datetime import date, datetime
 
-from tests.samples import account, item, order, payment, rate, update
+import pytest
+
+from tests.samples import account, add_part, item, order, payment, rate, update
 from tests.support import assert_matches_sql, assert_same_rows, by_key, records, stopped_before_publishing, values
 from tillroll.incremental import jobs, order_state
 from tillroll.incremental.order_fact import load_new_orders
+from tillroll.incremental.order_state import Extract
+from tillroll.models.jobs import fct_daily_revenue
 from tillroll.models.marketplace import Marketplace
 from tillroll.models.marts import DAILY_REVENUE, ORDER_FACT, refresh_marts
+from tillroll.sources.folder import InputFolder
+from tillroll.streaming.jobs import stream_fct_orders_upsert
 
 EXTRACT = [order("old", "2018-02-08 12:00"), order("recent", "2018-02-08 12:01"), order("newest", "2018-03-10 12:00")]
 FEED = [
@@ -19,7 +25,7 @@ FEED = [
 
 def test_merging_the_feed_in_overlapping_slices_newest_first_equals_one_merge(spark, messy_input, warehouse):
     market = Marketplace.from_folder(spark, messy_input)
-    table = order_state.order_table(warehouse, "raw.current_orders", market.raw("raw_orders"))
+    table = order_state.order_table(warehouse, "raw.current_orders", Extract.of(InputFolder(spark, messy_input)))
     for condition in ("changed_at >= '2018-08-01'", "changed_at >= '2018-03-01'", "changed_at < '2018-03-01'"):
         order_state.merge_updates(table, market.raw("raw_order_updates").where(condition))
     assert_matches_sql(table.read().drop("changed_at"), "order_updates_merge", messy_input)
@@ -35,6 +41,9 @@ def test_a_load_takes_only_orders_after_the_mark_and_the_audit_finds_the_rest(sp
         fact = jobs.fct_orders_incremental(spark, folder, warehouse.folder)
         assert by_key(fact, "order_id", "loaded_in_run") == {"old": 1, "recent": 1, "newest": 1, "new": 2}
 
+    (rewritten,) = ORDER_FACT.table(warehouse).superseded_folders()
+    assert rewritten.endswith("order_month=2018-03-01"), "February should not have been written again"
+
     drifted = jobs.fct_orders_drift_audit(spark, folder, warehouse.folder)
     stale = dict.fromkeys(["old", "recent", "newest"], ("stale", "order_status"))
     assert by_key(drifted, "order_id", "drift", "changed_columns") == stale | {"undated": ("missing", None)}
@@ -61,7 +70,6 @@ def test_a_refreshed_fact_without_any_purchase_time_takes_all_orders(spark, make
     load_new_orders(later, warehouse, run=8)
     fact = ORDER_FACT.table(warehouse)
     assert by_key(fact.read(), "order_id", "loaded_in_run") == {"first": 1, "dated": 8, "undated": 8}
-    assert fact.superseded_folders() == [], "the refreshed rows should not have been written again"
 
 
 def test_a_restatement_rewrites_only_touched_days_and_ends_equal_to_a_rebuild(spark, make_input, warehouse):
@@ -109,4 +117,32 @@ def test_totals_take_back_an_orders_earlier_state_and_resume_at_the_stopped_batc
 
     columns = ("total_transactions", "failed_transactions", "clv_usd", "first_transaction_date", "customer_segment")
     assert by_key(totals, "customer_unique_id", *columns) == {"u2": (2, 1, 100, datetime(2017, 5, 1), "Mid Value")}
-    assert warehouse.table("state.customer_totals_ledger").current.number == 4
+    ledger = warehouse.table("state.customer_totals_ledger")
+    assert (ledger.current.number, ledger.notes["applied_until"]) == (4, "2019-01-05T00:00:00")
+
+
+def test_a_restatement_mends_a_mart_that_another_job_has_replaced(spark, make_input, warehouse):
+    folder = make_input(
+        raw_orders=[order("kept"), order("canceled")],
+        raw_order_updates=[update(1, "2018-04-01", order("canceled", status="canceled"))],
+        raw_order_items=[item(name) for name in ("kept", "canceled", "added")],
+        raw_brl_usd_exchange_rate=[rate()],
+    )
+
+    def restated():
+        moved = jobs.daily_revenue_restatement(spark, folder, warehouse.folder)
+        return values(moved, "revenue_change_usd"), values(DAILY_REVENUE.read(warehouse), "gross_revenue_usd")
+
+    assert restated() == ([-10], [10])
+    fct_daily_revenue(spark, folder, warehouse.folder)
+    assert restated() == ([-10], [10])
+    add_part(folder, "raw_orders", [order("added")])
+    assert restated() == ([10], [20])
+
+
+@pytest.mark.parametrize("job", [jobs.order_updates_merge, jobs.customer_totals_incremental, stream_fct_orders_upsert])
+def test_a_second_run_takes_in_what_the_extract_has_gained(spark, make_input, warehouse, job):
+    folder = make_input(raw_orders=EXTRACT, raw_order_updates=FEED[2:], raw_customers=[account("a1", "u1")])
+    job(spark, folder, warehouse.folder)
+    add_part(folder, "raw_orders", [order("added", "2017-01-01"), order("new", status="created")])
+    assert_matches_sql(job(spark, folder, warehouse.folder), job.__name__, folder)

@@ -1,5 +1,6 @@
 """Stored tables, CSV folders and scratch space."""
 
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, by_key, frame_of, records, settings, values
-from tillroll.storage import scratch
-from tillroll.storage import table as table_module
+from tillroll.functions.dates import month_of
+from tillroll.storage import files, scratch
 from tillroll.storage.csv_folder import CsvFolder
+from tillroll.storage.journal import Journal
 
 
 @pytest.fixture
@@ -54,17 +56,14 @@ def test_a_draft_is_hidden_until_published_and_cannot_overtake_a_newer_version(t
     table.replace(rows({"a": 1}))
     first, second = table.draft_upsert(rows({"b": 2})), table.draft_replace(rows({"c": 3}))
     assert contents(table.read()) == {"a": 1}
-    assert contents(first.upserted()) == {"b": 2}
+    assert contents(first.read()) == {"a": 1, "b": 2}
     first.publish()
     with pytest.raises(FileExistsError):
         second.publish()
     assert contents(table.read()) == {"a": 1, "b": 2}
 
 
-@pytest.mark.parametrize("rewrite_from_share", [0, 1000], ids=["into the base", "into one patch"])
-def test_upserts_and_removals_survive_merging(spark, warehouse, table, rows, monkeypatch, rewrite_from_share):
-    monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
-    monkeypatch.setattr(table_module, "REWRITE_BASE_FROM_SHARE", rewrite_from_share)
+def test_upserts_add_replace_and_remove_rows(spark, warehouse, table, rows):
     table.upsert(rows({"kept": 0, "changed": 0, "removed": 0, "restored": 0, None: 0}))
     table.upsert(rows({"changed": 1, None: 1}), removing=rows({"removed": 0, "restored": 0, "changed": 0}))
     table.upsert(rows({"added": 2, "restored": 2}))
@@ -72,7 +71,6 @@ def test_upserts_and_removals_survive_merging(spark, warehouse, table, rows, mon
     table.upsert(rows({}))
 
     expected = {"kept": 0, "changed": None, "restored": 2, "added": 2, None: 1}
-    assert len(table.current.patches) <= 2
     assert contents(table.read()) == expected
     warehouse.expose("core.things")
     assert contents(spark.table("core.things")) == expected
@@ -102,12 +100,40 @@ def test_appends_keep_repeated_rows_and_notes_carry_over(warehouse, rows):
     assert log.notes == {"first": 1, "second": 2}
 
 
-def test_only_folders_of_earlier_versions_are_superseded(spark, table, rows):
-    table.replace(rows({"earlier": 1}))
-    table.replace(rows({"base": 2}))
-    table.upsert(rows({"patch": 3}))
-    table.draft_replace(rows({"draft": 4}))
-    assert contents(spark.read.parquet(*table.superseded_folders())) == {"earlier": 1}
+def test_an_upsert_rewrites_and_supersedes_only_the_partitions_that_rows_join_or_leave(spark, warehouse):
+    def dated(**days):
+        return frame_of(spark, "id string, day date", days.items())
+
+    table = warehouse.table("core.dated", ["id"], month_of("day"))
+    table.replace(dated(calm="2018-01-09", moved="2018-02-09", beside="2018-02-10", gone="2018-04-09", undated=None))
+    table.upsert(dated(moved="2018-03-09"), removing=dated(gone=None))
+    table.draft_replace(dated(draft="2018-01-09"))
+    assert values(table.read(), "id") == ["beside", "calm", "moved", "undated"]
+    assert values(table.read_newest_partition(), "id") == ["moved"]
+    assert values(spark.read.parquet(*table.superseded_folders()), "id") == ["beside", "gone", "moved"]
+
+    table.upsert(dated(), removing=table.read())
+    warehouse.expose("core.dated")
+    assert (spark.table("core.dated").dtypes, table.read().count()) == (dated().dtypes, 0)
+
+
+def test_the_latest_record_is_found_whatever_their_number(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    assert journal.latest() is None
+    for number in range(1, 19):
+        journal.append({})
+        assert journal.latest() == {"number": number}
+
+
+def test_a_fingerprint_notices_a_part_that_was_rewritten_at_the_same_size(spark, tmp_path):
+    part = tmp_path / "month=1" / "part"
+    part.parent.mkdir()
+    part.write_text("old")
+    os.utime(part, (1, 1))
+    before = files.fingerprint(spark, str(tmp_path))
+    assert files.fingerprint(spark, str(tmp_path)) == before
+    part.write_text("new")
+    assert files.fingerprint(spark, str(tmp_path)) != before
 
 
 def test_all_stored_tables_and_nothing_else_can_be_exposed_to_sql(spark, warehouse, rows):
@@ -126,11 +152,11 @@ def test_csv_round_trip_keeps_awkward_text_and_tells_null_from_empty(spark, tmp_
         "text string, moment timestamp_ntz, amount decimal(18,2), mean double, flag boolean",
         [(text, "2017-10-15 00:30:00.000001", "-0.10", 1 / 3, None) for text in texts],
     )
-    folder = CsvFolder(spark, str(tmp_path))
+    folder = CsvFolder(spark, str(tmp_path / "export"))
     folder.replace(written.limit(1))
     folder.replace(written.repartition(3))
     assert_same_rows(records(folder.read()), records(written))
-    parts = list(Path(folder.current_path()).glob("*.csv"))
+    parts = list(Path(folder.folder).glob("*.csv"))
     assert len(parts) == 3
     assert all(part.read_text(encoding="utf-8").startswith("text,moment,amount,mean,flag\n") for part in parts)
 

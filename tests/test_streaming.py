@@ -6,9 +6,12 @@ from datetime import datetime
 
 import pytest
 
-from tests.samples import account, add_part, order, payment, update
-from tests.support import assert_matches_sql, by_key, stopped_before_publishing, values
+from tests.samples import account, add_part, csv_lines, order, payment, update
+from tests.support import assert_matches_sql, by_key, frame_of, stopped_before_publishing, values
+from tillroll.ingest.jobs import seed_load
+from tillroll.session import STREAM_DEFAULTS, default_settings
 from tillroll.streaming import jobs, payment_matching, status_windows
+from tillroll.streaming.sessions import sessions_near
 
 # Each job with the tables it reads as streams, and the stored table before whose update it is stopped.
 STREAMS = {
@@ -128,3 +131,35 @@ def test_each_landed_file_is_loaded_exactly_once(spark, tmp_path, warehouse):
     (landing / "notes.csv").write_text("header\nnot for any table\n")
     assert accounted() == accounted() == {"raw_payments_1.csv": (2, 1, 2), "raw_payments_2.csv": (1, 0, 1)}
     assert values(warehouse.read("raw.raw_payments"), "order_id") == ["o1", "o1", "o3"]
+
+
+@pytest.mark.parametrize("first_loader", [seed_load, jobs.stream_seed_ingest])
+def test_a_file_that_either_loader_has_taken_is_not_loaded_again(spark, make_input, warehouse, first_loader):
+    first, second = (csv_lines({("raw_payments", name): ["o1,1,boleto,1,5"] * 70}) for name in ("1.csv", "2.csv"))
+    folder = make_input(csv_file_lines=first)
+    first_loader(spark, folder, warehouse.folder)
+    add_part(folder, "csv_file_lines", [line | {"line_id": n} for n, line in enumerate(first + second * 2, 1000)])
+    files = jobs.stream_seed_ingest(spark, folder, warehouse.folder)
+    assert by_key(files, "file_name", "loaded_rows", "skipped_lines") == {"1.csv": (70, 1), "2.csv": (70, 1)}
+
+
+def test_the_state_of_deduplication_holds_ids_and_no_values(spark, make_input, warehouse):
+    jobs.stream_daily_revenue(spark, make_input(raw_orders=[order("o1")] * 50), warehouse.folder)
+    with default_settings(spark, STREAM_DEFAULTS):
+        state = spark.read.format("statestore").load(warehouse.path("_checkpoints", "daily_revenue"))
+        assert values(state, "key.order_id") == ["o1"]
+    assert "order_status" not in state.schema.simpleString()
+
+
+def test_only_sessions_within_the_gap_of_a_new_order_are_merged_again(spark):
+    def spans(*rows):
+        schema = "customer_unique_id string, session_start timestamp_ntz, session_end timestamp_ntz"
+        return frame_of(spark, schema, rows)
+
+    stored = spans(
+        ("u1", "2018-03-07 10:00", "2018-03-09 23:40"),
+        ("u1", "2018-03-10 00:40:01", "2018-03-10 01:00"),
+        ("u2", "2018-03-10 00:10", "2018-03-10 00:10"),
+    )
+    near = sessions_near(stored, spans(("u1", "2018-03-10 00:10", "2018-03-10 00:10")))
+    assert values(near, "session_start") == [datetime(2018, 3, 7, 10)]

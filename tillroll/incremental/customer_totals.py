@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import rules
-from tillroll.functions.dates import local_time
+from tillroll.functions.dates import local_time, month_of
 from tillroll.functions.money import money_sum
-from tillroll.incremental.order_state import VERSION, newer_updates, unversioned
+from tillroll.incremental.order_state import VERSION, Extract, newer_updates, unversioned
 from tillroll.models.marketplace import Marketplace
 from tillroll.models.orders import PERSON
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import bloom_filtered, lookup_join
 from tillroll.storage.scratch import materialize, temporary_copies
 from tillroll.storage.table import Notes
 from tillroll.storage.warehouse import Warehouse
@@ -45,39 +45,43 @@ class CustomerTotals:
 
     def __init__(self, market: Marketplace, warehouse: Warehouse):
         self._market = market
-        self.totals = warehouse.table("finance.customer_totals", key=[PERSON])
-        self.ledger = warehouse.table("state.customer_totals_ledger", key=["order_id"])
+        self.totals = warehouse.table("finance.customer_totals", [PERSON], month_of("last_transaction_date"))
+        self.ledger = warehouse.table("state.customer_totals_ledger", ["order_id"], month_of("order_purchased_at"))
 
-    def start_from_extract(self) -> None:
-        """Store the totals over the marketplace's order extract, unless that was done before."""
+    def take_extract(self, extract: Extract) -> None:
+        """Start from the order extract, or add the orders that it has gained since the last run."""
         if not self.ledger.exists():
-            ledger = self.ledger.draft_replace(unversioned(self._market.enriched_orders.select(*_CONTRIBUTION)))
+            entries = unversioned(self._market.enriched_orders.select(*_CONTRIBUTION))
+            ledger = self.ledger.draft_replace(entries, extract.receipt)
             self.totals.replace(lifetime_totals(ledger.read()))
             ledger.publish()
-
-    def apply(self, updates: DataFrame, notes: Notes | None = None) -> None:
-        """Rewrite only the persons whose orders change, and remove those who are left without any."""
-        with temporary_copies():
-            changes = materialize(newer_updates(self.ledger, updates), "changes")
-            enriched = self._market.for_batch(changes).enriched_orders.select(*_CONTRIBUTION)
-            entries = enriched.join(changes.select("order_id", *VERSION), "order_id")
-            ledger = self.ledger.draft_upsert(entries, notes=notes)
-            touched = ledger.upserted().select(PERSON).union(changes.select(f"replaced.{PERSON}"))
-            persons = touched.distinct()
-            their_orders = lookup_join(ledger.read(to_join=touched), persons, [PERSON], "left_semi")
-            self.totals.upsert(lifetime_totals(their_orders), removing=persons)
-            ledger.publish()
+        elif extract.is_new_to(self.ledger):
+            nobody = F.struct(F.lit(None).cast("string").alias(PERSON))
+            self._enter(extract.missing_from(self.ledger).withColumn("replaced", nobody), extract.receipt)
 
     def catch_up(self, feed: DataFrame, batch_ends: Sequence[datetime] = ()) -> None:
         """Apply the feed in batches by arrival: one before each of ``batch_ends``, then one for the rest.
 
-        Batches that an earlier run finished are not read again.
+        A later run begins with the latest arrival that this one has seen.
         """
         received = F.col("received_at")
         applied_until = datetime.fromisoformat(self.ledger.notes.get(_APPLIED_UNTIL, datetime.min.isoformat()))
-        for end in sorted(batch_ends):
-            if end > applied_until:
-                batch = feed.where((received >= local_time(applied_until)) & (received < local_time(end)))
-                self.apply(batch, {_APPLIED_UNTIL: end.isoformat()})
-                applied_until = end
-        self.apply(feed.where(received >= local_time(applied_until)))
+        latest = feed.where(received >= local_time(applied_until)).agg(F.max(received)).first()[0]
+        if latest is None:
+            return
+        for end in [*sorted(end for end in batch_ends if applied_until < end <= latest), datetime.max]:
+            batch = feed.where((received >= local_time(applied_until)) & (received < local_time(end)))
+            applied_until = min(end, latest)
+            self._enter(newer_updates(self.ledger, batch), {_APPLIED_UNTIL: applied_until.isoformat()})
+
+    def _enter(self, changes: DataFrame, notes: Notes) -> None:
+        """Rewrite only the persons whose orders change, and remove those who are left without any."""
+        with temporary_copies():
+            changes = materialize(changes, "changes")
+            enriched = self._market.for_batch(changes).enriched_orders.select(*_CONTRIBUTION)
+            entries = materialize(enriched.join(changes.select("order_id", *VERSION), "order_id"), "entries")
+            ledger = self.ledger.draft_upsert(entries, notes=notes)
+            persons = entries.select(PERSON).union(changes.select(f"replaced.{PERSON}")).distinct()
+            their_orders = lookup_join(bloom_filtered(ledger.read(), persons), persons, [PERSON], "left_semi")
+            self.totals.upsert(lifetime_totals(their_orders), removing=persons)
+            ledger.publish()

@@ -1,61 +1,78 @@
 """Restating the stored daily revenue mart after orders have changed."""
 
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.concurrency import run_concurrently
 from tillroll.functions.dates import day_of
 from tillroll.functions.money import MONEY
-from tillroll.incremental.order_state import as_order_rows, newer_updates, order_table
+from tillroll.incremental.order_state import Extract, as_order_rows, newer_updates, order_table
 from tillroll.models.marketplace import Marketplace
-from tillroll.models.marts import DAILY_REVENUE, missing_marts, refresh_marts, stamped
+from tillroll.models.marts import DAILY_REVENUE
 from tillroll.operators.joins import null_safe_join
 from tillroll.operators.rows import union_all
+from tillroll.sources.schemas import ORDER_COLUMNS
 from tillroll.storage.scratch import materialize, temporary_copies
-from tillroll.storage.table import Table
+from tillroll.storage.table import Notes
 from tillroll.storage.warehouse import Warehouse
 
 # The state of each order that the stored mart reflects.
 REFLECTED_ORDERS = "state.daily_revenue_orders"
 
-_RESTATED_FROM = "restated_from"
+_LINK = "restatement"
 _COMPARED = ("total_orders", "gross_revenue_usd", "late_deliveries")
 
 
-def restate(market: Marketplace, warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class _Link:
+    """Which version of the mart reflects which version of the orders, and which mart its restatement began with.
+
+    The mart is published first. If the orders then were not, the next run reports from the same beginning.
+    """
+
+    mart: int = 0
+    orders: int = 0
+    restated_from: int = 0
+
+    def as_notes(self, extract: Extract) -> Notes:
+        return {_LINK: asdict(self), **extract.receipt}
+
+
+def restate(market: Marketplace, warehouse: Warehouse, extract: Extract, updates: DataFrame) -> DataFrame:
     """Recompute the days that changed orders leave or join, and return those whose figures moved.
 
-    On first use the mart is built from the marketplace's order extract. A day holds a distinct count and
-    means, which cannot be adjusted, so each touched day is recomputed from all its orders.
+    A missing mart is first built from the orders as they stood. A day holds a distinct count and means, which cannot
+    be adjusted, so each touched day is recomputed from all its orders. If another job has written the mart, or the
+    extract has changed, no day can be trusted and all are recomputed.
     """
-    orders, _ = run_concurrently(
-        warehouse.spark,
-        lambda: order_table(warehouse, REFLECTED_ORDERS, market.raw("raw_orders")),
-        lambda: refresh_marts(market, warehouse, missing_marts(warehouse, [DAILY_REVENUE])),
-    )
-    mart = DAILY_REVENUE.table(warehouse)
-    start = _starting_versions(mart, orders)
+    orders, mart = order_table(warehouse, REFLECTED_ORDERS, extract), DAILY_REVENUE.table(warehouse)
+    if not mart.exists():
+        rows = DAILY_REVENUE.build(market.with_raw(raw_orders=orders.read().select(*ORDER_COLUMNS)))
+        first = _Link(mart=1, orders=orders.current.number)
+        DAILY_REVENUE.publish(mart.draft_replace(rows, first.as_notes(extract)), warehouse)
+
+    last, now = _Link(**mart.notes.get(_LINK, {})), (mart.current.number, orders.current.number)
+    was_stopped = (last.mart, last.orders - 1) == now
+    link = _Link(now[0] + 1, now[1] + 1, restated_from=last.restated_from if was_stopped else now[0])
+    notes, before = link.as_notes(extract), mart.read(mart.version(link.restated_from))
     with temporary_copies():
         changes = materialize(newer_updates(orders, updates), "changes")
         changed_orders = orders.draft_upsert(as_order_rows(changes))
-        days = _touched_days(changes)
-        dated = changed_orders.read().withColumn("order_date", day_of("order_purchase_timestamp"))
-        # There is at most one touched day per calendar date, so they can always be broadcast.
-        on_those_days = null_safe_join(dated, F.broadcast(days), ["order_date"], "left_semi")
-        recomputed = market.for_batch(materialize(on_those_days, "orders")).daily_revenue
-        draft = mart.draft_upsert(stamped(recomputed), removing=days, notes={_RESTATED_FROM: start})
-        # The mart goes first: after a stop in between, the same changes are found and applied once more.
+        merged = changed_orders.read().select(*ORDER_COLUMNS)
+        if (was_stopped or (last.mart, last.orders) == now) and not extract.is_new_to(mart):
+            days = _touched_days(changes)
+            if was_stopped:  # An order may since have left a day to which the stopped run moved it.
+                days = days.union(mart.read().subtract(before).select("order_date"))
+            # There is at most one touched day per calendar date, so they can always be broadcast.
+            dated = merged.withColumn("order_date", day_of("order_purchase_timestamp"))
+            on_those_days = materialize(null_safe_join(dated, F.broadcast(days), ["order_date"], "left_semi"), "orders")
+            draft = mart.draft_upsert(DAILY_REVENUE.build(market.for_batch(on_those_days)), days, notes)
+        else:
+            draft = mart.draft_replace(DAILY_REVENUE.build(market.with_raw(raw_orders=merged)), notes)
         DAILY_REVENUE.publish(draft, warehouse)
         changed_orders.publish()
-    return moved_days(mart.read(mart.version(start["mart"])), mart.read())
-
-
-def _starting_versions(mart: Table, orders: Table) -> dict[str, int]:
-    """Where this restatement began. After a stop that is where the stopped one did, so its report is not lost."""
-    last_start = mart.notes.get(_RESTATED_FROM)
-    if last_start and last_start["orders"] == orders.current.number:
-        return last_start
-    return {"mart": mart.current.number, "orders": orders.current.number}
+    return moved_days(before, mart.read())
 
 
 def _touched_days(changes: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.incremental import daily_revenue, order_state
 from tillroll.incremental.customer_totals import CustomerTotals
-from tillroll.incremental.order_fact import drift, load_all_orders, load_new_orders
+from tillroll.incremental.order_fact import drift, load_all_orders, load_incrementally, with_current_orders
+from tillroll.incremental.order_state import Extract
 from tillroll.models.marketplace import Marketplace
 from tillroll.models.marts import LOADED_IN_RUN, ORDER_FACT
+from tillroll.sources.folder import InputFolder
 from tillroll.storage.warehouse import Warehouse
 
 DEFAULT_LOOKBACK_DAYS = 30
@@ -20,24 +22,11 @@ DEFAULT_BATCH_ENDS = (datetime(2018, 1, 1), datetime(2018, 12, 21))
 _FACT_OVERVIEW = ("order_id", "customer_key", "order_status", "order_purchased_at", "order_month")
 
 
-def _with_current_orders(market: Marketplace) -> Marketplace:
-    merged = order_state.current_orders(market.raw("raw_orders"), market.raw("raw_order_updates"))
-    return market.with_raw(raw_orders=merged)
-
-
-def _load_incrementally(market: Marketplace, warehouse: Warehouse, run: int = 2, lookback_days: int = 0) -> None:
-    """Load the extract in full as run 1 if nothing is stored, then the new orders as ``run``."""
-    table = ORDER_FACT.table(warehouse)
-    if not table.exists() or table.read().isEmpty():
-        load_all_orders(market, warehouse, run=1)
-    load_new_orders(market, warehouse, run, lookback_days)
-
-
 def order_updates_merge(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the change feed into ``raw.current_orders``, the latest state of every order."""
-    market = Marketplace.from_folder(spark, input_dir)
-    table = order_state.order_table(Warehouse(spark, warehouse_dir), "raw.current_orders", market.raw("raw_orders"))
-    order_state.merge_updates(table, market.raw("raw_order_updates"))
+    source = InputFolder(spark, input_dir)
+    table = order_state.order_table(Warehouse(spark, warehouse_dir), "raw.current_orders", Extract.of(source))
+    order_state.merge_updates(table, source.read("raw_order_updates"))
     return table.read().drop("changed_at")
 
 
@@ -47,9 +36,9 @@ def fct_orders_incremental(
     """Add the orders purchased after the newest stored one to ``core.fct_orders``, or with ``full_refresh`` all."""
     market, warehouse = Marketplace.from_folder(spark, input_dir), Warehouse(spark, warehouse_dir)
     if full_refresh:
-        load_all_orders(_with_current_orders(market), warehouse, run)
+        load_all_orders(with_current_orders(market), warehouse, run)
     else:
-        _load_incrementally(market, warehouse, run)
+        load_incrementally(market, warehouse, run)
     fact = ORDER_FACT.table(warehouse).read()
     amounts = ("total_items", "order_total_brl", "order_total_usd", "total_paid_usd")
     return fact.select(*_FACT_OVERVIEW, *amounts, "is_late_delivery", LOADED_IN_RUN)
@@ -64,7 +53,7 @@ def fct_orders_lookback_upsert(
 ) -> DataFrame:
     """Reload the last ``lookback_days`` of ``core.fct_orders`` too, to catch status changes and late orders."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _load_incrementally(Marketplace.from_folder(spark, input_dir), warehouse, run, lookback_days)
+    load_incrementally(Marketplace.from_folder(spark, input_dir), warehouse, run, lookback_days)
     fact = ORDER_FACT.table(warehouse).read()
     outcome = ("days_to_deliver", "is_failed_transaction", "is_late_delivery")
     return fact.select(*_FACT_OVERVIEW, "order_total_usd", "total_paid_usd", *outcome, LOADED_IN_RUN)
@@ -74,14 +63,14 @@ def fct_orders_drift_audit(spark: SparkSession, input_dir: str, warehouse_dir: s
     """Orders for which the stored fact differs from a full rebuild. A missing fact is loaded incrementally."""
     market, warehouse = Marketplace.from_folder(spark, input_dir), Warehouse(spark, warehouse_dir)
     if not ORDER_FACT.table(warehouse).exists():
-        _load_incrementally(market, warehouse)
-    return drift(ORDER_FACT.read(warehouse), _with_current_orders(market).order_fact)
+        load_incrementally(market, warehouse)
+    return drift(ORDER_FACT.read(warehouse), with_current_orders(market).order_fact)
 
 
 def daily_revenue_restatement(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply order changes to ``core.fct_daily_revenue`` and report the days whose figures moved."""
-    market = Marketplace.from_folder(spark, input_dir)
-    return daily_revenue.restate(market, Warehouse(spark, warehouse_dir), market.raw("raw_order_updates"))
+    market, extract = Marketplace.from_folder(spark, input_dir), Extract.of(InputFolder(spark, input_dir))
+    return daily_revenue.restate(market, Warehouse(spark, warehouse_dir), extract, market.raw("raw_order_updates"))
 
 
 def customer_totals_incremental(
@@ -93,6 +82,6 @@ def customer_totals_incremental(
     """Keep ``finance.customer_totals`` current as batches of order changes arrive."""
     market = Marketplace.from_folder(spark, input_dir)
     customers = CustomerTotals(market, Warehouse(spark, warehouse_dir))
-    customers.start_from_extract()
+    customers.take_extract(Extract.of(InputFolder(spark, input_dir)))
     customers.catch_up(market.raw("raw_order_updates"), batch_ends)
     return customers.totals.read()

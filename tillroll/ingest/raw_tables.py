@@ -6,7 +6,8 @@ from pyspark.sql.types import DoubleType, StructField
 
 from tillroll.concurrency import map_concurrently
 from tillroll.fx.store import rate_seed
-from tillroll.ingest.lines import check_lines, loaded_rows, rejected_lines
+from tillroll.ingest.ledger import LOADED_LINES, ledger_entries
+from tillroll.ingest.lines import check_lines, loaded_rows, rejected_lines, skipped_line_counts
 from tillroll.operators.rows import latest_per_key, literal_rows, union_all
 from tillroll.sources.folder import InputFolder, read_csv_seed
 from tillroll.sources.schemas import DELIVERED_TABLES, ENTITY_IDS, HAND_KEPT_TABLES, RATE_TABLE, SCHEMAS, raw_table_name
@@ -14,10 +15,11 @@ from tillroll.storage.scratch import materialize, temporary_copies
 from tillroll.storage.warehouse import Warehouse
 
 REJECTED_LINES = "quarantine.csv_lines"
+SKIPPED_LINES = "quality.skipped_csv_lines"
 
 
 def load_delivery(lines: DataFrame, warehouse: Warehouse, one_row_per_id: bool = False) -> None:
-    """Replace the five raw tables and the quarantine with the contents of a delivery.
+    """Replace the five raw tables, the quarantine and the ledger of loaded lines with the contents of a delivery.
 
     With ``one_row_per_id``, orders, accounts and products keep only the last line delivered for each id.
     """
@@ -28,7 +30,11 @@ def load_delivery(lines: DataFrame, warehouse: Warehouse, one_row_per_id: bool =
 
     with temporary_copies():
         checked = materialize(check_lines(lines), "checked-lines", partition_by="target_table")
-        contents = {REJECTED_LINES: rejected_lines(checked)}
+        contents = {
+            REJECTED_LINES: rejected_lines(checked),
+            SKIPPED_LINES: skipped_line_counts(checked),
+            LOADED_LINES: ledger_entries(checked),
+        }
         for table in DELIVERED_TABLES:
             rows = loaded_rows(checked, table)
             if one_row_per_id and table in ENTITY_IDS:

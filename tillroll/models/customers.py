@@ -9,9 +9,9 @@ from tillroll.functions import rules
 from tillroll.functions.columns import first_by
 from tillroll.functions.dates import days_between
 from tillroll.functions.money import money_mean, money_sum, to_cents
-from tillroll.functions.ratios import mean, rounded_percent
+from tillroll.functions.ratios import mean, ratio, rounded_percent
 from tillroll.functions.text import surrogate_key
-from tillroll.models.orders import ADDRESS, PERSON
+from tillroll.models.orders import ADDRESS, PAID_BY_TYPE, PERSON
 
 
 def paid_by_type(enriched: DataFrame, payments: DataFrame) -> DataFrame:
@@ -26,29 +26,71 @@ def paid_by_type(enriched: DataFrame, payments: DataFrame) -> DataFrame:
 
 def dominant_payment_types(enriched: DataFrame, payments: DataFrame) -> DataFrame:
     """The type with which each known person has paid the most; ties go to the lowest type."""
-    dominant = first_by("payment_type", F.negative("paid_cents"))
-    return paid_by_type(enriched, payments).groupBy(PERSON).agg(dominant.alias("dominant_payment_type"))
+    return paid_by_type(enriched, payments).groupBy(PERSON).agg(_dominant_type().alias("dominant_payment_type"))
 
 
-def payment_history(enriched: DataFrame, payments: DataFrame) -> DataFrame:
+def _dominant_type() -> Column:
+    return first_by("payment_type", F.negative("paid_cents"))
+
+
+def payment_summary(enriched: DataFrame) -> DataFrame:
     """Each person's payment behaviour over all their orders. Orders without a person share one null row."""
-    summary = enriched.groupBy(PERSON).agg(
-        F.count("*").alias("total_transactions"),
-        F.count_if("is_delivered").alias("successful_transactions"),
-        F.count_if("is_failed_transaction").alias("failed_transactions"),
-        money_sum("total_paid_usd").alias("total_payment_volume_usd"),
-        money_mean("total_paid_usd").alias("avg_transaction_value_usd"),
-        F.min("total_paid_usd").alias("min_transaction_value_usd"),
-        F.max("total_paid_usd").alias("max_transaction_value_usd"),
-        F.count_if("is_installment_payment").alias("installment_transaction_count"),
-        mean("max_installments").alias("avg_installments"),
-        F.min("order_purchased_at").alias("first_transaction_date"),
-        F.max("order_purchased_at").alias("last_transaction_date"),
-        mean("days_to_approval").alias("avg_days_to_approval"),
+    return _behaviour(enriched.groupBy(PERSON).agg(F.count("*").alias("orders"), *_subtotals()))
+
+
+def payment_history(enriched: DataFrame) -> DataFrame:
+    """The summary with each known person's dominant payment type, in one pass over orders with ``paid_by_type``.
+
+    Every type of an order gets a row, and the order's own figures go with the first of them.
+    """
+    by_type = enriched.select("*", F.posexplode_outer(PAID_BY_TYPE).alias("place", "paid"))
+    is_first = F.zeroifnull("place") == 0
+    once = (F.when(is_first, F.col(name)).alias(name) for name in enriched.drop(PERSON, PAID_BY_TYPE).columns)
+    per_type = by_type.select(PERSON, "paid.*", is_first.alias("is_first"), *once).groupBy(PERSON, "payment_type")
+    subtotals = per_type.agg(
+        F.count_if("is_first").alias("orders"), *_subtotals(), F.sum("paid_cents").alias("paid_cents")
+    )
+    return _behaviour(subtotals, F.when(F.isnotnull(PERSON), _dominant_type()).alias("dominant_payment_type"))
+
+
+def _subtotals() -> list[Column]:
+    """Figures over some of a person's orders, from which those over all of them follow."""
+    return [
+        F.count_if("is_delivered").alias("delivered"),
+        F.count_if("is_failed_transaction").alias("failed"),
+        F.count_if("is_installment_payment").alias("on_installments"),
+        money_sum("total_paid_usd").alias("paid_usd"),
+        F.min("total_paid_usd").alias("least_usd"),
+        F.max("total_paid_usd").alias("most_usd"),
+        F.sum("max_installments").alias("installments"),
+        F.min("order_purchased_at").alias("first_at"),
+        F.max("order_purchased_at").alias("last_at"),
+        F.sum("days_to_approval").alias("approval_days"),
+        F.count("days_to_approval").alias("approvals"),
+        *(F.max(part).alias(part) for part in ADDRESS),
+    ]
+
+
+def _behaviour(subtotals: DataFrame, *more: Column) -> DataFrame:
+    orders = F.sum("orders")
+    persons = subtotals.groupBy(PERSON).agg(
+        orders.alias("total_transactions"),
+        F.sum("delivered").alias("successful_transactions"),
+        F.sum("failed").alias("failed_transactions"),
+        money_sum("paid_usd").alias("total_payment_volume_usd"),
+        ratio(money_sum("paid_usd"), orders).alias("avg_transaction_value_usd"),
+        F.min("least_usd").alias("min_transaction_value_usd"),
+        F.max("most_usd").alias("max_transaction_value_usd"),
+        F.sum("on_installments").alias("installment_transaction_count"),
+        ratio(F.sum("installments"), orders).alias("avg_installments"),
+        F.min("first_at").alias("first_transaction_date"),
+        F.max("last_at").alias("last_transaction_date"),
+        ratio(F.sum("approval_days"), F.sum("approvals")).alias("avg_days_to_approval"),
         *(F.max(part).alias(part) for part in ADDRESS),
-        days_between(F.min("order_purchased_at"), F.max("order_purchased_at")).alias("customer_tenure_days"),
+        days_between(F.min("first_at"), F.max("last_at")).alias("customer_tenure_days"),
+        *more,
     )
-    return summary.join(dominant_payment_types(enriched, payments), PERSON, "left").withColumns(
+    return persons.withColumns(
         {
             "transaction_success_rate_pct": rounded_percent("successful_transactions", "total_transactions"),
             "installment_rate_pct": installment_rate(),

@@ -80,7 +80,7 @@ def personal_kpis(history: DataFrame) -> DataFrame:
         "last_transaction_date",
         rules.is_repeat_payer("total_transactions").alias("is_repeat_payer"),
         month_of("first_transaction_date").alias("cohort_month"),
-        "dominant_payment_type",
+        *({"dominant_payment_type"} & set(history.columns)),
         "avg_installments",
         "customer_segment",
     )

@@ -22,7 +22,8 @@ def _refresh(
     mart: marts.Mart, spark: SparkSession, input_dir: str, warehouse_dir: str | None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
-    mart.publish(mart.draft(Marketplace.from_folder(spark, input_dir, as_of), warehouse), warehouse)
+    stored = {source.model: source.read(warehouse) for source in mart.depends_on if source.table(warehouse).exists()}
+    marts.refresh_marts(Marketplace.from_folder(spark, input_dir, as_of).using(**stored), warehouse, [mart])
     return mart.read(warehouse)
 
 
@@ -98,7 +99,7 @@ def fct_orders(spark: SparkSession, input_dir: str, warehouse_dir: str | None =
 
 
 def fct_daily_revenue(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild daily volume, revenue and delivery performance, ``core.fct_daily_revenue``."""
+    """Rebuild the daily figures, ``core.fct_daily_revenue``, from the stored order fact if there is one."""
     return _refresh(marts.DAILY_REVENUE, spark, input_dir, warehouse_dir)
 
 

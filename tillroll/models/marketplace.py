@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.models import customers, finance, orders, products, staging
-from tillroll.operators.joins import fits_broadcast
+from tillroll.operators.joins import bloom_filtered
 from tillroll.sources.folder import InputFolder
 from tillroll.sources.schemas import ORDER_COLUMNS, RATE_TABLE, with_declared_types
 
@@ -27,6 +27,7 @@ class Marketplace:
     def __init__(self, read_raw: Callable[[str], DataFrame], as_of: date = DEFAULT_AS_OF):
         self.raw = cache(lambda name: with_declared_types(read_raw(name), name))
         self.as_of = as_of
+        self._stored: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF) -> Marketplace:
@@ -39,19 +40,16 @@ class Marketplace:
     def for_batch(self, batch: DataFrame) -> Marketplace:
         """The order-based models for a materialized batch of raw orders.
 
-        If the batch's keys measure small enough to broadcast, items, payments and accounts are filtered
-        while they are scanned, and only the matching rows are shuffled. A larger batch is joined as usual.
+        Items, payments and accounts are filtered while they are scanned, so little but the batch's own is shuffled.
         """
-        tables = {"raw_orders": batch.select(*ORDER_COLUMNS)}
-        if fits_broadcast(batch.select("order_id", "customer_id")):
-            for name, key in _ORDER_DETAILS.items():
-                tables[name] = self.raw(name).join(F.broadcast(batch.select(key)), key, "left_semi")
-        return self.with_raw(**tables)
+        details = {name: bloom_filtered(self.raw(name), batch.select(key)) for name, key in _ORDER_DETAILS.items()}
+        return self.with_raw(raw_orders=batch.select(*ORDER_COLUMNS), **details)
 
     def using(self, **models: DataFrame) -> Marketplace:
         """The same marketplace with some models given as stored rows, which the models downstream then read."""
         market = self.with_raw()
-        vars(market).update(models)
+        market._stored = self._stored | models
+        vars(market).update(market._stored)
         return market
 
     def staged(self, model: staging.StagingModel) -> DataFrame:
@@ -87,11 +85,18 @@ class Marketplace:
 
     @cached_property
     def enriched_orders(self) -> DataFrame:
-        return orders.enrich_orders(self.orders, self.customers, self.items, self.payments, self.home_rates)
+        paid = orders.payment_totals(self.payments)
+        return orders.enrich_orders(self.orders, self.customers, self.items, paid, self.home_rates)
+
+    @cached_property
+    def orders_with_payment_types(self) -> DataFrame:
+        """The enriched orders with ``paid_by_type``, which costs the payments a second shuffle."""
+        paid = orders.payment_totals_by_type(self.payments)
+        return orders.enrich_orders(self.orders, self.customers, self.items, paid, self.home_rates)
 
     @cached_property
     def payment_history(self) -> DataFrame:
-        return customers.payment_history(self.enriched_orders, self.payments)
+        return customers.payment_history(self.orders_with_payment_types)
 
     @cached_property
     def order_fact(self) -> DataFrame:
@@ -115,6 +120,11 @@ class Marketplace:
 
     @cached_property
     def personal_kpis(self) -> DataFrame:
+        """Without the dominant payment type, so that Spark can skip the tables that a report does not need."""
+        return finance.personal_kpis(customers.payment_summary(self.enriched_orders))
+
+    @cached_property
+    def personal_kpis_with_payment_type(self) -> DataFrame:
         return finance.personal_kpis(self.payment_history)
 
     @cached_property

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import map_concurrently, run_concurrently
 from tillroll.models.marketplace import Marketplace
-from tillroll.models.orders import PERSON
+from tillroll.models.orders import PAID_BY_TYPE, PERSON
 from tillroll.storage.scratch import materialize, temporary_copies
 from tillroll.storage.table import Draft, Table
 from tillroll.storage.warehouse import Warehouse
@@ -26,6 +26,7 @@ class Mart:
     """``model`` names the property of ``Marketplace`` that builds the mart's rows.
 
     The stored rows of an ``incremental`` mart also say which run wrote them; a full refresh is run 1.
+    A mart that ``is_ordered`` is read and exported in the order of its key.
     """
 
     schema: str
@@ -36,6 +37,7 @@ class Mart:
     partition_by: str | None = None
     depends_on: tuple["Mart", ...] = ()
     incremental: bool = False
+    is_ordered: bool = False
 
     @property
     def full_name(self) -> str:
@@ -46,7 +48,8 @@ class Mart:
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The published rows without their stamps."""
-        return self.table(warehouse).read().drop(UPDATED_AT, LOADED_IN_RUN)
+        rows = self.table(warehouse).read().drop(UPDATED_AT, LOADED_IN_RUN)
+        return rows.orderBy(F.asc_nulls_last(self.key)) if self.is_ordered else rows
 
     def build(self, market: Marketplace, run: int = 1) -> DataFrame:
         """The mart's rows as they are stored."""
@@ -79,6 +82,7 @@ DAILY_REVENUE = Mart(
     control_amount="gross_revenue_usd",
     model="daily_revenue",
     depends_on=(ORDER_FACT,),
+    is_ordered=True,
 )
 CUSTOMER_DIMENSION = Mart(
     "core",
@@ -118,7 +122,7 @@ def published_marketplace(spark: SparkSession, input_dir: str) -> Marketplace:
     warehouse = Warehouse(spark, input_dir)
     stored = {mart.model: mart.read(warehouse) for mart in MARTS if mart.table(warehouse).exists()}
     if CUSTOMER_KPIS.model in stored:
-        stored["personal_kpis"] = stored[CUSTOMER_KPIS.model]
+        stored["personal_kpis"] = stored["personal_kpis_with_payment_type"] = stored[CUSTOMER_KPIS.model]
     return Marketplace.from_folder(spark, input_dir).using(**stored)
 
 
@@ -156,9 +160,13 @@ def draft_marts(
         map_concurrently(warehouse.spark, write_one, group)
 
     def shared_source() -> Marketplace:
-        if len(from_orders) < 2:
+        # The payment operations read the orders twice by themselves: once more for the monthly totals.
+        if len(from_orders) < 2 and PAYMENT_OPERATIONS not in from_orders:
             return market
-        return market.using(enriched_orders=materialize(market.enriched_orders, "enriched-orders"))
+        if CUSTOMER_KPIS not in from_orders:
+            return market.using(enriched_orders=materialize(market.enriched_orders, "enriched-orders"))
+        enriched = materialize(market.orders_with_payment_types, "enriched-orders")
+        return market.using(orders_with_payment_types=enriched, enriched_orders=enriched.drop(PAID_BY_TYPE))
 
     with temporary_copies():
         run_concurrently(

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tillroll.functions import rules
 from tillroll.functions.columns import first_by
 from tillroll.functions.dates import day_of, days_between, month_of, year_of
-from tillroll.functions.money import money_or_zero, money_sum, to_usd
+from tillroll.functions.money import from_cents, money_or_zero, money_sum, to_cents, to_usd
 from tillroll.functions.ratios import rounded_mean, rounded_ratio
 from tillroll.functions.text import standard_code, surrogate_key
 from tillroll.operators.joins import calendar_join, lookup_join
 
 PERSON = "customer_unique_id"
+PAID_BY_TYPE = "paid_by_type"
 ADDRESS = ("customer_city", "customer_state", "customer_zip_code_prefix")
 MILESTONES = (
     "order_purchased_at",
@@ -49,12 +50,30 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     """What was paid for each order, and how. The primary type is that of the largest, then earliest payment."""
     return payments.groupBy("order_id").agg(
         money_sum("payment_value").alias("total_paid_brl"),
-        F.count_distinct("payment_type").alias("payment_method_used"),
+        F.size(F.collect_set("payment_type")).cast("long").alias("payment_method_used"),
         F.max("payment_installments").alias("max_installments"),
         first_by("payment_type", F.negative("payment_value"), "payment_sequence").alias("primary_payment_type"),
     )
 
 
+def payment_totals_by_type(payments: DataFrame) -> DataFrame:
+    """The same totals, and in ``paid_by_type`` each order's ``paid_cents`` per ``payment_type``."""
+    largest = first_by(F.struct("payment_value", "payment_sequence"), F.negative("payment_value"), "payment_sequence")
+    per_type = payments.groupBy("order_id", "payment_type").agg(
+        F.sum(to_cents("payment_value")).alias("paid_cents"),
+        F.max("payment_installments").alias("payment_installments"),
+        largest.alias("largest"),
+    )
+    primary = first_by("payment_type", F.negative("largest.payment_value"), "largest.payment_sequence")
+    return per_type.groupBy("order_id").agg(
+        money_sum(from_cents("paid_cents")).alias("total_paid_brl"),
+        F.count("payment_type").alias("payment_method_used"),
+        F.max("payment_installments").alias("max_installments"),
+        primary.alias("primary_payment_type"),
+        F.collect_list(F.struct("payment_type", "paid_cents")).alias(PAID_BY_TYPE),
+    )
+
+
 def home_currency_rates(rates: DataFrame) -> DataFrame:
     """One BRL rate per date that has any, the highest."""
     usable = (standard_code("currency_code") == rules.HOME_CURRENCY) & F.isnotnull("exchange_rate_to_usd")
@@ -62,16 +81,17 @@ def home_currency_rates(rates: DataFrame) -> DataFrame:
 
 
 def enrich_orders(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame, home_rates: DataFrame
+    orders: DataFrame, customers: DataFrame, items: DataFrame, paid: DataFrame, home_rates: DataFrame
 ) -> DataFrame:
     """One row per order with its customer, totals in BRL and USD, delays and flags.
 
-    USD amounts are 0 on a day without a rate; ``has_fx_rate`` tells that from an order worth nothing.
+    ``paid`` holds the payment totals per order. USD amounts are 0 on a day without a rate; ``has_fx_rate`` tells
+    that from an order worth nothing.
     """
     with_totals = (
         orders.dropDuplicates(["order_id"])
         .join(item_totals(items), "order_id", "left")
-        .join(payment_totals(payments), "order_id", "left")
+        .join(paid, "order_id", "left")
     )
     with_customer = lookup_join(with_totals, customers.dropDuplicates(["customer_id"]), ["customer_id"])
     dated = with_customer.withColumn("rate_date", day_of("order_purchased_at"))
@@ -95,6 +115,7 @@ def enrich_orders(
         rules.is_installment_plan("max_installments").alias("is_installment_payment"),
         rules.is_delivered("order_status").alias("is_delivered"),
         rules.is_failed("order_status").alias("is_failed_transaction"),
+        *({PAID_BY_TYPE} & set(paid.columns)),
     )
 
 

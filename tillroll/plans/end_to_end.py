@@ -1,4 +1,4 @@
-"""The whole chain: rate responses and CSV files in; raw tables, marts, test results and CSV exports out."""
+"""The whole chain: CSV files and rates, ready or as responses, in; raw tables, marts, test results and exports out."""
 
 from datetime import datetime
 from functools import partial
@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import map_concurrently
-from tillroll.fx.store import rate_seed, write_rate_seed
+from tillroll.fx.store import write_rate_seed
 from tillroll.ingest.delivery import LINE_TABLE, read_delivery
-from tillroll.ingest.raw_tables import load_delivery
+from tillroll.ingest.raw_tables import load_delivery, load_seeds
 from tillroll.models.marketplace import Marketplace
 from tillroll.models.marts import MARTS
 from tillroll.operators.rows import union_all
@@ -39,7 +39,7 @@ def run_end_to_end(source: InputFolder, warehouse: Warehouse, as_of: datetime) -
     market = Marketplace(loaded.read, as_of.date())
     side_by_side(
         {
-            "rates": lambda: _load_rates(source, warehouse),
+            "seeds": lambda: _load_seeds(source, warehouse),
             "raw tables": lambda: load_delivery(read_delivery(source), warehouse, one_row_per_id=True),
         }
     )
@@ -69,16 +69,18 @@ def was_blocked(warehouse: Warehouse) -> bool:
 
 
 def _fingerprints(source: InputFolder) -> dict[str, list[int]]:
-    delivery = source.path(LINE_TABLE) if source.has(LINE_TABLE) else source.location
-    return {path: files.fingerprint(source.spark, path) for path in (delivery, source.path("fx_rate_responses"))}
-
-
-def _load_rates(source: InputFolder, warehouse: Warehouse) -> None:
-    """Refresh the rate seed and load it as the raw rate table, which stays empty while there is no seed."""
-    series = write_rate_seed(source.read("fx_rate_responses"), warehouse)
-    seed = rate_seed(warehouse)
-    rates = seed.read() if seed.exists() else series
-    warehouse.table(raw_table_name(RATE_TABLE)).replace(rates.select(*SCHEMAS[RATE_TABLE].names))
+    inputs = (files.join(source.location, "*.csv"), source.path(LINE_TABLE), source.path("fx_rate_responses"))
+    return {path: files.fingerprint(source.spark, path) for path in inputs if files.matches(source.spark, path)}
+
+
+def _load_seeds(source: InputFolder, warehouse: Warehouse) -> None:
+    """Refresh the rate seed if there are responses, and load the small tables. Without any rates, none are stored."""
+    if source.has("fx_rate_responses"):
+        write_rate_seed(source.read("fx_rate_responses"), warehouse)
+    load_seeds(source, warehouse)
+    rates = warehouse.table(raw_table_name(RATE_TABLE))
+    if not rates.exists():
+        rates.replace(warehouse.spark.sql(files.empty_select_sql(SCHEMAS[RATE_TABLE])))
 
 
 def _has_blocking_failure(warehouse: Warehouse) -> bool:

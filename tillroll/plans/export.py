@@ -24,7 +24,7 @@ def export_mart(mart: marts.Mart, warehouse: Warehouse) -> None:
     """Replace the mart's export with its stored rows."""
     folder = export_folder(mart, warehouse)
     folder.replace(mart.read(warehouse))
-    logger.info("Exported %s to %s", mart.full_name, folder.current_path())
+    logger.info("Exported %s to %s", mart.full_name, folder.folder)
 
 
 def export_report(warehouse: Warehouse) -> DataFrame:

@@ -1,5 +1,7 @@
-"""CSV output for tools outside Spark, replaced atomically and readable back without loss."""
+"""CSV output for tools outside Spark, replaced as a whole and readable back without loss."""
 
+import json
+import posixpath
 import uuid
 from dataclasses import dataclass
 
@@ -7,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.storage import files
-from tillroll.storage.journal import Journal
+
+_SCHEMA_FILE = "_schema.json"
 
 # RFC 4180 quoting with a header in every file. Null is an empty field and empty text is "".
 _FORMAT = {
@@ -23,35 +26,34 @@ _FORMAT = {
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """Each write goes to a new subfolder, which becomes the current one once all its files are complete."""
+    """A fixed folder that holds exactly the current files, so that a dashboard can point at it.
+
+    New files are written elsewhere and take its place once they are complete. The files that they replace are kept
+    under ``_earlier``, beside the folder.
+    """
 
     spark: SparkSession
     folder: str
 
-    @property
-    def journal(self) -> Journal:
-        return Journal(self.spark, files.join(self.folder, "_versions"))
-
     def exists(self) -> bool:
-        return self.journal.latest() is not None
+        return files.exists(self.spark, files.join(self.folder, _SCHEMA_FILE))
 
     def replace(self, rows: DataFrame) -> None:
-        name = f"csv-{uuid.uuid4().hex[:12]}"
-        rows.write.options(**_FORMAT).csv(files.join(self.folder, name))
-        self.journal.append({"folder": name, "schema": rows.schema.jsonValue()})
-
-    def current_path(self) -> str:
-        """The folder that holds the current CSV files."""
-        return files.join(self.folder, self._current()["folder"])
+        parent, name = posixpath.split(self.folder)
+        work = files.OwnFolder(self.spark, files.join(parent, "_earlier"), name)
+        pending = files.join(work.path, "pending")
+        rows.write.options(**_FORMAT).csv(pending)
+        files.create_text(self.spark, files.join(pending, _SCHEMA_FILE), rows.schema.json())
+        if has_earlier := files.exists(self.spark, self.folder):
+            files.move(self.spark, self.folder, files.join(work.path, name))
+        files.move(self.spark, pending, self.folder)
+        if not has_earlier:
+            work.remove()
 
     def read(self) -> DataFrame:
-        current = self._current()
+        if not self.exists():
+            raise FileNotFoundError(f"No CSV files have been published in {self.folder}")
+        schema = StructType.fromJson(json.loads(files.read_text(self.spark, files.join(self.folder, _SCHEMA_FILE))))
         # With a null marker that no value can equal, Spark reads only bare empty fields as null.
         reader = self.spark.read.options(**_FORMAT, nullValue=uuid.uuid4().hex, multiLine=True, mode="FAILFAST")
-        return reader.schema(StructType.fromJson(current["schema"])).csv(files.join(self.folder, current["folder"]))
-
-    def _current(self) -> dict:
-        current = self.journal.latest()
-        if current is None:
-            raise FileNotFoundError(f"No CSV files have been published in {self.folder}")
-        return current
+        return reader.schema(schema).csv(self.folder)

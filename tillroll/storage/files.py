@@ -2,10 +2,10 @@
 
 import posixpath
 import uuid
-from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -29,32 +29,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """File count, size and modification time: enough to notice that an input was delivered anew."""
-    system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    return [content.getFileCount(), content.getLength(), system.getFileStatus(location).getModificationTime()]
-
-
-def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
-    system, location = _locate(spark, pattern)
-    return system.globStatus(location) or []
+    """Two numbers that change with the name, size or modification time of any file under ``path``."""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return list(listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
-    return [status.getPath().toString() for status in _glob(spark, pattern)]
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last of ``matches``, without fetching the others."""
-    found = _glob(spark, pattern)
-    return found[len(found) - 1].getPath().toString() if found else None
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. An existing ``target`` is never replaced."""
+    system, location = _locate(spark, target)
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(target)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -72,21 +63,31 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    system, location = _locate(spark, path)
-    _, pending = _locate(spark, f"{path}.{uuid.uuid4().hex}.pending")
-    stream = system.create(pending, False)
+    pending = f"{path}.{uuid.uuid4().hex}.pending"
+    system, location = _locate(spark, pending)
+    stream = system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(pending, location):
-        raise FileExistsError(path)
+    move(spark, pending, path)
+
 
+def sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def parquet_select_sql(path: str, schema: StructType) -> str:
-    """A query over Parquet files with fixed column types."""
+
+def parquet_select_sql(path: str, schema: StructType, base_path: str | None = None) -> str:
+    """A query over Parquet files with fixed column types. Folders below ``base_path`` name partition values."""
     columns = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    return f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`"
+    options = f" WITH ('basePath' = {sql_string(base_path)})" if base_path else ""
+    return f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`{options}"
+
+
+def empty_select_sql(schema: StructType) -> str:
+    """A query with these columns and no rows."""
+    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return f"SELECT {columns} WHERE false"
 
 
 class OwnFolder:

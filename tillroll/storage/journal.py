@@ -1,6 +1,7 @@
 """A folder of numbered JSON records, of which the last one is current."""
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,9 +15,16 @@ class Journal:
     spark: SparkSession
     folder: str
 
+    def has(self, number: int) -> bool:
+        return files.exists(self.spark, self._path(number))
+
     def latest(self) -> dict[str, Any] | None:
-        path = files.last_match(self.spark, files.join(self.folder, "*.json"))
-        return json.loads(files.read_text(self.spark, path)) if path else None
+        """Numbers have no gaps, so a few probes find the last one and the folder is never listed."""
+        beyond = 1
+        while self.has(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self.has(number)) - 1
+        return self.read(last) if last else None
 
     def read(self, number: int) -> dict[str, Any]:
         return json.loads(files.read_text(self.spark, self._path(number)))

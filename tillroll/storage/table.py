@@ -1,9 +1,8 @@
-"""A Parquet table that changes atomically.
+"""Plain Parquet folders behind a version pointer.
 
-Spark's overwrite mode deletes before it writes and cannot merge. Here every write goes to a new folder, and
-a small record published afterwards names the folders that make up the table. A stopped write is never
-visible, and a written version can be audited before it is published. An upsert stores only the changed
-rows, as a patch that readers lay over the base, so its cost follows the batch and not the table.
+Spark's overwrite mode deletes before it writes. Here every write goes to a new folder, and a small record published
+afterwards names the folders that make up the table. So a stopped write is never visible, and a written version can
+be audited before it is published. An upsert rewrites just the partitions that it touches.
 
 A table has one writer at a time. Superseded folders stay in place for readers that still use them.
 """
@@ -13,36 +12,24 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillroll.operators.joins import fits_broadcast, null_safe_join
+from tillroll.functions.columns import ColumnOrName, as_column
+from tillroll.operators.joins import bloom_filtered, null_safe_join
 from tillroll.storage import files
 from tillroll.storage.journal import Journal
+from tillroll.storage.scratch import materialize, temporary_copies
 
 Notes = Mapping[str, Any]
 
-# Patches are merged once there are this many: into the base if they reach this share of its size,
-# otherwise into one patch.
-MAX_PATCHES = 16
-REWRITE_BASE_FROM_SHARE = 0.25
-
-_PATCH_FIELDS = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
-
-_NEWEST_PATCH_ROWS = """
-SELECT * EXCEPT (_age)
-FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _version DESC, _removed) AS _age FROM {{patches}})
-WHERE _age = 1
-"""
-
-_PATCHED_ROWS = """
-SELECT {columns} FROM {{base}} AS base LEFT ANTI JOIN {{patches}} AS patch ON {same_key}
-UNION ALL
-SELECT {columns} FROM ({newest}) WHERE NOT _removed
-"""
+# Spark reads the folders of different writes as one table if their names look like partitions.
+_WRITE_PREFIX = "_write=v"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -51,31 +38,13 @@ class Version:
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
-    key: Sequence[str] = ()
-    base: Sequence[str] = ()
-    patches: Sequence[str] = ()
+    folders: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
 
     @property
     def row_schema(self) -> StructType:
         return StructType.fromJson(self.schema)
 
-    @property
-    def patch_schema(self) -> StructType:
-        return StructType(self.row_schema.fields + _PATCH_FIELDS)
-
-    @property
-    def newest_patch_rows_sql(self) -> str:
-        return _NEWEST_PATCH_ROWS.format(key=", ".join(self.key))
-
-    @property
-    def patched_rows_sql(self) -> str:
-        return _PATCHED_ROWS.format(
-            columns=", ".join(self.row_schema.names),
-            same_key=" AND ".join(f"base.{column} <=> patch.{column}" for column in self.key),
-            newest=self.newest_patch_rows_sql,
-        )
-
 
 @dataclass(frozen=True)
 class Draft:
@@ -84,29 +53,25 @@ class Draft:
     table: Table
     version: Version
 
-    def read(self, to_join: DataFrame | None = None) -> DataFrame:
-        return self.table.read(self.version, to_join)
-
-    def upserted(self) -> DataFrame:
-        """Just the rows that this draft adds or replaces."""
-        if not self.version.patches:
-            return self.read()
-        patch = self.table.read_folders(self.version.patches[-1:], self.version.patch_schema)
-        return patch.where(~F.col("_removed")).drop("_version", "_removed")
+    def read(self) -> DataFrame:
+        return self.table.read(self.version)
 
     def publish(self) -> None:
         """Make this the current version. Fails if the table changed since the draft was begun."""
         self.table.journal.write(asdict(self.version))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
-    """``key`` is needed for upserts; null is a key value like any other."""
+    """``key`` is needed for upserts; null is a key value like any other.
+
+    ``partition_by`` is a date column, or an expression that gives a date such as a row's month.
+    """
 
     spark: SparkSession
     folder: str
     key: Sequence[str] = ()
-    partition_by: str | None = None
+    partition_by: ColumnOrName | None = None
 
     @property
     def journal(self) -> Journal:
@@ -125,38 +90,35 @@ class Table:
         return Version(**self.journal.read(number))
 
     def exists(self) -> bool:
-        return self.current.number > 0
+        return self.journal.has(1)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that no current or future version uses. They may be cleared once no reader is left on them."""
+        """Data folders that earlier versions used. They may be cleared once no reader is left on them."""
         current = self.current
-        written = (path.rpartition("/")[2] for path in files.matches(self.spark, files.join(self.folder, "v*-*")))
-        not_newer = (name for name in written if int(name[1:].partition("-")[0]) <= current.number)
-        return [files.join(self.folder, name) for name in not_newer if name not in (*current.base, *current.patches)]
-
-    def read(self, version: Version | None = None, to_join: DataFrame | None = None) -> DataFrame:
-        """The rows of one version, by default the current one. Later writes do not affect the result.
+        earlier = {name for number in range(1, current.number) for name in self.version(number).folders}
+        return [files.join(self.folder, name) for name in sorted(earlier.difference(current.folders))]
 
-        ``to_join`` holds the keys that the caller is about to join on. If they measure small enough to
-        broadcast, most other rows are dropped while they are scanned, so that a batch does not shuffle the table.
-        """
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of one version, by default the current one. Later writes do not affect the result."""
         version = version or self._required_version()
-        base = self.read_folders(version.base, version.row_schema)
-        if to_join is not None and fits_broadcast(to_join):
-            base = null_safe_join(base, F.broadcast(to_join), to_join.columns, "left_semi")
-        if not version.patches:
-            return base
-        patches = self.read_folders(version.patches, version.patch_schema)
-        return self.spark.sql(version.patched_rows_sql, base=base, patches=patches)
+        if not version.folders:
+            return self.spark.sql(files.empty_select_sql(version.row_schema))
+        reader = self.spark.read.schema(version.row_schema).option("basePath", self.folder)
+        return reader.parquet(*(files.join(self.folder, name) for name in version.folders)).to(version.row_schema)
+
+    def read_newest_partition(self) -> DataFrame:
+        """The rows of the partition with the latest date, if any has a date."""
+        version = self._required_version()
+        dated = [name for name in version.folders if not name.endswith(_NULL_PARTITION)]
+        return self.read(replace(version, folders=sorted(dated, key=basename)[-1:]))
 
     def select_sql(self) -> str:
         """The current version as a query that a catalog view can hold."""
         version = self._required_version()
-        base = self._folders_sql(version.base, version.row_schema)
-        if not version.patches:
-            return base
-        patches = self._folders_sql(version.patches, version.patch_schema)
-        return version.patched_rows_sql.format(base=f"({base})", patches=f"({patches})")
+        if not version.folders:
+            return files.empty_select_sql(version.row_schema)
+        pattern = files.join(self.folder, "{" + ",".join(version.folders) + "}")
+        return files.parquet_select_sql(pattern, version.row_schema, base_path=self.folder)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Replace the table's contents and return the stored rows."""
@@ -165,52 +127,58 @@ class Table:
         return draft.read()
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows to a table without key or partitions."""
-        if self.key or self.partition_by:
-            raise ValueError(f"{self.folder} has a key or partitions; upsert into it instead")
-        version = self._next_version(notes)
-        if not version.base:
-            self.draft_replace(rows, notes).publish()
-            return
+        """Add rows to a table without a key."""
+        if self.key:
+            raise ValueError(f"{self.folder} has a key; upsert into it instead")
+        version = self._next_version(rows, notes)
         added = self._write(self._conformed(rows, version), version)
-        Draft(self, replace(version, base=[*version.base, added])).publish()
+        Draft(self, replace(version, folders=[*version.folders, *added])).publish()
 
     def upsert(self, rows: DataFrame, removing: DataFrame | None = None, notes: Notes | None = None) -> None:
         self.draft_upsert(rows, removing, notes).publish()
 
     def draft_replace(self, rows: DataFrame, notes: Notes | None = None) -> Draft:
-        version = self._next_version(notes)
-        base = self._write(rows, version, self.partition_by)
-        schema = rows.schema.toNullable().jsonValue()
-        return Draft(self, replace(version, schema=schema, base=[base], patches=[]))
-
-    def draft_upsert(
-        self, rows: DataFrame, removing: DataFrame | None = None, notes: Notes | None = None
-    ) -> Draft:
+        version = self._next_version(rows, notes)
+        return Draft(self, replace(version, schema=_schema_of(rows), folders=self._write(rows, version)))
+
+    def draft_upsert(self, rows: DataFrame, removing: DataFrame | None = None, notes: Notes | None = None) -> Draft:
         """Remove the keys in ``removing``, then add or replace ``rows``, which hold each key at most once."""
         if not self.key:
             raise ValueError(f"{self.folder} has no key to upsert on")
-        version = self._next_version(notes)
-        if not version.base:
+        version = self._next_version(rows, notes)
+        rows = self._conformed(rows, version)
+        if not version.folders:
             return self.draft_replace(rows, notes)
-        if len(version.patches) >= MAX_PATCHES:
-            version = self._compacted(version)
-        patch = self._conformed(rows, version).withColumn("_removed", F.lit(False))
-        if removing is not None:
-            removals = removing.select(*self.key, F.lit(True).alias("_removed"))
-            patch = patch.unionByName(removals, allowMissingColumns=True)
-        written = self._write(patch.withColumn("_version", F.lit(version.number).cast("bigint")), version)
-        return Draft(self, replace(version, patches=[*version.patches, written]))
+        with temporary_copies():
+            rows = materialize(rows, "upserts")
+            keys = rows.select(*self.key)
+            if removing is not None:
+                keys = keys.union(materialize(removing.select(*self.key), "removals"))
+            touched = self._touched_folders(version, rows, keys)
+            staying = null_safe_join(self.read(replace(version, folders=touched)), keys, self.key, "left_anti")
+            written = self._write(staying.unionByName(rows), version)
+        untouched = [name for name in version.folders if name not in touched]
+        return Draft(self, replace(version, folders=untouched + written))
+
+    def _touched_folders(self, version: Version, rows: DataFrame, keys: DataFrame) -> Sequence[str]:
+        """The partitions that ``rows`` join or ``keys`` leave. The calendar bounds their number."""
+        if self.partition_by is None:
+            return version.folders
+        period = F.coalesce(as_column(self.partition_by).cast("string"), F.lit(_NULL_PARTITION)).alias("period")
+        affected = rows.select(period).union(bloom_filtered(self.read(version), keys).select(period))
+        periods = affected.agg(F.collect_set("period")).first()[0]
+        return [name for name in version.folders if name.rpartition("=")[2] in periods]
 
     def _required_version(self) -> Version:
         version = self.current
-        if not version.base:
+        if not version.number:
             raise FileNotFoundError(f"No table has been published in {self.folder}")
         return version
 
-    def _next_version(self, notes: Notes | None) -> Version:
+    def _next_version(self, rows: DataFrame, notes: Notes | None) -> Version:
         current = self.current
-        return replace(current, number=current.number + 1, key=self.key, notes={**current.notes, **(notes or {})})
+        schema = current.schema or _schema_of(rows)
+        return replace(current, number=current.number + 1, schema=schema, notes={**current.notes, **(notes or {})})
 
     def _conformed(self, rows: DataFrame, version: Version) -> DataFrame:
         stored = {column.name: column.dataType.simpleString() for column in version.row_schema}
@@ -219,31 +187,18 @@ class Table:
             raise ValueError(f"Columns {differing} do not match {self.folder}; replace the table to change them")
         return rows.select(*stored)
 
-    def _compacted(self, version: Version) -> Version:
-        if self._size(version.patches) >= REWRITE_BASE_FROM_SHARE * self._size(version.base):
-            return replace(version, base=[self._write(self.read(version), version, self.partition_by)], patches=[])
-        patches = self.read_folders(version.patches, version.patch_schema)
-        newest = self.spark.sql(version.newest_patch_rows_sql, patches=patches)
-        return replace(version, patches=[self._write(newest, version)])
-
-    def _write(self, rows: DataFrame, version: Version, partition_by: str | None = None) -> str:
-        name = f"v{version.number:06d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, version: Version) -> list[str]:
+        name = f"{_WRITE_PREFIX}{version.number:06d}-{uuid.uuid4().hex[:12]}"
         path = files.join(self.folder, name)
-        if not partition_by:
+        if self.partition_by is None:
             rows.write.parquet(path)
-            return name
+            return [name]
+        column = self.partition_by if isinstance(self.partition_by, str) else "_period"
         # Rebalancing gives files of even size: it splits a heavy partition value and merges light ones.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-        # Without rows a partitioned write leaves no file, and a view needs one to learn the columns from.
-        return name if self._size([name]) else self._write(rows.limit(0), version)
-
-    def _size(self, names: Sequence[str]) -> int:
-        return sum(files.size_in_bytes(self.spark, files.join(self.folder, name)) for name in names)
+        dated = rows.withColumn(column, as_column(self.partition_by)).hint("rebalance", column)
+        dated.write.partitionBy(column).parquet(path)
+        return [files.join(name, basename(found)) for found in files.matches(self.spark, files.join(path, "*=*"))]
 
-    def read_folders(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(files.join(self.folder, name) for name in names))
-        return rows.to(schema)  # Spark lists a partition column last; put it back in its place.
 
-    def _folders_sql(self, names: Sequence[str], schema: StructType) -> str:
-        pattern = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
-        return files.parquet_select_sql(files.join(self.folder, pattern), schema)
+def _schema_of(rows: DataFrame) -> dict[str, Any]:
+    return rows.schema.toNullable().jsonValue()

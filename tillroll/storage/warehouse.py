@@ -5,6 +5,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.columns import ColumnOrName
 from tillroll.storage import files, scratch
 from tillroll.storage.table import Table
 
@@ -16,16 +17,16 @@ _view_locks: dict[str, Lock] = {}
 
 
 class Warehouse:
-    """Tables are named ``schema.table``. Without ``folder``, a new one is made in shared scratch space."""
+    """Tables are named ``schema.table``. Without ``folder``, they last as long as the application."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = files.qualified(spark, folder or scratch.new_folder(spark, "warehouse").path)
+        self.folder = files.qualified(spark, folder or scratch.application_folder(spark, "warehouse"))
 
     def path(self, *parts: str) -> str:
         return files.join(self.folder, *parts)
 
-    def table(self, name: str, key: Sequence[str] = (), partition_by: str | None = None) -> Table:
+    def table(self, name: str, key: Sequence[str] = (), partition_by: ColumnOrName | None = None) -> Table:
         return Table(self.spark, self.path(*name.split(".")), key, partition_by)
 
     def read(self, name: str) -> DataFrame:
@@ -47,7 +48,6 @@ class Warehouse:
         Replacing a view touches no data, so SQL users see either the earlier version or the new one.
         """
         schema = name.partition(".")[0]
-        location = self.path(schema).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {files.sql_string(self.path(schema))}")
         with _view_locks.setdefault(name, Lock()):
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql or self.table(name).select_sql()}")

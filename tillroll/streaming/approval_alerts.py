@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import rules
-from tillroll.functions.dates import day_of, days_between
+from tillroll.functions.dates import day_of, days_between, month_of
 from tillroll.functions.text import standard_code
 from tillroll.incremental.order_state import winning_updates
 from tillroll.operators.rows import union_all
@@ -37,7 +37,7 @@ def maintain_approval_alerts(runner: StreamRunner) -> Table:
     Unapproved orders sit on a watchlist, which is checked again whenever the clock moves, so an order needs
     no further update to raise its alert.
     """
-    alerts = runner.warehouse.table("live.approval_alerts", key=["order_id"])
+    alerts = runner.warehouse.table("live.approval_alerts", ["order_id"], month_of("deadline_date"))
     watchlist = runner.warehouse.table("state.approval_watchlist", key=["order_id"])
 
     def apply(batch: Batch) -> None:

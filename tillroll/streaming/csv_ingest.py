@@ -5,28 +5,30 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import map_concurrently
 from tillroll.ingest.delivery import LINE_TABLE, number_lines, stream_csv_files, with_read_order
+from tillroll.ingest.ledger import LOADED_LINES, ledger_entries, unseen_lines
 from tillroll.ingest.lines import check_lines, loaded_rows, rejected_lines, skipped_line_counts
-from tillroll.ingest.raw_tables import REJECTED_LINES
+from tillroll.ingest.raw_tables import REJECTED_LINES, SKIPPED_LINES
 from tillroll.operators.rows import union_all
 from tillroll.sources.schemas import DELIVERED_TABLES, raw_table_name
 from tillroll.storage.scratch import materialize
 from tillroll.storage.warehouse import Warehouse
 from tillroll.streaming.runner import Batch, StreamRunner
 
-SKIPPED_LINES = "quality.skipped_csv_lines"
-
 
 def ingest_deliveries(runner: StreamRunner) -> None:
     """Append the good lines of every new file to its raw table, and the bad ones to the quarantine."""
-    warehouse = runner.warehouse
+    warehouse, ledger = runner.warehouse, runner.warehouse.table(LOADED_LINES)
 
-    def store(batch: Batch, checked: DataFrame) -> None:
+    def store(batch: Batch, arrived: DataFrame) -> None:
+        checked = unseen_lines(arrived, ledger)
         contents = {
             REJECTED_LINES: rejected_lines(checked),
             SKIPPED_LINES: skipped_line_counts(checked),
             **{raw_table_name(table): loaded_rows(checked, table) for table in DELIVERED_TABLES},
         }
         map_concurrently(warehouse.spark, lambda name: batch.append(warehouse.table(name), contents[name]), contents)
+        # The ledger goes last, so that a batch that is replayed after a stop finds the same lines unseen.
+        batch.append(ledger, ledger_entries(checked))
 
     def store_text(batch: Batch) -> None:
         store(batch, materialize(check_lines(number_lines(batch.rows)), "checked-lines"))

@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.skew import shuffle_partitions
+
 
 def first_sightings(stream: DataFrame, key: str) -> DataFrame:
-    """One row per key, in the batch that first brings it. The query must run in update mode.
+    """One row per key, in the batch that first brings it. The stream's state holds keys and no other column.
 
-    Streaming ``dropDuplicates`` shuffles every copy to the task that owns the key. An aggregate collapses the
-    copies before the shuffle instead. In a stream the current time is the batch's, and stays the same when
-    the batch is replayed, so a key is new exactly when all its sightings carry the same time.
+    Streaming deduplication sends every copy to the task that owns the key. So the copies are first thinned out in
+    random lanes, and that task sees at most one from each.
     """
-    others = [column for column in stream.columns if column != key]
-    sightings = stream.withColumn("_seen_at", F.current_timestamp()).groupBy(key)
-    seen = sightings.agg(
-        *(F.first(column).alias(column) for column in others), (F.min("_seen_at") == F.max("_seen_at")).alias("_is_new")
-    )
-    return seen.where("_is_new").select(*stream.columns)
+    lane = F.floor(F.rand() * shuffle_partitions(stream.sparkSession))
+    return stream.withColumn("_lane", lane).dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])

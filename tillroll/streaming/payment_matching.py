@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_concurrently
 from tillroll.functions.columns import first_match
+from tillroll.functions.dates import month_of
 from tillroll.functions.money import money_sum
 from tillroll.operators.rows import union_all
 from tillroll.storage.table import Table
@@ -37,7 +38,7 @@ def match_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def maintain_matches(runner: StreamRunner) -> Table:
     """Keep the match table current, and quarantine payments that name no order at all."""
-    table = runner.warehouse.table("live.order_payment_matches", key=["order_id"])
+    table = runner.warehouse.table("live.order_payment_matches", ["order_id"], month_of("order_purchased_at"))
     quarantine = runner.warehouse.table(PAYMENTS_WITHOUT_ORDER_ID)
     payments = runner.read("raw_payments")
     matches = match_payments(runner.read("raw_orders"), payments)

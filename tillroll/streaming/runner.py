@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillroll.models.marketplace import Marketplace
-from tillroll.operators.joins import null_safe_join
+from tillroll.operators.joins import bloom_filtered, null_safe_join
 from tillroll.session import STREAM_DEFAULTS, default_settings
 from tillroll.sources.folder import InputFolder
 from tillroll.storage import files
@@ -38,7 +38,8 @@ class Batch:
         if table.exists():
             additions = materialize(total(additions), "additions")
             keys = additions.select(*table.key)
-            additions = additions.unionByName(null_safe_join(table.read(to_join=keys), keys, table.key, "left_semi"))
+            stored = null_safe_join(bloom_filtered(table.read(), keys), keys, table.key, "left_semi")
+            additions = additions.unionByName(stored)
         self.upsert(table, total(additions))
 
     @property
@@ -101,6 +102,6 @@ class StreamRunner:
             query.awaitTermination()
         finally:
             query.stop()
-        if not files.last_match(self.warehouse.spark, files.join(checkpoint, "commits", "*")):
+        if not files.matches(self.warehouse.spark, files.join(checkpoint, "commits", "*")):
             # No file has arrived yet. An empty batch ahead of the first one gives readers their tables.
             process(self.warehouse.spark.createDataFrame([], stream.schema).limit(0), -1)

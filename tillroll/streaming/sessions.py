@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import seconds_between
+from tillroll.functions.dates import day_of, month_of, seconds_between
 from tillroll.functions.money import money_sum
 from tillroll.models.orders import PERSON, attributable
+from tillroll.operators.joins import bloom_filtered
 from tillroll.storage.scratch import materialize
 from tillroll.storage.table import Table
 from tillroll.streaming.deduplication import first_sightings
@@ -27,7 +28,7 @@ def _combined(spans: DataFrame, by: str) -> DataFrame:
 def order_spans(enriched: DataFrame) -> DataFrame:
     """Each person's orders summed per time slot as long as the gap; one slot never holds two sessions.
 
-    This leaves at most 48 rows per person and day, so even a reseller's history fits one window.
+    This leaves at most 48 rows per person and day, so even a reseller's batch fits one window.
     """
     spans = attributable(enriched).select(
         PERSON,
@@ -48,17 +49,30 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     return _combined(marked.withColumn("session", F.count_if("after_gap").over(in_order)), "session")
 
 
+def sessions_near(sessions: DataFrame, spans: DataFrame) -> DataFrame:
+    """The sessions that a span of the same person overlaps or comes within the gap of. They meet by person and day."""
+    gap = F.make_dt_interval(secs=F.lit(SESSION_GAP_SECONDS))
+
+    def by_day(rows: DataFrame, start: str, end: str) -> DataFrame:
+        return rows.withColumn("day", F.explode(F.sequence(F.unix_date(day_of(start)), F.unix_date(day_of(end)))))
+
+    widened = spans.withColumns({"from": F.col("session_start") - gap, "to": F.col("session_end") + gap})
+    reach = by_day(widened.select(PERSON, "from", "to"), "from", "to")
+    same_days = bloom_filtered(by_day(sessions, "session_start", "session_end"), reach.select(PERSON, "day"))
+    is_near = (F.col("session_start") <= F.col("to")) & (F.col("from") <= F.col("session_end"))
+    return same_days.join(reach, [PERSON, "day"]).where(is_near).select(*sessions.columns).distinct()
+
+
 def maintain_sessions(runner: StreamRunner) -> Table:
-    """Merge each batch's new orders into the stored sessions of their persons."""
-    sessions = runner.warehouse.table("live.purchase_sessions", key=[PERSON, "session_start"])
+    """Merge each batch's new orders into the stored sessions next to them. A person's other sessions are left alone."""
+    sessions = runner.warehouse.table("live.purchase_sessions", [PERSON, "session_start"], month_of("session_start"))
 
     def apply(batch: Batch) -> None:
         spans = order_spans(runner.static_tables().for_batch(batch.rows).enriched_orders)
         earlier = None
         if sessions.exists():
             spans = materialize(spans, "spans")
-            persons = spans.select(PERSON)
-            earlier = sessions.read(to_join=persons).join(persons, PERSON, "left_semi")
+            earlier = materialize(sessions_near(sessions.read(), spans), "sessions")
             spans = spans.unionByName(earlier)
         batch.upsert(sessions, merge_spans(spans), removing=earlier)
 

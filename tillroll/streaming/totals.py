@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import rules
+from tillroll.functions.dates import month_of
 from tillroll.functions.money import money_sum
 from tillroll.models.customers import installment_rate
 from tillroll.models.orders import DAILY_AMOUNTS, PERSON, not_failed
@@ -52,7 +53,7 @@ def _total_per_person(rows: DataFrame) -> DataFrame:
 
 def maintain_customer_risk(runner: StreamRunner) -> Table:
     """Add each new order to its person's lifetime value, and rate the person's installment risk anew."""
-    persons = runner.warehouse.table("live.customer_risk", key=[PERSON])
+    persons = runner.warehouse.table("live.customer_risk", [PERSON], month_of("last_transaction_date"))
 
     def apply(batch: Batch) -> None:
         orders = runner.static_tables().for_batch(batch.rows).enriched_orders
