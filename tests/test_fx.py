@@ -33,7 +33,7 @@ def test_the_series_fills_forward_then_backward_with_the_last_fetched_quotes(spa
 def test_unusable_responses_are_reported_and_leave_the_seed_untouched(spark, make_input, warehouse):
     good = response(0, {"2018-03-02": 0.3})
     jobs.fx_rate_ingest(spark, make_input(fx_rate_responses=[good]), warehouse.folder)
-    seed_before = store.rate_seed(warehouse).current_path()
+    seed_before = store.rate_seed(warehouse).read().inputFiles()
 
     body = good["body"]
     responses = [
@@ -46,10 +46,15 @@ def test_unusable_responses_are_reported_and_leave_the_seed_untouched(spark, mak
         response(7, body=f"[{body}]"),
         response(8, body=body.replace('"', "'")),
         response(9, body=None),
+        response(10, body='{"base": "BRL"}'),
+        response(11, body='{"base": "BRL", "rates": "none"}'),
+        response(12, {}),
+        response(13, {"2018-03-02": None, "2018-03-05": "0.3", "2018-02-30": 0.3}),
     ]
     assert jobs.fx_rate_ingest(spark, make_input(fx_rate_responses=responses), warehouse.folder).isEmpty()
-    assert store.rate_seed(warehouse).current_path() == seed_before
+    assert store.rate_seed(warehouse).read().inputFiles() == seed_before
     expected = {1: "no_answer", 2: "http_error", 3: "no_base_currency"} | dict.fromkeys(range(4, 10), "unreadable_body")
+    expected |= dict.fromkeys(range(10, 14), "no_quotes")
     assert by_key(warehouse.read(store.UNUSABLE_RESPONSES), "response_id", "problem") == expected
 
 

@@ -6,10 +6,11 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.samples import add_part, csv_text, response, sound_marketplace
-from tests.support import by_key, stopped_before_publishing, values
+from tests.samples import account, add_part, csv_text, order, payment, response, sound_marketplace, update
+from tests.support import assert_same_rows, by_key, records, stopped_before_publishing, values
+from tillroll.catalog import all_jobs
 from tillroll.models import marts
-from tillroll.plans import end_to_end, export, jobs
+from tillroll.plans import end_to_end, jobs
 from tillroll.plans.run_log import RunLog
 from tillroll.reports.jobs import tpv_by_slice
 from tillroll.sources.folder import SchemaMismatch
@@ -20,6 +21,18 @@ def versions(warehouse):
     return {mart.name: mart.table(warehouse).current.number for mart in marts.MARTS}
 
 
+def write_csv_files(folder, tables):
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        (folder / f"{name}.csv").write_text("\n".join([",".join(rows[0]), *map(csv_text, rows)]))
+
+
+def exported_revenue(warehouse):
+    parts = sorted(Path(urlparse(warehouse.folder).path, "exports", "fct_daily_revenue").rglob("*.csv"))
+    rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    return [(row["order_date"], row["gross_revenue_usd"]) for row in rows]
+
+
 def test_a_run_resumes_only_if_it_is_unfinished_and_its_inputs_are_the_same(warehouse):
     def begin(inputs):
         run = RunLog(warehouse, "nightly", inputs)
@@ -63,8 +76,7 @@ def test_the_whole_chain_resumes_after_a_stop_and_its_raw_tables_feed_other_jobs
     add_part(delivery, "fx_rate_responses", [response(1, {"2018-03-01": 0.5})])
     tables = sound_marketplace("o1", "o2")
     tables["raw_orders"].append(tables["raw_orders"][1] | {"order_status": "canceled"})
-    for name in DELIVERED_TABLES:
-        (delivery / f"{name}.csv").write_text("\n".join([",".join(tables[name][0]), *map(csv_text, tables[name])]))
+    write_csv_files(delivery, {name: tables[name] for name in DELIVERED_TABLES})
 
     with stopped_before_publishing("exports/dim_customers"):
         jobs.warehouse_end_to_end(spark, str(delivery), warehouse.folder)
@@ -80,10 +92,46 @@ def test_the_whole_chain_resumes_after_a_stop_and_its_raw_tables_feed_other_jobs
         "fct_payment_operations": (2, 10, 0, 2),
         "fct_customer_kpis": (1, 10, 0, 1),
     }
-    exported = Path(urlparse(export.export_folder(marts.DAILY_REVENUE, warehouse).current_path()).path)
-    rows = [row for part in exported.glob("*.csv") for row in csv.DictReader(part.read_text().splitlines())]
-    assert [(row["order_date"], row["gross_revenue_usd"]) for row in rows] == [("2018-03-10", "5.00")]
+    assert exported_revenue(warehouse) == [("2018-03-10", "5.00")]
 
     rebuilt = jobs.warehouse_full_refresh(spark, warehouse.folder, warehouse.folder, marts=["fct_daily_revenue"])
     assert by_key(rebuilt, "mart", "control_total") == {"fct_orders": 10, "fct_daily_revenue": 5}
     assert versions(warehouse) == dict.fromkeys(versions(warehouse), 1) | {"fct_orders": 2, "fct_daily_revenue": 2}
+
+
+def test_a_delivery_of_csv_files_alone_runs_end_to_end(spark, tmp_path, warehouse):
+    write_csv_files(tmp_path / "delivery", sound_marketplace("o1", "o2"))
+    summary = jobs.warehouse_end_to_end(spark, str(tmp_path / "delivery"), warehouse.folder)
+    assert values(summary, "control_total", "failed_tests") == [(20, 0)] * 6
+
+
+def test_an_order_of_a_later_run_reaches_the_daily_mart_and_its_export_in_date_order(spark, make_input, warehouse):
+    folder = make_input(**sound_marketplace("o1"))
+    jobs.warehouse_incremental_run(spark, folder, warehouse.folder)
+    jobs.mart_csv_export(spark, folder, warehouse.folder)
+
+    later = [order(f"on the {day}th", f"2018-03-{day}", "a2") for day in (14, 12, 13)]
+    add_part(folder, "raw_orders", [*later, order("behind the mark", "2018-03-01")])
+    add_part(folder, "raw_order_updates", [update(1, "2018-03-11", order("in the feed", "2018-03-11"))])
+    add_part(folder, "raw_customers", [account("a2", "u2")])
+    manifest = by_key(jobs.warehouse_incremental_run(spark, folder, warehouse.folder, run=3), "mart", "row_count")
+    assert (manifest["fct_orders"], manifest["dim_customers"], manifest["fct_payment_operations"]) == (5, 2, 6)
+    assert set(values(all_jobs()["dq_mart_tests"](spark, folder, warehouse.folder), "status")) == {"pass"}
+
+    all_jobs()["fct_daily_revenue"](spark, folder, warehouse.folder)
+    jobs.mart_csv_export(spark, folder, warehouse.folder)
+    assert exported_revenue(warehouse) == [("2018-03-10", "10.00"), *((f"2018-03-{n}", "0.00") for n in range(11, 15))]
+
+
+def test_reports_on_a_warehouse_take_their_orders_from_its_published_marts(spark, make_input):
+    folder = make_input(**sound_marketplace("o1"))
+    jobs.warehouse_full_refresh(spark, folder, folder)
+    names = ["monthly_currency_effect", "customer_payment_mix", "cohort_retention", "value_segment_migration"]
+    names += ["customer_order_sequence", "customer_address_history", "lead_time_quantiles_approx"]
+    before = {name: records(all_jobs()[name](spark, folder)) for name in names}
+
+    withheld = [order("o2", approved="2018-03-11"), order("o3", "2018-05-01")]
+    add_part(folder, "raw_orders", withheld)
+    add_part(folder, "raw_payments", [payment("o2")])
+    for name in names:
+        assert_same_rows(records(all_jobs()[name](spark, folder)), before[name])

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import LIKE_LARGE_DATA, executed_plan, records, settings
@@ -67,11 +68,30 @@ def test_filters_and_column_choices_reach_the_scan(spark, market, data_dir, plan
     assert "ReadSchema: struct<order_id:string,payment_type:string,payment_value:decimal(18,2)>" in plan
 
 
-def test_a_batch_filters_the_detail_tables_only_while_it_measures_small(market, plan_of, monkeypatch):
-    batch = market.raw("raw_orders")
-    assert plan_of(market.for_batch(batch).order_fact).count("LeftSemi, BuildRight") == 3
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
-    assert "LeftSemi" not in plan_of(market.for_batch(batch).order_fact)
+def test_a_batch_of_any_size_filters_the_detail_tables_before_they_are_shuffled(market, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert plan_of(market.for_batch(market.raw("raw_orders")).order_fact).count("LeftSemi, BuildRight") == 3
+
+
+def test_the_payment_rollup_needs_one_shuffle(spark, market, data_dir, plan_of):
+    assert plan_of(all_jobs()["order_payment_rollup"](spark, str(data_dir / "sf0.001"))).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["customer_payment_history", "fct_customer_kpis", "fct_payment_operations", "kpi_scorecard", "seller_scorecard"],
+)
+def test_a_job_reads_no_table_twice_in_all_its_steps(spark, market, data_dir, plan_of, monkeypatch, job):
+    steps, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        steps.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    steps.append(all_jobs()[job](spark, str(data_dir / "sf0.001")))
+    scans = Counter(table for step in steps for table in scanned_tables(plan_of(step)))
+    assert scans["orders"] == max(scans.values()) == 1
 
 
 def test_the_orders_of_a_hot_account_are_split_among_tasks(spark, market):
@@ -113,6 +133,7 @@ def test_a_pagerank_step_shuffles_scores_and_sums_but_not_the_links(spark, monke
         return materialize(rows, label)
 
     monkeypatch.setattr(pagerank, "materialize", recording)
-    pagerank.pagerank(spark.range(50).selectExpr("id AS low", "(id + 1) % 50 AS high", "1 AS weight"), tolerance=0.9)
+    pagerank.pagerank(spark.range(100).selectExpr("id DIV 2 AS group", "(id + 1) DIV 2 AS member"), tolerance=0.9)
     final_plan = plans[0].partition("\n+- == Initial Plan ==")[0]
-    assert final_plan.count("ENSURE_REQUIREMENTS") == 2
+    shuffled_by = re.findall(r"hashpartitioning\((.*), \d+\), ENSURE", re.sub(r"#\d+L?", "", final_plan))
+    assert shuffled_by == ["node", "group, slice", "group, group_slices", "node, slice"]

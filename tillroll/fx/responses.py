@@ -28,8 +28,22 @@ def _complete_object(text: str) -> Column:
     return F.when((F.json_array_length(as_element) == 1) & parsed["complete"], parsed["body"])
 
 
+def _usable_quotes(rates: Column) -> Column:
+    """The ``rate_date`` and ``rate`` of each entry that has a real date and a number of USD, in order."""
+
+    def typed(entry: Column) -> Column:
+        day, usd = entry["key"], F.try_variant_get(entry["value"], "$.USD", "variant")
+        return F.struct(
+            F.when(day.rlike(_ISO_DATE), day.try_cast("date")).alias("rate_date"),
+            F.when(F.schema_of_variant(usd).rlike(_NUMERIC_TYPES), usd.try_cast(RATE)).alias("rate"),
+        )
+
+    quotes = F.transform(F.map_entries(rates), typed)
+    return F.filter(quotes, lambda quote: quote["rate_date"].isNotNull() & quote["rate"].isNotNull())
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Each response with its ``base`` and ``rates``, and the ``problem`` that makes it unusable, if any."""
+    """Each response with its ``base`` and ``quotes``, and the ``problem`` that makes it unusable, if any."""
     content = F.col("content")
     base = F.when(F.schema_of_variant(content["base"]) == "STRING", content["base"].cast("string"))
     problem = first_match(
@@ -38,30 +52,23 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             ("http_error", F.col("http_status") != HTTP_OK),
             ("unreadable_body", F.isnull(content)),
             ("no_base_currency", F.isnull(base)),
+            ("no_quotes", F.zeroifnull(F.array_size("quotes")) == 0),
         ]
     )
-    return responses.withColumn("content", _complete_object("body")).select(
-        *responses.columns, base.alias("base"), content["rates"].alias("rates"), problem.alias("problem")
+    parsed = responses.withColumn("content", _complete_object("body"))
+    return parsed.withColumn("quotes", _usable_quotes(content["rates"])).select(
+        *responses.columns, base.alias("base"), "quotes", problem.alias("problem")
     )
 
 
 def unusable_responses(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnotnull("problem")).drop("base", "rates")
+    return parsed.where(F.isnotnull("problem")).drop("base", "quotes")
 
 
 def latest_quotes(parsed: DataFrame) -> DataFrame:
     """One USD rate per currency and date. The service revises quotes, so the last one fetched wins."""
-    days = parsed.where(F.isnull("problem")).select(
-        "response_id", "fetched_at", "base", F.posexplode("rates").alias("position", "day", "quote")
-    )
-    usd = F.try_variant_get("quote", "$.USD", "variant")
-    quotes = days.withColumns(
-        {
-            "rate_date": F.when(F.col("day").rlike(_ISO_DATE), F.col("day").try_cast("date")),
-            "currency_code": standard_code("base"),
-            "rate": F.when(F.schema_of_variant(usd).rlike(_NUMERIC_TYPES), usd.try_cast(RATE)),
-        }
-    ).dropna(subset=["rate_date", "rate"])
-    return quotes.groupBy("rate_date", "currency_code").agg(
-        F.max_by("rate", F.struct("fetched_at", "response_id", "position")).alias("exchange_rate_to_usd")
+    usable = F.when(F.isnull("problem"), F.col("quotes"))
+    quotes = parsed.select("response_id", "fetched_at", "base", F.posexplode(usable).alias("position", "quote"))
+    return quotes.groupBy("quote.rate_date", standard_code("base").alias("currency_code")).agg(
+        F.max_by("quote.rate", F.struct("fetched_at", "response_id", "position")).alias("exchange_rate_to_usd")
     )

@@ -50,7 +50,9 @@ def impossible_timelines(orders: DataFrame) -> DataFrame:
         [
             ("approved_before_purchase", approved < purchased),
             ("shipped_before_purchase", shipped < purchased),
+            ("shipped_before_approval", shipped < approved),
             ("delivered_before_purchase", delivered < purchased),
+            ("delivered_before_approval", delivered < approved),
             ("delivered_before_shipping", delivered < shipped),
         ]
     )

@@ -79,10 +79,10 @@ def value_benchmarks(persons: DataFrame) -> DataFrame:
     )
 
 
-def payment_mix(enriched: DataFrame, payments: DataFrame) -> DataFrame:
+def payment_mix(fact: DataFrame, payments: DataFrame) -> DataFrame:
     """What each person has paid with each payment type, one column per type."""
     kind, paid = F.col("payment_type"), from_cents("paid_cents")
-    per_type = paid_by_type(enriched, payments)
+    per_type = paid_by_type(fact, payments)
     return per_type.groupBy(PERSON).agg(
         *(money_sum(F.when(kind == name, paid)).alias(f"{name.lower()}_brl") for name in rules.MAIN_PAYMENT_TYPES),
         money_sum(F.when(kind.isNull() | ~kind.isin(*rules.MAIN_PAYMENT_TYPES), paid)).alias("other_brl"),

@@ -14,9 +14,9 @@ RECENT_DAYS = 90
 _IN_SEQUENCE = ("order_purchased_at", "order_id")
 
 
-def order_sequence(enriched: DataFrame) -> DataFrame:
+def order_sequence(fact: DataFrame) -> DataFrame:
     """Each order's place in its person's history, with lifetime value and segment as they stood after it."""
-    orders = attributable(enriched).select(PERSON, *_IN_SEQUENCE, to_cents("total_paid_usd").alias("paid_cents"))
+    orders = attributable(fact).select(PERSON, *_IN_SEQUENCE, to_cents("total_paid_usd").alias("paid_cents"))
     return scan_groups(orders, [PERSON], _sequence)
 
 
@@ -43,9 +43,9 @@ def _sequence(orders: DataFrame, scan: Scanner) -> DataFrame:
     )
 
 
-def address_history(enriched: DataFrame) -> DataFrame:
+def address_history(fact: DataFrame) -> DataFrame:
     """Each person's addresses as dated versions: one per run of successive orders to the same address."""
-    return scan_groups(attributable(enriched).select(PERSON, *_IN_SEQUENCE, *ADDRESS), [PERSON], _address_versions)
+    return scan_groups(attributable(fact).select(PERSON, *_IN_SEQUENCE, *ADDRESS), [PERSON], _address_versions)
 
 
 def _address_versions(orders: DataFrame, scan: Scanner) -> DataFrame:

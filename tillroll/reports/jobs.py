@@ -49,7 +49,8 @@ def monthly_payment_trend(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def monthly_currency_effect(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of each month's change in USD payment volume is business, and how much is the exchange rate."""
-    return payments.currency_effect(published_marketplace(spark, input_dir).enriched_orders)
+    market = published_marketplace(spark, input_dir)
+    return payments.currency_effect(market.order_fact, market.home_rates)
 
 
 def monthly_top_transactions(spark: SparkSession, input_dir: str, per_month: int = 10) -> DataFrame:
@@ -59,8 +60,7 @@ def monthly_top_transactions(spark: SparkSession, input_dir: str, per_month: int
 
 def kpi_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     """The twelve catalogue KPIs for the whole marketplace."""
-    market = published_marketplace(spark, input_dir)
-    return scorecard.scorecard(market.payment_operations, market.personal_kpis)
+    return scorecard.scorecard(published_marketplace(spark, input_dir).payment_operations)
 
 
 def clv_by_risk_tier(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -81,7 +81,8 @@ def repeat_payer_rate(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def atv_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Average transaction value and success rate by value segment and dominant payment type."""
-    return customers.transaction_value_by_segment(published_marketplace(spark, input_dir).personal_kpis)
+    persons = published_marketplace(spark, input_dir).personal_kpis_with_payment_type
+    return customers.transaction_value_by_segment(persons)
 
 
 def clv_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -92,27 +93,27 @@ def clv_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
 def customer_payment_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each person's payments broken down by payment type."""
     market = published_marketplace(spark, input_dir)
-    return customers.payment_mix(market.enriched_orders, market.payments)
+    return customers.payment_mix(market.order_fact, market.payments)
 
 
 def cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
     """The share of each first-purchase cohort that comes back in every later month."""
-    return retention.cohort_retention(published_marketplace(spark, input_dir).enriched_orders)
+    return retention.cohort_retention(published_marketplace(spark, input_dir).order_fact)
 
 
 def value_segment_migration(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many customers move between value segments, or stay, from one month to the next."""
-    return retention.segment_migration(published_marketplace(spark, input_dir).enriched_orders)
+    return retention.segment_migration(published_marketplace(spark, input_dir).order_fact)
 
 
 def customer_order_sequence(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each order's place in its person's history, with lifetime value as it stood then."""
-    return histories.order_sequence(published_marketplace(spark, input_dir).enriched_orders)
+    return histories.order_sequence(published_marketplace(spark, input_dir).order_fact)
 
 
 def customer_address_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each person's addresses as dated versions, in which city, state and zip belong together."""
-    return histories.address_history(published_marketplace(spark, input_dir).enriched_orders)
+    return histories.address_history(published_marketplace(spark, input_dir).payment_operations)
 
 
 def category_revenue_translated(spark: SparkSession, input_dir: str) -> DataFrame:

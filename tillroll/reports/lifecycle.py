@@ -13,7 +13,8 @@ from tillroll.operators.ordered_scan import Scanner, previous, scan_groups
 def status_transitions(updates: DataFrame) -> DataFrame:
     """How often one status is followed by another in an order's updates, and how many hours that takes.
 
-    Steps that should not happen, such as a cancellation after delivery, show up as rows of their own.
+    An update that repeats the status is no step, and does not restart the clock. Steps that should not happen, such
+    as a cancellation after delivery, show up as rows of their own.
     """
     states = updates.select("order_id", *VERSION, standard_code("order_status").alias("status")).distinct()
     steps = scan_groups(states, ["order_id"], _steps)
@@ -25,7 +26,9 @@ def status_transitions(updates: DataFrame) -> DataFrame:
 
 
 def _steps(states: DataFrame, scan: Scanner) -> DataFrame:
-    paired = scan(states, VERSION, before=previous(F.struct("status", "changed_at")))
+    compared = scan(states, VERSION, before=previous(F.struct("status")))
+    arrivals = compared.where(~F.struct("status").eqNullSafe(F.col("before"))).drop("before")
+    paired = scan(arrivals, VERSION, before=previous(F.struct("status", "changed_at")))
     return paired.where(F.isnotnull("before")).select(
         F.col("before.status").alias("from_status"),
         F.col("status").alias("to_status"),

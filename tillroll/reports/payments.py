@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_of
 from tillroll.functions.money import MONEY, money_or_zero, money_sum
 from tillroll.functions.ratios import mean, percent, percent_of_rows, ratio
 from tillroll.operators.calendar import carry_forward, whole_series
+from tillroll.operators.joins import calendar_join
 
 MONTH = "transaction_month"
 SLICE_DIMENSIONS = {"state": "customer_state", "type": "primary_payment_type", "month": MONTH}
@@ -103,13 +103,14 @@ def monthly_trend(operations: DataFrame) -> DataFrame:
     )
 
 
-def currency_effect(enriched: DataFrame) -> DataFrame:
+def currency_effect(fact: DataFrame, home_rates: DataFrame) -> DataFrame:
     """Split each month's change in USD volume into what customers paid and what the exchange rate did.
 
     The volume effect is the change in BRL at the month before's effective rate; the currency effect is the
     rest. Orders without a rate are left out, as their USD value of 0 would pass for a fall of the currency.
     """
-    rated = enriched.where("has_fx_rate").groupBy(month_of("order_purchased_at").alias(MONTH))
+    with_rates = calendar_join(fact, home_rates.withColumnRenamed("rate_date", "order_date"), "order_date")
+    rated = with_rates.where(F.isnotnull("exchange_rate_to_usd")).groupBy(F.col("order_month").alias(MONTH))
     months = rated.agg(money_sum("total_paid_brl").alias("tpv_brl"), money_sum("total_paid_usd").alias("tpv_usd"))
     months = months.withColumn("effective_rate", ratio("tpv_usd", "tpv_brl"))
     row_before = F.lag(F.struct(*months.columns)).over(whole_series().orderBy(MONTH))

@@ -17,14 +17,14 @@ from tillroll.operators.calendar import carry_forward, whole_series
 NEW_CUSTOMER = "New"
 
 
-def _active_months(enriched: DataFrame) -> DataFrame:
-    months = attributable(enriched).groupBy(PERSON, month_of("order_purchased_at").alias("month"))
+def _active_months(fact: DataFrame) -> DataFrame:
+    months = attributable(fact).groupBy(PERSON, month_of("order_purchased_at").alias("month"))
     return months.agg(F.sum("total_paid_usd").alias("paid"))
 
 
-def cohort_retention(enriched: DataFrame) -> DataFrame:
+def cohort_retention(fact: DataFrame) -> DataFrame:
     """The share of each first-purchase cohort that buys in every month since, up to the latest month."""
-    activity = _active_months(enriched).withColumn("cohort_month", F.min("month").over(Window.partitionBy(PERSON)))
+    activity = _active_months(fact).withColumn("cohort_month", F.min("month").over(Window.partitionBy(PERSON)))
     counts = activity.groupBy("cohort_month", "month").agg(F.count("*").alias("buyers"))
     # Everyone in a cohort buys in its first month, so no month has more buyers than that one.
     sized = counts.withColumns(
@@ -44,14 +44,14 @@ def cohort_retention(enriched: DataFrame) -> DataFrame:
     )
 
 
-def segment_migration(enriched: DataFrame) -> DataFrame:
+def segment_migration(fact: DataFrame) -> DataFrame:
     """Customers per month and pair of value segments, counted in every month since their first purchase.
 
     People are not spelled out for the months in which they buy nothing. Each purchase month instead adds a
     person to the count of one pair and later takes them off it, and running sums give the monthly counts.
     """
     pair = ["from_segment", "to_segment"]
-    steps = _count_changes(enriched).groupBy("month", *pair).agg(
+    steps = _count_changes(fact).groupBy("month", *pair).agg(
         F.sum("change").alias("change"), F.sum("paid").alias("paid")
     )
     levels = steps.withColumns(
@@ -67,10 +67,10 @@ def segment_migration(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _count_changes(enriched: DataFrame) -> DataFrame:
+def _count_changes(fact: DataFrame) -> DataFrame:
     """A person makes a move in each purchase month, then stays in the segment reached until the next one."""
     history = Window.partitionBy(PERSON).orderBy("month")
-    reached = _active_months(enriched).withColumn("segment", rules.value_segment(F.sum("paid").over(history)))
+    reached = _active_months(fact).withColumn("segment", rules.value_segment(F.sum("paid").over(history)))
     moves = reached.withColumns(
         {
             "earlier_segment": F.lag("segment", default=NEW_CUSTOMER).over(history),

@@ -1,39 +1,45 @@
 """The KPI catalogue: twelve figures for the whole marketplace, each with one definition."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.ratios import mean, percent, percent_of_rows, ratio
-
-
-def _order_kpis() -> dict[str, Column]:
-    return {
-        "tpv_usd": F.sum("transaction_value_usd"),
-        "processing_fee_yield_pct": percent(F.sum("processing_fee_usd"), F.sum("transaction_value_usd")),
-        "service_revenue_usd": F.sum("service_revenue_usd"),
-        "avg_days_to_approval": mean("days_to_approval"),
-        "avg_days_to_deliver": mean("days_to_deliver"),
-        "installment_rate_pct": percent_of_rows("is_installment_payment"),
-        "transaction_success_rate_pct": percent_of_rows("is_delivered"),
-    }
-
-
-def _customer_kpis() -> dict[str, Column]:
-    """In the means, every person weighs the same however many orders they placed."""
-    return {
-        "avg_clv_usd": mean("clv_usd"),
-        "atv_usd": ratio(F.sum("clv_usd"), F.sum("total_transactions")),
-        "customer_success_rate_pct": mean("transaction_success_rate_pct"),
-        "customer_days_to_approval": mean("avg_days_to_approval"),
-        "repeat_payer_rate_pct": percent_of_rows("is_repeat_payer"),
+from tillroll.functions import rules
+from tillroll.functions.money import money_sum
+from tillroll.functions.ratios import mean, percent, percent_of_rows, ratio, rounded_percent
+from tillroll.models.orders import PERSON
+
+
+def scorecard(operations: DataFrame) -> DataFrame:
+    """One row per KPI, from one pass over the order-level finance mart that sums it per person.
+
+    In the means over customers, every person weighs the same however many orders they placed.
+    """
+    persons = operations.groupBy(PERSON).agg(
+        F.count("*").alias("orders"),
+        F.count_if("is_delivered").alias("successes"),
+        F.count_if("is_installment_payment").alias("on_installments"),
+        money_sum("transaction_value_usd").alias("paid"),
+        money_sum("processing_fee_usd").alias("fees"),
+        money_sum("service_revenue_usd").alias("service_revenue"),
+        F.sum("days_to_approval").alias("approval_days"),
+        F.count("days_to_approval").alias("approvals"),
+        F.sum("days_to_deliver").alias("delivery_days"),
+        F.count("days_to_deliver").alias("deliveries"),
+    )
+    orders, paid = F.sum("orders"), F.sum("paid")
+    kpis = {
+        "tpv_usd": paid,
+        "processing_fee_yield_pct": percent(F.sum("fees"), paid),
+        "service_revenue_usd": F.sum("service_revenue"),
+        "avg_days_to_approval": ratio(F.sum("approval_days"), F.sum("approvals")),
+        "avg_days_to_deliver": ratio(F.sum("delivery_days"), F.sum("deliveries")),
+        "installment_rate_pct": percent(F.sum("on_installments"), orders),
+        "transaction_success_rate_pct": percent(F.sum("successes"), orders),
+        "avg_clv_usd": mean("paid"),
+        "atv_usd": ratio(paid, orders),
+        "customer_success_rate_pct": mean(rounded_percent("successes", "orders")),
+        "customer_days_to_approval": mean(ratio("approval_days", "approvals").cast("decimal(18,2)")),
+        "repeat_payer_rate_pct": percent_of_rows(rules.is_repeat_payer("orders")),
     }
-
-
-def _evaluate(rows: DataFrame, kpis: dict[str, Column]) -> DataFrame:
-    values = rows.agg(*(value.cast("double").alias(name) for name, value in kpis.items()))
+    values = persons.agg(*(value.cast("double").alias(name) for name, value in kpis.items()))
     return values.unpivot([], None, "kpi", "kpi_value")
-
-
-def scorecard(operations: DataFrame, persons: DataFrame) -> DataFrame:
-    """One row per KPI, from the order-level and the person-level finance mart."""
-    return _evaluate(operations, _order_kpis()).unionByName(_evaluate(persons, _customer_kpis()))

@@ -9,38 +9,40 @@ from tillroll.models.orders import PERSON
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordered_scan import Scanner, group_sum, position, scan_groups
 from tillroll.operators.rows import union_all
+from tillroll.storage.scratch import materialize
 
 
 def seller_scorecard(items: DataFrame, fact: DataFrame) -> DataFrame:
     """Sales, reach and service failures per seller, over the lines of known orders.
 
-    Rolling up from order to customer to seller turns five distinct counts into plain ones.
+    Lines and orders are joined once. Rolling up from order to customer to seller then turns five distinct counts
+    into plain ones.
     """
-    sold = items.where(F.isnotnull("seller_id"))
-    per_order = sold.groupBy("seller_id", "order_id").agg(
-        F.count("*").alias("item_rows"),
-        F.sum(to_cents("item_price")).alias("revenue_cents"),
-        F.sum(to_cents("freight_value")).alias("freight_cents"),
-        F.min("shipping_limit_at").alias("first_deadline"),
+    sales = lookup_join(items.where(F.isnotnull("seller_id")), fact, ["order_id"], "inner").select(
+        "seller_id",
+        "order_id",
+        "product_id",
+        PERSON,
+        to_cents("item_price").alias("revenue_cents"),
+        to_cents("freight_value").alias("freight_cents"),
+        F.col("is_failed_transaction").alias("failed_orders"),
+        F.col("is_late_delivery").alias("late_orders"),
+        (F.col("order_delivered_carrier_date") > F.col("shipping_limit_at")).alias("missed_deadline_orders"),
     )
-    missed_deadline = F.col("order_delivered_carrier_date") > F.col("first_deadline")
+    sales = materialize(sales, "sales")
+    flags = ("failed_orders", "late_orders", "missed_deadline_orders")
     additive = {
-        **{name: F.sum(name) for name in ("item_rows", "revenue_cents", "freight_cents")},
-        "total_orders": F.count("*"),
-        "failed_orders": F.count_if("is_failed_transaction"),
-        "late_orders": F.count_if("is_late_delivery"),
-        "missed_deadline_orders": F.count_if(missed_deadline),
+        "item_rows": F.count("*"),
+        "total_orders": F.lit(1),
+        **{name: F.sum(name) for name in ("revenue_cents", "freight_cents")},
+        **{name: (F.count_if(name) > 0).cast("int") for name in flags},
     }
-    per_customer = (
-        lookup_join(per_order, fact, ["order_id"], "inner")
-        .groupBy("seller_id", PERSON)
-        .agg(*(figure.alias(name) for name, figure in additive.items()))
-    )
-    per_seller = per_customer.groupBy("seller_id").agg(
-        *(F.sum(name).alias(name) for name in additive), F.count(PERSON).alias("unique_customers")
-    )
-    of_known_orders = lookup_join(sold, fact.select("order_id"), ["order_id"], "left_semi")
-    assortment = of_known_orders.groupBy("seller_id").agg(F.count_distinct("product_id").alias("products_sold"))
+    sums = [F.sum(name).alias(name) for name in additive]
+    orders = sales.groupBy("seller_id", PERSON, "order_id")
+    per_order = orders.agg(*(figure.alias(name) for name, figure in additive.items()))
+    per_customer = per_order.groupBy("seller_id", PERSON).agg(*sums)
+    per_seller = per_customer.groupBy("seller_id").agg(*sums, F.count(PERSON).alias("unique_customers"))
+    assortment = sales.groupBy("seller_id").agg(F.count_distinct("product_id").alias("products_sold"))
     return per_seller.join(assortment, "seller_id").select(
         "seller_id",
         "item_rows",

@@ -28,7 +28,7 @@ def clv_tiers_approx(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def lead_time_quantiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimated median and tail times from purchase to approval, hand-over and delivery, by state."""
-    return quantiles.lead_time_quantiles(published_marketplace(spark, input_dir).enriched_orders)
+    return quantiles.lead_time_quantiles(published_marketplace(spark, input_dir).order_fact)
 
 
 def best_sellers_approx(spark: SparkSession, input_dir: str, share: float = heavy_hitters.NOTABLE_SHARE) -> DataFrame:

@@ -29,9 +29,9 @@ def approximate_clv_tiers(persons: DataFrame) -> DataFrame:
     )
 
 
-def lead_time_quantiles(enriched: DataFrame) -> DataFrame:
+def lead_time_quantiles(fact: DataFrame) -> DataFrame:
     """Median and tail hours from purchase to each later stage, per state. Negative times are left out."""
-    hours = enriched.select(
+    hours = fact.select(
         "customer_state",
         *(hours_between("order_purchased_at", reached).alias(stage) for stage, reached in LEAD_TIME_STAGES.items()),
     ).unpivot("customer_state", None, "stage", "hours")
