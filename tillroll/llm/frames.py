@@ -1,13 +1,9 @@
 """DataFrame steps that several operators share: settling ids, and bringing decisions back to the texts."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from tillroll.operators import joins
+from tillroll.operators.joins import fits_broadcast
 from tillroll.storage.scratch import materialize
 
 
@@ -36,17 +32,7 @@ def join_decisions(rows: DataFrame, decisions: DataFrame, key: str, how: str) ->
     If these measure small enough they are broadcast and the texts stay where they are. Otherwise both sides are
     shuffled, in a way that lets Spark split a hot key.
     """
-    row_bytes = reduce(add, map(_value_bytes, decisions.schema), F.lit(32))
-    is_small = (decisions.agg(F.sum(row_bytes)).first()[0] or 0) <= joins.MAX_BROADCAST_BYTES
-    return rows.join(F.broadcast(decisions) if is_small else decisions, key, how)
-
-
-def _value_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, ArrayType):
-        return 24 + 8 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")
-    if isinstance(field.dataType, StringType | BinaryType):
-        return 16 + F.coalesce(F.octet_length(field.name), F.lit(0)).cast("long")
-    return F.lit(8)
+    return rows.join(F.broadcast(decisions) if fits_broadcast(decisions) else decisions, key, how)
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -16,15 +16,7 @@ from tillroll.llm import (
 from tillroll.llm.frames import text_or_empty
 from tillroll.llm.tables import read_table
 from tillroll.llm.tokens import Vocabulary
-from tillroll.storage import scratch
-
-
-def _given_or_scratch(spark: SparkSession, folder: str | None, label: str) -> str:
-    if folder:
-        return folder
-    own = scratch.new_folder(spark, label)
-    own.remove_at_exit()
-    return own.path
+from tillroll.storage.scratch import application_folder
 
 
 def benchmark_leaks(
@@ -39,7 +31,7 @@ def token_record_export(
     spark: SparkSession, input_dir: str, dataset_dir: str | None = None, tokenizer: str | None = None, end_id: int = 2
 ) -> DataFrame:
     """Write all documents as binary records of token ids, and report what the files hold when read back."""
-    dataset_dir = _given_or_scratch(spark, dataset_dir, "records")
+    dataset_dir = dataset_dir or application_folder(spark, "records")
     documents = read_table(spark, input_dir, "documents")
     token_records.write_token_records(documents, dataset_dir, Vocabulary.load(spark, tokenizer), end_id)
     return token_records.read_token_records(spark, dataset_dir).drop("ids")
@@ -62,7 +54,7 @@ def warc_export(
     spark: SparkSession, input_dir: str, archive_dir: str | None = None, min_revisit_bytes: int = 0
 ) -> DataFrame:
     """Write all pages as WARC files with each payload stored once, and report what these hold when read back."""
-    archive_dir = _given_or_scratch(spark, archive_dir, "archive")
+    archive_dir = archive_dir or application_folder(spark, "archive")
     layout = warc.Layout(min_revisit_bytes=min_revisit_bytes)
     warc.write_archive(read_table(spark, input_dir, "pages"), archive_dir, layout)
     return warc.read_archive(spark, archive_dir).drop("html")

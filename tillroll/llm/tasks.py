@@ -36,9 +36,8 @@ def supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as zipped:
         for source in package.rglob("*.py"):
             zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = scratch.new_folder(spark, "code")
-    folder.remove_at_exit()
-    path = files.qualified(spark, files.join(folder.path, f"{Path(folder.path).name}.zip"))
+    folder = scratch.application_folder(spark, "code")
+    path = files.qualified(spark, files.join(folder, f"{Path(folder).name}.zip"))
     files.create_bytes(spark, path, archive.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied_contexts.add(spark.sparkContext)
