@@ -3,22 +3,28 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, WORD, documents, with_clashing_columns
-from tests.support import assert_matches_sql, assert_same_rows, by_key, records
+from tests.support import assert_matches_sql, assert_same_rows, by_key, records, values
 from tillroll.llm import jaccard_join, jobs
-from tillroll.llm.jaccard_join import Similarity, drop_near_duplicates, similar_components
+from tillroll.llm.jaccard_join import Similarity, drop_near_duplicates, similar_components, similar_pairs
 
 
-def brute_force(texts, similarity):
-    sets = []
-    for text in texts:
-        words, width = WORD.findall((text or "").encode().lower().decode()), similarity.shingle_words
-        sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))})
-    labels = list(range(len(texts)))
+def plain_sets(texts, width):
+    split = (WORD.findall((text or "").encode().lower().decode()) for text in texts)
+    return [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in split]
+
+
+def plain_links(sets, min_percent):
     for (one, a), (other, b) in combinations(enumerate(sets), 2):
         shared = len(a & b)
-        if shared and 100 * shared >= similarity.min_percent * (len(a) + len(b) - shared):
-            low, high = sorted((labels[one], labels[other]))
-            labels = [low if label == high else label for label in labels]
+        if shared and 100 * shared >= min_percent * (union := len(a) + len(b) - shared):
+            yield one, other, shared / union
+
+
+def brute_force(texts, similarity):
+    sets, labels = plain_sets(texts, similarity.shingle_words), range(len(texts))
+    for one, other, _ in plain_links(sets, similarity.min_percent):
+        low, high = sorted((labels[one], labels[other]))
+        labels = [low if label == high else label for label in labels]
     return {number: (len(sets[number]), label) for number, label in enumerate(labels)}
 
 
@@ -42,8 +48,9 @@ def test_odd_texts_ties_at_the_threshold_and_chains_match_brute_force(spark, wri
     assert labels[: 4 + len(chain)] == [0, 0, 2, 3] + [4] * len(chain)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-def test_a_drifting_family_that_fills_many_tiles_loses_no_link(spark, writer, monkeypatch):
+@pytest.fixture
+def large_families(writer, monkeypatch):
+    """A family that drifts apart, one from a template and one of exact copies, in tiles too small for them."""
     monkeypatch.setattr(jaccard_join, "BLOCK_WEIGHT", 25_000)
     family, template = [writer.words(90)], writer.line(60)
     while len(family) < 250:
@@ -51,7 +58,21 @@ def test_a_drifting_family_that_fills_many_tiles_loses_no_link(spark, writer, mo
     texts = [" ".join(words) for words in family]
     texts += [f"{template} {word}" for word in writer.words(150)] + [template] * 50
     writer.shuffle(texts)
-    assert 10 < len(set(assert_matches_brute_force(spark, texts, Similarity()))) < 200
+    return texts
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_families_that_fill_many_tiles_lose_no_link(spark, large_families):
+    assert 10 < len(set(assert_matches_brute_force(spark, large_families, Similarity()))) < 200
+
+
+def test_every_link_between_different_sets_can_be_listed_once(spark, large_families):
+    sets = plain_sets(large_families, 5)
+    originals = {number: sets.index(own) for number, own in enumerate(sets)}
+    links, classes = similar_pairs(documents(spark, large_families))
+    assert by_key(classes, "doc_id", "original") == originals
+    expected = [link for link in plain_links(sets, 80) if {*link[:2]} <= {*originals.values()}]
+    assert values(links, "low", "high", "jaccard") == expected
 
 
 @pytest.mark.parametrize("similarity", [Similarity(1, 70), Similarity(2, 30), Similarity(1, 100)], ids=str)

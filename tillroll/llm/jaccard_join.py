@@ -11,7 +11,7 @@ A tile reports just enough links to connect what it found, so a family of near c
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -66,18 +66,29 @@ def similar_components(documents: DataFrame, similarity: Similarity = Similarity
     columns are ignored.
     """
     with temporary_copies() as keep:
-        texts = one_row_per_id(documents, "doc_id", "text")
-        classes = materialize(_classes_of_copies(texts, similarity), "classes")
-        distinct_sets = classes.where((F.col("doc_id") == F.col("original")) & (F.col("n_shingles") > 0))
-        suspects = materialize(_without_loners(distinct_sets, texts, similarity), "suspects")
-        sets = materialize(_sets(join_decisions(texts, suspects, "doc_id", "left_semi"), similarity), "sets")
-        members = _with_neighbourhoods(materialize(_prefix_groups(sets, similarity), "prefixes"))
-        components = _link(materialize(members, "members"), sets, similarity).withColumnRenamed("doc_id", "original")
+        classes, members, sets = _prepare(documents, similarity)
+        components = _link(members, sets, similarity).withColumnRenamed("doc_id", "original")
         labelled = lookup_join(classes, components, ["original"])
         component_id = F.coalesce("component", "original").alias("component_id")
         return keep(labelled.select("doc_id", "n_shingles", component_id), "components")
 
 
+def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """The links themselves, for callers who need more than their components, and the classes of copies.
+
+    Each link joins two different sets, named by their first documents ``low`` and ``high``, and has their ``jaccard``.
+    The classes give every ``doc_id`` that first document as its ``original``. A family of mutually similar sets has
+    quadratically many links, which ``similar_components`` avoids; odd rows are treated as there.
+    """
+    with temporary_copies() as keep:
+        classes, members, sets = _prepare(documents, similarity)
+        blocked = members.withColumn("block", _block_among("blocks"))
+        tiles = _tiles_of(F.col("block"), F.sequence(F.lit(0), F.col("blocks") - 1))
+        list_links = partial(_all_links_of_tile, similarity=similarity)
+        links = _map_tiles(blocked, tiles, sets, list_links, "low long, high long, jaccard double")
+        return keep(links, "links"), keep(classes, "classes")
+
+
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, of the first document of each component. Rows without an id stay."""
     components = similar_components(documents, similarity)
@@ -101,6 +112,17 @@ def shingle_sets(texts: pa.Array, width: int) -> Lists:
     return shingles.where(is_new[:-1])
 
 
+def _prepare(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The classes of copies, the members of all neighbourhoods, and their sets."""
+    texts = one_row_per_id(documents, "doc_id", "text")
+    classes = materialize(_classes_of_copies(texts, similarity), "classes")
+    distinct_sets = classes.where((F.col("doc_id") == F.col("original")) & (F.col("n_shingles") > 0))
+    suspects = materialize(_without_loners(distinct_sets, texts, similarity), "suspects")
+    sets = materialize(_sets(join_decisions(texts, suspects, "doc_id", "left_semi"), similarity), "sets")
+    members = _with_neighbourhoods(materialize(_prefix_groups(sets, similarity), "prefixes"))
+    return classes, materialize(members, "members"), sets
+
+
 def _sets(texts: DataFrame, similarity: Similarity, share: float = 1.0) -> DataFrame:
     """Each document's ``shingles``, or those of them that lie in the lowest ``share`` of all hash values."""
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
@@ -162,13 +184,18 @@ def _prefix_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_neighbourhoods(members: DataFrame) -> DataFrame:
-    """Connect the groups that share a prefix shingle. Tying each to one of them takes no more rows than prefixes do."""
+    """The members that are not alone in their ``neighbourhood``, and the number of ``blocks`` which that fills.
+
+    The groups that share a prefix shingle are each tied to one of them, which takes no more rows than prefixes do.
+    """
     postings = members.select("group", "prefix").distinct().select("group", F.explode("prefix").alias("shingle"))
     hubs = postings.groupBy("shingle").agg(F.min("group").alias("low"))
     edges = lookup_join(postings, hubs, ["shingle"], "inner").select("low", F.col("group").alias("high"))
     connected = connected_components(edges.where(F.col("low") != F.col("high")).distinct())
     labelled = lookup_join(members, connected.withColumnRenamed("node", "group"), ["group"])
-    return labelled.withColumn("neighbourhood", F.coalesce("component", "group")).drop("component")
+    placed = labelled.withColumn("neighbourhood", F.coalesce("component", "group")).drop("component", "group")
+    sizes = placed.groupBy("neighbourhood").agg(_blocks_for(_weight()).alias("blocks"), F.count("doc_id").alias("n"))
+    return lookup_join(placed, sizes.where(F.col("n") > 1).drop("n"), ["neighbourhood"], "inner")
 
 
 def _link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,13 +205,11 @@ def _link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     connects a large family of near copies at linear cost. In larger neighbourhoods, whatever is then outside the
     largest component still has to meet everything.
     """
-    sizes = members.groupBy("neighbourhood").agg(_blocks_for(_weight()).alias("blocks"), F.count("doc_id").alias("n"))
-    members = lookup_join(members, sizes.where(F.col("n") > 1), ["neighbourhood"], "inner")
     block = _block_among("blocks")
     ring = F.array_distinct(F.array(block, (block + 1) % F.col("blocks")))
     links = _verify_tiles(members.withColumn("component", F.col("doc_id")), ring, sets, similarity)
     components = _smallest_ids(links)
-    if sizes.where(F.col("blocks") > 3).isEmpty():
+    if members.where(F.col("blocks") > 3).isEmpty():
         return components
 
     unfinished = members.where(F.col("blocks") > 3).join(components, "doc_id", "left")
@@ -205,6 +230,11 @@ def _block_among(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), count)
 
 
+def _tiles_of(block: Column, others: Column) -> Column:
+    """The tiles in which a block meets others. A tile is named by its two blocks."""
+    return F.transform(others, lambda other: F.array(F.least(block, other), F.greatest(block, other)))
+
+
 def _outsiders_against_all(members: DataFrame) -> tuple[DataFrame, Column]:
     """The members of neighbourhoods with several components, and the tiles that each of them belongs to."""
     weights = members.groupBy("neighbourhood", "component").agg(_weight().alias("weight"))
@@ -216,18 +246,20 @@ def _outsiders_against_all(members: DataFrame) -> tuple[DataFrame, Column]:
     is_inside, inner, outer = F.col("component") == F.col("largest"), F.col("inner"), F.col("outer")
     block = F.when(is_inside, outer + _block_among("inner")).otherwise(_block_among("outer"))
     others = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
-    tiles = F.transform(
-        F.array_remove(others, block), lambda other: F.shiftleft(F.least(block, other), 32) + F.greatest(block, other)
-    )
+    tiles = _tiles_of(block, F.array_remove(others, block))
     return lookup_join(members, layouts.where(outer > 0), ["neighbourhood"], "inner"), tiles
 
 
+def _map_tiles(
+    members: DataFrame, tiles: Column, sets: DataFrame, work: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    dealt = members.join(sets, "doc_id").withColumn("tile", F.explode(tiles))
+    return map_groups(dealt, ["neighbourhood", "tile"], work, schema)
+
+
 def _verify_tiles(members: DataFrame, tiles: Column, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    dealt = members.join(sets, "doc_id").select(
-        "neighbourhood", F.explode(tiles).alias("tile"), "component", "n_shared", "prefix", "shingles"
-    )
-    link_tile = partial(_link_tile, similarity=similarity)
-    return materialize(map_groups(dealt, ["neighbourhood", "tile"], link_tile, "low long, high long"), "links")
+    connect = partial(_spanning_links_of_tile, similarity=similarity)
+    return materialize(_map_tiles(members, tiles, sets, connect, "low long, high long"), "links")
 
 
 def _smallest_ids(links: DataFrame) -> DataFrame:
@@ -237,54 +269,68 @@ def _smallest_ids(links: DataFrame) -> DataFrame:
     return named.select(F.col("node").alias("doc_id"), F.col("smallest").alias("component"))
 
 
-def _link_tile(tile: pa.Table, similarity: Similarity) -> Columns:
+class _Tile:
+    """The sets of one tile, which are numbered by their rows."""
+
+    def __init__(self, rows: pa.Table, similarity: Similarity):
+        sets = Lists.from_arrow(rows["shingles"])
+        shingles, numbers = np.unique(sets.values, return_inverse=True)
+        self._sets, self._is_held = Lists(numbers, sets.offsets), np.zeros(len(shingles), bool)
+        self._prefixes, self._n_shared = Lists.from_arrow(rows["prefix"]), rows["n_shared"].to_numpy()
+        self._similarity = similarity
+
+    def candidates(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each member with the earlier members of its own group and of every group that passes the filters.
+
+        Two groups can share no more than what each has left from their first common prefix shingle on.
+        """
+        sizes, groups, left_from = self._sets.lengths, defaultdict(list), defaultdict(dict)
+        for member, size in enumerate(sizes):
+            groups[size, self._prefixes[member].tobytes()].append(member)
+        members_of = {members[0]: members for members in groups.values()}
+        for group, members in members_of.items():
+            met = {}
+            for place, shingle in reversed(list(enumerate(self._prefixes[group].tolist()))):
+                met |= left_from[shingle]
+                left_from[shingle][group] = self._n_shared[group] - place
+            others = np.fromiter(met, np.int64)
+            most = np.minimum(np.fromiter(met.values(), np.int64), self._n_shared[group])
+            passed = others[self._similarity.suffices(most, sizes[group], sizes[others])]
+            partners = np.array([member for other in [*passed.tolist(), group] for member in members_of[other]])
+            for earlier, member in enumerate(members, len(partners) - len(members)):
+                yield member, partners[:earlier]
+
+    def verify(self, member: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``others`` that are linked with ``member``, and their similarities."""
+        own, theirs = self._sets[member], self._sets.take(others)
+        self._is_held[own] = True
+        overlaps = np.add.reduceat(self._is_held[theirs.values], theirs.offsets[:-1], dtype=np.int64)
+        self._is_held[own] = False
+        is_linked = self._similarity.suffices(overlaps, len(own), theirs.lengths)
+        return others[is_linked], (overlaps / (len(own) + theirs.lengths - overlaps))[is_linked]
+
+
+def _spanning_links_of_tile(rows: pa.Table, similarity: Similarity) -> Columns:
     """Links between the components that this tile shows to be one. Members of one component are not compared."""
-    sets = Lists.from_arrow(tile["shingles"])
-    shingles, numbers = np.unique(sets.values, return_inverse=True)
-    sets, is_held = Lists(numbers, sets.offsets), np.zeros(len(shingles), bool)
-    known = tile["component"].to_numpy()
+    tile, known = _Tile(rows, similarity), rows["component"].to_numpy()
     labels = known.copy()
-
-    def verify(member: int, others: np.ndarray) -> None:
-        others = others[labels[others] != labels[member]]
-        if len(others):
-            theirs = sets.take(others)
-            is_held[sets[member]] = True
-            overlaps = np.add.reduceat(is_held[theirs.values], theirs.offsets[:-1], dtype=np.int64)
-            is_held[sets[member]] = False
-            linked = others[similarity.suffices(overlaps, sets.lengths[member], theirs.lengths)]
-            merged = np.append(labels[linked], labels[member])
-            labels[np.isin(labels, merged)] = merged.min()
-
-    prefixes = Lists.from_arrow(tile["prefix"])
-    for members, partners in _candidates(sets.lengths, tile["n_shared"].to_numpy(), prefixes, similarity):
-        for member in members:
-            # One member of each component usually settles it.
-            verify(member, partners[np.unique(labels[partners], return_index=True)[1]])
-            verify(member, partners)
+    for member, partners in tile.candidates():
+        # One member of each component usually settles it.
+        for tried in (partners[np.unique(labels[partners], return_index=True)[1]], partners):
+            if len(apart := tried[labels[tried] != labels[member]]):
+                merged = np.append(labels[tile.verify(member, apart)[0]], labels[member])
+                labels[np.isin(labels, merged)] = merged.min()
     high, firsts = np.unique(known, return_index=True)
     has_merged = labels[firsts] != high
     return {"low": labels[firsts][has_merged], "high": high[has_merged]}
 
 
-def _candidates(
-    sizes: np.ndarray, n_shared: np.ndarray, prefixes: Lists, similarity: Similarity
-) -> Iterator[tuple[list[int], np.ndarray]]:
-    """Each group's members, with themselves and the members of every earlier group that passes the filters.
-
-    Two groups can share no more than what each has left from their first common prefix shingle on.
-    """
-    groups = defaultdict(list)
-    for member, size in enumerate(sizes):
-        groups[size, prefixes[member].tobytes()].append(member)
-    members_of = {members[0]: members for members in groups.values()}
-    left_from = defaultdict(dict)
-    for group, members in members_of.items():
-        met = {}
-        for place, shingle in reversed(list(enumerate(prefixes[group].tolist()))):
-            left_from[shingle][group] = n_shared[group] - place
-            met |= left_from[shingle]
-        others = np.fromiter(met, np.int64)
-        most = np.minimum(np.fromiter(met.values(), np.int64), n_shared[group])
-        passed = others[similarity.suffices(most, sizes[group], sizes[others])]
-        yield members, np.array([member for other in passed.tolist() for member in members_of[other]], np.int64)
+def _all_links_of_tile(rows: pa.Table, similarity: Similarity) -> Columns:
+    """The links from one of the tile's blocks to the other, so that each is found in exactly one tile."""
+    tile, ids, blocks = _Tile(rows, similarity), rows["doc_id"].to_numpy(), rows["block"].to_numpy()
+    both_blocks = sum(rows["tile"][0].as_py())
+    found = []
+    for member, partners in tile.candidates():
+        linked, jaccard = tile.verify(member, partners[blocks[partners] == both_blocks - blocks[member]])
+        found.append((np.minimum(ids[linked], ids[member]), np.maximum(ids[linked], ids[member]), jaccard))
+    return dict(zip(("low", "high", "jaccard"), map(np.concatenate, zip(*found, strict=True)), strict=True))
