@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import by_key, frame_of, values
-from tillroll.llm.url_filter import Boosting, entropy, judge_urls, train_url_model
+from tillroll.llm.url_filter import Boosting, UrlModel, entropy, judge_urls, train_url_model
 from tillroll.llm.url_rules import ALLOW, BLOCK, UrlRule
 
 RULES = [UrlRule(ALLOW, "com"), UrlRule(BLOCK, "example.com", "/en/"), UrlRule(ALLOW, "www.example.com", "/en/")]
@@ -52,9 +52,10 @@ def test_the_longest_fitting_rule_decides_and_the_model_takes_the_rest(spark):
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_trees_from_a_bounded_sample_judge_held_out_urls(spark, writer):
+def test_stored_trees_from_a_bounded_sample_judge_held_out_urls(spark, writer, tmp_path):
     training, held_out = ([invented_url(writer) for _ in range(count)] for count in (4000, 1000))
-    model = train_url_model(labelled(spark, training), Boosting(trees=5, max_training_urls=1000))
+    train_url_model(labelled(spark, training), Boosting(trees=5, max_training_urls=1000)).save(str(tmp_path))
+    model = UrlModel.load(spark, str(tmp_path))
     verdicts = values(judge_urls(labelled(spark, held_out * 2), [], model), "blocked", "verdict")
     assert len(verdicts) == 2000
     assert sum(blocked == (verdict == BLOCK) for blocked, verdict in verdicts) >= 0.98 * 2000

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
-from tests.support import by_key, frame_of, records, values
+from tests.support import by_key, frame_of, records
 from tillroll.llm import jobs, warc_records
 from tillroll.llm.tables import read_table
 from tillroll.llm.warc import Layout, read_archive, read_manifest, write_archive

@@ -1,15 +1,17 @@
 """Judging URLs: by rule where one fits, and otherwise by gradient-boosted trees on how the URL is spelled."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import boxed, join_decisions, text_or_empty, unboxed
 from tillroll.llm.url_rules import ALLOW, BLOCK, UrlRule, longest_rule, url_parts
+from tillroll.storage import files
 from tillroll.storage.scratch import materialize, temporary_copies
 
 # A suffix's block rate is smoothed as if this many more URLs had the overall rate.
@@ -38,6 +40,20 @@ class UrlModel:
     suffixes: DataFrame
     block_rate: float
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder."""
+        self.suffixes.write.parquet(files.join(folder, "suffixes"))
+        if self.trees is not None:
+            self.trees.save(files.join(folder, "trees"))
+        summary = {"block_rate": self.block_rate, "has_trees": self.trees is not None}
+        files.create_text(self.suffixes.sparkSession, files.join(folder, "model.json"), json.dumps(summary))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
+        summary = json.loads(files.read_text(spark, files.join(folder, "model.json")))
+        trees = GBTClassificationModel.load(files.join(folder, "trees")) if summary["has_trees"] else None
+        return cls(trees, spark.read.parquet(files.join(folder, "suffixes")), summary["block_rate"])
+
     def score(self, urls: DataFrame) -> DataFrame:
         """Each ``row`` of ``urls`` with its ``host``, its ``path`` and a ``block_score`` from 0 to 1."""
         rows = _with_features(boxed(urls, "url"), self.suffixes, self.block_rate)
