@@ -113,3 +113,7 @@ def test_a_new_delivery_of_files_replaces_the_raw_tables_and_brings_the_seeds(sp
     with_lines = profile.where("loaded_rows + rejected_rows > 0")
     counts = set(values(with_lines, "target_table", "loaded_rows", "rejected_rows"))
     assert counts == {("raw_payments", 1, 1)}
+
+
+def test_a_folder_without_files_is_an_empty_delivery(spark, tmp_path, warehouse):
+    assert set(values(seed_load(spark, str(tmp_path), warehouse.folder), "loaded_rows")) == {0}

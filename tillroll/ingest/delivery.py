@@ -13,24 +13,30 @@ from tillroll.ingest.lines import header_layout
 from tillroll.operators.ordered_scan import block_scan, running_sum
 from tillroll.sources.folder import InputFolder
 from tillroll.sources.schemas import DELIVERED_TABLES
+from tillroll.storage import files
 from tillroll.storage.scratch import materialize
 
 LINE_TABLE = "csv_file_lines"
-_TEXT_OPTIONS = {"pathGlobFilter": "*.csv", "lineSep": "\n"}
 _TABLE_IN_FILE_NAME = rf"^({'|'.join(DELIVERED_TABLES)})[._-]"
 
 
+def csv_pattern(folder: InputFolder) -> str:
+    """Subfolders, such as a warehouse, are no part of a delivery."""
+    return files.join(folder.location, "*.csv")
+
+
 def read_delivery(folder: InputFolder) -> DataFrame:
     """All lines of a delivery in either form, with the columns of ``csv_file_lines``."""
     if folder.has(LINE_TABLE):
         return folder.read(LINE_TABLE)
-    text = folder.spark.read.options(**_TEXT_OPTIONS).text(folder.location)
+    pattern = csv_pattern(folder)
+    text = folder.spark.read.text(pattern if files.matches(folder.spark, pattern) else [], lineSep="\n")
     return number_lines(materialize(with_read_order(_with_origin(text)), "lines"))
 
 
 def stream_csv_files(folder: InputFolder, **options: str | int) -> DataFrame:
     """The lines of CSV files as they land. Each batch still needs ``with_read_order`` and ``number_lines``."""
-    return _with_origin(folder.spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder.location))
+    return _with_origin(folder.spark.readStream.options(**options).text(csv_pattern(folder), lineSep="\n"))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

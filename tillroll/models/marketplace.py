@@ -7,7 +7,6 @@ from datetime import date
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.models import customers, finance, orders, products, staging
 from tillroll.operators.joins import bloom_filtered

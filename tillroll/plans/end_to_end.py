@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import map_concurrently
 from tillroll.fx.store import write_rate_seed
-from tillroll.ingest.delivery import LINE_TABLE, read_delivery
+from tillroll.ingest.delivery import LINE_TABLE, csv_pattern, read_delivery
 from tillroll.ingest.raw_tables import load_delivery, load_seeds
 from tillroll.models.marketplace import Marketplace
 from tillroll.models.marts import MARTS
@@ -69,7 +69,7 @@ def was_blocked(warehouse: Warehouse) -> bool:
 
 
 def _fingerprints(source: InputFolder) -> dict[str, list[int]]:
-    inputs = (files.join(source.location, "*.csv"), source.path(LINE_TABLE), source.path("fx_rate_responses"))
+    inputs = (csv_pattern(source), source.path(LINE_TABLE), source.path("fx_rate_responses"))
     return {path: files.fingerprint(source.spark, path) for path in inputs if files.matches(source.spark, path)}
 
 
