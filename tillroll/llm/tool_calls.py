@@ -21,6 +21,7 @@ from tillroll.storage.scratch import materialize
 
 MESSAGES_PER_PART = 512
 
+_MESSAGE = ["conversation", "place"]
 _CALL = "struct<id: string, name: string, arguments: string, depends_on: array<string>>"
 
 
@@ -39,10 +40,39 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     form one conversation. Other columns are ignored.
     """
     messages = materialize(_messages(turns, tools), "messages")
+    # Linking and ordering need no content, so that is shuffled only once, to its position.
+    outline = materialize(messages.drop("json").dropDuplicates(_MESSAGE), "outline")
+    contents = messages.select(*_MESSAGE, "json").dropDuplicates(_MESSAGE)
+    return contents.join(_linked_and_numbered(outline), _MESSAGE).select(
+        "conv_id", (F.col("number") - 1).alias("position"), "place.turn", "role", "call_id", "errors", "json"
+    )
+
+
+def serialise_conversations(messages: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
+    """Linked messages as ``{"messages":[...]}``, with sorted keys and no spare white space, and their counts.
+
+    There is a row per ``conv_id`` and ``part``. A conversation has further parts, from 1, only if it is longer than
+    ``messages_per_part``, so no row grows without bound.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("position", "json", "errors")))
+    parts = messages.groupBy("conv_id", F.floor(F.col("position") / messages_per_part).alias("part")).agg(
+        in_order.alias("messages"), F.count(F.when(F.col("role") == "assistant", F.col("call_id"))).alias("n_calls")
+    )
+    return parts.select(
+        "conv_id",
+        "part",
+        F.size("messages").alias("n_messages"),
+        "n_calls",
+        F.flatten("messages.errors").alias("errors"),
+        F.concat(F.lit('{"messages":['), F.array_join("messages.json", ","), F.lit("]}")).alias("json"),
+    )
+
+
+def _linked_and_numbered(messages: DataFrame) -> DataFrame:
     links = materialize(_links(messages), "links")
     tool_use = F.col("call_id").isNotNull()
     linked = lookup_join(messages.where(tool_use), links.hint("shuffle_hash"), ["conversation", "call_id"])
-    checked = linked.join(_unmet_dependencies(messages, links), ["conversation", "place"], "left")
+    checked = linked.join(materialize(_unmet_dependencies(messages, links), "unmet"), _MESSAGE, "left")
 
     is_call, is_result, place = F.col("kind") == "call", F.col("kind") == "result", F.col("place")
     owns_id, answers = is_call & (place == F.col("call_place")), is_result & (place == F.col("result_place"))
@@ -57,45 +87,21 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         finding(is_result & follows_call & ~answers, "repeated result"),
     )
     placed = checked.unionByName(messages.where(~tool_use), allowMissingColumns=True).select(
+        *_MESSAGE,
         "conversation.conv_id",
         F.when(answers, F.col("call_place")).otherwise(place).alias("anchor"),
-        "place",
         "role",
         "call_id",
         errors.alias("errors"),
-        "json",
-    )
-    numbered = scan_groups(placed, ["conv_id"], lambda rows, scan: scan(rows, ["anchor", "place"], number=position()))
-    return numbered.select(
-        "conv_id", (F.col("number") - 1).alias("position"), "place.turn", "role", "call_id", "errors", "json"
-    )
-
-
-def serialise_conversations(messages: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
-    """Linked messages as ``{"messages":[...]}``, with sorted keys and no spare white space, and their counts.
-
-    There is a row per ``conv_id`` and ``part``. A conversation has further parts, from 1, only if it is longer than
-    ``messages_per_part``, so no row grows without bound.
-    """
-    in_order = F.array_sort(F.collect_list(F.struct("position", "json", "errors")))
-    parts = messages.groupBy("conv_id", F.floor(F.col("position") / messages_per_part).alias("part")).agg(
-        in_order.alias("messages"), F.count(F.when(F.col("role") == "assistant", F.col("call_id"))).alias("n_calls")
-    )
-    return parts.select(
-        "conv_id",
-        "part",
-        F.size("messages").alias("n_messages"),
-        "n_calls",
-        F.flatten("messages.errors").alias("errors"),
-        F.concat(F.lit('{"messages":['), F.array_join("messages.json", ","), F.lit("]}")).alias("json"),
     )
+    return scan_groups(placed, ["conv_id"], lambda rows, scan: scan(rows, ["anchor", "place"], number=position()))
 
 
 def _messages(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """Turns split into messages, each with its ``place`` in its ``conversation`` and the errors it has by itself."""
     role, text, body = F.col("role"), F.col("text"), F.col("body")
     may_use_tools = role.isin("assistant", "tool") & text.rlike(r"^\s*\{")
-    parsed = turns.select("conv_id", "turn", "role", "text").distinct()
+    parsed = turns.select("conv_id", "turn", "role", "text")
     parsed = parsed.withColumn("body", F.when(may_use_tools, F.try_parse_json(text)))
     calls = F.when(role == "assistant", F.try_variant_get(body, "$.tool_calls", f"array<{_CALL}>"))
     answered_id = F.when(role == "tool", F.try_variant_get(body, "$.tool_call_id", "string"))
