@@ -11,7 +11,7 @@ from tillroll.storage.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*,2]",  # A failed task is tried once more, as on a cluster.
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
