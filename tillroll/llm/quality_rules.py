@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import arrays
 from tillroll.llm.arrays import Lists
 from tillroll.llm.frames import boxed, join_decisions
-from tillroll.llm.tasks import slices, supply_library
+from tillroll.llm.tasks import prepare_workers, slices
 from tillroll.storage.scratch import materialize
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -121,7 +121,7 @@ def estimate_prior(counts: DataFrame) -> BetaPrior:
 
 def _measure(rows: DataFrame) -> DataFrame:
     """Replace the column ``text`` with its signals."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf(", ".join(f"{name} long" for name in SIGNALS))
     def signals(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

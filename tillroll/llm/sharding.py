@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import boxed, unboxed
-from tillroll.llm.tasks import supply_library
+from tillroll.llm.tasks import prepare_workers
 from tillroll.operators.ordered_scan import block_scan, position
 
 # The multiplier of the paper's linear congruential generator.
@@ -37,7 +37,7 @@ def with_shard(rows: DataFrame, key: str, shards: int, name: str = "shard") -> D
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf("int")
     def shard_of(hashes: pa.Array) -> pa.Array:

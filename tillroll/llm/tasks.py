@@ -22,12 +22,26 @@ from tillroll.storage import files, scratch
 # NumPy needs about thirty times a text's size in working memory, and is fastest while that stays in cache.
 SLICE_BYTES = 1024 * 1024
 
+BATCH_BYTES = 4 * SLICE_BYTES
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, Any]
 
 _supplied_contexts = WeakSet()
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready to run this package's Python code in tasks.
+
+    Unless the session sets a size of its own, Arrow batches are kept small. Spark's default lets them grow to 64 MB,
+    of which the JVM and every Python worker each hold several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Make the library importable on executors that do not have it installed. Only the first call does anything."""
     if spark.sparkContext in _supplied_contexts:
         return
@@ -55,20 +69,21 @@ def map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, max_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Apply ``work`` to slices of ``rows`` with a bounded amount of ``text``. It returns the columns of ``schema``."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], max_bytes):
                 yield pa.RecordBatch.from_pydict(work(batch[part]), result_schema)
+        pa.default_memory_pool().release_unused()  # The worker lives on, and would keep its peak.
 
     return rows.mapInArrow(in_slices, schema)
 
 
 def map_groups(rows: DataFrame, key: Sequence[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to each group, whose size the caller has bounded. It returns the columns of ``schema``."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def on_group(group: pa.Table) -> pa.Table:
@@ -81,7 +96,7 @@ def stream_records(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str
 ) -> DataFrame:
     """Apply ``work`` to each partition as a stream. It yields one tuple per result row, such as a file's records."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batch(records: list[tuple]) -> pa.RecordBatch:
