@@ -9,8 +9,9 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, WORD, tokenizer_path
 from tillroll.llm import arrays, tasks, tokens
 
-AWKWARD_CHARACTERS = " \n\t\r'abs1.éß\u00a0\u0085\u1680\u2003\u3000\x00\x1c😀"
-AWKWARD_TEXTS = st.lists(st.none() | st.text(AWKWARD_CHARACTERS, max_size=90), max_size=6)
+AWKWARD_CHARACTERS = " \n\t\r'abs1.,#éß\u00a0\u0085\u1680\u2003\u3000\x00\x1c😀"
+AWKWARD_PARTS = st.lists(st.sampled_from([*AWKWARD_CHARACTERS, "\n\n", "<|endoftext|>"]), max_size=90)
+AWKWARD_TEXTS = st.lists(st.none() | AWKWARD_PARTS.map("".join), max_size=6)
 
 
 @settings(database=None, deadline=None)
@@ -44,7 +45,7 @@ def assert_same_ids(encoders, texts):
     assert ids == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
-@settings(database=None, deadline=None, max_examples=300)
+@settings(database=None, deadline=None, max_examples=1000)
 @given(AWKWARD_TEXTS)
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoders, texts):
     assert_same_ids(encoders, texts)

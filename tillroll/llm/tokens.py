@@ -1,7 +1,8 @@
 """Token ids for whole texts, from a vocabulary file of the tokenizers library.
 
-A byte-level BPE never merges across the space that begins a word. So a text is cut there, each distinct word is
-given to the tokenizer once, and the ids are copied to its other occurrences. The result is the tokenizer's own.
+A byte-level BPE never merges a word with the white space or the punctuation after it. So a text is cut there, each
+distinct word is given to the tokenizer once, and the ids are copied to its other occurrences. The result is the
+tokenizer's own.
 """
 
 import json
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ SLICE_BYTES = 4 * 1024 * 1024
 _MAX_REMEMBERED_BYTES = 32 * 1024 * 1024
 _TEXTS_PER_CALL = 256
 
+_GAPS, _MARKS = " \n", "!#$%&)*,.:;?"
+_IS_GAP, _IS_MARK, _IS_LETTER = (np.isin(range(256), list(some.encode())) for some in (_GAPS, _MARKS, ascii_letters))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -73,7 +78,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Lists:
         if not self._encodes_words_apart:
             return self._ask_tokenizer(texts.fill_null(""))
-        words, first_words = _cut_before_words(utf8(texts))
+        words, first_words = _cut_into_words(utf8(texts))
         words = words.dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices.to_numpy())
         return Lists(ids.values, ids.offsets[first_words])
@@ -105,26 +110,31 @@ class Encoder:
 
 def _encodes_words_apart(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
-    spans_spaces = any(
-        " " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"]
+    would_cut_a_token = any(
+        {*token["content"]} & {*_GAPS, *_MARKS} or token["lstrip"] or token["rstrip"] or token["single_word"]
+        for token in definition["added_tokens"]
     )
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition["normalizer"] or definition["model"].get("dropout"))
-        and not spans_spaces
+        and not would_cut_a_token
     )
 
 
-def _cut_before_words(texts: Lists) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that is surely followed by no white space, and each text's first piece."""
+def _cut_into_words(texts: Lists) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of the texts, and each text's first one.
+
+    A piece begins at a gap that surely follows no white space, or at a mark that follows a letter.
+    """
     data = texts.values
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    following = data[spaces + 1]
-    # In UTF-8, the white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
-    begins_word = (following > 0x20) & (following != 0xC2) & ((following < 0xE1) | (following > 0xE3))
+    places = np.flatnonzero((_IS_GAP | _IS_MARK)[data])
+    last, second_last, third_last = (data.take(places - back, mode="clip") for back in (1, 2, 3))
+    # In UTF-8, white space beyond ASCII is two bytes from C2, or three bytes from E1, E2 or E3.
+    ends_word = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[begins_word]] = is_cut[texts.offsets] = True
+    is_cut[places] = np.where(_IS_GAP[data[places]], ends_word, _IS_LETTER[last])
+    is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words, np.searchsorted(cuts, texts.offsets)
