@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from tests.support import by_key, executed_plan, frame_of, records, values
 from tillroll.llm import tool_calls
 from tillroll.llm.json_schema import violations
-from tillroll.llm.tool_calls import link_tool_calls, serialise_conversations
+from tillroll.llm.tool_calls import format_conversations, link_tool_calls, serialise_conversations
 from tillroll.operators import skew
 from tillroll.storage.scratch import materialize
 
@@ -161,6 +161,25 @@ def test_a_huge_conversation_is_ordered_in_blocks_and_written_in_parts(spark, wr
         answered.add(made["id"])
 
 
+def test_formatting_shuffles_the_turns_once_for_all_its_hash_joins(spark):
+    said = materialize(conversation(spark, calling(call("b", "a"), call("a")), result("a"), result("b")), "turns")
+    plan = executed_plan(format_conversations(said, TOOLS)).partition("== Initial Plan ==")[0]
+    assert (plan.count("- Exchange "), plan.count("ShuffledHashJoin")) == (1, 4)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_conversation_is_formatted_alike_in_a_bucket_and_spread_out(spark, writer, monkeypatch):
+    def any_turn():
+        calls = [call(writer.choice([*"abcdefgh", None]), *writer.sample("abcdefghi", at)) for at in range(3)]
+        return writer.choice([calling(*calls), result(writer.choice("abcdefghi")), ("user", writer.line())])
+
+    rows = [(conv_id, writer.randrange(30), *any_turn()) for conv_id in [None] * 60 + [1] * 60 + [2] * 9]
+    said, columns = turns(spark, rows + rows[::3]), ("conv_id", "part", "n_calls", "errors", "json")
+    in_buckets = values(serialise_conversations(link_tool_calls(said, TOOLS), 25), *columns)
+    monkeypatch.setattr(skew, "HEAVY_FROM_ROWS", 50)
+    assert values(format_conversations(said, TOOLS, 25), *columns) == in_buckets
+
+
 def test_no_turns_give_no_rows_and_no_step_runs_python(spark, monkeypatch):
     plans = []
 

@@ -7,21 +7,30 @@ A turn has ``conv_id``, ``turn``, ``role`` and ``text``. Two kinds of turn have
 
 Each call becomes a message that follows the calls it depends on and is directly followed by its result. Faults are
 reported on the message and nothing is dropped for them. Everything here is a built-in Spark function.
+
+Turns are shuffled once, into buckets of whole conversations, and every join and sort after that stays inside a
+bucket. A conversation that is too long for one task takes the same steps, but spread over many tasks.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.json_schema import Schema, finding, violations
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.ordered_scan import position, scan_groups
+from tillroll.operators.ordered_scan import Scanner, block_scan, position, window_scan
+from tillroll.operators.skew import Transform, route_by_weight, shuffle_partitions
 from tillroll.storage.scratch import materialize
 
 MESSAGES_PER_PART = 512
 
-_MESSAGE = ["conversation", "place"]
+# Spark leaves rows in their bucket for any join, window or aggregate that has the bucket among its keys.
+_CONVERSATION = ["bucket", "conversation"]
+_MESSAGE = [*_CONVERSATION, "place"]
+_CALL_ID = [*_CONVERSATION, "call_id"]
+
 _CALL = "struct<id: string, name: string, arguments: string, depends_on: array<string>>"
 
 
@@ -39,13 +48,8 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     turn number are all kept, in the order of their hashes, and a null turn comes first. Rows without a ``conv_id``
     form one conversation. Other columns are ignored.
     """
-    messages = materialize(_messages(turns, tools), "messages")
-    # Linking and ordering need no content, so that is shuffled only once, to its position.
-    outline = materialize(messages.drop("json").dropDuplicates(_MESSAGE), "outline")
-    contents = messages.select(*_MESSAGE, "json").dropDuplicates(_MESSAGE)
-    return contents.join(_linked_and_numbered(outline), _MESSAGE).select(
-        "conv_id", (F.col("number") - 1).alias("position"), "place.turn", "role", "call_id", "errors", "json"
-    )
+    columns = ("conversation.conv_id", "position", "place.turn", "role", "call_id", "errors", "json")
+    return _link(turns, tools, lambda messages: messages.select(*columns))
 
 
 def serialise_conversations(messages: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
@@ -54,12 +58,40 @@ def serialise_conversations(messages: DataFrame, messages_per_part: int = MESSAG
     There is a row per ``conv_id`` and ``part``. A conversation has further parts, from 1, only if it is longer than
     ``messages_per_part``, so no row grows without bound.
     """
+    return _serialise(messages.withColumn("conversation", _conversation()), ["conversation"], messages_per_part)
+
+
+def format_conversations(
+    turns: DataFrame, tools: Mapping[str, Schema], messages_per_part: int = MESSAGES_PER_PART
+) -> DataFrame:
+    """What ``serialise_conversations`` makes of ``link_tool_calls``, without a shuffle between the two."""
+    return _link(turns, tools, lambda messages: _serialise(messages, _CONVERSATION, messages_per_part))
+
+
+def _link(turns: DataFrame, tools: Mapping[str, Schema], finish: Transform) -> DataFrame:
+    """Apply ``finish`` to the linked and numbered messages while they still lie in their buckets."""
+    buckets = shuffle_partitions(turns.sparkSession)
+
+    def in_buckets(some: DataFrame) -> DataFrame:
+        messages = _messages(some.repartitionById(buckets, "bucket"), tools)
+        return finish(_linked_and_numbered(messages, partial(window_scan, group_by=_CONVERSATION)))
+
+    def spread_out(some: DataFrame) -> DataFrame:
+        messages = materialize(_messages(some, tools), "messages")
+        return finish(_linked_and_numbered(messages, partial(block_scan, group_by=_CONVERSATION)))
+
+    # A key that could be null would give one side of each join a filter, and with it a shuffle, of its own.
+    bucket = F.coalesce(F.pmod(F.hash("conv_id"), F.lit(buckets)), F.lit(0)).alias("bucket")
+    return route_by_weight(turns.select(bucket, "conv_id", "turn", "role", "text"), ["conv_id"], in_buckets, spread_out)
+
+
+def _serialise(messages: DataFrame, conversation: Sequence[str], messages_per_part: int) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("position", "json", "errors")))
-    parts = messages.groupBy("conv_id", F.floor(F.col("position") / messages_per_part).alias("part")).agg(
+    parts = messages.groupBy(*conversation, F.floor(F.col("position") / messages_per_part).alias("part")).agg(
         in_order.alias("messages"), F.count(F.when(F.col("role") == "assistant", F.col("call_id"))).alias("n_calls")
     )
     return parts.select(
-        "conv_id",
+        "conversation.conv_id",
         "part",
         F.size("messages").alias("n_messages"),
         "n_calls",
@@ -68,62 +100,72 @@ def serialise_conversations(messages: DataFrame, messages_per_part: int = MESSAG
     )
 
 
-def _linked_and_numbered(messages: DataFrame) -> DataFrame:
-    links = materialize(_links(messages), "links")
-    tool_use = F.col("call_id").isNotNull()
-    linked = lookup_join(messages.where(tool_use), links.hint("shuffle_hash"), ["conversation", "call_id"])
-    checked = linked.join(materialize(_unmet_dependencies(messages, links), "unmet"), _MESSAGE, "left")
+def _linked_and_numbered(messages: DataFrame, scan: Scanner) -> DataFrame:
+    calls = _first_calls(messages)
+    # Messages without an id match nothing. The salt keeps those of a long conversation from meeting in one task.
+    salt = F.when(F.col("call_id").isNull(), F.hash("place")).otherwise(0)
+    links = _links(messages, calls).withColumn("salt", F.lit(0))
+    linked = _hash_join(messages.dropDuplicates(_MESSAGE).withColumn("salt", salt), links, [*_CALL_ID, "salt"])
+    checked = _hash_join(linked, _unmet_dependencies(messages, calls), _MESSAGE)
 
     is_call, is_result, place = F.col("kind") == "call", F.col("kind") == "result", F.col("place")
     owns_id, answers = is_call & (place == F.col("call_place")), is_result & (place == F.col("result_place"))
     follows_call = F.coalesce(place > F.col("call_place"), F.lit(False))
     errors = F.concat(
         "errors",
-        finding(is_call & ~tool_use, "missing id"),
+        finding(is_call & F.col("call_id").isNull(), "missing id"),
         finding(is_call & ~owns_id, "repeated id"),
         finding(owns_id & F.col("result_place").isNull(), "no result"),
         finding(F.col("is_unmet"), "unmet dependency"),
         finding(is_result & ~follows_call, "no earlier call"),
         finding(is_result & follows_call & ~answers, "repeated result"),
     )
-    placed = checked.unionByName(messages.where(~tool_use), allowMissingColumns=True).select(
-        *_MESSAGE,
-        "conversation.conv_id",
-        F.when(answers, F.col("call_place")).otherwise(place).alias("anchor"),
-        "role",
-        "call_id",
-        errors.alias("errors"),
-    )
-    return scan_groups(placed, ["conv_id"], lambda rows, scan: scan(rows, ["anchor", "place"], number=position()))
+    anchor = F.when(answers, F.col("call_place")).otherwise(place).alias("anchor")
+    placed = checked.select(*_MESSAGE, anchor, "role", "call_id", errors.alias("errors"), "json")
+    return scan(placed, ["anchor", "place"], number=position()).withColumn("position", F.col("number") - 1)
 
 
 def _messages(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """Turns split into messages, each with its ``place`` in its ``conversation`` and the errors it has by itself."""
-    role, text, body = F.col("role"), F.col("text"), F.col("body")
+    role, content, answered_id, is_call = F.col("role"), F.col("content"), F.col("answered_id"), F.col("rank") > 0
+    arguments = F.when(is_call, F.try_parse_json(F.coalesce("arguments", F.lit("{}"))))
+    steps = _steps(turns).withColumn("parsed", arguments)
+    spoken = _json_object(content=content, role=role, tool_call_id=answered_id)
+    return steps.select(
+        "bucket",
+        _conversation().alias("conversation"),
+        F.struct("turn", "tie", "rank").alias("place"),
+        "role",
+        F.when(is_call, "call").when(role == "tool", "result").otherwise("text").alias("kind"),
+        F.when(is_call, F.col("id")).otherwise(answered_id).alias("call_id"),
+        "depends_on",
+        F.when(is_call, _call_errors(tools)).otherwise(F.array()).alias("errors"),
+        F.when(is_call, _json_object(role=role, tool_calls=F.array(_canonical_call()))).otherwise(spoken).alias("json"),
+    )
+
+
+def _steps(turns: DataFrame) -> DataFrame:
+    """A row of ``rank`` 0 for what a turn says, unless it only calls, and then one for each call."""
+    role, text, body, calls = F.col("role"), F.col("text"), F.col("body"), F.col("calls")
     may_use_tools = role.isin("assistant", "tool") & text.rlike(r"^\s*\{")
-    parsed = turns.select("conv_id", "turn", "role", "text")
-    parsed = parsed.withColumn("body", F.when(may_use_tools, F.try_parse_json(text)))
-    calls = F.when(role == "assistant", F.try_variant_get(body, "$.tool_calls", f"array<{_CALL}>"))
-    answered_id = F.when(role == "tool", F.try_variant_get(body, "$.tool_call_id", "string"))
-    tie = F.xxhash64(role, text, text.isNull())
-    parsed = parsed.withColumns({"calls": calls, "answered_id": answered_id, "tie": tie})
-
-    has_calls = F.coalesce(F.array_size("calls") > 0, F.lit(False))
-    is_structured = F.col("calls").isNotNull() | F.col("answered_id").isNotNull()
-    content = F.when(is_structured, F.try_variant_get(body, "$.content", "string")).otherwise(text)
-    spoken = parsed.where(~has_calls | content.isNotNull()).select(
-        *_identity(F.lit(-1)),
-        F.when(role == "tool", "result").otherwise("text").alias("kind"),
-        F.col("answered_id").alias("call_id"),
-        F.array().cast("array<string>").alias("errors"),
-        _json_object(content=content, role=role, tool_call_id=F.col("answered_id")).alias("json"),
+    parsed = turns.withColumn("body", F.when(may_use_tools, F.try_parse_json(text))).withColumns(
+        {
+            "calls": F.when(role == "assistant", F.try_variant_get(body, "$.tool_calls", f"array<{_CALL}>")),
+            "answered_id": F.when(role == "tool", F.try_variant_get(body, "$.tool_call_id", "string")),
+            "tie": F.xxhash64(role, text, text.isNull()),
+        }
     )
-    return spoken.unionByName(_call_messages(parsed.where(has_calls), tools), allowMissingColumns=True)
+    is_structured = calls.isNotNull() | F.col("answered_id").isNotNull()
+    content = F.when(is_structured, F.try_variant_get(body, "$.content", "string")).otherwise(text)
+    parsed = parsed.withColumns({"content": content, "has_calls": F.coalesce(F.array_size(calls) > 0, F.lit(False))})
+    steps = F.concat(F.array(F.lit(None)), F.coalesce(_in_dependency_order(calls), F.array()))
+    split = parsed.select("*", F.posexplode(steps).alias("rank", "step"))
+    is_message = (F.col("rank") > 0) | ~F.col("has_calls") | F.col("content").isNotNull()
+    return split.where(is_message).select("*", "step.call.*", "step.is_stuck")
 
 
-def _identity(rank: Column) -> list[Column]:
-    conversation = F.struct("conv_id").alias("conversation")  # Inside a struct, null equals null.
-    return [conversation, F.struct("turn", "tie", rank.alias("rank")).alias("place"), F.col("role")]
+def _conversation() -> Column:
+    return F.struct("conv_id")  # Inside a struct, null equals null.
 
 
 def _json_object(**members: Column) -> Column:
@@ -131,34 +173,25 @@ def _json_object(**members: Column) -> Column:
     return F.to_json(F.struct(*(members[name].alias(name) for name in sorted(members))), {"ignoreNullFields": "true"})
 
 
-def _call_messages(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    steps = F.posexplode(_in_dependency_order(F.col("calls"))).alias("rank", "step")
-    calls = turns.select("conv_id", "turn", "tie", "role", steps).select("*", "step.call.*")
-    calls = calls.withColumn("parsed", F.try_parse_json(F.coalesce("arguments", F.lit("{}"))))
-    name, arguments = F.col("name"), F.col("parsed")
+def _call_errors(tools: Mapping[str, Schema]) -> Column:
     against_schema = F.coalesce(
-        *(F.when(name == tool, violations(arguments, schema)) for tool, schema in tools.items()),
+        *(F.when(F.col("name") == tool, violations(F.col("parsed"), schema)) for tool, schema in tools.items()),
         F.array(F.lit("unknown tool")),
     )
-    errors = F.concat(
+    return F.concat(
         against_schema,
-        finding(arguments.isNull(), "arguments are not JSON"),
-        finding(F.col("step.is_stuck"), "circular dependency"),
+        finding(F.col("parsed").isNull(), "arguments are not JSON"),
+        finding(F.col("is_stuck"), "circular dependency"),
     )
-    call = F.struct(
-        F.coalesce(arguments, F.col("arguments").cast("variant")).alias("arguments"),
+
+
+def _canonical_call() -> Column:
+    return F.struct(
+        F.coalesce("parsed", F.col("arguments").cast("variant")).alias("arguments"),
         F.when(F.size("depends_on") > 0, F.array_sort(F.array_distinct("depends_on"))).alias("depends_on"),
         "id",
         "name",
     )
-    return calls.select(
-        *_identity(F.col("rank")),
-        F.lit("call").alias("kind"),
-        F.col("id").alias("call_id"),
-        errors.alias("errors"),
-        _json_object(role=F.col("role"), tool_calls=F.array(call)).alias("json"),
-        "depends_on",
-    )
 
 
 def _in_dependency_order(calls: Column) -> Column:
@@ -186,19 +219,24 @@ def _in_dependency_order(calls: Column) -> Column:
     return F.aggregate(calls, state(F.slice(calls, 1, 0), calls), release, finish)
 
 
-def _links(messages: DataFrame) -> DataFrame:
+def _hash_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    return lookup_join(rows, lookup.hint("shuffle_hash"), key)
+
+
+def _first_calls(messages: DataFrame) -> DataFrame:
+    named = messages.where((F.col("kind") == "call") & F.col("call_id").isNotNull())
+    return named.groupBy(*_CALL_ID).agg(F.min("place").alias("call_place"))
+
+
+def _links(messages: DataFrame, calls: DataFrame) -> DataFrame:
     """Per ``conversation`` and ``call_id``: the ``call_place`` and, if it was answered, the ``result_place``."""
-    key = ["conversation", "call_id"]
-    named = messages.where(F.col("call_id").isNotNull())
-    calls = named.where(F.col("kind") == "call").groupBy(*key).agg(F.min("place").alias("call_place"))
-    paired = lookup_join(named.select(*key, "kind", "place"), calls.hint("shuffle_hash"), key, "inner")
+    named = messages.where(F.col("call_id").isNotNull()).select(*_CALL_ID, "kind", "place")
     answer = F.when((F.col("kind") == "result") & (F.col("place") > F.col("call_place")), F.col("place"))
-    return paired.groupBy(*key, "call_place").agg(F.min(answer).alias("result_place"))
+    return _hash_join(named, calls, _CALL_ID).groupBy(*_CALL_ID, "call_place").agg(F.min(answer).alias("result_place"))
 
 
-def _unmet_dependencies(messages: DataFrame, links: DataFrame) -> DataFrame:
-    needs = messages.select("conversation", "place", F.explode("depends_on").alias("call_id"))
-    resolved = lookup_join(needs, links.hint("shuffle_hash"), ["conversation", "call_id"])
+def _unmet_dependencies(messages: DataFrame, calls: DataFrame) -> DataFrame:
+    needs = messages.select(*_MESSAGE, F.explode("depends_on").alias("call_id"))
     in_later_turn = F.col("call_place").dropFields("rank") > F.col("place").dropFields("rank")
-    unmet = resolved.where(F.col("call_place").isNull() | in_later_turn)
-    return unmet.select("conversation", "place", F.lit(True).alias("is_unmet")).distinct()
+    unmet = _hash_join(needs, calls, _CALL_ID).where(F.col("call_place").isNull() | in_later_turn)
+    return unmet.select(*_MESSAGE, F.lit(True).alias("is_unmet")).distinct()
