@@ -1,6 +1,7 @@
 """Incremental jobs: what they pick up, and that slices, repeats and stops do not change the outcome."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -146,3 +147,17 @@ def test_a_second_run_takes_in_what_the_extract_has_gained(spark, make_input, wa
     job(spark, folder, warehouse.folder)
     add_part(folder, "raw_orders", [order("added", "2017-01-01"), order("new", status="created")])
     assert_matches_sql(job(spark, folder, warehouse.folder), job.__name__, folder)
+
+
+@pytest.mark.parametrize("job", [jobs.order_updates_merge, jobs.customer_totals_incremental, stream_fct_orders_upsert])
+def test_a_corrected_extract_changes_the_orders_that_no_update_has_set(spark, make_input, warehouse, job):
+    accounts = [account("a1", "u1"), account("a2", "u2"), account("a3", "u3")]
+    first = [*EXTRACT, order("moved", "2017-01-01", "a2")]
+    folder = make_input(raw_orders=first, raw_order_updates=FEED[2:], raw_customers=accounts)
+    job(spark, folder, warehouse.folder)
+
+    corrected = [EXTRACT[0], order("recent", None), order("newest", "2016-12-01"), order("moved", "2017-06-01", "a3")]
+    (part,) = Path(folder, "raw_orders.parquet").glob("*.parquet")
+    (corrected_part,) = Path(make_input(raw_orders=corrected), "raw_orders.parquet").glob("*.parquet")
+    part.write_bytes(corrected_part.read_bytes())
+    assert_matches_sql(job(spark, folder, warehouse.folder), job.__name__, folder)

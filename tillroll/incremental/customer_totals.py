@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import rules
 from tillroll.functions.dates import local_time, month_of
 from tillroll.functions.money import money_sum
-from tillroll.incremental.order_state import VERSION, Extract, newer_updates, unversioned
+from tillroll.incremental.order_state import VERSION, Extract, newer_updates, revised_by_extract, unversioned
 from tillroll.models.marketplace import Marketplace
 from tillroll.models.orders import PERSON
 from tillroll.operators.joins import bloom_filtered, lookup_join
@@ -49,15 +49,16 @@ class CustomerTotals:
         self.ledger = warehouse.table("state.customer_totals_ledger", ["order_id"], month_of("order_purchased_at"))
 
     def take_extract(self, extract: Extract) -> None:
-        """Start from the order extract, or add the orders that it has gained since the last run."""
+        """Start from the order extract, or take the orders that it has gained or corrected since the last run."""
         if not self.ledger.exists():
             entries = unversioned(self._market.enriched_orders.select(*_CONTRIBUTION))
             ledger = self.ledger.draft_replace(entries, extract.receipt)
             self.totals.replace(lifetime_totals(ledger.read()))
             ledger.publish()
         elif extract.is_new_to(self.ledger):
-            nobody = F.struct(F.lit(None).cast("string").alias(PERSON))
-            self._enter(extract.missing_from(self.ledger).withColumn("replaced", nobody), extract.receipt)
+            entries = self._market.with_raw(raw_orders=extract.orders).enriched_orders.select(*_CONTRIBUTION)
+            revised = revised_by_extract(self.ledger, entries).select("order_id", "replaced")
+            self._enter(extract.orders.join(revised, "order_id"), extract.receipt)
 
     def catch_up(self, feed: DataFrame, batch_ends: Sequence[datetime] = ()) -> None:
         """Apply the feed in batches by arrival: one before each of ``batch_ends``, then one for the rest.

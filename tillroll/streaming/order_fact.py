@@ -2,26 +2,23 @@
 
 from pyspark.sql import functions as F
 
-from tillroll.incremental.order_state import Extract, winning_updates
+from tillroll.incremental.order_state import Extract, revised_by_extract, winning_updates
 from tillroll.models.marts import ORDER_FACT, stamped
-from tillroll.storage.scratch import materialize, temporary_copies
 from tillroll.storage.table import Table
 from tillroll.streaming.runner import Batch, StreamRunner
 
 
 def maintain_order_fact(runner: StreamRunner) -> Table:
-    """Add the orders that are new in the extract, and replace each order's row with its newest update.
+    """Take the orders that are new or corrected in the extract, and replace each order's row with its newest update.
 
     The stream's state holds each order's winning update, so a late, older one changes nothing.
     """
     fact = runner.warehouse.table("live.fct_orders", [ORDER_FACT.key], ORDER_FACT.partition_by)
     if (extract := Extract.of(runner.source)).is_new_to(fact):
-        with temporary_copies():
-            market = runner.static_tables()
-            if fact.exists():
-                market = market.for_batch(materialize(extract.missing_from(fact), "new-orders"))
-            added = stamped(market.order_fact).withColumn("update_id", F.lit(None).cast("bigint"))
-            fact.upsert(added, notes=extract.receipt)
+        orders = runner.static_tables().with_raw(raw_orders=extract.orders).order_fact
+        if fact.exists():
+            orders = revised_by_extract(fact, orders).drop("replaced")
+        fact.upsert(stamped(orders).withColumn("update_id", F.lit(None).cast("bigint")), notes=extract.receipt)
 
     def apply(batch: Batch) -> None:
         rows = stamped(runner.static_tables().for_batch(batch.rows).order_fact)
