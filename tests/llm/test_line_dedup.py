@@ -80,6 +80,15 @@ def test_popular_passages_and_copies_go_while_a_lone_line_of_boilerplate_stays(s
     assert remaining == dict(enumerate([texts[0], *own[1:40], *texts[40:81]]))
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_very_long_document_is_aligned_with_thousands_of_short_ones_on_either_side(spark, writer):
+    passages = [writer.text(5) for _ in range(6_000)]
+    taken, lent = passages[:3_000], passages[3_000:]
+    texts = [*taken, "\n".join(passages), *(f"{number}\n{passage}" for number, passage in enumerate(lent))]
+    remaining = by_key(dedup_lines(documents(spark, texts)), "doc_id", "text")
+    assert remaining == dict(enumerate([*taken, "\n".join(lent), *map(str, range(len(lent)))]))
+
+
 def test_odd_rows_stay_as_they_are_with_all_their_columns(spark, writer):
     many_lines = "\n".join(f"line {number}" for number in range(50_000))
     kept = [*enumerate(ODD_TEXTS), (3, "one"), (20, many_lines), (21, "a lesser text"), (22, ""), (None, many_lines)]

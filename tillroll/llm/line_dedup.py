@@ -3,7 +3,9 @@
 A document is paired with the first holder of each of its lines, so it has at most one partner per line however
 many documents share that line. A pair overlaps if it shares a rare line, or so much of common ones that it cannot
 be chance. Overlapping pairs are aligned by patience diff, and the later document loses their common blocks.
-Only line hashes travel until the texts are cut at the end.
+
+Only line hashes travel until the texts are cut at the end. The shorter document of a pair is sent to the longer one,
+so a very long document with many partners costs their lengths, and not its own for each of them.
 """
 
 from collections.abc import Iterator
@@ -15,11 +17,15 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import Lists
 from tillroll.llm.frames import boxed, join_decisions, one_row_per_id
-from tillroll.llm.patience import common_blocks
+from tillroll.llm.patience import Lines, common_blocks
 from tillroll.llm.tasks import stream_records
 from tillroll.operators.joins import lookup_join
 from tillroll.storage.scratch import materialize, temporary_copies
 
+# A document meets its partners in groups of about this many lines, so that a popular one is shared among tasks.
+LINES_PER_GROUP = 20_000
+_LINES_PER_PAIR = 100
+
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -57,9 +63,8 @@ def copied_lines(documents: DataFrame, overlap: Overlap = Overlap()) -> DataFram
     """For each ``doc_id`` that loses lines: its ``text_hash``, ``removed_lines`` and ``copied_from``."""
     with temporary_copies() as keep:
         lines = materialize(_line_hashes(one_row_per_id(documents, "doc_id", "text")), "lines")
-        earlier = lines.select(F.col("doc_id").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
-        pairs = lookup_join(_overlapping_pairs(lines, overlap).join(lines, "doc_id"), earlier, ["earlier"], "inner")
-        per_document = _align(pairs, overlap).groupBy("doc_id", "text_hash")
+        meetings = _meetings(_overlapping_pairs(lines, overlap), lines)
+        per_document = _align(meetings, overlap).groupBy("doc_id", "text_hash")
         return keep(
             per_document.agg(
                 F.sort_array(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("removed_lines"),
@@ -98,18 +103,55 @@ def _overlapping_pairs(lines: DataFrame, overlap: Overlap) -> DataFrame:
     return pairs.agg((shares_rare_line | shares_much).alias("overlaps")).where("overlaps").drop("overlaps")
 
 
-def _align(pairs: DataFrame, overlap: Overlap) -> DataFrame:
+def _meetings(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rows of ``lines`` in runs: a host, the longer document of some pairs, and then a group of its shorter guests."""
+    own = lines.select("doc_id", F.struct(F.size("hashes").alias("n_lines"), "doc_id").alias("own"))
+    measured = lookup_join(pairs.join(own, "doc_id"), own.toDF("earlier", "other"), ["earlier"], "inner")
+    longer, shorter = F.greatest("own", "other"), F.least("own", "other")
+    visits = measured.select(longer["doc_id"].alias("host"), shorter.alias("guest")).select("host", "guest.*")
+    visits = materialize(visits, "visits")
+    n_groups = F.ceil(F.sum(F.col("n_lines") + _LINES_PER_PAIR) / LINES_PER_GROUP)
+    groups = visits.groupBy("host").agg(n_groups.alias("groups"))
+
+    guests = lookup_join(visits, groups, ["host"], "inner")
+    guests = guests.select("doc_id", "host", F.pmod(F.xxhash64("doc_id"), "groups").alias("group"))
+    every_group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
+    hosts = groups.select(F.col("host").alias("doc_id"), "host", every_group.alias("group"))
+    members = lookup_join(hosts.unionByName(guests), lines, ["doc_id"], "inner")
+    is_guest = F.col("doc_id") != F.col("host")
+    return members.repartition("host", "group").sortWithinPartitions("host", "group", is_guest)
+
+
+@dataclass(frozen=True)
+class _Document:
+    doc_id: int
+    text_hash: int
+    total: int
+    host: int
+    hashes: Lines
+    sizes: list[int]
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
+    for batch in batches:
+        hashes, sizes = Lists.from_arrow(batch["hashes"]), Lists.from_arrow(batch["sizes"])
+        for row, fields in enumerate(batch.select(["doc_id", "text_hash", "total", "host"]).to_pylist()):
+            yield _Document(**fields, hashes=Lines(hashes[row].tolist()), sizes=sizes[row].tolist())
+
+
+def _align(meetings: DataFrame, overlap: Overlap) -> DataFrame:
     def blocks_to_remove(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            later, earlier, sizes = (Lists.from_arrow(batch[name]) for name in ("hashes", "earlier_hashes", "sizes"))
-            for row, pair in enumerate(batch.select(["doc_id", "text_hash", "earlier"]).to_pylist()):
-                line_sizes = sizes[row].tolist()
-                least = min(overlap.min_block_bytes, sum(line_sizes))
-                blocks = common_blocks(later[row].tolist(), earlier[row].tolist())
-                if large := [block for block in blocks if sum(line_sizes[block.start : block.stop]) >= least]:
-                    yield *pair.values(), [line for block in large for line in block]
-
-    return stream_records(pairs, blocks_to_remove, "doc_id long, text_hash long, earlier long, lines array<int>")
+        for document in _documents(batches):
+            if document.doc_id == document.host:
+                host = document
+                continue
+            earlier, later = (host, document) if host.doc_id < document.doc_id else (document, host)
+            least = min(overlap.min_block_bytes, later.total)
+            blocks = common_blocks(later.hashes, earlier.hashes)
+            if large := [block for block in blocks if sum(later.sizes[block.start : block.stop]) >= least]:
+                yield later.doc_id, later.text_hash, earlier.doc_id, [line for block in large for line in block]
+
+    return stream_records(meetings, blocks_to_remove, "doc_id long, text_hash long, earlier long, lines array<int>")
 
 
 def _cut(documents: DataFrame, overlap: Overlap) -> DataFrame:

@@ -1,15 +1,37 @@
 """Patience diff: align two sequences of lines along those that occur exactly once in each."""
 
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Hashable, Sequence
+from functools import cached_property
 from itertools import pairwise
 
 Match = tuple[int, int]
 
 
+class Lines(tuple):
+    """Lines that remember their positions, so that every further alignment costs only the shorter side's length."""
+
+    @classmethod
+    def of(cls, lines: Sequence[Hashable]) -> "Lines":
+        return lines if isinstance(lines, cls) else cls(lines)
+
+    @cached_property
+    def _positions(self) -> dict[Hashable, list[int]]:
+        positions = {}
+        for at, line in enumerate(self):
+            positions.setdefault(line, []).append(at)
+        return positions
+
+    def only_position(self, line: Hashable, within: range) -> int | None:
+        """Where ``line`` stands, if it does so exactly once ``within`` these positions."""
+        positions = self._positions.get(line, ())
+        first = bisect_left(positions, within.start)
+        return positions[first] if bisect_left(positions, within.stop, first) == first + 1 else None
+
+
 def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
     """Pairs of positions that hold equal lines, ascending on both sides."""
+    left, right = Lines.of(left), Lines.of(right)
     matches = []
     gaps = [((-1, -1), (len(left), len(right)))]
     while gaps:
@@ -20,8 +42,7 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
         while i + 1 < end_i and j + 1 < end_j and left[end_i - 1] == right[end_j - 1]:
             end_i, end_j = end_i - 1, end_j - 1
             matches.append((end_i, end_j))
-        in_left, in_right = _unique_lines(left, i + 1, end_i), _unique_lines(right, j + 1, end_j)
-        if anchors := _longest_ascent([(at, in_right[line]) for line, at in in_left.items() if line in in_right]):
+        if anchors := _longest_ascent(_unique_in_both(left, range(i + 1, end_i), right, range(j + 1, end_j))):
             matches += anchors
             gaps += pairwise([(i, j), *anchors, (end_i, end_j)])
     return sorted(matches)
@@ -37,9 +58,11 @@ def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[r
     return blocks
 
 
-def _unique_lines(lines: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:
-    counts = Counter(lines[start:end])
-    return {lines[at]: at for at in range(start, end) if counts[lines[at]] == 1}
+def _unique_in_both(left: Lines, left_gap: range, right: Lines, right_gap: range) -> list[Match]:
+    shorter, gap = (left, left_gap) if len(left_gap) <= len(right_gap) else (right, right_gap)
+    lines = shorter[gap.start : gap.stop]
+    found = ((left.only_position(line, left_gap), right.only_position(line, right_gap)) for line in lines)
+    return sorted(match for match in found if None not in match)
 
 
 def _longest_ascent(matches: list[Match]) -> list[Match]:
