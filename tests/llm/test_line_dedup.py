@@ -9,7 +9,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import by_key, values
 from tillroll.llm import jobs
 from tillroll.llm.line_dedup import dedup_lines, drop_copied_lines
-from tillroll.llm.patience import align, common_blocks
+from tillroll.llm.patience import align, common_blocks, stray_blocks
 from tillroll.llm.tables import read_table
 
 
@@ -22,6 +22,11 @@ def longest_common_length(left, right):
     return row[-1]
 
 
+def large_blocks(lines, blocks):
+    least = min(40, len(b"".join(lines)))
+    return [block for block in blocks if sum(len(lines[at]) for at in block) >= least]
+
+
 def one_by_one(texts):
     """The same rules applied to the lines themselves, document after document."""
     lines = {doc_id: [line.strip() for line in text.encode().split(b"\n")] for doc_id, text in texts.items()}
@@ -34,9 +39,8 @@ def one_by_one(texts):
         for earlier in {min(holders[line]) for line in own if line} - {doc_id}:
             taken = {line for line in own if line and min(holders[line]) == earlier}
             if any(len(holders[line]) <= 16 for line in taken) or len(b"".join(taken)) >= min(200, total / 2):
-                for block in common_blocks(own, lines[earlier]):
-                    if sum(len(own[at]) for at in block) >= min(40, total):
-                        removed.update(block)
+                aligned = large_blocks(own, common_blocks(own, lines[earlier]))
+                removed.update(*aligned, *large_blocks(own, stray_blocks(own, lines[earlier], taken, aligned)))
         yield doc_id, "\n".join(line for at, line in enumerate(texts[doc_id].split("\n")) if at not in removed)
 
 
@@ -58,6 +62,15 @@ def test_repeated_lines_are_aligned_only_next_to_unique_ones():
     assert common_blocks("x--a-b--y--z", "p--a-b--q--r") == [range(1, 8)]
 
 
+@settings(database=None)
+@given(st.text("abcdef", max_size=20), st.text("abcdef", max_size=20))
+def test_aligned_and_stray_blocks_are_common_runs_that_cover_every_shared_line_once(left, right):
+    aligned = common_blocks(left, right)
+    blocks = aligned + stray_blocks(left, right, set(left), aligned)
+    assert all(left[block.start : block.stop] in right for block in blocks)
+    assert sorted(at for block in blocks for at in block) == [at for at, line in enumerate(left) if line in right]
+
+
 def test_the_job_matches_a_plain_version(spark, sample_dir):
     texts = by_key(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     assert by_key(jobs.deduplicated_lines(spark, sample_dir), "doc_id", "text") == dict(one_by_one(texts)) != texts
@@ -72,6 +85,19 @@ def test_the_later_document_loses_common_blocks_but_not_chance_lines(spark, writ
     }
 
 
+def test_passages_go_even_if_they_have_changed_places_or_are_repeated(spark, writer):
+    long, short, refrain, own = writer.text(7), writer.text(5), writer.line(60), writer.lines(11)
+    texts = [
+        [long, short],
+        [own[0], refrain, own[1], refrain, own[2]],
+        [own[3], short, own[4], long, own[5]],
+        [own[6], refrain, own[7]],
+        [own[8], short, own[9], short, own[10]],
+    ]
+    remaining = by_key(dedup_lines(documents(spark, ["\n".join(lines) for lines in texts])), "doc_id", "text")
+    assert remaining == dict(enumerate(map("\n".join, [*texts[:2], own[3:6], own[6:8], own[8:11]])))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_popular_passages_and_copies_go_while_a_lone_line_of_boilerplate_stays(spark, writer):
     passage, footer, own = writer.text(5), writer.line(), [writer.text(3) for _ in range(80)]

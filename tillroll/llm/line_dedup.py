@@ -3,6 +3,7 @@
 A document is paired with the first holder of each of its lines, so it has at most one partner per line however
 many documents share that line. A pair overlaps if it shares a rare line, or so much of common ones that it cannot
 be chance. Overlapping pairs are aligned by patience diff, and the later document loses their common blocks.
+Blocks that have changed places or are repeated, which an alignment leaves out, are grown from the shared lines.
 
 Only line hashes travel until the texts are cut at the end. The shorter document of a pair is sent to the longer one,
 so a very long document with many partners costs their lengths, and not its own for each of them.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import Lists
 from tillroll.llm.frames import boxed, join_decisions, one_row_per_id
-from tillroll.llm.patience import Lines, common_blocks
+from tillroll.llm.patience import Lines, common_blocks, stray_blocks
 from tillroll.llm.tasks import stream_records
 from tillroll.operators.joins import lookup_join
 from tillroll.storage.scratch import materialize, temporary_copies
@@ -42,8 +43,8 @@ def dedup_lines(documents: DataFrame, overlap: Overlap = Overlap()) -> DataFrame
     """Per row: ``doc_id``, the remaining ``text``, ``removed_lines`` from 0, and the ids they were ``copied_from``.
 
     Lines end at ``\\n`` and are compared without outer white space. The document with the smaller id is the earlier
-    one, so every line survives in its first holder. A lone line of boilerplate stays, as does a short block unless
-    it is the whole text, a block that has changed places with a longer one, and a line repeated within one text.
+    one, so every line survives in its first holder, however often it stands there. A lone line of boilerplate stays,
+    as does a short block unless it is the whole text.
 
     Null and blank texts, and rows without a ``doc_id``, stay as they are. Of rows that share an id, those with the
     greatest text are cut and the others stay. Other columns are ignored.
@@ -92,7 +93,10 @@ def _line_hashes(texts: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(lines: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``doc_id`` with the ``earlier`` documents that it overlaps. Half of a short text counts as much."""
+    """Each ``doc_id`` with the ``earlier`` documents that it overlaps. Half of a short text counts as much.
+
+    ``taken`` lists the lines whose first holder is ``earlier``, so each line of a document is in one list at most.
+    """
     each_line = lines.select("doc_id", "total", F.inline(F.arrays_zip("hashes", "sizes")).alias("hash", "size"))
     held = materialize(each_line.where(F.col("size") > 0).distinct(), "held-lines")
     holders = held.groupBy("hash").agg(F.count(F.lit(1)).alias("holders"), F.min("doc_id").alias("earlier"))
@@ -100,7 +104,8 @@ def _overlapping_pairs(lines: DataFrame, overlap: Overlap) -> DataFrame:
     shares_rare_line = F.min("holders") <= overlap.max_rare_holders
     shares_much = F.sum("size") >= F.least(F.lit(overlap.min_common_bytes), F.max("total") / 2)
     pairs = taken_over.where(F.col("earlier") < F.col("doc_id")).groupBy("doc_id", "earlier")
-    return pairs.agg((shares_rare_line | shares_much).alias("overlaps")).where("overlaps").drop("overlaps")
+    judged = pairs.agg((shares_rare_line | shares_much).alias("overlaps"), F.collect_list("hash").alias("taken"))
+    return judged.where("overlaps").drop("overlaps")
 
 
 def _meetings(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -108,16 +113,16 @@ def _meetings(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     own = lines.select("doc_id", F.struct(F.size("hashes").alias("n_lines"), "doc_id").alias("own"))
     measured = lookup_join(pairs.join(own, "doc_id"), own.toDF("earlier", "other"), ["earlier"], "inner")
     longer, shorter = F.greatest("own", "other"), F.least("own", "other")
-    visits = measured.select(longer["doc_id"].alias("host"), shorter.alias("guest")).select("host", "guest.*")
-    visits = materialize(visits, "visits")
+    visits = measured.select(longer["doc_id"].alias("host"), shorter.alias("guest"), "taken")
+    visits = materialize(visits.select("host", "guest.*", "taken"), "visits")
     n_groups = F.ceil(F.sum(F.col("n_lines") + _LINES_PER_PAIR) / LINES_PER_GROUP)
     groups = visits.groupBy("host").agg(n_groups.alias("groups"))
 
     guests = lookup_join(visits, groups, ["host"], "inner")
-    guests = guests.select("doc_id", "host", F.pmod(F.xxhash64("doc_id"), "groups").alias("group"))
+    guests = guests.select("doc_id", "host", "taken", F.pmod(F.xxhash64("doc_id"), "groups").alias("group"))
     every_group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
     hosts = groups.select(F.col("host").alias("doc_id"), "host", every_group.alias("group"))
-    members = lookup_join(hosts.unionByName(guests), lines, ["doc_id"], "inner")
+    members = lookup_join(hosts.unionByName(guests, allowMissingColumns=True), lines, ["doc_id"], "inner")
     is_guest = F.col("doc_id") != F.col("host")
     return members.repartition("host", "group").sortWithinPartitions("host", "group", is_guest)
 
@@ -128,6 +133,7 @@ class _Document:
     text_hash: int
     total: int
     host: int
+    taken: list[int] | None
     hashes: Lines
     sizes: list[int]
 
@@ -135,10 +141,20 @@ class _Document:
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
     for batch in batches:
         hashes, sizes = Lists.from_arrow(batch["hashes"]), Lists.from_arrow(batch["sizes"])
-        for row, fields in enumerate(batch.select(["doc_id", "text_hash", "total", "host"]).to_pylist()):
+        for row, fields in enumerate(batch.select(["doc_id", "text_hash", "total", "host", "taken"]).to_pylist()):
             yield _Document(**fields, hashes=Lines(hashes[row].tolist()), sizes=sizes[row].tolist())
 
 
+def _copied_blocks(later: _Document, earlier: _Document, taken: list[int], overlap: Overlap) -> list[range]:
+    least = min(overlap.min_block_bytes, later.total)
+
+    def large(blocks: list[range]) -> list[range]:
+        return [block for block in blocks if sum(later.sizes[block.start : block.stop]) >= least]
+
+    aligned = large(common_blocks(later.hashes, earlier.hashes))
+    return aligned + large(stray_blocks(later.hashes, earlier.hashes, taken, aligned))
+
+
 def _align(meetings: DataFrame, overlap: Overlap) -> DataFrame:
     def blocks_to_remove(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for document in _documents(batches):
@@ -146,10 +162,8 @@ def _align(meetings: DataFrame, overlap: Overlap) -> DataFrame:
                 host = document
                 continue
             earlier, later = (host, document) if host.doc_id < document.doc_id else (document, host)
-            least = min(overlap.min_block_bytes, later.total)
-            blocks = common_blocks(later.hashes, earlier.hashes)
-            if large := [block for block in blocks if sum(later.sizes[block.start : block.stop]) >= least]:
-                yield later.doc_id, later.text_hash, earlier.doc_id, [line for block in large for line in block]
+            if blocks := _copied_blocks(later, earlier, document.taken, overlap):
+                yield later.doc_id, later.text_hash, earlier.doc_id, [line for block in blocks for line in block]
 
     return stream_records(meetings, blocks_to_remove, "doc_id long, text_hash long, earlier long, lines array<int>")
 

@@ -1,7 +1,7 @@
 """Patience diff: align two sequences of lines along those that occur exactly once in each."""
 
 from bisect import bisect_left
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 from functools import cached_property
 from itertools import pairwise
 
@@ -22,9 +22,12 @@ class Lines(tuple):
             positions.setdefault(line, []).append(at)
         return positions
 
+    def positions(self, line: Hashable) -> Sequence[int]:
+        return self._positions.get(line, ())
+
     def only_position(self, line: Hashable, within: range) -> int | None:
         """Where ``line`` stands, if it does so exactly once ``within`` these positions."""
-        positions = self._positions.get(line, ())
+        positions = self.positions(line)
         first = bisect_left(positions, within.start)
         return positions[first] if bisect_left(positions, within.stop, first) == first + 1 else None
 
@@ -58,6 +61,33 @@ def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[r
     return blocks
 
 
+def stray_blocks(
+    left: Sequence[Hashable], right: Sequence[Hashable], seeds: Iterable[Hashable], aligned: Iterable[range]
+) -> list[range]:
+    """The common runs that no alignment can hold, because they have changed places or are repeated.
+
+    Wherever ``left`` has one of ``seeds`` outside its ``aligned`` runs, a run grows in both directions for as long
+    as it agrees with the lines around that seed's first place in ``right``. No line is in two runs.
+    """
+    left, right = Lines.of(left), Lines.of(right)
+    blocks, covered = [], {at for block in aligned for at in block}
+
+    def agrees(i: int, j: int) -> bool:
+        return 0 <= i < len(left) and 0 <= j < len(right) and i not in covered and left[i] == right[j]
+
+    for at in sorted(at for seed in seeds if right.positions(seed) for at in left.positions(seed)):
+        if at in covered:
+            continue
+        start, stop, shift = at, at + 1, right.positions(left[at])[0] - at
+        while agrees(start - 1, start - 1 + shift):
+            start -= 1
+        while agrees(stop, stop + shift):
+            stop += 1
+        blocks.append(range(start, stop))
+        covered.update(blocks[-1])
+    return blocks
+
+
 def _unique_in_both(left: Lines, left_gap: range, right: Lines, right_gap: range) -> list[Match]:
     shorter, gap = (left, left_gap) if len(left_gap) <= len(right_gap) else (right, right_gap)
     lines = shorter[gap.start : gap.stop]
