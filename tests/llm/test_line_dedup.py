@@ -35,12 +35,11 @@ def one_by_one(texts):
         for line in own:
             holders[line].add(doc_id)
     for doc_id, own in lines.items():
-        total, removed = len(b"".join(own)), set()
+        removed = set()
         for earlier in {min(holders[line]) for line in own if line} - {doc_id}:
             taken = {line for line in own if line and min(holders[line]) == earlier}
-            if any(len(holders[line]) <= 16 for line in taken) or len(b"".join(taken)) >= min(200, total / 2):
-                aligned = large_blocks(own, common_blocks(own, lines[earlier]))
-                removed.update(*aligned, *large_blocks(own, stray_blocks(own, lines[earlier], taken, aligned)))
+            aligned = large_blocks(own, common_blocks(own, lines[earlier]))
+            removed.update(*aligned, *large_blocks(own, stray_blocks(own, lines[earlier], taken, aligned)))
         yield doc_id, "\n".join(line for at, line in enumerate(texts[doc_id].split("\n")) if at not in removed)
 
 
@@ -99,11 +98,23 @@ def test_passages_go_even_if_they_have_changed_places_or_are_repeated(spark, wri
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_popular_passages_and_copies_go_while_a_lone_line_of_boilerplate_stays(spark, writer):
+def test_popular_passages_footers_and_copies_stay_in_their_first_holder_only(spark, writer):
     passage, footer, own = writer.text(5), writer.line(), [writer.text(3) for _ in range(80)]
     texts = [f"{text}\n{passage}" for text in own[:40]] + [f"{text}\n{footer}" for text in own[40:]] + ["Hi\nall"] * 40
     remaining = by_key(drop_copied_lines(documents(spark, texts)), "doc_id", "text")
-    assert remaining == dict(enumerate([texts[0], *own[1:40], *texts[40:81]]))
+    assert remaining == dict(enumerate([texts[0], *own[1:40], texts[40], *own[41:], texts[80]]))
+
+
+def test_only_its_size_decides_whether_a_block_goes_however_many_documents_hold_it(spark, writer):
+    texts, expected = [], []
+    for holders in (2, 16, 17, 150):
+        for sizes in ([39], [40], [199], [19, 20], [20, 20], [60, 70]):
+            block = "\n".join("".join(writer.choices("abcdefgh", k=size)) for size in sizes)
+            own = [writer.text(4) for _ in range(holders)]
+            whole = [f"{text}\n{block}" for text in own]
+            texts += whole
+            expected += [whole[0], *own[1:]] if sum(sizes) >= 40 else whole
+    assert by_key(dedup_lines(documents(spark, texts)), "doc_id", "text") == dict(enumerate(expected))
 
 
 @pytest.mark.usefixtures("without_broadcasts")

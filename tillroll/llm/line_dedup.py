@@ -1,8 +1,7 @@
 """Removing the blocks of lines that a document has taken over from an earlier one.
 
 A document is paired with the first holder of each of its lines, so it has at most one partner per line however
-many documents share that line. A pair overlaps if it shares a rare line, or so much of common ones that it cannot
-be chance. Overlapping pairs are aligned by patience diff, and the later document loses their common blocks.
+many documents share that line. Every pair is aligned by patience diff, and the later document loses the common blocks.
 Blocks that have changed places or are repeated, which an alignment leaves out, are grown from the shared lines.
 
 Only line hashes travel until the texts are cut at the end. The shorter document of a pair is sent to the longer one,
@@ -32,10 +31,8 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 @dataclass(frozen=True)
 class Overlap:
-    """What makes two documents overlap, and a block worth removing. Sizes are UTF-8 bytes."""
+    """What makes a common block worth removing. Sizes are UTF-8 bytes."""
 
-    max_rare_holders: int = 16
-    min_common_bytes: int = 200
     min_block_bytes: int = 40
 
 
@@ -43,8 +40,8 @@ def dedup_lines(documents: DataFrame, overlap: Overlap = Overlap()) -> DataFrame
     """Per row: ``doc_id``, the remaining ``text``, ``removed_lines`` from 0, and the ids they were ``copied_from``.
 
     Lines end at ``\\n`` and are compared without outer white space. The document with the smaller id is the earlier
-    one, so every line survives in its first holder, however often it stands there. A lone line of boilerplate stays,
-    as does a short block unless it is the whole text.
+    one, so every line survives in its first holder, however often it stands there. A short block stays unless it is the
+    whole text. How many documents hold a block makes no difference.
 
     Null and blank texts, and rows without a ``doc_id``, stay as they are. Of rows that share an id, those with the
     greatest text are cut and the others stay. Other columns are ignored.
@@ -64,7 +61,7 @@ def copied_lines(documents: DataFrame, overlap: Overlap = Overlap()) -> DataFram
     """For each ``doc_id`` that loses lines: its ``text_hash``, ``removed_lines`` and ``copied_from``."""
     with temporary_copies() as keep:
         lines = materialize(_line_hashes(one_row_per_id(documents, "doc_id", "text")), "lines")
-        meetings = _meetings(_overlapping_pairs(lines, overlap), lines)
+        meetings = _meetings(_overlapping_pairs(lines), lines)
         per_document = _align(meetings, overlap).groupBy("doc_id", "text_hash")
         return keep(
             per_document.agg(
@@ -92,20 +89,17 @@ def _line_hashes(texts: DataFrame) -> DataFrame:
     )
 
 
-def _overlapping_pairs(lines: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``doc_id`` with the ``earlier`` documents that it overlaps. Half of a short text counts as much.
+def _overlapping_pairs(lines: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the ``earlier`` documents that are the first to hold one of its lines.
 
     ``taken`` lists the lines whose first holder is ``earlier``, so each line of a document is in one list at most.
     """
-    each_line = lines.select("doc_id", "total", F.inline(F.arrays_zip("hashes", "sizes")).alias("hash", "size"))
+    each_line = lines.select("doc_id", F.inline(F.arrays_zip("hashes", "sizes")).alias("hash", "size"))
     held = materialize(each_line.where(F.col("size") > 0).distinct(), "held-lines")
     holders = held.groupBy("hash").agg(F.count(F.lit(1)).alias("holders"), F.min("doc_id").alias("earlier"))
     taken_over = lookup_join(held, holders.where(F.col("holders") > 1), ["hash"], "inner")
-    shares_rare_line = F.min("holders") <= overlap.max_rare_holders
-    shares_much = F.sum("size") >= F.least(F.lit(overlap.min_common_bytes), F.max("total") / 2)
     pairs = taken_over.where(F.col("earlier") < F.col("doc_id")).groupBy("doc_id", "earlier")
-    judged = pairs.agg((shares_rare_line | shares_much).alias("overlaps"), F.collect_list("hash").alias("taken"))
-    return judged.where("overlaps").drop("overlaps")
+    return pairs.agg(F.collect_list("hash").alias("taken"))
 
 
 def _meetings(pairs: DataFrame, lines: DataFrame) -> DataFrame:
