@@ -1,6 +1,6 @@
-from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,8 +8,10 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import by_key, values
 from tillroll.llm import jobs
+from tillroll.llm.arrays import Lists
 from tillroll.llm.line_dedup import dedup_lines, drop_copied_lines
-from tillroll.llm.patience import align, common_blocks, stray_blocks
+from tillroll.llm.line_runs import line_runs
+from tillroll.llm.patience import align, common_blocks
 from tillroll.llm.tables import read_table
 
 
@@ -22,24 +24,26 @@ def longest_common_length(left, right):
     return row[-1]
 
 
-def large_blocks(lines, blocks):
-    least = min(40, len(b"".join(lines)))
-    return [block for block in blocks if sum(len(lines[at]) for at in block) >= least]
+def shared_lines(own, other, block_bytes=40):
+    """The positions of ``own`` in large enough common runs, tried from every pair of starting lines."""
+    least, shared = max(min(block_bytes, sum(map(len, own))), 1), set()
+    for start, other_start in product(range(len(own)), range(len(other))):
+        stop, other_stop = start, other_start
+        while stop < len(own) and other_stop < len(other) and own[stop] == other[other_stop]:
+            stop, other_stop = stop + 1, other_stop + 1
+        if sum(map(len, own[start:stop])) >= least:
+            shared.update(range(start, stop))
+    return shared
 
 
-def one_by_one(texts):
-    """The same rules applied to the lines themselves, document after document."""
+def all_pairs(texts):
+    """What remains if every document is compared with every earlier one."""
     lines = {doc_id: [line.strip() for line in text.encode().split(b"\n")] for doc_id, text in texts.items()}
-    holders = defaultdict(set)
     for doc_id, own in lines.items():
-        for line in own:
-            holders[line].add(doc_id)
-    for doc_id, own in lines.items():
-        removed = set()
-        for earlier in {min(holders[line]) for line in own if line} - {doc_id}:
-            taken = {line for line in own if line and min(holders[line]) == earlier}
-            aligned = large_blocks(own, common_blocks(own, lines[earlier]))
-            removed.update(*aligned, *large_blocks(own, stray_blocks(own, lines[earlier], taken, aligned)))
+        filled, removed = set(own) - {b""}, set()
+        for earlier, other in lines.items():
+            if earlier < doc_id and not filled.isdisjoint(other):
+                removed |= shared_lines(own, other)
         yield doc_id, "\n".join(line for at, line in enumerate(texts[doc_id].split("\n")) if at not in removed)
 
 
@@ -61,18 +65,22 @@ def test_repeated_lines_are_aligned_only_next_to_unique_ones():
     assert common_blocks("x--a-b--y--z", "p--a-b--q--r") == [range(1, 8)]
 
 
-@settings(database=None)
-@given(st.text("abcdef", max_size=20), st.text("abcdef", max_size=20))
-def test_aligned_and_stray_blocks_are_common_runs_that_cover_every_shared_line_once(left, right):
-    aligned = common_blocks(left, right)
-    blocks = aligned + stray_blocks(left, right, set(left), aligned)
-    assert all(left[block.start : block.stop] in right for block in blocks)
-    assert sorted(at for block in blocks for at in block) == [at for at, line in enumerate(left) if line in right]
+@settings(database=None, deadline=None, max_examples=1_000)
+@given(st.lists(st.integers(0, 5), max_size=20), st.lists(st.integers(0, 5), max_size=20), st.integers(0, 12))
+def test_shared_runs_are_common_and_cover_exactly_the_large_common_blocks(left, right, block_bytes):
+    lines = Lists.from_arrow(pa.array([left, right], pa.list_(pa.int64())))  # Each line's size is also its hash.
+    runs = [run for part in line_runs(lines, lines, block_bytes) for run in zip(*part)]
+    assert len({run[:3] for run in runs}) == len(runs)
+    held = {key: right[start:stop] for row, start, stop, key, _ in runs if row == 1}
+    shared = [(start, stop, key) for row, start, stop, key, is_block in runs if row == 0 and is_block and key in held]
+    assert all(left[start:stop] == held[key] for start, stop, key in shared)
+    expected = shared_lines(["x" * size for size in left], ["x" * size for size in right], block_bytes)
+    assert {at for start, stop, _ in shared for at in range(start, stop)} == expected
 
 
 def test_the_job_matches_a_plain_version(spark, sample_dir):
     texts = by_key(read_table(spark, sample_dir, "documents"), "doc_id", "text")
-    assert by_key(jobs.deduplicated_lines(spark, sample_dir), "doc_id", "text") == dict(one_by_one(texts)) != texts
+    assert by_key(jobs.deduplicated_lines(spark, sample_dir), "doc_id", "text") == dict(all_pairs(texts)) != texts
 
 
 def test_the_later_document_loses_common_blocks_but_not_chance_lines(spark, writer):
@@ -117,6 +125,36 @@ def test_only_its_size_decides_whether_a_block_goes_however_many_documents_hold_
     assert by_key(dedup_lines(documents(spark, texts)), "doc_id", "text") == dict(enumerate(expected))
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_popular_passage_goes_though_its_lines_first_appear_in_different_documents(spark, writer):
+    passages = [["a" * 180, "b" * 180], ["c" * 25, "d" * 25], ["Title", "", "e" * 180, "The end"]]
+    quotes = [f"{writer.line()}\n{line}\n{writer.line()}" for passage in passages for line in passage]
+    own = [writer.text(5) for _ in range(90)]
+    holders = ["\n".join([text, *passages[number % 3]]) for number, text in enumerate(own)]
+    texts = dict(enumerate(quotes + holders))
+    remaining = by_key(dedup_lines(documents(spark, texts.items())), "doc_id", "text")
+    first_holders = [own[0], holders[1], f"{own[2]}\nTitle\n\nThe end"]
+    assert remaining == dict(all_pairs(texts)) == dict(enumerate(quotes + first_holders + own[3:]))
+
+
+def test_all_further_copies_of_a_near_copy_go_whole(spark, writer):
+    before, after = writer.text(3), writer.text(3)
+    texts = [f"{before}\nold\n{after}", f"new\n{writer.line()}", *[f"{before}\nnew\n{after}"] * 20]
+    assert by_key(drop_copied_lines(documents(spark, texts)), "doc_id", "text") == dict(enumerate([*texts[:2], "new"]))
+
+
+def test_a_short_text_goes_if_any_earlier_document_holds_all_of_it(spark, writer):
+    texts = ["Hi\nyou", "all\nof it", f"{writer.line()}\nHi\nall\n{writer.line()}", "all\nHi", "Hi\nall"]
+    deduplicated = dedup_lines(documents(spark, texts)).where("size(removed_lines) > 0")
+    assert by_key(deduplicated, "doc_id", "text", "copied_from") == {4: ("", [2])}
+
+
+def test_documents_mixed_from_few_lines_lose_what_a_comparison_of_all_pairs_finds(spark, writer):
+    lines = ["", " ", *("x" * size for size in (1, 5, 13, 14, 19, 20, 21, 39, 40, 70))]
+    texts = {doc_id: "\n".join(writer.choices(lines, k=writer.randint(1, 12))) for doc_id in range(200)}
+    assert by_key(dedup_lines(documents(spark, texts.items())), "doc_id", "text") == dict(all_pairs(texts))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_very_long_document_is_aligned_with_thousands_of_short_ones_on_either_side(spark, writer):
     passages = [writer.text(5) for _ in range(6_000)]

@@ -1,8 +1,9 @@
 """Removing the blocks of lines that a document has taken over from an earlier one.
 
-A document is paired with the first holder of each of its lines, so it has at most one partner per line however
-many documents share that line. Every pair is aligned by patience diff, and the later document loses the common blocks.
-Blocks that have changed places or are repeated, which an alignment leaves out, are grown from the shared lines.
+A line goes if it lies in a large enough block that any earlier document holds too. Such blocks are covered by short
+runs of lines (see ``line_runs``), and a document is paired with the first holder of each of its runs, so it has at most
+two partners per line however many documents share them. Every pair is aligned by patience diff. The later document
+loses the common blocks, and also the runs that an alignment leaves out because they are moved or repeated.
 
 Only line hashes travel until the texts are cut at the end. The shorter document of a pair is sent to the longer one,
 so a very long document with many partners costs their lengths, and not its own for each of them.
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import Lists
 from tillroll.llm.frames import boxed, join_decisions, one_row_per_id
-from tillroll.llm.patience import Lines, common_blocks, stray_blocks
-from tillroll.llm.tasks import stream_records
+from tillroll.llm.line_runs import line_runs
+from tillroll.llm.patience import Lines, common_blocks
+from tillroll.llm.tasks import prepare_workers, stream_records
 from tillroll.operators.joins import lookup_join
 from tillroll.storage.scratch import materialize, temporary_copies
 
@@ -41,7 +43,7 @@ def dedup_lines(documents: DataFrame, overlap: Overlap = Overlap()) -> DataFrame
 
     Lines end at ``\\n`` and are compared without outer white space. The document with the smaller id is the earlier
     one, so every line survives in its first holder, however often it stands there. A short block stays unless it is the
-    whole text. How many documents hold a block makes no difference.
+    whole text. How many documents hold a block makes no difference; ``copied_from`` names only first holders.
 
     Null and blank texts, and rows without a ``doc_id``, stay as they are. Of rows that share an id, those with the
     greatest text are cut and the others stay. Other columns are ignored.
@@ -61,7 +63,7 @@ def copied_lines(documents: DataFrame, overlap: Overlap = Overlap()) -> DataFram
     """For each ``doc_id`` that loses lines: its ``text_hash``, ``removed_lines`` and ``copied_from``."""
     with temporary_copies() as keep:
         lines = materialize(_line_hashes(one_row_per_id(documents, "doc_id", "text")), "lines")
-        meetings = _meetings(_overlapping_pairs(lines), lines)
+        meetings = _meetings(_overlapping_pairs(lines, overlap), lines)
         per_document = _align(meetings, overlap).groupBy("doc_id", "text_hash")
         return keep(
             per_document.agg(
@@ -89,17 +91,32 @@ def _line_hashes(texts: DataFrame) -> DataFrame:
     )
 
 
-def _overlapping_pairs(lines: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with the ``earlier`` documents that are the first to hold one of its lines.
+def _runs(lines: DataFrame, overlap: Overlap) -> DataFrame:
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, sizes = Lists.from_arrow(batch["hashes"]), Lists.from_arrow(batch["sizes"])
+            for runs in line_runs(hashes, sizes, overlap.min_block_bytes):
+                columns = runs._asdict()
+                doc_ids = batch["doc_id"].take(columns.pop("row"))
+                yield pa.record_batch({"doc_id": doc_ids, **columns})
 
-    ``taken`` lists the lines whose first holder is ``earlier``, so each line of a document is in one list at most.
+    prepare_workers(lines.sparkSession)
+    narrow = lines.select(F.col("doc_id").cast("long"), "hashes", "sizes")
+    return narrow.mapInArrow(runs_of, "doc_id long, start long, stop long, hash long, is_block boolean")
+
+
+def _overlapping_pairs(lines: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``doc_id`` with the ``earlier`` documents that are the first to hold one of its block-sized runs.
+
+    ``taken`` lists the runs whose first holder is ``earlier``, so each run of a document is in one list at most.
     """
-    each_line = lines.select("doc_id", F.inline(F.arrays_zip("hashes", "sizes")).alias("hash", "size"))
-    held = materialize(each_line.where(F.col("size") > 0).distinct(), "held-lines")
-    holders = held.groupBy("hash").agg(F.count(F.lit(1)).alias("holders"), F.min("doc_id").alias("earlier"))
-    taken_over = lookup_join(held, holders.where(F.col("holders") > 1), ["hash"], "inner")
+    runs = materialize(_runs(lines, overlap), "runs")
+    last_taker = F.max(F.when(F.col("is_block"), F.col("doc_id")))
+    holders = runs.groupBy("hash").agg(F.min("doc_id").alias("earlier"), last_taker.alias("last"))
+    first_holders = holders.where(F.col("earlier") < F.col("last")).drop("last")
+    taken_over = lookup_join(runs.where("is_block"), first_holders, ["hash"], "inner")
     pairs = taken_over.where(F.col("earlier") < F.col("doc_id")).groupBy("doc_id", "earlier")
-    return pairs.agg(F.collect_list("hash").alias("taken"))
+    return pairs.agg(F.collect_list(F.array("start", "stop")).alias("taken"))
 
 
 def _meetings(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -127,7 +144,7 @@ class _Document:
     text_hash: int
     total: int
     host: int
-    taken: list[int] | None
+    taken: list[list[int]] | None
     hashes: Lines
     sizes: list[int]
 
@@ -139,14 +156,17 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
             yield _Document(**fields, hashes=Lines(hashes[row].tolist()), sizes=sizes[row].tolist())
 
 
-def _copied_blocks(later: _Document, earlier: _Document, taken: list[int], overlap: Overlap) -> list[range]:
+def _copied_blocks(later: _Document, earlier: _Document, taken: list[list[int]], overlap: Overlap) -> list[range]:
     least = min(overlap.min_block_bytes, later.total)
-
-    def large(blocks: list[range]) -> list[range]:
-        return [block for block in blocks if sum(later.sizes[block.start : block.stop]) >= least]
-
-    aligned = large(common_blocks(later.hashes, earlier.hashes))
-    return aligned + large(stray_blocks(later.hashes, earlier.hashes, taken, aligned))
+    aligned = ([block.start, block.stop] for block in common_blocks(later.hashes, earlier.hashes))
+    large = [[start, stop] for start, stop in aligned if sum(later.sizes[start:stop]) >= least]
+    blocks = []
+    for start, stop in sorted(large + taken):
+        if blocks and start <= blocks[-1].stop:
+            blocks[-1] = range(blocks[-1].start, max(blocks[-1].stop, stop))
+        else:
+            blocks.append(range(start, stop))
+    return blocks
 
 
 def _align(meetings: DataFrame, overlap: Overlap) -> DataFrame:
